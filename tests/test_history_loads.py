@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -20,9 +21,11 @@ from tests.support import (
     load_one_by_one,
     ms,
     nested,
+    rows_of,
     stopping_at,
     tuples_of,
     version,
+    without,
     write_tables,
 )
 from tremorlake.history import loads, queries, sql
@@ -31,6 +34,7 @@ from tremorlake.schema import EVENT_SCHEMA, HISTORY_SCHEMA, RECORD_SCHEMA
 from tremorlake.sources import sql as sources_sql
 from tremorlake.sources.dataset import SCHEMAS
 from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.service import StoredCatalog
 from tremorlake.storage.files import Files
 
 TODAY, NOW = date(2023, 6, 3), at("2023-06-03T05:00")
@@ -42,6 +46,7 @@ TODAY, NOW = date(2023, 6, 3), at("2023-06-03T05:00")
     (queries.resume_backfill, sql.VERSIONS_AFTER_RESUMING),
     (queries.daily_catch_up, sql.VERSIONS_AFTER_CATCH_UP),
     (queries.reload_requested_ranges, sql.VERSIONS_AFTER_RELOADING),
+    (queries.repair_from_catalog, sql.VERSIONS_AFTER_REPAIR),
 )
 def test_load_matches_its_sql(data, query, statement):
     assert_same_versions(data.run(query), data.sql(statement))
@@ -56,6 +61,17 @@ def test_many_batches_at_once_equal_one_after_another(data, query, guarded):
     assert_same_versions(data.run(query), load_one_by_one(data.sql("from quake_history"), staged_batches(data), guarded))
 
 
+def test_the_preview_shows_exactly_the_rows_that_a_replay_changes(data):
+    def counted(rows):
+        return Counter(tuple(without(row, "change", "hash_value").values()) for row in rows)
+
+    before = data.sql("from quake_history")
+    after = load_one_by_one(before, staged_batches(data))
+    changes = rows_of(data.run(queries.staged_version_changes))
+    assert counted(changes) == counted(after) - counted(before)
+    assert sum(row["change"] == "inserted" for row in changes) == len(after) - len(before)
+
+
 def after_waiting_files(data, history):
     rows = grouped(data.sql(sources_sql.PARSE_FEED_LINES), "file_id")
     files = data.sql(
@@ -125,7 +141,7 @@ def service(spark, last_mag):
         event("new", time=ms("2023-06-02T23:59:59.999"), mag=4.0),
         event("today", time=ms("2023-06-03"), mag=5.0),
     ]
-    return frame(spark, map(nested, events), RECORD_SCHEMA)
+    return StoredCatalog(frame(spark, map(nested, events), RECORD_SCHEMA))
 
 
 def valid_magnitudes(history):
@@ -136,7 +152,7 @@ def test_a_load_rewrites_only_the_partitions_in_which_it_closes_versions(spark,
     history.apply_batch(frame(spark, [event("undated")], EVENT_SCHEMA), at("2023-06-03"))
     before = set(history.table.head().folders)
     history.apply_batch(frame(spark, [event("last", time=ms("2023-06-01"))], EVENT_SCHEMA), at("2023-06-04"))
-    assert [folder.rpartition("=")[2] for folder in before - set(history.table.head().folders)] == ["2023"]
+    assert [folder.rpartition("=")[2] for folder in before - set(history.table.head().folders)] == ["2023-06"]
 
 
 def test_an_empty_batch_writes_nothing(spark, history, tmp_path):
@@ -169,7 +185,8 @@ def test_catching_up_from_nothing_asks_for_the_backfill(spark, zone, tmp_path):
 
 def test_a_second_backfill_adds_nothing_even_if_it_lands_everything_again(spark, zone, tmp_path):
     history, today = History(spark, f"{tmp_path}/new"), date(1950, 3, 1)
-    catalog = frame(spark, [nested(event(day, time=ms(day))) for day in ("1600-01-01", "1950-02-28")], RECORD_SCHEMA)
+    records = [nested(event(day, time=ms(day))) for day in ("1600-01-01", "1950-02-28")]
+    catalog = StoredCatalog(frame(spark, records, RECORD_SCHEMA))
     assert tuples_of(loads.backfill(history, zone, catalog, today, NOW), "verdict") == [("empty",), ("ok",), ("ok",)]
     first, file_ids = history.read(), tuples_of(zone.files(), "file_id")
 

@@ -51,6 +51,7 @@ SECOND_STATE = [
     (queries.upsert_month_partitions, sql.UPSERT_MONTH_PARTITIONS),
     (queries.not_null_checks, sql.NOT_NULL_CHECKS),
     (queries.duplicate_id_checks, sql.DUPLICATE_ID_CHECKS),
+    (queries.layer_watermarks, sql.LAYER_WATERMARKS),
     (queries.watermark_missed_rows, sql.WATERMARK_MISSED_ROWS),
 )
 def test_query_matches_its_sql(data, query, statement):

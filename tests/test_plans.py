@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_same_rows, each_query, event, frame, ms, nested, tuples_of
 from tremorlake.plans import halving, queries, sql, windows
 from tremorlake.schema import RECORD_SCHEMA
+from tremorlake.sources.service import StoredCatalog
 
 
 @each_query(
@@ -40,15 +41,15 @@ def test_a_range_is_cut_by_month_and_a_full_month_by_week(spark, start, end, by_
     def day(text):
         return date.fromisoformat(f"2023-{text}")
 
-    days = frame(spark, [(day("01-20"), n_events)], "day date, n_that_day bigint")
-    plan = windows.plan_windows(windows.date_range(spark, day(start), day(end), by_month), days)
+    catalog = StoredCatalog(spark.range(n_events).selectExpr(f"struct({ms('2023-01-20')} as time) as properties"))
+    plan = windows.plan_range(catalog, day(start), day(end), by_month)
     assert tuples_of(plan, "window_start", "window_end") == list(pairwise(map(day, cuts)))
 
 
 def test_halving_stops_at_a_millisecond_however_many_levels_a_pass_takes(spark):
     times = [ms("1969-12-31T12:34:56.789")] * 3 + [ms("1969-12-31T12:34:56.790"), ms("1969-12-31")]
     catalog = frame(spark, [nested(event(str(n), time=time)) for n, time in enumerate(times)], RECORD_SCHEMA)
-    plan = windows.plan_range(catalog, date(1969, 12, 31), date(1970, 1, 1), row_limits=[2])
+    plan = windows.plan_range(StoredCatalog(catalog), date(1969, 12, 31), date(1970, 1, 1), row_limits=[2])
 
     final = halving.halve_until_fitting(plan, catalog)
     spans = tuples_of(final, "start_ms", "end_ms", "n_events")

@@ -19,6 +19,7 @@ NOW = at("2024-07-01")
 
 @each_query(
     (queries.flatten_catalog, sql.FLATTEN_CATALOG),
+    (queries.events_in_range, sql.EVENTS_IN_RANGE),
     (queries.unusable_responses, sql.UNUSABLE_RESPONSES),
     (queries.land_feed_files, sql.LAND_FEED_FILES),
     (queries.parse_feed_lines, sql.PARSE_FEED_LINES),

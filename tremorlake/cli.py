@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,100 +17,190 @@ from tremorlake.history.store import EmptyHistory
 from tremorlake.lake import Lake
 from tremorlake.layers.refresh import SchemaChanged, SchemaPolicy
 from tremorlake.session import open_session
-from tremorlake.sources.dataset import SCHEMAS
+from tremorlake.sources.dataset import read_as
+from tremorlake.sources.folder import FeedFolder
 from tremorlake.sources.responses import land_responses
+from tremorlake.sources.service import Service, StoredCatalog
+from tremorlake.sources.web import ServiceError, WebService
 
 log = logging.getLogger(__name__)
 
+_QUERY_PACKAGES = ("sources", "plans", "history", "layers", "dashboard", "seismicity", "learning", "streaming")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if a data test failed, or a window or file was not loaded."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tremorlake").setLevel(logging.INFO)
-
-    spark = spark or open_session()
-    inherited = _read(spark, "quake_history", options.inherit_history) if options.inherit_history else None
     try:
-        succeeded = options.run(Lake(spark, options.root, options.environment, inherited), options)
-    except (EmptyHistory, SchemaChanged) as refusal:
+        return 0 if options.run(spark or open_session(), options) else 1
+    except (EmptyHistory, SchemaChanged, ServiceError) as refusal:
         log.error("%s", refusal)
         return 1
-    return 0 if succeeded else 1
 
 
-def _backfill(lake: Lake, options: argparse.Namespace) -> bool:
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the `queries` modules that return a DataFrame."""
+    modules = [importlib.import_module(f"tremorlake.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__["return"] == "DataFrame"
+    }
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> bool:
     """Load everything since 1568, or the windows that are still missing."""
-    catalog, now = _read(lake.spark, "quake_catalog", options.catalog), options.now
-    return _all_loaded(loads.backfill(lake.history, lake.zone, catalog, now.date(), now, options.replace))
+    lake, service, now = _lake(spark, options), _service(spark, options), options.now
+    return _all_loaded(loads.backfill(lake.history, lake.zone, service, now.date(), now, options.replace))
 
 
-def _catch_up(lake: Lake, options: argparse.Namespace) -> bool:
+def _catch_up(spark: SparkSession, options: Namespace) -> bool:
     """Load everything since the day of the last stored event."""
-    catalog, now = _read(lake.spark, "quake_catalog", options.catalog), options.now
-    return _all_loaded(loads.catch_up(lake.history, lake.zone, catalog, now.date(), now))
+    lake, service, now = _lake(spark, options), _service(spark, options), options.now
+    return _all_loaded(loads.catch_up(lake.history, lake.zone, service, now.date(), now))
 
 
-def _reload(lake: Lake, options: argparse.Namespace) -> bool:
+def _reload(spark: SparkSession, options: Namespace) -> bool:
     """Load a date range again."""
-    catalog = _read(lake.spark, "quake_catalog", options.catalog)
-    return _all_loaded(
-        loads.reload_range(lake.history, lake.zone, catalog, options.start, options.end, options.now, options.replace)
-    )
+    lake, service, dates = _lake(spark, options), _service(spark, options), (options.start, options.end)
+    how = {"replace": options.replace, "by_month": not options.whole}
+    return _all_loaded(loads.reload_range(lake.history, lake.zone, service, *dates, options.now, **how))
 
 
-def _load_responses(lake: Lake, options: argparse.Namespace) -> bool:
+def _load_responses(spark: SparkSession, options: Namespace) -> bool:
     """Land and load answers that were fetched from the service."""
-    responses = _read(lake.spark, "api_responses", options.responses)
+    lake, responses = _lake(spark, options), read_as(spark, "api_responses", options.responses)
     outcomes = land_responses(lake.zone, responses, options.now, options.replace)
     return _all_loaded(loads.load_landed(lake.history, lake.zone)) and outcomes.where("outcome = 'failed'").isEmpty()
 
 
-def _build(lake: Lake, options: argparse.Namespace) -> bool:
+def _load_folder(spark: SparkSession, options: Namespace) -> bool:
+    """Load the new files of a folder; one bad line keeps its file out."""
+    return _all_loaded(loads.load_landed(_lake(spark, options).history, FeedFolder(spark, options.folder)))
+
+
+def _follow_folder(spark: SparkSession, options: Namespace) -> bool:
+    """Load the files of a folder as they arrive; bad lines are set aside."""
+    arriving = FeedFolder(spark, options.folder).arriving_lines()
+    _lake(spark, options).feed_loader.start(arriving, options.every).awaitTermination()
+    return True
+
+
+def _repair(spark: SparkSession, options: Namespace) -> bool:
+    """Make the history agree with a full copy of the catalogue, closing the events that it lacks."""
+    catalog = read_as(spark, "quake_catalog", options.catalog)
+    findings = loads.repair(_lake(spark, options).history, catalog, options.now)
+    log.info("repaired events: %s", dict(findings.groupBy("finding").count().collect()))
+    return True
+
+
+def _build(spark: SparkSession, options: Namespace) -> bool:
     """Update, test and publish staging, warehouse and mart."""
-    return not lake.build(options.full_refresh, options.test_run, SchemaPolicy(options.on_schema_change)).failed
+    policy = SchemaPolicy(options.on_schema_change)
+    return not _lake(spark, options).build(options.full_refresh, options.test_run, policy).failed
 
 
-def _daily(lake: Lake, options: argparse.Namespace) -> bool:
+def _daily(spark: SparkSession, options: Namespace) -> bool:
     """Catch up, then update the layers."""
-    return not lake.run_day(_read(lake.spark, "quake_catalog", options.catalog), options.now).failed
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    jobs = {
-        "backfill": _backfill,
-        "catch-up": _catch_up,
-        "reload": _reload,
-        "load-responses": _load_responses,
-        "build": _build,
-        "daily": _daily,
-    }
-    commands = {name: subparsers.add_parser(name, help=job.__doc__, description=job.__doc__) for name, job in jobs.items()}
-
-    for name, command in commands.items():
-        command.set_defaults(run=jobs[name])
-        command.add_argument("--root", required=True, help="folder of the landed files, the history and the layers")
-        command.add_argument("--environment", default="dev", help="which set of layers to use (default: dev)")
-        command.add_argument("--inherit-history", help="Parquet history to continue, if the root has none yet")
-        command.add_argument(
-            "--now", type=_utc_time, default=as_utc(datetime.now(timezone.utc)), help="load time, and so today's date"
-        )
-    for name in ("backfill", "catch-up", "reload", "daily"):
-        commands[name].add_argument("--catalog", required=True, help="Parquet table of the service's event records")
-    for name in ("backfill", "reload", "load-responses"):
-        commands[name].add_argument("--replace", action="store_true", help="land windows again that have a file")
-
-    commands["reload"].add_argument("start", type=_typed_date, help="first day, YYYY-MM-DD")
-    commands["reload"].add_argument("end", type=_typed_date, help="day after the last, YYYY-MM-DD")
-    commands["load-responses"].add_argument("--responses", required=True, help="Parquet table of fetched pages")
-    commands["build"].add_argument("--full-refresh", action="store_true", help="rebuild every layer")
-    commands["build"].add_argument("--test-run", action="store_true", help="try the models on a hundred rows")
-    commands["build"].add_argument("--on-schema-change", choices=[policy.value for policy in SchemaPolicy], default="fail")
+    verdicts, build = _lake(spark, options).run_day(_service(spark, options), options.now)
+    return _all_loaded(verdicts) and not build.failed
+
+
+def _sql(spark: SparkSession, options: Namespace) -> bool:
+    """Run Spark SQL on the views history, staging, warehouse and mart."""
+    _lake(spark, options).register_views()
+    return _deliver(spark.sql(options.statement), options)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> bool:
+    """List the data folders that later writes have replaced, for a retention job."""
+    for folder in _lake(spark, options).unused_folders():
+        print(folder)
+    return True
+
+
+def _query(spark: SparkSession, options: Namespace) -> bool:
+    """Run a named query on a folder of Parquet tables."""
+    return _deliver(named_queries()[options.name](spark, options.data_dir), options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tremorlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(added)
+        return added
+
+    fetching = (_lake_options, _service_options, _clock_option)
+    command("backfill", _backfill, *fetching, _replace_option)
+    command("catch-up", _catch_up, *fetching)
+    command("daily", _daily, *fetching)
+
+    reload = command("reload", _reload, *fetching, _replace_option)
+    reload.add_argument("start", type=_typed_date, help="first day, YYYY-MM-DD")
+    reload.add_argument("end", type=_typed_date, help="day after the last, YYYY-MM-DD")
+    reload.add_argument("--whole", action="store_true", help="fetch the range as one window, not by month")
+
+    responses = command("load-responses", _load_responses, _lake_options, _clock_option, _replace_option)
+    responses.add_argument("responses", help="Parquet table of fetched pages")
+    command("load-folder", _load_folder, _lake_options).add_argument("folder", help="folder of *.ndjson files")
+
+    follow = command("follow-folder", _follow_folder, _lake_options)
+    follow.add_argument("folder", help="folder of *.ndjson files")
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    repair = command("repair", _repair, _lake_options, _clock_option)
+    repair.add_argument("catalog", help="Parquet table of all the service's event records")
+
+    build = command("build", _build, _lake_options)
+    build.add_argument("--full-refresh", action="store_true", help="rebuild every layer")
+    build.add_argument("--test-run", action="store_true", help="try the models on a hundred rows")
+    build.add_argument("--on-schema-change", choices=[policy.value for policy in SchemaPolicy], default="fail")
+
+    command("sql", _sql, _lake_options, _output_options).add_argument("statement")
+    command("unused", _unused, _lake_options)
+
+    query = command("query", _query, _output_options)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="folder with the input tables")
     return parser
 
 
+def _lake_options(command: ArgumentParser) -> None:
+    command.add_argument("--root", required=True, help="folder of the landed files, the history and the layers")
+    command.add_argument("--environment", default="dev", help="which set of layers to use (default: dev)")
+    command.add_argument("--inherit-history", help="Parquet history to continue, if the root has none yet")
+
+
+def _service_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--service-url", help="address of an FDSN event service, without /query")
+    source.add_argument("--catalog", help="Parquet table of event records, in place of the service")
+
+
+def _clock_option(command: ArgumentParser) -> None:
+    now = as_utc(datetime.now(timezone.utc))
+    command.add_argument("--now", type=_utc_time, default=now, help="load time, and so today's date (default: now)")
+
+
+def _replace_option(command: ArgumentParser) -> None:
+    command.add_argument("--replace", action="store_true", help="land windows again that have a file")
+
+
+def _output_options(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")
+
+
 def _utc_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
@@ -117,11 +209,26 @@ def _typed_date(text: str) -> str:
     try:
         return loads.parse_date(text).isoformat()
     except ValueError as flaw:
-        raise argparse.ArgumentTypeError(str(flaw)) from None
+        raise ArgumentTypeError(str(flaw)) from None
+
+
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    inherited = read_as(spark, "quake_history", options.inherit_history) if options.inherit_history else None
+    return Lake(spark, options.root, options.environment, inherited)
+
+
+def _service(spark: SparkSession, options: Namespace) -> Service:
+    if options.service_url:
+        return WebService(spark, options.service_url)
+    return StoredCatalog(read_as(spark, "quake_catalog", options.catalog))
 
 
-def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+def _deliver(result: DataFrame, options: Namespace) -> bool:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=40)
+    return True
 
 
 def _all_loaded(verdicts: DataFrame) -> bool:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.dashboard import charts, lists, maps
 from tremorlake.functions.places import place_name, place_origin
-from tremorlake.layers.models import mart_of
+from tremorlake.layers.models import MART, mart_of
+from tremorlake.layers.refresh import layer_table
 from tremorlake.sources.dataset import read_table
 from tremorlake.storage.scratch import new_folder
 from tremorlake.storage.table import Table
@@ -46,6 +47,15 @@ def dash_filter(spark: SparkSession, data_dir: str, wanted: lists.EventFilter =
     return wanted.on_history(read_table(spark, data_dir, "quake_history"))
 
 
+def dash_filter_stored_mart(
+    spark: SparkSession, data_dir: str, wanted: lists.EventFilter = DEFAULT_FILTER
+) -> DataFrame:
+    """Store the mart by event month and serve the same list from it, opening only the months asked for."""
+    mart = layer_table(spark, new_folder(spark, "mart"), MART, drafts=False)
+    mart.overwrite(current_mart(spark, data_dir))
+    return wanted.on_mart(mart.scan(mart.published()))
+
+
 def dash_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty places with the most earthquakes."""
     return lists.top_places(current_mart(spark, data_dir))

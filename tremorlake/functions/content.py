@@ -32,6 +32,11 @@ def revision_key() -> Column:
     return _wide_hash(_hash_inputs(EVENT_COLUMNS, empty_is_null=False))
 
 
+def only_value(key: str) -> Column:
+    """Aggregate: the one content key that a group has; null if it has several or none."""
+    return F.when(F.min(key) == F.max(key), F.min(key))
+
+
 def _hash_inputs(columns: Sequence[str], empty_is_null: bool) -> str:
     # xxhash64 skips null arguments, so a flag has to say which ones were null.
     return ", ".join(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OBJECT = "map<string,variant>"
+
 
 def seal_of(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -23,25 +25,17 @@ def sealed(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The members as map<string, variant> if the text is exactly one complete JSON object, else null."""
+    return _parse(text, "", _OBJECT)
 
-    def unseal(parts: Column) -> Column:
-        first, last = (F.try_variant_get(F.get(parts, index), "$.id", "string") for index in (0, 2))
-        intact = (F.array_size(parts) == 3) & (first == seal_of(text)) & (last == first)
-        return F.when(intact, members(F.get(parts, 1)))
 
-    # Passing the parts through transform() names them, so that the text is parsed only once.
-    parsed = F.try_variant_get(F.try_parse_json(sealed(text)), "$", "array<variant>")
-    return F.transform(F.array(parsed), unseal)[0]
+def parse_array_member(text: Column, name: str) -> Column:
+    """The elements of the array `name` in such an object, as variants; null if there is no such array."""
+    return _parse(text, f".{name}", "array<variant>")
 
 
 def members(value: Column) -> Column:
     """A variant's members if it is an object, else null."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def elements(value: Column) -> Column:
-    """A variant's elements if it is an array, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return F.try_variant_get(value, "$", _OBJECT)
 
 
 def is_absent(value: Column) -> Column:
@@ -52,3 +46,12 @@ def is_absent(value: Column) -> Column:
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def _parse(text: Column, path: str, kind: str) -> Column:
+    def unseal(document: Column) -> Column:
+        intact = F.try_variant_get(document, "$[2].id", "string") == seal_of(text)
+        return F.when(intact, F.try_variant_get(document, f"$[1]{path}", kind))
+
+    # Passing the document through transform() names it, so that the text is parsed only once.
+    return F.transform(F.array(F.try_parse_json(sealed(text))), unseal)[0]

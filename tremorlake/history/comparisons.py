@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.content import content_key, fingerprint
+from tremorlake.functions.content import content_key, fingerprint, only_value
+from tremorlake.operators import versions
 from tremorlake.operators.skew import join_on
 from tremorlake.sources.catalog import flatten_records
+from tremorlake.storage.scratch import materialize
 
 
 def fingerprints(deliveries: DataFrame) -> DataFrame:
@@ -22,10 +24,10 @@ def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
 
     It `is_stale` if a valid version of its id has a later update time.
     """
-    versions = history.select("id", "is_valid", "properties_updated", F.when(F.col("is_valid"), content_key()).alias("content"))
-    stored = versions.groupBy("id").agg(
+    hashed = history.withColumn("content", F.when(F.col("is_valid"), content_key()))
+    stored = hashed.groupBy("id").agg(
         F.bool_or("is_valid").alias("has_valid"),
-        F.when(F.min("content") == F.max("content"), F.min("content")).alias("only_content"),
+        only_value("content").alias("only_content"),
         F.max(F.when(F.col("is_valid"), F.col("properties_updated"))).alias("stored_updated"),
     )
     stored = stored.join(deliveries.select("id").distinct(), "id", "left_semi")
@@ -41,6 +43,15 @@ def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     return join_on(rows, stored, ["id"], "left").select("row_id", "loaded_at", "id", outcome.alias("outcome"), is_stale)
 
 
+def preview_changes(deliveries: DataFrame, history: DataFrame) -> DataFrame:
+    """The stored versions that the delivered batches would leave 'closed', and the versions 'inserted' by them."""
+    current, delivered = history.where("is_valid"), versions.in_batches(deliveries)
+    changes = materialize(versions.plan_changes(current, delivered))
+    closed = versions.close_versions(current, versions.closings(changes)).where("not is_valid")
+    inserted = versions.new_versions(delivered, changes)
+    return closed.selectExpr("'closed' as change", "*").union(inserted.selectExpr("'inserted' as change", "*"))
+
+
 def reconcile(catalog: DataFrame, history: DataFrame) -> DataFrame:
     """The ids on which the valid versions and the service disagree: 'missing', 'outdated' or 'withdrawn'.
 

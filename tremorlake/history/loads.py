@@ -1,7 +1,6 @@
 """The load jobs. Each lands the files it needs, and then loads every file that is still waiting.
 
 The two halves are finished separately, so a job that stops between them just has to be run again.
-`catalog` stands for the service: nested event records, one per event.
 """
 
 from __future__ import annotations
@@ -13,39 +12,42 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import date_of, moment, month_of
+from tremorlake.functions.epoch import moment
 from tremorlake.functions.feed_names import TYPED_DATE
+from tremorlake.history.comparisons import reconcile
 from tremorlake.history.store import History, last_event_time
 from tremorlake.operators.skew import join_on
 from tremorlake.operators.versions import BATCH
 from tremorlake.plans import windows
 from tremorlake.sources import feed
-from tremorlake.sources.catalog import count_by_day, record_line, records_between
+from tremorlake.sources.catalog import flatten_records
+from tremorlake.sources.folder import FeedFolder
 from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.service import Service
 from tremorlake.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
 
 def backfill(
-    history: History, zone: LandingZone, catalog: DataFrame, today: date, now: datetime, replace: bool = False
+    history: History, zone: LandingZone, service: Service, today: date, now: datetime, replace: bool = False
 ) -> DataFrame:
     """Load everything before `today`. Without `replace`, a rerun fetches only the missing windows."""
-    land_windows(zone, catalog, windows.plan_backfill(catalog, today).withColumn("landed_at", moment(now)), replace)
+    land_windows(zone, service, windows.plan_backfill(service, today).withColumn("landed_at", moment(now)), replace)
     return load_landed(history, zone)
 
 
-def catch_up(history: History, zone: LandingZone, catalog: DataFrame, today: date, now: datetime) -> DataFrame:
+def catch_up(history: History, zone: LandingZone, service: Service, today: date, now: datetime) -> DataFrame:
     """The daily load: everything from the day of the last stored event up to, not including, `today`."""
-    plan = windows.plan_range(catalog, last_event_time(history.read()).date(), today)
-    land_windows(zone, catalog, plan.withColumn("landed_at", moment(now)))
+    plan = windows.plan_range(service, last_event_time(history.read()).date(), today)
+    land_windows(zone, service, plan.withColumn("landed_at", moment(now)))
     return load_landed(history, zone)
 
 
 def reload_range(
     history: History,
     zone: LandingZone,
-    catalog: DataFrame,
+    service: Service,
     start_date: str,
     end_date: str,
     now: datetime,
@@ -53,48 +55,50 @@ def reload_range(
     by_month: bool = True,
 ) -> DataFrame:
     """Load the typed-in range [start_date, end_date) again; ValueError for a date that is not real."""
-    plan = windows.plan_range(catalog, parse_date(start_date), parse_date(end_date), by_month)
-    land_windows(zone, catalog, plan.withColumn("landed_at", moment(now)), replace)
+    plan = windows.plan_range(service, parse_date(start_date), parse_date(end_date), by_month)
+    land_windows(zone, service, plan.withColumn("landed_at", moment(now)), replace)
     return load_landed(history, zone)
 
 
 def reload_requests(
-    history: History, zone: LandingZone, catalog: DataFrame, requests: DataFrame, replace: bool = True
+    history: History, zone: LandingZone, service: Service, requests: DataFrame, replace: bool = True
 ) -> DataFrame:
     """Serve a queue of typed-in ranges in one job, each with its `requested_at` as load time.
 
     Requests with invalid dates are logged and left out. A window that several requests share is
-    fetched for the first, as fetching it again from the same catalogue could change nothing.
+    fetched for the first, as fetching it again in the same job could change nothing.
     """
     ranges = windows.requested_ranges(requests)
-    for request in ranges.where("not is_valid").toLocalIterator():
-        log.warning("request %d refused: invalid dates %r to %r", request.request_id, request.start_date, request.end_date)
+    for refused in ranges.where("not is_valid").select("request_id", "start_date", "end_date").toLocalIterator():
+        log.warning("request %d refused: invalid dates %r to %r", *refused)
 
     valid = ranges.where("is_valid").select("request_id", "requested_at", "window_start", "window_end", "by_month")
-    plan = windows.plan_windows(valid, count_by_day(catalog))
+    plan = windows.plan_windows(service, valid)
     first_asked = plan.groupBy("path", "window_start", "window_end").agg(F.min("requested_at").alias("landed_at"))
-    land_windows(zone, catalog, first_asked, replace)
+    land_windows(zone, service, first_asked, replace)
     return load_landed(history, zone)
 
 
-def land_windows(zone: LandingZone, catalog: DataFrame, plan: DataFrame, replace: bool = False) -> None:
-    """Land the events of all pending windows (window_start, window_end, path, landed_at) in one scan."""
-    pending = zone.pending(plan.where("window_start < window_end"), replace)
-    with Scratch(zone.spark) as scratch:
-        months = scratch.keep(windows.with_months(pending.select("window_start", "window_end", "path", "landed_at")))
-        start, end = months.agg(F.min("window_start"), F.max("window_end")).first()
-        if start is None:
-            return
-        day = date_of(F.col("properties.time"))
-        records = records_between(catalog, start, end).withColumns({"day": day, "month": month_of(day)})
-        answers = join_on(records, months, ["month"]).where("day >= window_start and day < window_end")
-        zone.land(months.select("path", "landed_at").distinct(), answers.select("path", record_line().alias("line")))
+def repair(history: History, catalog: DataFrame, now: datetime) -> DataFrame:
+    """Make the valid versions agree with a full copy of the catalogue, and return what was found wrong.
+
+    Loads by date range never notice an event that was withdrawn, or revised long after it happened.
+    """
+    findings = materialize(reconcile(catalog, history.read()))
+    history.apply_batch(join_on(flatten_records(catalog), findings, ["id"], "left_semi"), now)
+    history.withdraw(findings.where("finding = 'withdrawn'"), now)
+    return findings
+
+
+def land_windows(zone: LandingZone, service: Service, plan: DataFrame, replace: bool = False) -> None:
+    """Land the pending ones among the windows (window_start, window_end, path, landed_at)."""
+    service.land(zone, zone.pending(plan.where("window_start < window_end"), replace))
 
 
-def load_landed(history: History, zone: LandingZone) -> DataFrame:
+def load_landed(history: History, source: LandingZone | FeedFolder) -> DataFrame:
     """Load the landed files that the history has not taken in yet, and return their verdicts."""
-    waiting = materialize(history.not_yet_applied(as_batches(zone.files())))
-    return load_files(history, waiting, zone.lines(waiting))
+    waiting = materialize(history.not_yet_applied(as_batches(source.files())))
+    return load_files(history, waiting, source.lines(waiting))
 
 
 def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFrame:

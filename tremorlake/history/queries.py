@@ -11,21 +11,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import date_of, month_of
+from tremorlake.functions.epoch import date_of
 from tremorlake.functions.feed_names import window_in_name
 from tremorlake.history import comparisons, loads, reports, sketches, upkeep
 from tremorlake.history.store import History
-from tremorlake.operators.skew import join_on
-from tremorlake.plans.windows import with_months
+from tremorlake.operators.ranges import join_windows
 from tremorlake.schema import HISTORY_COLUMNS
-from tremorlake.sources.dataset import CATALOG_TIME, LOOK_BACK_TIME, read_table
+from tremorlake.sources.dataset import CATALOG_TIME, LOOK_BACK_TIME, TODAY, read_table, stored_catalog
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.responses import land_responses
 from tremorlake.storage.scratch import new_folder
 from tremorlake.storage.table import Table
 
-TODAY = CATALOG_TIME.date()
-
 
 def continued_history(spark: SparkSession, data_dir: str) -> History:
     """A new history table that starts from the data set's versions."""
@@ -35,35 +32,33 @@ def continued_history(spark: SparkSession, data_dir: str) -> History:
 def backfill_all_history(spark: SparkSession, data_dir: str, today: date = TODAY, replace: bool = False) -> DataFrame:
     """The first load: land the whole catalogue and build the history from nothing; each row with its file."""
     history, zone = History(spark, new_folder(spark, "history")), _new_zone(spark)
-    loads.backfill(history, zone, read_table(spark, data_dir, "quake_catalog"), today, CATALOG_TIME, replace)
+    loads.backfill(history, zone, stored_catalog(spark, data_dir), today, CATALOG_TIME, replace)
 
     start, end = (text.cast("date") for text in window_in_name(F.col("path")))
-    files = with_months(zone.files().select("path", start.alias("window_start"), end.alias("window_end")))
-    day = date_of(F.col("properties_time"))
-    traced = join_on(history.read().withColumn("month", month_of(day)), files, ["month"])
-    return traced.where((day >= F.col("window_start")) & (day < F.col("window_end"))).select(*HISTORY_COLUMNS, "path")
+    files = zone.files().select("path", start.alias("window_start"), end.alias("window_end"))
+    return join_windows(history.read(), date_of(F.col("properties_time")), files).select(*HISTORY_COLUMNS, "path")
 
 
 def resume_backfill(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The history after fetching and applying only the windows that have no landed file."""
     history = continued_history(spark, data_dir)
     zone = _new_zone(spark, inherited=read_table(spark, data_dir, "landed_files"))
-    loads.backfill(history, zone, read_table(spark, data_dir, "quake_catalog"), today, CATALOG_TIME)
+    loads.backfill(history, zone, stored_catalog(spark, data_dir), today, CATALOG_TIME)
     return history.read()
 
 
 def daily_catch_up(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The history after loading everything since the day of its last event."""
     history = continued_history(spark, data_dir)
-    loads.catch_up(history, _new_zone(spark), read_table(spark, data_dir, "quake_catalog"), today, CATALOG_TIME)
+    loads.catch_up(history, _new_zone(spark), stored_catalog(spark, data_dir), today, CATALOG_TIME)
     return history.read()
 
 
 def reload_requested_ranges(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
     """The history after fetching the typed-in date ranges again; invalid requests are logged."""
     history = continued_history(spark, data_dir)
-    catalog, requests = (read_table(spark, data_dir, name) for name in ("quake_catalog", "load_requests"))
-    loads.reload_requests(history, _new_zone(spark), catalog, requests, replace)
+    requests = read_table(spark, data_dir, "load_requests")
+    loads.reload_requests(history, _new_zone(spark), stored_catalog(spark, data_dir), requests, replace)
     return history.read()
 
 
@@ -104,6 +99,18 @@ def replay_batches_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def repair_from_catalog(spark: SparkSession, data_dir: str, now: datetime = CATALOG_TIME) -> DataFrame:
+    """The history after loading every missing or outdated event and closing the withdrawn ones."""
+    history = continued_history(spark, data_dir)
+    loads.repair(history, read_table(spark, data_dir, "quake_catalog"), now)
+    return history.read()
+
+
+def staged_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that `replay_batches` would close and insert, to look over before the history is touched."""
+    return comparisons.preview_changes(read_table(spark, data_dir, "staged_rows"), _versions(spark, data_dir))
+
+
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content fingerprint for each staged row, and the first row with the same content."""
     return comparisons.fingerprints(read_table(spark, data_dir, "staged_rows"))

@@ -5,6 +5,7 @@ An id's versions are in order by (valid_from, hash_value); rows equal in these a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from tremorlake.storage.scratch import materialize
 
 VERSION_ORDER = ["valid_from", "hash_value"]
 
+_UPDATE_TIME_BIT = CONTENT_COLUMNS.index("properties_updated")
+
 
 def first_version(*columns: str) -> Column:
     """Aggregate per id: a struct of these columns from its first row."""
@@ -46,32 +49,34 @@ def column_changes(history: DataFrame) -> DataFrame:
     """Per content column, how often a version changed, filled or cleared it, and how often silently.
 
     A silent change leaves the update time as it was. Copies need no care: next to each other, they
-    differ in nothing.
+    differ in nothing. Only a hash of each value is shuffled, and one bit that says if it is null.
     """
-    version = F.struct(*VERSION_ORDER, *CONTENT_COLUMNS)
-    rows = history.select("id", *VERSION_ORDER, *CONTENT_COLUMNS)
+    rows = history.selectExpr(
+        "id",
+        *VERSION_ORDER,
+        f"{_bit_set(f'{name} is null' for name in CONTENT_COLUMNS)} as nulls",
+        f"array({', '.join(f'xxhash64({name})' for name in CONTENT_COLUMNS)}) as hashes",
+    )
+    version = F.struct(*VERSION_ORDER, "nulls", "hashes")
     pairs = with_greatest_before(rows, ["id"], VERSION_ORDER, {"old": version}, hot_keys(history, ["id"]))
 
-    def bits(condition: str) -> str:
-        return " + ".join(f"if({condition.format(name)}, {1 << bit}L, 0L)" for bit, name in enumerate(CONTENT_COLUMNS))
-
-    # Pairs are counted by which columns they change, one bit each, before they are told apart by column.
+    # Pairs are counted by which columns they change before they are told apart by column.
     patterns = (
         pairs.where("old is not null")
         .selectExpr(
-            f"{bits('not ({0} <=> old.{0})')} as changed",
-            f"{bits('{0} is not null and old.{0} is null')} as filled",
-            f"{bits('{0} is null and old.{0} is not null')} as cleared",
-            "properties_updated <=> old.properties_updated as is_silent",
+            f"{_bit_set(f'hashes[{bit}] != old.hashes[{bit}]' for bit in range(len(CONTENT_COLUMNS)))} as changed",
+            "old.nulls & ~nulls as filled",
+            "nulls & ~old.nulls as cleared",
         )
-        .groupBy("changed", "filled", "cleared", F.expr("if(is_silent, changed, 0L) as silent"))
+        .groupBy("changed", "filled", "cleared")
         .count()
+        .selectExpr("*", f"if(getbit(changed, {_UPDATE_TIME_BIT}) = 0, changed, 0L) as silent")
     )
     no_change = history.sparkSession.sql("select 0L, 0L, 0L, 0L, 0L")
     by_column = patterns.union(no_change).select("*", F.posexplode(F.lit(CONTENT_COLUMNS)).alias("bit", "column_name"))
-    return by_column.groupBy("column_name").agg(
-        *(F.expr(f"sum(getbit({kind}, bit) * count) as n_{kind}") for kind in ("changed", "filled", "cleared", "silent"))
-    )
+    kinds = ("changed", "filled", "cleared", "silent")
+    totals = (F.expr(f"sum(getbit({kind}, bit) * count) as n_{kind}") for kind in kinds)
+    return by_column.groupBy("column_name").agg(*totals)
 
 
 def magnitude_changes(history: DataFrame) -> DataFrame:
@@ -141,3 +146,8 @@ def load_lags(history: DataFrame) -> DataFrame:
         .groupBy("net", F.col("n_rows").alias("n_events"))
         .agg(*(F.expr(f"max(if(percent = {percent}, lag, null)) as {name}") for percent, name in names.items()))
     )
+
+
+def _bit_set(conditions: Iterable[str]) -> str:
+    """SQL for a number whose n-th bit says whether the n-th condition holds."""
+    return " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))

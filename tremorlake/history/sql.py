@@ -53,6 +53,14 @@ from ({FLATTEN_CATALOG}) e join ({REQUESTED_RANGES}) on {_EVENT_TIME} >= range_s
 group by all
 """)
 
+VERSIONS_AFTER_REPAIR = f"""
+select {EVENT_LIST}, is_valid and not is_gone as is_valid, valid_from, if(is_gone, {LOAD_TIME}, valid_to) as valid_to
+from (
+    select *, is_valid and id not in (select id from quake_catalog) as is_gone
+    from ({versions_after(f"select *, {LOAD_TIME} as loaded_at from ({FLATTEN_CATALOG})")})
+)
+"""
+
 VERSIONS_AFTER_BACKFILL = f"""
 select e.*, true as is_valid, {LOAD_TIME} as valid_from, null::timestamp as valid_to, path
 from ({FLATTEN_CATALOG}) e

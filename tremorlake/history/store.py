@@ -21,6 +21,7 @@ REQUIRED_COLUMNS = ("id", "is_valid", "valid_from", "hash_value")
 
 _LEDGER_SCHEMA = struct_of({"loaded_at": MOMENT, "batch_id": BIGINT})
 _YEARLY_FROM = 2000
+_MONTHLY_FROM = 2020
 
 
 class EmptyHistory(LookupError):
@@ -65,31 +66,42 @@ class History:
         By default the later delivery wins, even with older content. If `guarded`, a batch counts
         with its newest row per id, by update time and then `row_id`, and never replaces newer content.
         """
-        if "batch_id" not in delivered.columns:
-            delivered = delivered.withColumn("batch_id", F.lit(0).cast("long"))
         head = self.table.head()
         ledger = self._ledger(head)
-        delivered = join_on(delivered, ledger, BATCH, "left_anti")
+        delivered = join_on(versions.in_batches(delivered), ledger, BATCH, "left_anti")
         if delivered.isEmpty():
             return
 
         new_ledger = f"ledgers/{unique_name()}"
         ledger.unionByName(delivered.select(BATCH)).distinct().write.parquet(f"{self.table.path}/{new_ledger}")
 
-        stored = self.table.scan(head).where("shelf != 'closed'") if head.number else self._first_rows()
-        current = stored.where("is_valid")
+        current = self._current(head)
         with Scratch(self.spark) as scratch:
             if guarded:
                 delivered = scratch.keep(versions.drop_stale_rows(current, delivered))
             changes = scratch.keep(versions.plan_changes(current, delivered))
-            if head.number:
-                touched = self.table.partitions_of(join_on(current, versions.closings(changes), ["id"], "left_semi"))
-                rewritten = versions.close_versions(self.table.rows(head, touched), changes)
-            else:
-                touched = set()
-                rewritten = versions.close_versions(current, changes).unionByName(stored.where("is_valid is not true"))
-            rows = rewritten.unionByName(versions.new_versions(delivered, changes))
-            self.table.swap(head, touched, rows, {"ledger": new_ledger})
+            self._write(head, versions.closings(changes), versions.new_versions(delivered, changes), ledger=new_ledger)
+
+    def withdraw(self, ids: DataFrame, closed_at: datetime) -> None:
+        """Close the valid versions of events that no longer exist."""
+        with Scratch(self.spark) as scratch:
+            closings = scratch.keep(versions.withdrawals(ids, closed_at))
+            if not closings.isEmpty():
+                self._write(self.table.head(), closings, no_rows(self.spark, HISTORY_SCHEMA))
+
+    def _current(self, head: Snapshot) -> DataFrame:
+        stored = self.table.scan(head).where("shelf != 'closed'") if head.number else self._first_rows()
+        return stored.where("is_valid")
+
+    def _write(self, head: Snapshot, closings: DataFrame, inserted: DataFrame, **notes: str) -> None:
+        """Rewrite the shelves on which versions close; the first write takes over all inherited rows."""
+        if head.number:
+            touched = self.table.partitions_of(join_on(self._current(head), closings, ["id"], "left_semi"))
+            rewritten = versions.close_versions(self.table.rows(head, touched), closings)
+        else:
+            touched, closed_before = set(), self._first_rows().where("is_valid is not true")
+            rewritten = versions.close_versions(self._current(head), closings).unionByName(closed_before)
+        self.table.swap(head, touched, rewritten.unionByName(inserted), notes)
 
     def _first_rows(self) -> DataFrame:
         if self._inherited is None:
@@ -111,11 +123,13 @@ def last_event_time(history: DataFrame) -> datetime:
 
 
 def _shelf() -> Column:
-    """'closed', 'undated', or the event's year; the sparse past goes by century, as in '1900s'."""
-    year = F.year(date_of(F.col("properties_time")))
+    """'closed', 'undated', or when the event happened: '1900s', '2015' or '2023-10', as records get denser."""
+    day = date_of(F.col("properties_time"))
+    text = day.cast("string")
     return (
         F.when(~F.col("is_valid"), "closed")
-        .when(year.isNull(), "undated")
-        .when(year < _YEARLY_FROM, F.concat((year - year % 100).cast("string"), F.lit("s")))
-        .otherwise(year.cast("string"))
+        .when(day.isNull(), "undated")
+        .when(F.year(day) < _YEARLY_FROM, F.concat(text.substr(1, 2), F.lit("00s")))
+        .when(F.year(day) < _MONTHLY_FROM, text.substr(1, 4))
+        .otherwise(text.substr(1, 7))
     )

@@ -59,16 +59,19 @@ def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
     A version joins the run before it if it starts at most `merge_gap` after that run's end. Content
     that comes back after a longer break stays a version of its own.
     """
-    hot, same_content, start = hot_keys(history, ["id"]), ["id", "revision"], F.col("valid_from")
-    spans = history.select(*EVENT_COLUMNS, revision_key().alias("revision"), start, _end().alias("end"))
-    spans = with_greatest_before(spans, same_content, ["valid_from", "end"], {"end_before": F.col("end")}, hot)
-
-    opens_run = F.col("end_before").isNull() | (start > F.col("end_before") + merge_gap)
-    spans = spans.withColumn("opens_at", F.when(opens_run, start))
-    spans = with_greatest_before(spans, same_content, ["valid_from", "end_before"], {"run": F.col("opens_at")}, hot)
-
-    runs = spans.groupBy("revision", *EVENT_COLUMNS, F.coalesce("opens_at", "run").alias("valid_from"))
-    return runs.agg(F.max("end").alias("end"), F.count("*").alias("n_merged")).select(
+    spans = history.select(*EVENT_COLUMNS, revision_key().alias("revision"), "valid_from", _end().alias("end"))
+    # Only a hot id can have a hot content, and counting ids reads a single column.
+    hot_ids = hot_keys(history, ["id"])
+    hot = None if hot_ids is None else hot_keys(spans.where(hot_ids), ["revision"])
+    if hot is None:
+        runs = _merge_spans(spans, merge_gap)
+    else:
+        # A hot content is set aside once, and only its many time spans go through the blockwise scan.
+        contents = spans.where(hot).drop("valid_from", "end").distinct()
+        hot_runs = _merge_spans(spans.where(hot).select("revision", "valid_from", "end"), merge_gap, hot)
+        runs = _merge_spans(spans.where(~hot), merge_gap).unionByName(join_on(hot_runs, contents, ["revision"]))
+
+    return runs.select(
         *EVENT_COLUMNS,
         (F.col("end") == moment(_NEVER)).alias("is_valid"),
         "valid_from",
@@ -77,5 +80,17 @@ def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
     )
 
 
+def _merge_spans(spans: DataFrame, merge_gap: timedelta, hot: Column | None = None) -> DataFrame:
+    """One row per run of each `revision`'s spans [valid_from, end)."""
+    content, start = spans.drop("valid_from", "end").columns, F.col("valid_from")
+    spans = with_greatest_before(spans, ["revision"], ["valid_from", "end"], {"end_before": F.col("end")}, hot)
+    opens_run = F.col("end_before").isNull() | (start > F.col("end_before") + merge_gap)
+    spans = spans.withColumn("opens_at", F.when(opens_run, start))
+    spans = with_greatest_before(spans, ["revision"], ["valid_from", "end_before"], {"run": F.col("opens_at")}, hot)
+
+    runs = spans.groupBy(*content, F.coalesce("opens_at", "run").alias("valid_from"))
+    return runs.agg(F.max("end").alias("end"), F.count("*").alias("n_merged"))
+
+
 def _end() -> Column:
     return F.coalesce("valid_to", moment(_NEVER))

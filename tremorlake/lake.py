@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.history import loads
 from tremorlake.history.store import History
-from tremorlake.layers.build import Build, build_models
+from tremorlake.layers.build import Build, build_models, layer_tables
 from tremorlake.layers.models import MART
-from tremorlake.layers.refresh import SchemaPolicy, layer_table
+from tremorlake.layers.refresh import SchemaPolicy
 from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.service import Service
+from tremorlake.streaming.feed_files import FeedLoader
+
+
+class Day(NamedTuple):
+    """What a scheduled run did: its verdict on each waiting file, and its model run."""
+
+    verdicts: DataFrame
+    build: Build
 
 
 class Lake:
@@ -22,9 +32,11 @@ class Lake:
     ):
         self.spark = spark
         self.environment = environment
+        self._models = f"{root}/models"
         self.zone = LandingZone(spark, f"{root}/landing")
         self.history = History(spark, f"{root}/history", inherited_history)
-        self._models = f"{root}/models"
+        self.feed_loader = FeedLoader(self.history, f"{root}/feed_loader")
+        self.layers = layer_tables(spark, f"{self._models}/{environment}")
 
     def build(
         self, full_refresh: bool = False, test_run: bool = False, policy: SchemaPolicy = SchemaPolicy.FAIL
@@ -32,12 +44,23 @@ class Lake:
         """Bring the environment's layers up to date with the history."""
         return build_models(self.history.read(), self._models, self.environment, full_refresh, test_run, policy)
 
-    def run_day(self, catalog: DataFrame, now: datetime) -> Build:
+    def run_day(self, service: Service, now: datetime) -> Day:
         """The scheduled job: catch up from the service, then update the layers. It is safe to repeat."""
-        loads.catch_up(self.history, self.zone, catalog, now.date(), now)
-        return self.build(test_run=False)
+        verdicts = loads.catch_up(self.history, self.zone, service, now.date(), now)
+        return Day(verdicts, self.build(test_run=False))
 
     def mart(self) -> DataFrame:
         """The published mart, with the `event_month` by which it is partitioned."""
-        table = layer_table(self.spark, f"{self._models}/{self.environment}/{MART.name}", MART)
+        table = self.layers[MART.name]
         return table.scan(table.published())
+
+    def register_views(self) -> None:
+        """Open `history` and the published `staging`, `warehouse` and `mart` to Spark SQL, as they are now."""
+        self.history.read().createOrReplaceTempView("history")
+        for name, table in self.layers.items():
+            if (published := table.published()).number:
+                table.scan(published).createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of the history and the layers that later writes have replaced."""
+        return [folder for table in (self.history.table, *self.layers.values()) for folder in table.unused_folders()]

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.history.reports import VERSION_ORDER
@@ -36,6 +36,11 @@ class Build:
         return self.tables[layer.name].read_head()
 
 
+def layer_tables(spark: SparkSession, folder: str, layers: Sequence[Layer] = LAYERS) -> dict[str, Table]:
+    """The tables `<folder>/<layer>`, by layer name."""
+    return {layer.name: layer_table(spark, f"{folder}/{layer.name}", layer) for layer in layers}
+
+
 def build_models(
     source: DataFrame,
     root: str,
@@ -54,7 +59,7 @@ def build_models(
     tables of its own, so that it cannot move the watermarks of the real ones.
     """
     folder = f"{root}/{environment}/test_run" if test_run else f"{root}/{environment}"
-    build = Build({layer.name: layer_table(source.sparkSession, f"{folder}/{layer.name}", layer) for layer in layers})
+    build = Build(layer_tables(source.sparkSession, folder, layers))
 
     upstream = _first_rows(source) if test_run else source
     for layer in layers:

@@ -66,6 +66,22 @@ def null_profile(history: DataFrame, layers: Sequence[Layer] = LAYERS) -> DataFr
     return reduce(DataFrame.union, profiles).withColumn("passed", F.expr("not required or n_null = 0"))
 
 
+def watermarks(history: DataFrame, layers: Sequence[Layer] = LAYERS) -> DataFrame:
+    """Per layer, its rows, its last event, and the update time above which its next increment would start."""
+    marks, rows = [], history
+    for layer in layers:
+        rows = layer.model(rows)
+        marks.append(
+            rows.select(
+                F.lit(layer.name).alias("layer"),
+                F.count("*").alias("n_rows"),
+                F.max(layer.time_column).alias("last_event_time"),
+                F.max(layer.updated_column).alias("watermark"),
+            )
+        )
+    return reduce(DataFrame.union, marks)
+
+
 def duplicate_ids(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The ids with several rows in the 'warehouse', in the 'mart' or in one waiting 'batch'.
 

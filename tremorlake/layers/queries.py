@@ -15,7 +15,7 @@ from tremorlake.layers.build import build_models
 from tremorlake.layers.models import MART, STAGING, WAREHOUSE, mart_of, staging_rows
 from tremorlake.operators.skew import join_on
 from tremorlake.schema import EVENT_COLUMNS
-from tremorlake.sources.dataset import CATALOG_TIME, LOOK_BACK_TIME, read_table
+from tremorlake.sources.dataset import CATALOG_TIME, LOOK_BACK_TIME, read_table, stored_catalog
 from tremorlake.storage.scratch import materialize, new_folder
 
 _GATE_SCHEMA = "build string, layer string, test string, column_name string, status string, n_failures bigint"
@@ -48,7 +48,7 @@ def daily_load_and_build(spark: SparkSession, data_dir: str, now: datetime = CAT
     """The mart after one day of operation, starting from layers that match the stored history."""
     lake = Lake(spark, new_folder(spark, "lake"), inherited_history=_versions(spark, data_dir))
     lake.build(full_refresh=True)
-    return lake.run_day(read_table(spark, data_dir, "quake_catalog"), now).rows(MART)
+    return lake.run_day(stored_catalog(spark, data_dir), now).build.rows(MART)
 
 
 def correct_ranges_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def correct_ranges_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Only ids with a version opened or closed since the first request can differ.
     first_request = read_table(spark, data_dir, "load_requests").agg(F.min("requested_at")).scalar()
-    touched = materialize(corrected.where(F.greatest("valid_from", "valid_to") >= first_request).select("id").distinct())
+    since_then = corrected.where(F.greatest("valid_from", "valid_to") >= first_request)
+    touched = materialize(since_then.select("id").distinct())
     marts = (mart_of(_versions(spark, data_dir)), new_mart)
     return checks.difference(*(join_on(mart, touched, ["id"], "left_semi") for mart in marts))
 
@@ -102,6 +103,11 @@ def duplicate_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_ids(_versions(spark, data_dir), read_table(spark, data_dir, "staged_rows"))
 
 
+def layer_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the next catch-up and the next increments start; a stray time in the future shows up here."""
+    return checks.watermarks(_versions(spark, data_dir))
+
+
 def watermark_missed_rows(spark: SparkSession, data_dir: str, last_run: datetime = LOOK_BACK_TIME) -> DataFrame:
     """The current versions that an incremental run would skip, each with the reason."""
     return checks.missed_by_watermark(_versions(spark, data_dir), last_run)

@@ -135,6 +135,14 @@ from (
 group by scope, loaded_at, id having count(*) > 1
 """
 
+LAYER_WATERMARKS = f"""
+select 'staging' as layer, count(*) as n_rows,
+    max(properties_time) as last_event_time, max(properties_updated) as watermark
+from ({STAGING_FULL_REFRESH})
+union all select 'warehouse', count(*), max(properties_time), max(properties_updated) from ({WAREHOUSE_FULL_REFRESH})
+union all select 'mart', count(*), max(time), max(updated) from ({BUILD_MODELS_FULL})
+"""
+
 WATERMARK_MISSED_ROWS = f"""
 with earlier as (select * from quake_history where valid_from <= {LOOK_BACK})
 select id, valid_from, properties_updated, watermark, case

@@ -57,3 +57,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_CHUNK)))
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_left", "_copy")
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a scan that is too small to keep every core busy; a larger one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -12,70 +12,71 @@ batches with the same load time.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.content import content_key, fingerprint
+from tremorlake.functions.content import content_key, fingerprint, only_value
+from tremorlake.functions.epoch import moment
 from tremorlake.operators.skew import greatest_per_key, join_on
-from tremorlake.schema import EVENT_COLUMNS
+from tremorlake.schema import EVENT_COLUMNS, MOMENT
 
 BATCH = ["loaded_at", "batch_id"]
 
 
 def plan_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per id and batch that inserts versions, and one per id whose stored versions close.
+    """The exceptions to 'stored versions stay, and delivered rows become valid versions', per id and batch.
 
-    The latter have a null `loaded_at`. Versions close at `next_load`, except those with the content
-    `spared`, which the next batch repeats; they last until `load_after_next`. Ids for which
-    nothing changes have no row.
+    Stored versions count as a first batch with a null `loaded_at`. Delivered rows that are
+    `already_valid` are not inserted. Versions close at `next_load`, except those with the content
+    `spared`, which the next batch repeats; they last until `load_after_next`. A load of new events
+    has no exceptions, so its wide rows are not shuffled for the join with them.
     """
     stored = join_on(current.select("id", content_key().alias("content")), delivered.select("id").distinct(), ["id"])
     sightings = delivered.select("id", content_key().alias("content"), *BATCH).unionByName(_as_first_batch(stored))
 
-    # No step below holds more than one entry per batch for a key, however many rows an id has.
-    contents = (
-        sightings.groupBy("id", "content")
-        .agg(F.sort_array(F.collect_set(F.struct(*BATCH))).alias("batches"))
-        .select("id", "content", "batches", F.posexplode("batches").alias("position", "batch"))
-        .select("id", "content", "batch.*", F.get("batches", F.col("position") - 1).alias("seen"))
-    )
-    deliveries = contents.groupBy("id", *BATCH).agg(
-        F.when(F.min("content") == F.max("content"), F.min("content")).alias("only_content"),
-        *(F.max(f"seen.{name}").alias(f"seen_{name}") for name in BATCH),
-    )
-
-    in_order = Window.partitionBy("id").orderBy(*BATCH)
-    only_content = F.col("only_content")
+    in_order, only_content = Window.partitionBy("id").orderBy(*BATCH), F.col("only_content")
     already_valid = (
         only_content.isNotNull()
         & F.col("seen_batch_id").isNotNull()
         & F.col("seen_batch_id").eqNullSafe(F.lag("batch_id").over(in_order))
         & F.col("seen_loaded_at").eqNullSafe(F.lag("loaded_at").over(in_order))
     )
-    effective = (
-        deliveries.withColumn("already_valid", already_valid)
-        .withColumn("had_one_content", F.lag("only_content").over(in_order).isNotNull())
-        .where("not (already_valid and had_one_content)")
+    deliveries = _contents_per_batch(sightings).withColumns(
+        {"already_valid": already_valid, "had_one_content": F.lag(only_content).over(in_order).isNotNull()}
+    )
+
+    # A batch that only repeats the one valid content closes nothing, so the search for an end passes over it.
+    closer = F.when(F.expr("not (already_valid and had_one_content)"), F.struct("loaded_at", only_content))
+    later = "lead(closer, {}) ignore nulls over (partition by id order by loaded_at, batch_id)"
+    followed = deliveries.withColumn("closer", closer).withColumns(
+        {"next": F.expr(later.format(1)), "after_next": F.expr(later.format(2))}
     )
-    changes = effective.select(
+    return followed.where("already_valid or next is not null").select(
         "id",
         *BATCH,
         "already_valid",
-        F.lead("loaded_at").over(in_order).alias("next_load"),
-        F.when(only_content.isNull(), F.lead("only_content").over(in_order)).alias("spared"),
-        F.lead("loaded_at", 2).over(in_order).alias("load_after_next"),
+        F.col("next.loaded_at").alias("next_load"),
+        F.when(only_content.isNull(), F.col("next.only_content")).alias("spared"),
+        F.col("after_next.loaded_at").alias("load_after_next"),
     )
-    return changes.where("not already_valid and coalesce(loaded_at, next_load) is not null").drop("already_valid")
 
 
 def closings(changes: DataFrame) -> DataFrame:
     """The planned changes to stored versions, one row per id."""
-    return changes.where("loaded_at is null").drop(*BATCH)
+    return changes.where("loaded_at is null").select("id", "next_load", "spared", "load_after_next")
+
+
+def withdrawals(ids: DataFrame, closed_at: datetime) -> DataFrame:
+    """As `closings`, for events whose valid versions all end without a successor."""
+    never = {"spared": F.lit(None).cast("decimal(38, 0)"), "load_after_next": F.lit(None).cast(MOMENT)}
+    return ids.select("id").distinct().withColumns({"next_load": moment(closed_at), **never})
 
 
-def close_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """All `current` versions, closed where `changes` says so."""
-    planned = join_on(current, closings(changes), ["id"], "left").withColumn("closed_at", _closing_time())
+def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame:
+    """All `current` versions, closed where that is planned."""
+    planned = join_on(current, planned_closings, ["id"], "left").withColumn("closed_at", _closing_time())
     return planned.selectExpr(
         *EVENT_COLUMNS,
         "closed_at is null as is_valid",
@@ -87,12 +88,18 @@ def close_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 def new_versions(delivered: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions that the batches insert, closed already where a later batch replaces them."""
-    planned = join_on(delivered, changes, ["id", *BATCH]).withColumn("valid_to", _closing_time())
-    return planned.withColumn("hash_value", fingerprint()).selectExpr(
+    planned = join_on(delivered, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
+    inserted = planned.where("already_valid is not true")
+    return inserted.withColumns({"valid_to": _closing_time(), "hash_value": fingerprint()}).selectExpr(
         *EVENT_COLUMNS, "valid_to is null as is_valid", "loaded_at as valid_from", "valid_to", "hash_value"
     )
 
 
+def in_batches(delivered: DataFrame) -> DataFrame:
+    """Give a `batch_id` to rows that have none, which makes each load time one batch."""
+    return delivered if "batch_id" in delivered.columns else delivered.withColumn("batch_id", F.lit(0).cast("long"))
+
+
 def drop_stale_rows(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Keep each batch's newest row per id, unless it is older than what is valid when the batch arrives.
 
@@ -113,6 +120,22 @@ def drop_stale_rows(current: DataFrame, delivered: DataFrame) -> DataFrame:
     return join_on(delivered, passed.select("row_id"), ["row_id"], "left_semi")
 
 
+def _contents_per_batch(sightings: DataFrame) -> DataFrame:
+    """Per id and batch, the `only_content` if there is just one, and the last earlier batch that had it.
+
+    No step holds more than one entry per batch for a key, however many rows an id has.
+    """
+    contents = (
+        sightings.groupBy("id", "content")
+        .agg(F.sort_array(F.collect_set(F.struct(*BATCH))).alias("batches"))
+        .select("id", "content", "batches", F.posexplode("batches").alias("position", "batch"))
+        .select("id", "content", "batch.*", F.get("batches", F.col("position") - 1).alias("seen"))
+    )
+    return contents.groupBy("id", *BATCH).agg(
+        only_value("content").alias("only_content"), *(F.max(f"seen.{name}").alias(f"seen_{name}") for name in BATCH)
+    )
+
+
 def _as_first_batch(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "cast(null as timestamp_ntz) as loaded_at", "0L as batch_id")
 

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import date_of, midnight_of, month_of
+from tremorlake.functions.epoch import date_of, midnight_of
+from tremorlake.operators.ranges import join_windows
 from tremorlake.operators.skew import join_on
-from tremorlake.plans.windows import with_months
 from tremorlake.storage.scratch import Scratch, materialize
 
 HALVINGS_PER_PASS = 12
@@ -37,10 +37,8 @@ def halve_until_fitting(plan: DataFrame, catalog: DataFrame, halvings_per_pass:
     windows = materialize(plan)
     reached = [windows.select(_COLUMNS)]
 
-    time = F.col("properties.time")
-    times = catalog.select(time.alias("time"), month_of(date_of(time)).alias("month"))
-    events = join_on(times, with_months(windows.where(_NEEDS_HALVING)), ["month"])
-    events = events.where("time >= start_ms and time < end_ms").select("row_limit", *_SPAN, "n_splits", "time")
+    events = join_windows(catalog.select("properties.time"), date_of(F.col("time")), windows.where(_NEEDS_HALVING))
+    events = events.select("row_limit", *_SPAN, "n_splits", "time")
 
     with Scratch(plan.sparkSession) as scratch:
         while not windows.where(_NEEDS_HALVING).isEmpty():

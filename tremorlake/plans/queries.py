@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.functions.epoch import moment
 from tremorlake.history.store import last_event_time
 from tremorlake.plans import halving, windows
-from tremorlake.sources.dataset import CATALOG_TIME, read_table
+from tremorlake.sources.dataset import TODAY, read_table, stored_catalog
 from tremorlake.sources.landing import not_listed
 
-TODAY = CATALOG_TIME.date()
 # Plans are shown for the service's limit and, for comparison, for a much stricter one.
 ROW_LIMITS = (windows.SERVICE_ROW_LIMIT, 100)
 
@@ -21,38 +20,34 @@ _WINDOW = ["window_start", "window_end", "kind", "n_events"]
 
 def plan_backfill_windows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The windows in which the whole history is downloaded."""
-    plan = windows.plan_backfill(read_table(spark, data_dir, "quake_catalog"), today, ROW_LIMITS)
+    plan = windows.plan_backfill(stored_catalog(spark, data_dir), today, ROW_LIMITS)
     return plan.select("row_limit", *_WINDOW, "over_limit", "path")
 
 
 def plan_catch_up(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The windows from the day of the last stored event up to today."""
     last = last_event_time(read_table(spark, data_dir, "quake_history"))
-    plan = windows.plan_range(read_table(spark, data_dir, "quake_catalog"), last.date(), today, row_limits=ROW_LIMITS)
+    plan = windows.plan_range(stored_catalog(spark, data_dir), last.date(), today, row_limits=ROW_LIMITS)
     return plan.select("row_limit", *_WINDOW, moment(last).alias("last_event_time"))
 
 
 def plan_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each typed-in reload request would fetch, or why it would fetch nothing."""
-    return windows.preview_requests(
-        read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "quake_catalog")
-    )
+    return windows.preview_requests(stored_catalog(spark, data_dir), read_table(spark, data_dir, "load_requests"))
 
 
 def pending_windows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The windows of the whole history that have no landed file yet."""
-    plan = windows.plan_backfill(read_table(spark, data_dir, "quake_catalog"), today)
+    plan = windows.plan_backfill(stored_catalog(spark, data_dir), today)
     return not_listed(plan, read_table(spark, data_dir, "landed_files")).select(*_WINDOW, "path")
 
 
 def landing_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The date ranges that no landed file covers, and how many events are at stake."""
-    return windows.uncovered_ranges(
-        read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "quake_catalog"), today
-    )
+    return windows.uncovered_ranges(stored_catalog(spark, data_dir), read_table(spark, data_dir, "landed_files"), today)
 
 
 def split_windows_to_limit(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The whole-history plan with overfull windows halved until they fit."""
-    catalog = read_table(spark, data_dir, "quake_catalog")
-    return halving.halve_until_fitting(windows.plan_backfill(catalog, today, ROW_LIMITS), catalog)
+    catalog = stored_catalog(spark, data_dir)
+    return halving.halve_until_fitting(windows.plan_backfill(catalog, today, ROW_LIMITS), catalog.records)

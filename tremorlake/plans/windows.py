@@ -1,7 +1,6 @@
 """Cutting date ranges into windows [window_start, window_end) that the service will answer in full.
 
-The catalogue is reduced to one count per day first. Everything after that grows with the calendar,
-not with the number of events.
+Only the service's counts enter a plan, so plans grow with the calendar and not with the events.
 """
 
 from __future__ import annotations
@@ -12,59 +11,44 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import day_literal, month_of, months_spanned
+from tremorlake.functions.epoch import day_literal
 from tremorlake.functions.feed_names import EXACT_NAME, real_date, window_in_name, window_path
+from tremorlake.operators.ranges import with_months
 from tremorlake.operators.shaping import one_row
-from tremorlake.sources.catalog import count_by_day, records_between
-
-# The most rows the service returns at once, its earliest date, and where its records become dense.
-SERVICE_ROW_LIMIT = 20_000
-CATALOG_START = date(1568, 1, 1)
-MONTHLY_FROM = date(1950, 1, 1)
+from tremorlake.sources.service import CATALOG_START, MONTHLY_FROM, SERVICE_ROW_LIMIT, Service
 
 _WEEK_DAYS = 7
+_LIMITS = (SERVICE_ROW_LIMIT,)
 
 
-def plan_backfill(catalog: DataFrame, today: date, row_limits: Sequence[int] = (SERVICE_ROW_LIMIT,)) -> DataFrame:
+def plan_backfill(service: Service, today: date, row_limits: Sequence[int] = _LIMITS) -> DataFrame:
     """The whole history: one window for the sparse early centuries, then months or weeks up to `today`."""
-    spark = catalog.sparkSession
-    early = date_range(spark, CATALOG_START, MONTHLY_FROM, by_month=False)
-    return plan_windows(early.union(date_range(spark, MONTHLY_FROM, today)), count_by_day(catalog), row_limits)
+    early = date_range(service.spark, CATALOG_START, MONTHLY_FROM, by_month=False)
+    return plan_windows(service, early.union(date_range(service.spark, MONTHLY_FROM, today)), row_limits)
 
 
 def plan_range(
-    catalog: DataFrame, start: date, end: date, by_month: bool = True, row_limits: Sequence[int] = (SERVICE_ROW_LIMIT,)
+    service: Service, start: date, end: date, by_month: bool = True, row_limits: Sequence[int] = _LIMITS
 ) -> DataFrame:
-    """The windows of [start, end); only that part of the catalogue is read."""
-    days = count_by_day(records_between(catalog, start, end))
-    return plan_windows(date_range(catalog.sparkSession, start, end, by_month), days, row_limits)
+    """The windows of [start, end)."""
+    return plan_windows(service.within(start, end), date_range(service.spark, start, end, by_month), row_limits)
 
 
-def plan_windows(ranges: DataFrame, days: DataFrame, row_limits: Sequence[int] = (SERVICE_ROW_LIMIT,)) -> DataFrame:
+def plan_windows(service: Service, ranges: DataFrame, row_limits: Sequence[int] = _LIMITS) -> DataFrame:
     """One plan per `row_limit`: each window with its `kind`, `n_events`, `over_limit` flag and `path`.
 
     A range that is cut `by_month` gives 'month' windows, and a month over the limit gives 'week'
-    windows in its place. Any other range is one 'single' window. `days` comes from `count_by_day`.
+    windows in its place. Any other range is one 'single' window.
     """
-    limit, start, end = F.col("row_limit"), F.col("window_start"), F.col("window_end")
-    months = count_events(cut_by_month(ranges), days)
-    months = months.withColumn("row_limit", F.explode(F.lit(list(row_limits)).cast("array<long>")))
-
-    week_offsets = F.sequence(F.lit(0), F.datediff(end, start) - 1, F.lit(_WEEK_DAYS))
-    too_full = F.col("by_month") & (F.col("n_events") > limit)
-    offset = F.col("offset")
-    windows = months.withColumn("offset", F.explode_outer(F.when(too_full, week_offsets))).withColumns(
-        {
-            "window_start": F.greatest(start, F.date_add(start, offset)),
-            "window_end": F.least(end, F.date_add(start, offset + _WEEK_DAYS)),
-            "kind": F.when(offset.isNotNull(), "week").when(F.col("by_month"), "month").otherwise("single"),
-        }
-    )
-    return (
-        count_events(windows.drop("offset", "n_events"), days)
-        .withColumns({"over_limit": F.col("n_events") > limit, "path": window_path(start, end, F.col("by_month"))})
-        .drop("by_month")
-    )
+    over_limit, by_month = F.col("n_events") > F.col("row_limit"), F.col("by_month")
+    pieces = service.count(cut_by_month(ranges))
+    pieces = pieces.withColumn("row_limit", F.explode(F.lit(list(row_limits)).cast("array<long>")))
+
+    whole = pieces.where(~(by_month & over_limit)).withColumn("kind", F.when(by_month, "month").otherwise("single"))
+    weeks = service.count(cut_by_week(pieces.where(by_month & over_limit).drop("n_events")))
+    windows = whole.unionByName(weeks.withColumn("kind", F.lit("week")))
+    path = window_path(F.col("window_start"), F.col("window_end"), by_month)
+    return windows.withColumns({"over_limit": over_limit, "path": path}).drop("by_month")
 
 
 def date_range(spark: SparkSession, start: date, end: date, by_month: bool = True) -> DataFrame:
@@ -84,17 +68,17 @@ def requested_ranges(requests: DataFrame) -> DataFrame:
     return ranges.withColumn("is_valid", F.expr("window_start is not null and window_end is not null"))
 
 
-def preview_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def preview_requests(service: Service, requests: DataFrame) -> DataFrame:
     """Each request's monthly windows with their event counts, or one row saying why it has none."""
     ranges = requested_ranges(requests)
     valid = ranges.where("is_valid").select("request_id", "window_start", "window_end", "by_month")
-    windows = count_events(cut_by_month(valid), count_by_day(catalog))
+    windows = service.count(cut_by_month(valid))
     status = F.when(~F.col("is_valid"), "invalid").when(F.col("window_start").isNull(), "empty").otherwise("planned")
     answered = ranges.select("request_id", "is_valid").join(windows, "request_id", "left")
     return answered.select("request_id", status.alias("status"), "window_start", "window_end", "n_events")
 
 
-def uncovered_ranges(listing: DataFrame, catalog: DataFrame, today: date) -> DataFrame:
+def uncovered_ranges(service: Service, listing: DataFrame, today: date) -> DataFrame:
     """The stretches of days before `today` that no listed file's name covers, and the events in them."""
     start, end = (real_date(text) for text in window_in_name(F.col("path"), EXACT_NAME))
     covered = listing.select(start.alias("start"), end.alias("end"))
@@ -107,7 +91,7 @@ def uncovered_ranges(listing: DataFrame, catalog: DataFrame, today: date) -> Dat
     gaps = by_start_day.select(
         F.greatest(reached, day_literal(CATALOG_START)).alias("window_start"), F.col("start").alias("window_end")
     )
-    return count_events(gaps.where("window_start < window_end"), count_by_day(catalog)).selectExpr(
+    return service.count(gaps.where("window_start < window_end")).selectExpr(
         "window_start as gap_start",
         "window_end as gap_end",
         "cast(datediff(window_end, window_start) as bigint) as n_days",
@@ -125,16 +109,10 @@ def cut_by_month(ranges: DataFrame) -> DataFrame:
     return pieces.drop("month").unionByName(ranges.where("not by_month"))
 
 
-def count_events(windows: DataFrame, days: DataFrame) -> DataFrame:
-    """Add `n_events` to distinct windows. Joining by month spares a comparison of every day with every window."""
-    day = F.col("day")
-    inside = (F.col("month") == month_of(day)) & (day >= F.col("window_start")) & (day < F.col("window_end"))
-    # One row per calendar day, so a few megabytes at most.
-    joined = with_months(windows).join(F.broadcast(days), inside, "left")
-    return joined.groupBy(*windows.columns).agg(F.coalesce(F.sum("n_that_day"), F.lit(0)).alias("n_events"))
-
-
-def with_months(windows: DataFrame) -> DataFrame:
-    """Each window once per `month` that it touches; once with a null month if it has no days."""
-    months = months_spanned(F.col("window_start"), F.date_sub("window_end", 1))
-    return windows.withColumn("month", F.explode_outer(months))
+def cut_by_week(windows: DataFrame) -> DataFrame:
+    """Cut windows into seven days each, from their own first day; the last piece may be shorter."""
+    start, end, offset = F.col("window_start"), F.col("window_end"), F.col("offset")
+    offsets = F.sequence(F.lit(0), F.datediff(end, start) - 1, F.lit(_WEEK_DAYS))
+    week_start = F.date_add(start, offset)
+    week = {"window_start": week_start, "window_end": F.least(end, F.date_add(week_start, _WEEK_DAYS))}
+    return windows.withColumn("offset", F.explode(offsets)).withColumns(week).drop("offset")

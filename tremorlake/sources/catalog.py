@@ -15,8 +15,13 @@ from tremorlake.schema import COORDINATES, EVENT_SCHEMA, RECORD_TYPES
 
 def flatten_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns and the 32 event columns. Unknown fields go, and missing ones become null."""
+    return conform(unnest_records(records), EVENT_SCHEMA, keep)
+
+
+def unnest_records(records: DataFrame) -> DataFrame:
+    """Every nested field, and each of the first three coordinates, as a column of its own."""
     coordinates = {f"geometry_{name}": F.get("geometry_coordinates", index) for index, name in enumerate(COORDINATES)}
-    return conform(flatten(records).withColumns(coordinates), EVENT_SCHEMA, keep)
+    return flatten(records).withColumns(coordinates)
 
 
 def records_between(catalog: DataFrame, start: date, end: date) -> DataFrame:

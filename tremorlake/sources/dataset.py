@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.operators.skew import on_all_cores
 from tremorlake.schema import DELIVERY_SCHEMA, HISTORY_SCHEMA, RECORD_SCHEMA
+from tremorlake.sources.service import StoredCatalog
 
 SCHEMAS = {
     "quake_history": HISTORY_SCHEMA,
@@ -22,14 +24,28 @@ SCHEMAS = {
         "request_id bigint, requested_at timestamp_ntz, start_date string, end_date string, split_time boolean"
     ),
 }
+# Spark splits a scan by bytes, and a few bytes of compressed JSON are a lot of parsing.
+_JSON_TABLES = ("feed_lines", "api_responses")
 
 # Defaults of the named queries: when the catalogue was copied, and the past moment they look back at.
 CATALOG_TIME = datetime(2024, 7, 1, 5)
+TODAY = CATALOG_TIME.date()
 LOOK_BACK_TIME = datetime(2024, 3, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, name, f"{data_dir}/{name}.parquet")
+
+
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet at `path`, with the declared columns of the table `name`."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return on_all_cores(rows) if name in _JSON_TABLES else rows
+
+
+def stored_catalog(spark: SparkSession, data_dir: str) -> StoredCatalog:
+    """The data set's copy of the catalogue, as the service that plans and loads ask."""
+    return StoredCatalog(read_table(spark, data_dir, "quake_catalog"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -11,7 +14,7 @@ from tremorlake.functions.json_text import is_absent, members, parse_object, sea
 from tremorlake.operators.shaping import conform, with_computed
 from tremorlake.operators.skew import join_on
 from tremorlake.schema import BIGINT, EVENT_SCHEMA, GEOMETRY_TYPES, PROPERTY_TYPES, RECORD_TYPES, TEXT, struct_of
-from tremorlake.sources.catalog import flatten_records
+from tremorlake.sources.catalog import unnest_records
 from tremorlake.storage.scratch import materialize
 
 NESTED_FIELDS = {"properties": PROPERTY_TYPES, "geometry": GEOMETRY_TYPES}
@@ -29,31 +32,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 32 event columns to each `line`, and the `reason` why it cannot be loaded, if any.
 
     The reasons are 'not_json', 'no_id' and 'bad_type'. `line` stays filled only where there is one.
-    A good line is parsed once; only one that the declared schema cannot read is parsed again.
+    A good line is parsed once; only one that yields no id is parsed again, to tell why.
     """
-    line, record = F.col("line"), F.get("parsed.parts", 1)
-    parsed = F.from_json(F.concat(F.lit('{"parts":'), sealed(line), F.lit("}")), _SEALED_LINE, _STRICT)
-    readable = (
-        F.col("parsed.unreadable").isNull()
-        & (F.array_size("parsed.parts") == 3)
-        & (F.get("parsed.parts", 0)["id"] == seal_of(line))
-        & (F.get("parsed.parts", 2)["id"] == seal_of(line))
-        & record.isNotNull()
-    )
-    written = {f"written_{name}": _json_text(record["properties"][name]) for name in _WHOLE_NUMBERS}
-    records = with_computed(lines, "parsed", parsed).withColumns(
-        {"readable": readable, **written, **{name: record[name] for name in RECORD_TYPES}}
-    )
-    records = records.drop("parsed").withColumn("properties", F.col("properties").dropFields(*_WHOLE_NUMBERS))
-    flat = flatten_records(records, keep=[*lines.columns, "readable", *written]).withColumns(
-        {f"properties_{name}": _whole_number(F.col(f"written_{name}")) for name in _WHOLE_NUMBERS}
-    )
+    line = F.col("line")
+    written = [F.col("properties")[name] for name in _WHOLE_NUMBERS]
+    numbers = [F.col("numbers")[index] for index in range(len(written))]
+    records = with_computed(_read_records(lines), "numbers", F.transform(F.array(*written), _whole_number))
+
+    not_whole = (number.isNull() & ~is_absent(value) for number, value in zip(numbers, written, strict=True))
+    reason = F.when(F.col("id").isNull(), _why_no_id(line)).when(reduce(or_, not_whole), "bad_type")
+    judged = with_computed(records, "reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), line))
 
-    not_whole = " or ".join(f"written_{name} is not null and properties_{name} is null" for name in _WHOLE_NUMBERS)
-    flaw = F.when(F.col("id").isNull(), "no_id").when(F.expr(not_whole), "bad_type")
-    judged = with_computed(flat, "reason", F.when(F.col("readable"), flaw).otherwise(_why_unreadable(line)))
-    judged = judged.withColumn("line", F.when(F.col("reason").isNotNull(), line))
-    return conform(judged, EVENT_SCHEMA, keep=[*lines.columns, "reason"])
+    converted = {f"properties_{name}": number for name, number in zip(_WHOLE_NUMBERS, numbers, strict=True)}
+    return conform(unnest_records(judged).withColumns(converted), EVENT_SCHEMA, keep=[*lines.columns, "reason"])
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -85,20 +76,14 @@ def judge_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per file and field, declared or not, how many JSON lines have it, have it as null, or lack it."""
-    objects = with_computed(lines.select("file_id", "line"), "top", parse_object(F.col("line")))
-    objects = objects.where("top is not null")
-    fields = F.concat(
-        _fields(F.col("top"), ""), *(_fields(members(F.col("top")[parent]), f"{parent}.") for parent in NESTED_FIELDS)
-    )
-    # Each line also gives one row without a field, which counts the file's lines in the same pass.
-    present = F.array_append(F.array_distinct("fields.name"), F.lit(None).cast("string"))
-    null_fields = F.filter("fields", lambda field: field["is_null"])["name"]
+    # Each shape also gives one row without a field, which counts the file's lines in the same pass.
+    present = F.array_append(F.array_distinct("fields"), F.lit(None).cast("string"))
+    n_null = F.when(F.array_contains("null_fields", F.col("field")), F.col("count")).otherwise(0)
     counts = materialize(
-        with_computed(objects, "fields", fields)
-        .select("file_id", "fields", null_fields.alias("null_fields"))
-        .select("file_id", "null_fields", F.explode(present).alias("field"))
+        _count_shapes(lines)
+        .withColumn("field", F.explode(present))
         .groupBy("file_id", "field")
-        .agg(F.count("*").alias("n_present"), F.count_if(F.expr("array_contains(null_fields, field)")).alias("n_null"))
+        .agg(F.sum("count").alias("n_present"), F.sum(n_null).alias("n_null"))
     )
 
     files = counts.where("field is null").select("file_id", F.col("n_present").alias("n_lines"))
@@ -114,25 +99,50 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(json_object: Column, prefix: str) -> Column:
-    def describe(member: Column) -> Column:
-        name = F.concat(F.lit(prefix), member["key"])
-        return F.struct(name.alias("name"), is_absent(member["value"]).alias("is_null"))
-
-    return F.coalesce(F.transform(F.map_entries(json_object), describe), F.array())
-
-
-def _json_text(value: Column) -> Column:
-    return F.when(~is_absent(value), F.to_json(value))
+def _read_records(lines: DataFrame) -> DataFrame:
+    """Add the nested record of each `line`; all of it is null if the declared schema cannot read the line."""
+    line, parts = F.col("line"), F.col("parsed.parts")
+    parsed = F.from_json(F.concat(F.lit('{"parts":'), sealed(line), F.lit("}")), _SEALED_LINE, _STRICT)
+    first_seal, last_seal = (F.get(parts, index)["id"] for index in (0, 2))
+    readable = F.col("parsed.unreadable").isNull() & (first_seal == seal_of(line)) & (last_seal == first_seal)
+    record = F.inline_outer(F.when(readable, F.array(F.get(parts, 1))))
+    return with_computed(lines, "parsed", parsed).select(*lines.columns, record)
 
 
-def _whole_number(json_text: Column) -> Column:
-    """Null unless the text is a whole number within 64 bits. Quoted digits keep their quotes and fail."""
-    real = json_text.try_cast("double")
+def _whole_number(value: Column) -> Column:
+    """Null unless the variant is a whole number within 64 bits. Quoted digits keep their quotes and fail."""
+    text = F.when(~is_absent(value), F.to_json(value))
+    real = text.try_cast("double")
     in_exponent_form = F.when((real == F.rint(real)) & (F.abs(real) < float(2**63)), real.try_cast("long"))
-    return F.coalesce(json_text.try_cast("long"), in_exponent_form)
+    return F.coalesce(text.try_cast("long"), in_exponent_form)
 
 
-def _why_unreadable(line: Column) -> Column:
+def _why_no_id(line: Column) -> Column:
     top = parse_object(line)
     return F.when(top.isNull(), "not_json").when(is_absent(top["id"]), "no_id").otherwise("bad_type")
+
+
+def _count_shapes(lines: DataFrame) -> DataFrame:
+    """Per file, the `count` of JSON objects with the same `fields` and `null_fields`.
+
+    Most lines share a few shapes, so only these have to be taken apart field by field.
+    """
+    objects = with_computed(lines.select("file_id", "line"), "top", parse_object(F.col("line")))
+    objects = objects.where("top is not null")
+    for parent in NESTED_FIELDS:
+        objects = with_computed(objects, parent, members(F.col("top")[parent]))
+
+    def shape(level: str) -> Column:
+        nulls = F.map_filter(level, lambda _, value: is_absent(value))
+        return F.struct(F.map_keys(level).alias("fields"), F.map_keys(nulls).alias("null_fields")).alias(level)
+
+    def full_names(kind: str) -> Column:
+        nested = (_prefixed(f"{parent}.", F.col(parent)[kind]) for parent in NESTED_FIELDS)
+        return F.concat(F.col("top")[kind], *nested).alias(kind)
+
+    shapes = objects.groupBy("file_id", shape("top"), *map(shape, NESTED_FIELDS)).count()
+    return shapes.select("file_id", "count", full_names("fields"), full_names("null_fields"))
+
+
+def _prefixed(prefix: str, names: Column) -> Column:
+    return F.coalesce(F.transform(names, lambda name: F.concat(F.lit(prefix), name)), F.array())

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.skew import join_on
 from tremorlake.sources import feed, responses
-from tremorlake.sources.catalog import flatten_records
-from tremorlake.sources.dataset import CATALOG_TIME, read_table
+from tremorlake.sources.catalog import flatten_records, records_between
+from tremorlake.sources.dataset import CATALOG_TIME, TODAY, read_table
 from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.service import CATALOG_START
 from tremorlake.storage.scratch import materialize, new_folder
 from tremorlake.storage.table import Table
 
@@ -17,7 +20,7 @@ def explode_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame
     """One line of JSON per event in the service's answers; unusable answers are logged."""
     opened = materialize(responses.open_responses(read_table(spark, data_dir, "api_responses")))
     responses.report_unusable(opened)
-    return responses.explode_features(opened)
+    return responses.features(opened)
 
 
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,8 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's nested records as the 32 event columns."""
     return flatten_records(read_table(spark, data_dir, "quake_catalog"))
+
+
+def events_in_range(spark: SparkSession, data_dir: str, start: date = CATALOG_START, end: date = TODAY) -> DataFrame:
+    """The flat rows that a load of the dates [start, end) would be delivered, without landing anything."""
+    return flatten_records(records_between(read_table(spark, data_dir, "quake_catalog"), start, end))

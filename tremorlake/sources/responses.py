@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.epoch import moment
 from tremorlake.functions.feed_names import window_path
-from tremorlake.functions.json_text import elements, parse_object, string_value
+from tremorlake.functions.json_text import parse_array_member, parse_object, string_value
 from tremorlake.operators.shaping import with_computed
 from tremorlake.sources.landing import LandingZone
 from tremorlake.storage.scratch import Scratch, materialize
@@ -21,23 +21,36 @@ WINDOW = ["start_date", "end_date", "split_time"]
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
-    """Swap each `body` for its `features` (id and one-line JSON text) or for the `problem` with it."""
-    status, document = F.col("http_status"), F.col("document")
-    parsed = with_computed(responses, "document", F.when(status == 200, parse_object(F.col("body"))))
+    """Swap each `body` for one row per element of its features: `position`, `id` and the `feature` on one line.
+
+    A response without any keeps one row with a null position, and the `problem` with it unless its
+    array is simply empty.
+    """
+    status, body, element = F.col("http_status"), F.col("body"), F.col("element")
     problem = (
-        F.when(status.isNull(), "no_answer")
+        F.when(F.col("features").isNotNull(), None)
+        .when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
-        .when(document.isNull(), "not_json")
-        .when(F.col("features").isNull(), "no_features")
+        .when(parse_object(body).isNull(), "not_json")
+        .otherwise("no_features")
+    )
+    kept = responses.drop("body").columns
+    parsed = with_computed(responses, "features", F.when(status == 200, parse_array_member(body, "features")))
+    exploded = parsed.withColumn("problem", problem).select(
+        *kept, "problem", F.posexplode_outer("features").alias("position", "element")
+    )
+    return exploded.select(
+        *kept,
+        "problem",
+        F.col("position").cast("long"),
+        string_value(F.try_variant_get(element, "$.id", "variant")).alias("id"),
+        F.when(F.col("position").isNotNull(), F.coalesce(F.to_json(element), F.lit("null"))).alias("feature"),
     )
-    opened = with_computed(parsed, "features", elements(document["features"])).withColumn("problem", problem)
-    return opened.withColumn("features", F.transform("features", _as_feature)).drop("body", "document")
 
 
-def explode_features(opened: DataFrame) -> DataFrame:
+def features(opened: DataFrame) -> DataFrame:
     """One row per element of each usable response, with its position in the array."""
-    exploded = opened.select("response_id", F.posexplode("features").alias("position", "element"))
-    return exploded.select("response_id", F.col("position").cast("long"), "element.*")
+    return opened.where("feature is not null").select("response_id", "position", "id", "feature")
 
 
 def unusable(opened: DataFrame) -> DataFrame:
@@ -47,8 +60,8 @@ def unusable(opened: DataFrame) -> DataFrame:
 
 def report_unusable(opened: DataFrame) -> None:
     """Log, per date window and problem, how many responses are lost."""
-    lost = unusable(opened).groupBy("start_date", "end_date", "problem").count()
-    for start, end, problem, count in sorted(lost.collect()):
+    lost = opened.where("problem is not null").groupBy("start_date", "end_date", "problem").count()
+    for start, end, problem, count in lost.toLocalIterator():
         log.warning("%d unusable responses for %s to %s: %s", count, start, end, problem)
 
 
@@ -58,21 +71,20 @@ def land_responses(zone: LandingZone, responses: DataFrame, landed_at: datetime,
     A window is 'skipped' if it is landed already and `replace` is off; its responses are not even
     parsed. It has 'failed', and stays pending, if none of its responses is usable.
     """
-    responses = responses.withColumn("path", window_path(*map(F.col, WINDOW)))
-    with Scratch(zone.spark) as scratch:
-        opened = scratch.keep(open_responses(zone.pending(responses, replace)))
-        report_unusable(opened)
-        tried = materialize(opened.groupBy("path").agg(F.sum(F.array_size("features")).alias("n_lines")))
-        zone.land(
-            tried.where("n_lines is not null").withColumn("landed_at", moment(landed_at)),
-            opened.select("path", F.explode("features.feature").alias("line")),
-        )
-
+    responses = responses.withColumns({"path": window_path(*map(F.col, WINDOW)), "landed_at": moment(landed_at)})
+    tried = land_usable(zone, zone.pending(responses, replace))
     outcomes = tried.withColumn("outcome", F.when(F.col("n_lines").isNull(), "failed").otherwise("landed"))
     windows = responses.select("path", *WINDOW).distinct().join(outcomes, "path", "left")
     return windows.fillna({"outcome": "skipped", "n_lines": 0}).select("path", *WINDOW, "outcome", "n_lines")
 
 
-def _as_feature(element: Column) -> Column:
-    own_id = string_value(F.try_variant_get(element, "$.id", "variant"))
-    return F.struct(own_id.alias("id"), F.coalesce(F.to_json(element), F.lit("null")).alias("feature"))
+def land_usable(zone: LandingZone, responses: DataFrame) -> DataFrame:
+    """Land responses under their `path` and `landed_at`. Returns `n_lines` per path, null if none was usable."""
+    n_lines = F.when(F.bool_or(F.col("problem").isNull()), F.count("position")).alias("n_lines")
+    with Scratch(zone.spark) as scratch:
+        opened = scratch.keep(open_responses(responses))
+        report_unusable(opened)
+        tried = materialize(opened.groupBy("path", "landed_at").agg(n_lines))
+        lines = opened.where("feature is not null").selectExpr("path", "feature as line")
+        zone.land(tried.where("n_lines is not null"), lines)
+    return tried.drop("landed_at")

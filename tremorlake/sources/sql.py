@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tremorlake.functions.sql import window_path
+from tremorlake.functions.sql import TODAY, window_path
 from tremorlake.schema import BIGINT, COORDINATES, DOUBLE, PROPERTY_TYPES, TEXT
 from tremorlake.sources.feed import DECLARED_FIELDS
 
@@ -13,6 +13,10 @@ select id, type, {", ".join(f"properties.{name} as properties_{name}" for name i
 from quake_catalog
 """
 
+EVENTS_IN_RANGE = f"""
+select * from ({FLATTEN_CATALOG}) where year(epoch_ms(properties_time)) >= 1568 and epoch_ms(properties_time) < {TODAY}
+"""
+
 _JUDGED_RESPONSES = """
 select *, case
     when http_status is null then 'no_answer'

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import MS_PER_HOUR, floor_div, timestamp_of
+from tremorlake.functions.epoch import MS_PER_HOUR, date_of, floor_div, timestamp_of
 from tremorlake.functions.places import place_name, place_origin
 from tremorlake.layers.models import placed
 from tremorlake.operators.skew import join_on
-from tremorlake.storage.table import Table
+from tremorlake.storage.scratch import Scratch
+from tremorlake.storage.table import Partitioning, Table
 from tremorlake.streaming.base import Progress, TableStream
 
 
@@ -19,35 +20,50 @@ class ActivityBursts(TableStream):
     Session windows would need a watermark, and so would drop late events. Here every run, however
     short, is stored as a time span, and new events are merged into the spans of their place. Events
     in one slot as long as the pause always belong together. They are added up first, which leaves
-    even the busiest place with a few rows per day.
+    even the busiest place with a few rows per day. Only the years of spans near new events are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 6 * MS_PER_HOUR, min_events: int = 5):
-        super().__init__(spark, folder, Table(spark, f"{folder}/runs"))
+        by_year = Partitioning("first_year", F.year(date_of(F.col("first"))))
+        super().__init__(spark, folder, Table(spark, f"{folder}/runs", by_year))
         self.max_pause_ms = max_pause_ms
         self.min_events = min_events
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = stream.where("properties.time is not null").withColumn("origin", place_origin(F.col("properties.place")))
+        dated = stream.where("properties.time is not null")
+        events = dated.withColumn("origin", place_origin(F.col("properties.place")))
         return placed(events.withColumn("place", place_name(F.col("origin")))).selectExpr(
-            "place", "properties.time as first", "properties.time as last", "1L as n_events", "properties.mag as max_mag"
+            "place",
+            "properties.time as first",
+            "properties.time as last",
+            "1L as n_events",
+            "properties.mag as max_mag",
         )
 
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
-        places = batch.select("place").distinct()
         spans = _joined(batch.groupBy("place", floor_div(F.col("first"), self.max_pause_ms)))
-        if self.table.exists():
-            spans = spans.unionByName(join_on(self.table.read(), places, ["place"], "left_semi"))
+        if not self.table.exists():
+            self.table.append(self._runs(spans), progress)
+            return
 
-        in_order = Window.partitionBy("place").orderBy("first")
-        pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        spans = spans.withColumn("after_pause", pause > self.max_pause_ms)
-        runs = spans.withColumn("run", F.count_if("after_pause").over(in_order)).groupBy("place", "run")
-        self.table.merge(_joined(runs), places, progress)
+        reach = batch.groupBy("place").agg(
+            (F.min("first") - self.max_pause_ms).alias("earliest"), (F.max("last") + self.max_pause_ms).alias("latest")
+        )
+        near = join_on(self.table.read(), reach, ["place"]).where("last >= earliest and first <= latest")
+        with Scratch(self.spark) as scratch:
+            near = scratch.keep(near.select(spans.columns))
+            self.table.merge(self._runs(spans.union(near)), near.select("place", "first"), progress)
 
     def read(self) -> DataFrame:
         times = (timestamp_of(F.col(end)).alias(f"{end}_time") for end in ("first", "last"))
-        return super().read().where(F.col("n_events") >= self.min_events).select("place", *times, "n_events", "max_mag")
+        bursts = super().read().where(F.col("n_events") >= self.min_events)
+        return bursts.select("place", *times, "n_events", "max_mag")
+
+    def _runs(self, spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("place").orderBy("first")
+        pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        spans = spans.withColumn("after_pause", pause > self.max_pause_ms)
+        return _joined(spans.withColumn("run", F.count_if("after_pause").over(in_order)).groupBy("place", "run"))
 
 
 def _joined(spans: GroupedData) -> DataFrame:

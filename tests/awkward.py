@@ -58,7 +58,16 @@ LOAD_TIMES = [
     "2024-03-01T00:01",
     "2024-04-02",
 ]
-SPOTS = [(179.9, 10.0), (-179.9, 10.2), (180.0, 10.6), (0.0, 90.0), (120.0, 89.9), (0.0, 0.0), (-0.2, -0.3), (181.0, 5.0)]
+SPOTS = [
+    (179.9, 10.0),
+    (-179.9, 10.2),
+    (180.0, 10.6),
+    (0.0, 90.0),
+    (120.0, 89.9),
+    (0.0, 0.0),
+    (-0.2, -0.3),
+    (181.0, 5.0),
+]
 MAGS = [None, -0.2, 0.0, 1.5, 1.7, 2.2, 3.0, 4.0, 4.99, 5.0, 5.5, 6.0, 6.4, 7.1]
 IDS = ["HOT"] * 30 + ["", "E1", "é"] + [f"e{number}" for number in range(57)]
 
@@ -155,7 +164,8 @@ def _history(draw: random.Random, contents: dict[str, list[Row]]) -> list[Row]:
         ends = [end for end in map(at, LOAD_TIMES) if end >= start]
         end = draw.choice([None, draw.choice(ends), max(start, draw.choice(ends) - timedelta(seconds=60))])
         is_valid = (end is None) != (draw.random() < 0.05)
-        row = row | {"is_valid": is_valid, "valid_from": start, "valid_to": end, "hash_value": draw.getrandbits(63) - 2**62}
+        hash_value = draw.getrandbits(63) - 2**62
+        row = row | {"is_valid": is_valid, "valid_from": start, "valid_to": end, "hash_value": hash_value}
         rows += [row] * draw.choice([1, 1, 1, 1, 2])
     return rows
 
@@ -180,7 +190,7 @@ def _catalog(draw: random.Random, contents: dict[str, list[Row]]) -> list[Row]:
     return [
         *records,
         {"id": "hollow", "type": None, "properties": None, "geometry": None},
-        nested(event("short", time=ms("2024-06-30T23:59:59.999"))) | {"geometry": {"type": "Point", "coordinates": [1.0]}},
+        nested(event("short", time=ms("2024-07-01") - 1)) | {"geometry": {"type": "Point", "coordinates": [1.0]}},
         nested(event("today", time=ms("2024-07-01"))) | {"geometry": {"type": None, "coordinates": []}},
     ]
 

@@ -33,7 +33,7 @@ def ms(text: str) -> int:
 
 def event(event_id: str | None, **values: object) -> Row:
     """A flat event row; properties and coordinates go by their short names."""
-    named = {f"geometry_{name}" if name in COORDINATES else f"properties_{name}": value for name, value in values.items()}
+    named = {f"{'geometry' if name in COORDINATES else 'properties'}_{name}": value for name, value in values.items()}
     assert set(named) <= set(EVENT_COLUMNS)
     return dict.fromkeys(EVENT_COLUMNS) | {"id": event_id} | named
 
@@ -109,7 +109,9 @@ def grouped(rows: Iterable[Row], key: str) -> dict[object, list[Row]]:
     return groups
 
 
-def load_one_by_one(history: list[Row], batches: Iterable[tuple[datetime, list[Row]]], guarded: bool = False) -> list[Row]:
+def load_one_by_one(
+    history: list[Row], batches: Iterable[tuple[datetime, list[Row]]], guarded: bool = False
+) -> list[Row]:
     """The rule of a load, spelled out: close what changed, then insert what has no valid version."""
 
     def content(row: Row) -> tuple:
@@ -189,7 +191,8 @@ def each_query(*pairs: tuple[Callable, str]) -> pytest.MarkDecorator:
 
 
 def _sort_key(row: Row) -> tuple:
-    return tuple((value is not None, float(f"{value:.8g}") if isinstance(value, float) else value) for value in row.values())
+    rounded = (float(f"{value:.8g}") if isinstance(value, float) else value for value in row.values())
+    return tuple((value is not None, value) for value in rounded)
 
 
 def _close(one: object, other: object) -> bool:

@@ -18,6 +18,7 @@ from tremorlake.dashboard.lists import EventFilter
     (queries.normalise_places, sql.NORMALISE_PLACES),
     (queries.place_rule_coverage, sql.PLACE_RULE_COVERAGE),
     (queries.dash_filter, sql.DASH_FILTER),
+    (queries.dash_filter_stored_mart, sql.DASH_FILTER),
     (queries.dash_top_places, sql.DASH_TOP_PLACES),
     (queries.dash_strongest_per_year, sql.DASH_STRONGEST_PER_YEAR),
     (queries.dash_place_year_change, sql.DASH_PLACE_YEAR_CHANGE),

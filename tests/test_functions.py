@@ -39,7 +39,8 @@ PLACE_EXAMPLES = [
 
 
 def normalised(spark, texts):
-    origins = frame(spark, [(text,) for text in texts], "text string").withColumn("origin", places.place_origin(F.col("text")))
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    origins = rows.withColumn("origin", places.place_origin(F.col("text")))
     return tuples_of(origins.select("*", places.place_name(F.col("origin")), places.place_rule(F.col("origin"))))
 
 
@@ -105,10 +106,12 @@ def test_content_hashes_tell_apart_what_plain_concatenation_would_not(spark):
 
 def test_only_exactly_one_json_object_parses(spark):
     # Broken on purpose: these texts are made up for the test.
-    refused = ["", "null", "[{}]", "{}{}", "{},{}", "{}]", '{},{"id":"0"}]', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":1,}']
+    refused = ["", "null", "[{}]", "{}{}", "{},{}", "{}]", '{},{"id":"0"}]']
+    refused += ['{"a":1', "{'a':1}", '{"a":NaN}', '{"a":1,}']
     accepted = ["{}", ' {"a": [1, {"b": null}]}\r\n']
     texts = frame(spark, [(text,) for text in refused + accepted + [None]], "text string")
-    assert sorted(row.text for row in texts.where(parse_object(F.col("text")).isNotNull()).collect()) == sorted(accepted)
+    parsed = texts.where(parse_object(F.col("text")).isNotNull())
+    assert sorted(row.text for row in parsed.collect()) == sorted(accepted)
 
 
 def test_paths_of_windows(spark):

@@ -56,9 +56,12 @@ def staged_batches(data):
     return sorted(grouped(data.sql("from staged_rows"), "loaded_at").items())
 
 
-@pytest.mark.parametrize(("query", "guarded"), [(queries.replay_batches, False), (queries.replay_batches_guarded, True)])
+@pytest.mark.parametrize(
+    ("query", "guarded"), [(queries.replay_batches, False), (queries.replay_batches_guarded, True)]
+)
 def test_many_batches_at_once_equal_one_after_another(data, query, guarded):
-    assert_same_versions(data.run(query), load_one_by_one(data.sql("from quake_history"), staged_batches(data), guarded))
+    expected = load_one_by_one(data.sql("from quake_history"), staged_batches(data), guarded)
+    assert_same_versions(data.run(query), expected)
 
 
 def test_the_preview_shows_exactly_the_rows_that_a_replay_changes(data):
@@ -87,7 +90,7 @@ def test_waiting_files_are_applied_in_landing_order(data):
 
 def test_answers_reach_the_history_through_landed_files(spark, data, tmp_path):
     unusable = {row["response_id"] for row in data.sql(sources_sql.UNUSABLE_RESPONSES)}
-    answers = data.sql(f"from api_responses join ({sources_sql.LAND_FEED_FILES}) using (start_date, end_date, split_time)")
+    answers = data.sql(f"from api_responses natural join ({sources_sql.LAND_FEED_FILES})")
     pages = grouped((answer for answer in answers if answer["response_id"] not in unusable), "path")
     files = [(file_id, path, at("2024-07-01T05:00"), False) for file_id, path in enumerate(sorted(pages))]
     lines = [
@@ -190,7 +193,7 @@ def test_a_second_backfill_adds_nothing_even_if_it_lands_everything_again(spark,
     assert tuples_of(loads.backfill(history, zone, catalog, today, NOW), "verdict") == [("empty",), ("ok",), ("ok",)]
     first, file_ids = history.read(), tuples_of(zone.files(), "file_id")
 
-    loads.backfill(history, zone, catalog, today, at("2023-06-04"))
+    assert loads.backfill(history, zone, catalog, today, at("2023-06-04")).isEmpty()
     assert tuples_of(zone.files(), "file_id") == file_ids
     loads.backfill(history, zone, catalog, today, at("2023-06-05"), replace=True)
     assert min(tuples_of(zone.files(), "file_id")) > max(file_ids)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tests.support import assert_same_rows, each_query, rows_of, without
+import random
+from datetime import timedelta
+
+from tests.support import DataSet, assert_same_rows, at, each_query, event, rows_of, version, without, write_tables
 from tremorlake.history import queries, sketches, sql
 
 
@@ -21,6 +24,20 @@ def test_query_matches_its_sql(data, query, statement):
     data.check(query, statement)
 
 
+def test_one_content_with_a_third_of_the_rows_is_compacted_like_any_other(spark, tmp_path):
+    draw, first = random.Random(3), at("2024-01-01")
+
+    def span(event_id):
+        start = first + timedelta(seconds=30 * draw.randrange(600))
+        end = start + timedelta(seconds=draw.choice([0, 30, 31, 200]))
+        return version(event(event_id, mag=1.0), start.isoformat(), end.isoformat(), hash_value=end.second)
+
+    versions = [span("hot") for _ in range(150)] + [span(str(number % 20)) for number in range(300)]
+    endless = version(event("hot", mag=1.0), "2024-01-01T04:00", hash_value=-1)
+    data = DataSet(spark, write_tables(tmp_path, {"quake_history": [*versions, *versions[:5], endless]}))
+    data.check(queries.compact_history, sql.COMPACT_HISTORY)
+
+
 def test_rows_share_a_fingerprint_exactly_when_they_share_their_content(data):
     rows = rows_of(data.run(queries.row_fingerprints))
     assert_same_rows([without(row, "hash_value") for row in rows], data.sql(sql.FIRST_ROWS_WITH_SAME_CONTENT))
@@ -62,8 +79,15 @@ def test_frequent_texts_are_found_and_rare_ones_are_not(data):
 
 
 def test_frequent_texts_stand_out_among_more_texts_than_the_sketch_tracks(spark):
-    text = "case when id % 500 = 0 then '' when id % 1001 = 1 then 'rare' when id % 3 = 0 then 'hot' else string(id) end"
+    text = """
+    case when id % 500 = 0 then '' when id % 1001 = 1 then 'rare' when id % 3 = 0 then 'hot' else string(id) end
+    """
     versions = spark.range(150_000, numPartitions=4).selectExpr(f"{text} as properties_place")
     estimates = dict(sketches.frequent_place_texts(versions).collect())
     assert estimates.keys() == {"", "hot"}
     assert_frequent(estimates, dict(versions.groupBy("properties_place").count().collect()))
+
+
+def test_a_history_without_place_texts_has_no_frequent_ones(spark):
+    versions = spark.range(10).selectExpr("if(id < 0, 'never', null) as properties_place")
+    assert sketches.frequent_place_texts(versions).collect() == []

@@ -6,7 +6,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -134,7 +133,7 @@ def test_environments_and_trials_have_tables_of_their_own(run):
 def test_changed_columns_fail_the_run_or_are_synchronised(run):
     table = run(FIRST_STATE, layers=[STAGING]).tables["staging"]
     before = table.head()
-    changed = replace(STAGING, model=lambda rows: staging_rows(rows).drop("properties_tz").withColumn("extra", F.lit(1)))
+    changed = replace(STAGING, model=lambda rows: staging_rows(rows).drop("properties_tz").selectExpr("*", "1 extra"))
 
     with pytest.raises(SchemaChanged, match=r"properties_tz \(string in the table, absent in the model\), extra"):
         run(SECOND_STATE, layers=[changed])
@@ -147,7 +146,7 @@ def test_changed_columns_fail_the_run_or_are_synchronised(run):
 
 def test_refreshing_by_load_time_misses_nothing(spark, tmp_path):
     mart = refresh.load_time_mart(spark, str(tmp_path))
-    withdrawn = [row | {"is_valid": False, "valid_to": at("2023-04-03")} if row is STILL else row for row in SECOND_STATE]
+    withdrawn = [STILL | {"is_valid": False, "valid_to": at("2023-04-03")}, *SECOND_STATE[1:]]
     for versions in (FIRST_STATE, SECOND_STATE, withdrawn, withdrawn):
         history = frame(spark, versions, HISTORY_SCHEMA)
         refresh.refresh_by_load_time(mart, history)

@@ -10,7 +10,18 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, each_query, event, frame, grouped, haversine_km, nested, rows_of, tuples_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    each_query,
+    event,
+    frame,
+    grouped,
+    haversine_km,
+    nested,
+    rows_of,
+    tuples_of,
+)
 from tremorlake.learning import blasts, magnitudes, place_variants, queries, regions, sql
 from tremorlake.learning.forecast import RateModel
 from tremorlake.schema import RECORD_SCHEMA
@@ -41,7 +52,8 @@ def test_predictions_beat_the_first_report_without_seeing_the_review(larger_data
     history = larger_data.table("quake_history")
     predictions = magnitudes.predict_reviews(history, ORIGIN)
     rows = rows_of(predictions)
-    errors = [root_mean_square(row[guess] - row["reviewed_mag"] for row in rows) for guess in ("predicted_mag", "first_mag")]
+    guesses = ("predicted_mag", "first_mag")
+    errors = [root_mean_square(row[guess] - row["reviewed_mag"] for row in rows) for guess in guesses]
     assert errors[0] <= 0.8 * errors[1]
 
     is_held_out_review = F.col("id").isin([row["id"] for row in rows]) & (F.lower("properties_status") == "reviewed")
@@ -91,7 +103,8 @@ def test_twenty_compact_regions_are_learnt(data):
 def test_there_are_fewer_regions_only_if_there_are_fewer_locations(spark):
     spots = [(180.0, 0.0), (-180.0, 0.0), (10.0, 10.0), (10.0, 10.0), (10.0, 10.000001), (10.0, 10.000002)]
     locations = {str(number): spot for number, spot in enumerate(spots)}
-    catalog = frame(spark, [nested(event(n, longitude=x, latitude=y)) for n, (x, y) in locations.items()], RECORD_SCHEMA)
+    records = [nested(event(name, longitude=x, latitude=y)) for name, (x, y) in locations.items()]
+    catalog = frame(spark, records, RECORD_SCHEMA)
     rows = rows_of(regions.cluster_epicentres(catalog))
     assert_sound_clusters(rows, locations)
     assert len({row["cluster"] for row in rows}) == 4

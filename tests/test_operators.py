@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, grouped, haversine_km, rows_of, tuples_of
-from tremorlake.functions.geo import unit_vector
+from tremorlake.functions.geo import AXES, unit_vector
 from tremorlake.operators.graphs import connected_components, trace_roots
 from tremorlake.operators.ordered import with_greatest_before
 from tremorlake.operators.percentiles import exact_percentiles
@@ -37,7 +37,9 @@ def test_rows_are_repeated_across_chunk_boundaries(spark):
 
 def test_a_hot_key_is_scanned_in_blocks_with_the_same_result(spark):
     rows = spark.range(3000, numPartitions=5).selectExpr(
-        "if(id % 3 = 0, null, id % 400) as key", "id div 7 as position", "if(id div 7 % 5 = 0, null, hash(id div 7)) as value"
+        "if(id % 3 = 0, null, id % 400) as key",
+        "id div 7 as position",
+        "if(id div 7 % 5 = 0, null, hash(id div 7)) as value",
     )
     hot, values = hot_keys(rows, ["key"]), {"before": F.col("value")}
     assert tuples_of(rows.where(hot).select("key").distinct()) == [(None,)]
@@ -88,7 +90,7 @@ def test_crowded_cells_answer_as_a_comparison_of_all_pairs_would(spark, latest_p
     events = frame(spark, quakes, "id int, lon double, lat double, time bigint, mag double")
     events = events.withColumns({**unit_vector(F.col("lon"), F.col("lat")), "n": F.lit(1), "latest": F.col("time")})
     probes = events.selectExpr(
-        "id", "x", "y", "z", "time - 200 as time_from", "time as time_to", "mag - 2 as mag_above", "mag + 1 as mag_below"
+        "id", *AXES, "time - 200 as time_from", "time as time_to", "mag - 2 as mag_above", "mag + 1 as mag_below"
     )
 
     totals = {"n": F.sum, "latest": F.max}

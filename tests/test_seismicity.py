@@ -12,6 +12,7 @@ from tremorlake.seismicity import aftershocks, queries, sql
     (queries.event_alias_groups, sql.EVENT_ALIAS_GROUPS),
     (queries.aftershock_counts, sql.AFTERSHOCK_COUNTS),
     (queries.aftershock_families, sql.AFTERSHOCK_FAMILIES),
+    (queries.main_shock_trend, sql.MAIN_SHOCK_TREND),
     (queries.quake_prone_zones, sql.QUAKE_PRONE_ZONES),
 )
 def test_query_matches_its_sql(data, query, statement):

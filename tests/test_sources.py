@@ -86,7 +86,9 @@ def test_lenient_json_and_smuggled_tails_are_refused(spark):
 
 
 def test_records_of_another_shape_are_conformed(spark):
-    schema = "id string, extra int, properties struct<mag: int, new: string>, geometry struct<coordinates: array<float>>"
+    schema = (
+        "id string, extra int, properties struct<mag: int, new: string>, geometry struct<coordinates: array<float>>"
+    )
     record = {"id": "a", "extra": 1, "properties": {"mag": 2, "new": "x"}, "geometry": {"coordinates": [1.5]}}
     flat = flatten_records(frame(spark, [record], schema))
     assert flat.schema.simpleString() == EVENT_SCHEMA.simpleString()
@@ -106,8 +108,10 @@ def landed_ids(zone):
 
 def test_a_window_is_landed_once_unless_it_is_replaced(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
-    assert tuples_of(land_responses(zone, january_answer(spark, "a", "a"), NOW), "outcome", "n_lines") == [("landed", 2)]
-    written = [json.loads(line) for part in (tmp_path / JANUARY).rglob("part-*") for line in part.read_text().splitlines()]
+    outcomes = land_responses(zone, january_answer(spark, "a", "a"), NOW)
+    assert tuples_of(outcomes, "outcome", "n_lines") == [("landed", 2)]
+    parts = (tmp_path / JANUARY).rglob("part-*")
+    written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert written == [{"id": "a", "unknown": None}] * 2
 
     assert tuples_of(land_responses(zone, january_answer(spark, "b"), NOW), "outcome") == [("skipped",)]

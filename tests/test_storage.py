@@ -37,6 +37,15 @@ def test_a_merge_rewrites_only_partitions_that_lose_rows(table, rows):
     assert len(table.unused_folders()) == 2
 
 
+def test_many_small_appends_are_gathered(table, rows, monkeypatch):
+    monkeypatch.setattr("tremorlake.storage.table.MAX_FOLDERS_PER_PARTITION", 2)
+    table.append(rows(("other", 10)))
+    for n in range(3):
+        table.append(rows(("a", n)))
+    assert tuples_of(table.read()) == [("a", 0), ("a", 1), ("a", 2), ("other", 10)]
+    assert len(table.head().folders) == 2 and table.head().folders[0] == table.snapshot(1).folders[0]
+
+
 def test_a_write_that_fails_or_stops_changes_nothing(table, rows):
     table.overwrite(rows(("a", 1)))
     with pytest.raises(SparkRuntimeException, match="required column id"):

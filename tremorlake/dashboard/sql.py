@@ -49,14 +49,15 @@ select c.place, c.year, c.n as n_events, coalesce(b.n, 0) as n_year_before, c.n
 from counts c left join counts b on b.place = c.place and b.year = c.year - 1
 """
 
-DASH_MONTHLY_TREND = f"""
-{WITH_MART},
+MONTHS_OF_MART = """
 calendar as (select unnest(generate_series(timestamp '1950-01-01', max(time), interval 1 month)) as m from mart)
 select year(m) as year, month(m) as month, count(id) as n_events, avg(mag) as avg_mag, max(mag) as max_mag,
     (sum(count(id)) over (order by m rows 11 preceding))::bigint as n_last_12_months
 from calendar left join mart on date_trunc('month', time) = m group by m
 """
 
+DASH_MONTHLY_TREND = f"{WITH_MART}, {MONTHS_OF_MART}"
+
 DASH_WEEKDAY = f"""
 {WITH_MART}, slots as (select type, unnest(range(1, 8)) as day_of_week, count(*) as n_all from mart group by type)
 select s.type, s.day_of_week, count(m.id) as n_events, count(m.id) / n_all as share

@@ -15,12 +15,12 @@ from tremorlake.schema import CONTENT_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, TEXT
 
 
 def fingerprint() -> Column:
-    """The 64-bit value stored with each version. Null and empty text count as the same."""
+    """The 64-bit value by which a change of one event is detected. Null and empty text count as the same."""
     return F.expr(f"xxhash64({_hash_inputs(CONTENT_COLUMNS, empty_is_null=True)})")
 
 
 def content_key() -> Column:
-    """What decides whether two contents are the same. Null and empty text count as the same.
+    """As `fingerprint`, for telling all contents of a table apart.
 
     It has 124 bits, because 64 would collide somewhere among a few billion rows.
     """
@@ -33,7 +33,7 @@ def revision_key() -> Column:
 
 
 def only_value(key: str) -> Column:
-    """Aggregate: the one content key that a group has; null if it has several or none."""
+    """Aggregate: the one fingerprint that a group has; null if it has several or none."""
     return F.when(F.min(key) == F.max(key), F.min(key))
 
 
@@ -46,7 +46,7 @@ def _hash_inputs(columns: Sequence[str], empty_is_null: bool) -> str:
 
 
 def _wide_hash(inputs: str) -> Column:
-    # A decimal has a fixed width, which keeps min() and max() of it in a hash aggregate.
+    # One decimal, unlike a struct of two hashes, gives sorts and joins a prefix to compare.
     high = f"cast(xxhash64({inputs}) as decimal(19, 0))"
     low = f"shiftrightunsigned(xxhash64('low', {inputs}), 4)"
     return F.expr(f"{high} * {2**60} + {low}")

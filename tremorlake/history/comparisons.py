@@ -24,7 +24,7 @@ def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
 
     It `is_stale` if a valid version of its id has a later update time.
     """
-    hashed = history.withColumn("content", F.when(F.col("is_valid"), content_key()))
+    hashed = history.withColumn("content", F.when(F.col("is_valid"), fingerprint()))
     stored = hashed.groupBy("id").agg(
         F.bool_or("is_valid").alias("has_valid"),
         only_value("content").alias("only_content"),
@@ -32,7 +32,7 @@ def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     )
     stored = stored.join(deliveries.select("id").distinct(), "id", "left_semi")
 
-    rows = deliveries.select("row_id", "loaded_at", "id", "properties_updated", content_key().alias("content"))
+    rows = deliveries.select("row_id", "loaded_at", "id", "properties_updated", fingerprint().alias("content"))
     outcome = (
         F.when(F.col("has_valid").isNull(), "new")
         .when(~F.col("has_valid"), "reopened")
@@ -60,7 +60,7 @@ def reconcile(catalog: DataFrame, history: DataFrame) -> DataFrame:
 
     def side(events: DataFrame, name: str) -> DataFrame:
         updated = F.col("properties_updated").alias(f"{name}_updated")
-        return events.select("id", content_key().alias("content"), F.lit(True).alias(f"is_{name}"), updated)
+        return events.select("id", fingerprint().alias("content"), F.lit(True).alias(f"is_{name}"), updated)
 
     both = side(flatten_records(catalog), "source").unionByName(
         side(history.where("is_valid"), "stored"), allowMissingColumns=True

@@ -117,8 +117,8 @@ def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFram
         for file in verdicts.where("verdict != 'ok'").toLocalIterator():
             level = logging.INFO if file.verdict == "empty" else logging.WARNING
             log.log(level, "file %d (%s) not loaded: %s", file.file_id, file.path, file.verdict)
-        loadable = verdicts.where("verdict = 'ok'").select("file_id", *BATCH)
-        history.apply_batches(join_on(feed.good_rows(stage), loadable, ["file_id"]))
+        loadable = verdicts.where("verdict in ('ok', 'empty')").select("file_id", *BATCH)
+        history.apply_batches(join_on(feed.good_rows(stage), loadable, ["file_id"]), batches=loadable)
     return verdicts.drop(*BATCH)
 
 

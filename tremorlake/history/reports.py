@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.epoch import millis_of, moment, timestamp_of
 from tremorlake.operators.ordered import with_greatest_before
 from tremorlake.operators.percentiles import exact_percentiles
+from tremorlake.operators.shaping import with_computed
 from tremorlake.operators.skew import hot_keys
 from tremorlake.schema import CONTENT_COLUMNS, EVENT_COLUMNS
 from tremorlake.storage.scratch import materialize
@@ -55,16 +56,16 @@ def column_changes(history: DataFrame) -> DataFrame:
         "id",
         *VERSION_ORDER,
         f"{_bit_set(f'{name} is null' for name in CONTENT_COLUMNS)} as nulls",
-        f"array({', '.join(f'xxhash64({name})' for name in CONTENT_COLUMNS)}) as hashes",
+        f"struct({', '.join(f'xxhash64({name}) as {name}' for name in CONTENT_COLUMNS)}) as hashes",
     )
     version = F.struct(*VERSION_ORDER, "nulls", "hashes")
     pairs = with_greatest_before(rows, ["id"], VERSION_ORDER, {"old": version}, hot_keys(history, ["id"]))
 
     # Pairs are counted by which columns they change before they are told apart by column.
     patterns = (
-        pairs.where("old is not null")
+        with_computed(pairs.where("old is not null"), "old_hashes", F.col("old.hashes"))
         .selectExpr(
-            f"{_bit_set(f'hashes[{bit}] != old.hashes[{bit}]' for bit in range(len(CONTENT_COLUMNS)))} as changed",
+            f"{_bit_set(f'hashes.{name} != old_hashes.{name}' for name in CONTENT_COLUMNS)} as changed",
             "old.nulls & ~nulls as filled",
             "nulls & ~old.nulls as cleared",
         )

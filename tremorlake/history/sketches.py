@@ -46,7 +46,9 @@ def frequent_place_texts(history: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(properties_place, {tracked}) as texts"))
     )
-    merged = sketches.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(texts, {tracked}) as texts"))
+    # One constant group, since a global aggregate would fail on having no sketch to combine.
+    everything = sketches.groupBy(F.lit("all"))
+    merged = everything.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(texts, {tracked}) as texts"))
     top = merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(texts, {int(2 / share)})")))
     frequent = top.where(F.col("count") >= 0.75 * share * F.col("n"))
     return frequent.selectExpr("item as properties_place", "count as approx_rows")

@@ -165,7 +165,8 @@ with problems as (
     union select id, 'many_valid' from quake_history where is_valid group by id having count(*) > 1
     union select id, 'repeated_row' from (from quake_history except all select distinct * from quake_history)
     union select a.id, 'overlap' from quake_history a join quake_history b on a.id = b.id
-        where a is distinct from b and greatest(a.valid_from, b.valid_from) < least({_END.format("a")}, {_END.format("b")})
+        where a is distinct from b
+            and greatest(a.valid_from, b.valid_from) < least({_END.format("a")}, {_END.format("b")})
     union select a.id, 'went_back' from quake_history a join quake_history b on a.id = b.id
         where a.valid_from < b.valid_from and b.properties_updated < a.properties_updated
 )
@@ -190,7 +191,7 @@ from runs group by {EVENT_LIST}, run
 
 EXACT_DISTINCT_EVENTS = """
 select period, count(*) as n_versions, count(distinct id) as n_events
-from (select id, unnest([strftime(valid_from, '%Y-%m'), strftime(valid_from, '%Y'), 'all']) as period from quake_history)
+from quake_history, unnest([strftime(valid_from, '%Y-%m'), strftime(valid_from, '%Y'), 'all']) periods(period)
 group by period
 """
 

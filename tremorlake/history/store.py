@@ -59,12 +59,13 @@ class History:
         """Apply event rows as one batch."""
         self.apply_batches(rows.withColumn("loaded_at", moment(loaded_at)))
 
-    def apply_batches(self, delivered: DataFrame, guarded: bool = False) -> None:
+    def apply_batches(self, delivered: DataFrame, guarded: bool = False, batches: DataFrame | None = None) -> None:
         """Apply all new batches of `delivered` in one step, as if one after another.
 
         A batch is the rows with equal `loaded_at`, and equal `batch_id` if there is that column.
         By default the later delivery wins, even with older content. If `guarded`, a batch counts
         with its newest row per id, by update time and then `row_id`, and never replaces newer content.
+        A list of all `batches` lets the ledger take in those without rows as well.
         """
         head = self.table.head()
         ledger = self._ledger(head)
@@ -73,7 +74,8 @@ class History:
             return
 
         new_ledger = f"ledgers/{unique_name()}"
-        ledger.unionByName(delivered.select(BATCH)).distinct().write.parquet(f"{self.table.path}/{new_ledger}")
+        applied = (delivered if batches is None else batches).select(BATCH)
+        ledger.union(applied).distinct().write.parquet(f"{self.table.path}/{new_ledger}")
 
         current = self._current(head)
         with Scratch(self.spark) as scratch:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.content import revision_key
 from tremorlake.functions.epoch import moment
 from tremorlake.operators.ordered import with_greatest_before
-from tremorlake.operators.skew import hot_keys
+from tremorlake.operators.skew import hot_keys, join_on
 from tremorlake.schema import EVENT_COLUMNS
 
 MERGE_GAP = timedelta(seconds=60)

@@ -13,6 +13,7 @@ from tremorlake.history.reports import VERSION_ORDER
 from tremorlake.layers.checks import CheckResult, declared_checks, run_checks
 from tremorlake.layers.models import LAYERS, Layer
 from tremorlake.layers.refresh import SchemaPolicy, layer_table, refresh
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -81,4 +82,4 @@ def _first_rows(history: DataFrame) -> DataFrame:
     """The same rows in every trial. Finding their last id first spares sorting whole rows."""
     last_id = history.select("id").orderBy("id").limit(TEST_RUN_ROWS).agg(F.max("id")).first()[0]
     candidates = history.where(F.col("id").isNull() | (F.col("id") <= F.lit(last_id)))
-    return candidates.orderBy("id", *VERSION_ORDER).limit(TEST_RUN_ROWS)
+    return materialize(candidates.orderBy("id", *VERSION_ORDER).limit(TEST_RUN_ROWS))

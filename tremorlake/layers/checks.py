@@ -7,13 +7,24 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.content import content_key
 from tremorlake.functions.epoch import moment, to_millis
-from tremorlake.layers.models import LAYERS, MART_START, Layer
+from tremorlake.layers.models import (
+    LAYERS,
+    MART,
+    MART_START,
+    STAGING,
+    WAREHOUSE,
+    Layer,
+    mart_of,
+    staging_rows,
+    warehouse_rows,
+)
 from tremorlake.operators.skew import join_on, repeat_rows
+from tremorlake.storage.scratch import materialize
 
 
 class CheckResult(NamedTuple):
@@ -46,23 +57,16 @@ def run_checks(layer: Layer, rows: DataFrame) -> list[CheckResult]:
     ]
 
 
-def null_profile(history: DataFrame, layers: Sequence[Layer] = LAYERS) -> DataFrame:
+def null_profile(history: DataFrame) -> DataFrame:
     """The nulls in every column of every layer, and whether the columns that must be filled are."""
-    profiles, rows = [], history
-    for layer in layers:
-        rows = layer.model(rows)
-        filled = rows.selectExpr("count(*) as n_rows", f"array({', '.join(f'count({c})' for c in rows.columns)}) as n")
-        columns = filled.select("n_rows", F.posexplode("n").alias("position", "n_filled"))
-        name = F.get(F.lit(rows.columns), "position")
-        profiles.append(
-            columns.select(
-                F.lit(layer.name).alias("layer"),
-                name.alias("column_name"),
-                "n_rows",
-                F.expr("n_rows - n_filled as n_null"),
-                name.isin(list(layer.not_null)).alias("required"),
-            )
-        )
+    # The warehouse is the valid part of staging, so one scan of the wide rows serves both.
+    staging, mart = staging_rows(history), mart_of(history)
+    by_validity = materialize(staging.groupBy(F.col("is_valid").alias("is_current")).agg(*_filled_counts(staging)))
+    profiles = (
+        _null_counts(STAGING, by_validity, staging.columns),
+        _null_counts(WAREHOUSE, by_validity.where("is_current"), warehouse_rows(staging).columns),
+        _null_counts(MART, mart.agg(*_filled_counts(mart)), mart.columns),
+    )
     return reduce(DataFrame.union, profiles).withColumn("passed", F.expr("not required or n_null = 0"))
 
 
@@ -129,3 +133,15 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     surplus = signed.groupBy(*old.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
     side = F.when(F.col("surplus") > 0, "new").otherwise("old")
     return repeat_rows(surplus.select(side.alias("side"), *old.columns, F.abs("surplus").alias("copies")), "copies")
+
+
+def _filled_counts(rows: DataFrame) -> list[Column]:
+    return [F.expr("count(*) as n_rows"), *(F.expr(f"count({name}) as {name}") for name in rows.columns)]
+
+
+def _null_counts(layer: Layer, filled_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    nulls = ", ".join(f"'{name}', coalesce(sum(n_rows - {name}), 0)" for name in columns)
+    totals = filled_counts.selectExpr("coalesce(sum(n_rows), 0) as n_rows", f"map({nulls}) as nulls")
+    per_column = totals.select("n_rows", F.explode("nulls").alias("column_name", "n_null"))
+    required = F.col("column_name").isin(list(layer.not_null)).alias("required")
+    return per_column.select(F.lit(layer.name).alias("layer"), "column_name", "n_rows", "n_null", required)

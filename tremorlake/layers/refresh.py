@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.epoch import date_of, moment, month_of, to_millis
 from tremorlake.history.reports import VERSION_ORDER, current_at
 from tremorlake.layers.models import MART, Layer, mart_of, mart_rows, staging_rows
+from tremorlake.operators.shaping import stacked
 from tremorlake.operators.skew import greatest_per_key, join_on
 from tremorlake.schema import EVENT_COLUMNS
 from tremorlake.storage.scratch import Scratch, materialize
@@ -112,16 +113,17 @@ def upsert_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     delta = materialize(greatest_per_key(deliveries, ["id"], NEWEST_DELIVERY).select(EVENT_COLUMNS))
     table.merge(delta, replacing=delta.select("id"))
 
-    arrivals = delta.select("id", table.partitioning.value.alias("new_month"), F.lit(True).alias("removed"))
-    old_rows = join_on(before.select("id", MONTH_COLUMN), arrivals, ["id"], "left").selectExpr(
-        MONTH_COLUMN, "true as before", "removed", f"removed and not ({MONTH_COLUMN} <=> new_month) as moved_out"
-    )
-    added_rows = arrivals.selectExpr(f"new_month as {MONTH_COLUMN}", "true as added")
-    new_rows = table.scan(table.head()).selectExpr(MONTH_COLUMN, "true as after")
-    rows = old_rows.unionByName(added_rows, allowMissingColumns=True).unionByName(new_rows, allowMissingColumns=True)
-    return rows.groupBy(MONTH_COLUMN).agg(
-        *(F.count_if(flag).alias(f"n_{flag}") for flag in ("before", "removed", "moved_out", "added", "after"))
+    added = delta.select("id", table.partitioning.value.alias(MONTH_COLUMN))
+    removed = join_on(before.select("id", MONTH_COLUMN), added.withColumnRenamed(MONTH_COLUMN, "new_month"), ["id"])
+    moved_out = ~F.col(MONTH_COLUMN).eqNullSafe(F.col("new_month"))
+    tallies = (
+        before.selectExpr(MONTH_COLUMN, "true as before"),
+        removed.select(MONTH_COLUMN, F.lit(True).alias("removed"), moved_out.alias("moved_out")),
+        added.selectExpr(MONTH_COLUMN, "true as added"),
+        table.scan(table.head()).selectExpr(MONTH_COLUMN, "true as after"),
     )
+    counts = (F.count_if(flag).alias(f"n_{flag}") for flag in ("before", "removed", "moved_out", "added", "after"))
+    return stacked(*tallies).groupBy(MONTH_COLUMN).agg(*counts)
 
 
 def _newest_after(upstream: DataFrame, watermark: datetime) -> DataFrame:

@@ -55,7 +55,6 @@ def _settle(events: DataFrame, centres: list[Point], n_regions: int) -> list[Poi
     A centre without events gives way to an event that lies farthest from its own centre.
     """
     while True:
-        farthest = F.max_by(F.array(*AXES), "apart")
         clusters = (
             _with_nearest(events, centres)
             .groupBy("cluster")
@@ -73,7 +72,8 @@ def _settle(events: DataFrame, centres: list[Point], n_regions: int) -> list[Poi
         if is_settled and not divisible:
             return [centres[number] for number in means]
 
-        outliers = _with_nearest(events, centres).where(F.col("cluster").isin(divisible)).groupBy("cluster").agg(farthest)
+        spread_out = _with_nearest(events, centres).where(F.col("cluster").isin(divisible))
+        outliers = spread_out.groupBy("cluster").agg(F.max_by(F.array(*AXES), "apart"))
         centres = [*means.values(), *(tuple(point) for _, point in sorted(outliers.collect()))]
 
 

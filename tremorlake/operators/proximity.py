@@ -44,7 +44,11 @@ class Grid:
     def cells_in_reach(self, rows: DataFrame, radius_km: float, time_from: Column, time_to: Column) -> DataFrame:
         """Each row once per `cell` that may hold points within the radius and the time range."""
         side, radius = chord(self.side_km), chord(radius_km)
-        extents = [((axis - radius) / side, (axis + radius) / side) for axis in vector()]
+        extents = []
+        for axis in vector():
+            # Points stay on the surface, so they cannot get far along an axis that points out of it.
+            reach = radius * F.sqrt(F.abs(1 - axis * axis)) + radius**2
+            extents.append(((axis - reach) / side, (axis + reach) / side))
         extents.append((time_from / self.span_ms, time_to / self.span_ms))
         steps = [f"_step_{number}" for number in range(len(extents))]
         for step, (low, high) in zip(steps, extents, strict=True):
@@ -112,7 +116,8 @@ def _meet_parts(
     latest_per: str | None,
 ) -> DataFrame:
     """Pair probes with the parts of their cell that they touch, and say which are wholly `covered`."""
-    bounds = {f"low_{name}": F.min(name) for name in _DIMENSIONS} | {f"high_{name}": F.max(name) for name in _DIMENSIONS}
+    corners = {"low": F.min, "high": F.max}
+    bounds = {f"{corner}_{name}": extreme(name) for corner, extreme in corners.items() for name in _DIMENSIONS}
     parts = events.groupBy("cell", "part").agg(
         *(bound.alias(name) for name, bound in bounds.items()),
         *(aggregate(name).alias(name) for name, aggregate in totals.items()),

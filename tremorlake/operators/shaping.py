@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     )
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name, and null in the columns that their table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def one_row(spark: SparkSession, **values: Column) -> DataFrame:
     return spark.sql("values (0)").select(*(value.alias(name) for name, value in values.items()))
 

@@ -4,7 +4,7 @@ A batch first closes every valid version whose id it delivers with other content
 all its rows whose id has no valid version left. It follows that after a batch an id's valid
 contents are exactly those the batch delivered for it, whatever came before. So what a batch does
 depends only on its predecessor for that id, and any number of batches can be applied in one
-pass over ids and content keys. The wide rows are only joined with the outcome.
+pass over ids and fingerprints. The wide rows are only joined with the outcome.
 
 Delivered rows carry the event columns, the load time `loaded_at`, and a `batch_id` that orders
 batches with the same load time.
@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.content import content_key, fingerprint, only_value
+from tremorlake.functions.content import fingerprint, only_value
 from tremorlake.functions.epoch import moment
 from tremorlake.operators.skew import greatest_per_key, join_on
 from tremorlake.schema import EVENT_COLUMNS, MOMENT
@@ -33,8 +33,9 @@ def plan_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     `spared`, which the next batch repeats; they last until `load_after_next`. A load of new events
     has no exceptions, so its wide rows are not shuffled for the join with them.
     """
-    stored = join_on(current.select("id", content_key().alias("content")), delivered.select("id").distinct(), ["id"])
-    sightings = delivered.select("id", content_key().alias("content"), *BATCH).unionByName(_as_first_batch(stored))
+    # A stored hash_value may come from an earlier loader, so it is never compared with a new one.
+    stored = join_on(current.select("id", fingerprint().alias("content")), delivered.select("id").distinct(), ["id"])
+    sightings = delivered.select("id", fingerprint().alias("content"), *BATCH).unionByName(_as_first_batch(stored))
 
     in_order, only_content = Window.partitionBy("id").orderBy(*BATCH), F.col("only_content")
     already_valid = (
@@ -70,14 +71,14 @@ def closings(changes: DataFrame) -> DataFrame:
 
 def withdrawals(ids: DataFrame, closed_at: datetime) -> DataFrame:
     """As `closings`, for events whose valid versions all end without a successor."""
-    never = {"spared": F.lit(None).cast("decimal(38, 0)"), "load_after_next": F.lit(None).cast(MOMENT)}
+    never = {"spared": F.lit(None).cast("long"), "load_after_next": F.lit(None).cast(MOMENT)}
     return ids.select("id").distinct().withColumns({"next_load": moment(closed_at), **never})
 
 
 def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame:
     """All `current` versions, closed where that is planned."""
-    planned = join_on(current, planned_closings, ["id"], "left").withColumn("closed_at", _closing_time())
-    return planned.selectExpr(
+    planned = join_on(current, planned_closings, ["id"], "left")
+    return planned.withColumn("closed_at", _closing_time(fingerprint())).selectExpr(
         *EVENT_COLUMNS,
         "closed_at is null as is_valid",
         "valid_from",
@@ -88,9 +89,10 @@ def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame
 
 def new_versions(delivered: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions that the batches insert, closed already where a later batch replaces them."""
-    planned = join_on(delivered, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
+    hashed = delivered.withColumn("hash_value", fingerprint())
+    planned = join_on(hashed, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
     inserted = planned.where("already_valid is not true")
-    return inserted.withColumns({"valid_to": _closing_time(), "hash_value": fingerprint()}).selectExpr(
+    return inserted.withColumn("valid_to", _closing_time(F.col("hash_value"))).selectExpr(
         *EVENT_COLUMNS, "valid_to is null as is_valid", "loaded_at as valid_from", "valid_to", "hash_value"
     )
 
@@ -140,6 +142,5 @@ def _as_first_batch(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "cast(null as timestamp_ntz) as loaded_at", "0L as batch_id")
 
 
-def _closing_time() -> Column:
-    is_spared = F.col("spared").isNotNull() & (F.col("spared") == content_key())
-    return F.when(is_spared, F.col("load_after_next")).otherwise(F.col("next_load"))
+def _closing_time(content: Column) -> Column:
+    return F.when(F.col("spared") == content, F.col("load_after_next")).otherwise(F.col("next_load"))

@@ -32,9 +32,8 @@ def count_aftershocks(catalog: DataFrame, min_mag: float = 6.0, days: int = 30,
         "mag as mag_below",
     )
     # All events below min_mag are smaller than every shock, so no cell needs cutting to tell them apart.
-    followers = events.withColumns(
-        {"n": F.lit(1).cast("long"), "strongest": F.col("mag"), "mag": F.greatest("mag", F.lit(math.nextafter(min_mag, -math.inf)))}
-    )
+    compared = F.greatest("mag", F.lit(math.nextafter(min_mag, -math.inf)))
+    followers = events.withColumns({"n": F.lit(1).cast("long"), "strongest": F.col("mag"), "mag": compared})
     grid = Grid(side_km=2 * radius_km, span_ms=days * MS_PER_DAY)
     found = totals_in_reach(probes, followers, {"n": F.sum, "strongest": F.max}, radius_km, grid)
     counts = found.groupBy("id").agg(
@@ -45,13 +44,12 @@ def count_aftershocks(catalog: DataFrame, min_mag: float = 6.0, days: int = 30,
     return shocks.select("id", "mag").join(counts, "id", "left").fillna(0, ["n_aftershocks", "n_first_day"])
 
 
-def trace_families(catalog: DataFrame, min_mag: float = 5.0, days: int = 7, radius_km: float = 50.0) -> DataFrame:
-    """Each event's `parent_id`, the main shock `root_id` at the end of its parents, and its `generation`.
+def find_parents(events: DataFrame, min_mag: float = 5.0, days: int = 7, radius_km: float = 50.0) -> DataFrame:
+    """The `parent_id` of each of the `epicentres` that has one.
 
     The parent is the latest greater shock of at least `min_mag` within the radius in the days
-    before; the smallest id among equals. Generation 0 is the catalogue without its aftershocks.
+    before; the smallest id among equals.
     """
-    events = epicentres(catalog, "mag", "time")
     # Shocks are numbered in order of preference, so that choosing a parent is the maximum of a number.
     ranked = events.where(F.col("mag") >= min_mag).orderBy("time", F.desc("id"))
     shocks = materialize(ranked.withColumn("parent", F.monotonically_increasing_id()))
@@ -67,15 +65,30 @@ def trace_families(catalog: DataFrame, min_mag: float = 5.0, days: int = 7, radi
     grid = Grid(side_km=4 * radius_km, span_ms=2 * days * MS_PER_DAY)
     found = totals_in_reach(probes, shocks, {"parent": F.max}, radius_km, grid, latest_per="id")
     chosen = found.groupBy("id").agg(F.max("parent").alias("parent"))
-    children = materialize(join_on(chosen, shocks.selectExpr("parent", "id as parent_id"), ["parent"]).drop("parent"))
+    return join_on(chosen, shocks.selectExpr("parent", "id as parent_id"), ["parent"]).drop("parent")
+
+
+def trace_families(catalog: DataFrame, **rule: float) -> DataFrame:
+    """Each event's `parent_id`, the main shock `root_id` at the end of its parents, and its `generation`.
 
-    # Only shocks are parents, so only their chains have to be followed.
-    triggered_shocks = children.join(shocks, "id", "left_semi").selectExpr("id as node", "parent_id as parent")
-    ancestry = trace_roots(triggered_shocks).withColumnRenamed("node", "parent_id")
-    traced = join_on(children, ancestry, ["parent_id"], "left")
+    `rule` is passed on to `find_parents`.
+    """
+    events = epicentres(catalog, "mag", "time")
+    children = materialize(find_parents(events, **rule))
+
+    # Few events are parents, and only their chains have to be followed.
+    parents = children.selectExpr("parent_id as id").distinct()
+    ancestry = trace_roots(children.join(parents, "id", "left_semi").toDF("node", "parent"))
+    traced = join_on(children, ancestry.withColumnRenamed("node", "parent_id"), ["parent_id"], "left")
     return join_on(events.select("id"), traced, ["id"], "left").selectExpr(
         "id",
         "parent_id",
         "coalesce(root, parent_id, id) as root_id",
         "if(parent_id is null, 0L, coalesce(steps, 0) + 1) as generation",
     )
+
+
+def main_shocks(catalog: DataFrame, **rule: float) -> DataFrame:
+    """The records of the located, measured events that have no parent: the catalogue without aftershocks."""
+    events = epicentres(catalog, "mag", "time")
+    return catalog.join(events.join(find_parents(events, **rule), "id", "left_anti"), "id", "left_semi")

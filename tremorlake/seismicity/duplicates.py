@@ -51,7 +51,8 @@ def alias_groups(catalog: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("smallest"), F.count("*").alias("size"), F.min_by("id", staleness).alias("preferred"))
     )
     # An unlinked event is looked up under its own id, which names no group. Null would be a hot key.
-    return join_on(events.withColumn("component", F.coalesce("component", "id")), groups, ["component"], "left").selectExpr(
+    events = events.withColumn("component", F.coalesce("component", "id"))
+    return join_on(events, groups, ["component"], "left").selectExpr(
         "id",
         "coalesce(smallest, id) as group_id",
         "coalesce(size, 1) as group_size",

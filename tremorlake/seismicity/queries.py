@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.layers.models import mart_of
+from tremorlake.dashboard.charts import monthly_trend
+from tremorlake.layers.models import mart_of, mart_rows, staging_rows
 from tremorlake.seismicity import aftershocks, duplicates, zones
+from tremorlake.sources.catalog import flatten_records
 from tremorlake.sources.dataset import read_table
 
 
@@ -29,6 +31,12 @@ def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.trace_families(read_table(spark, data_dir, "quake_catalog"))
 
 
+def main_shock_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend without aftershocks, in which one great shock no longer looks like a busy year."""
+    main_shocks = aftershocks.main_shocks(read_table(spark, data_dir, "quake_catalog"))
+    return monthly_trend(mart_rows(staging_rows(flatten_records(main_shocks))))
+
+
 def quake_prone_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of half-degree cells with many earthquakes."""
     return zones.active_zones(mart_of(read_table(spark, data_dir, "quake_history")))

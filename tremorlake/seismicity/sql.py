@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from tremorlake.dashboard.sql import MAPPED_EVENTS, WITH_MART
+from tremorlake.dashboard.sql import MAPPED_EVENTS, MONTHS_OF_MART, WITH_MART
 from tremorlake.functions.sql import distance_km
+from tremorlake.layers.sql import STAGED_EVENT_LIST, mart
+from tremorlake.sources.sql import FLATTEN_CATALOG
 
 LOCATED_EVENTS = """
 select id, properties.net as net, properties.mag as mag, properties.time as ms,
@@ -46,10 +48,17 @@ families as (
 select * from families
 """
 
+_MAIN_SHOCKS = f"""
+select {STAGED_EVENT_LIST} from ({FLATTEN_CATALOG})
+where id in (select id from ({AFTERSHOCK_FAMILIES}) where generation = 0)
+"""
+
+MAIN_SHOCK_TREND = f"with mart as ({mart(_MAIN_SHOCKS)}), {MONTHS_OF_MART}"
+
 EVENT_ALIAS_GROUPS = """
 with recursive names as (
     select id, id as name from quake_catalog
-    union select * from (select id, unnest(string_split(properties.ids, ',')) as name from quake_catalog) where name != ''
+    union select id, name from quake_catalog, unnest(string_split(properties.ids, ',')) pieces(name) where name != ''
 ),
 links as (select distinct a.id, b.id as other from names a join names b using (name)),
 reach as (

@@ -24,12 +24,13 @@ def active_zones(mart: DataFrame) -> DataFrame:
     """
     longitude, latitude = F.col("longitude"), F.col("latitude")
     earthquakes = mart.where("type = 'earthquake'").where(is_located(longitude, latitude))
-    cells = earthquakes.groupBy(*map_cell(longitude, latitude, 1 / CELLS_PER_DEGREE)).agg(F.count("*").alias("n_events"))
-    cells = materialize(cells)
+    cell = map_cell(longitude, latitude, 1 / CELLS_PER_DEGREE)
+    cells = materialize(earthquakes.groupBy(*cell).agg(F.count("*").alias("n_events")))
     least = cells.agg(F.expr("(sum(n_events) + count(*) - 1) div nullif(count(*), 0)")).first()[0]
     busy = cells.where(F.col("n_events") >= F.lit(least)).withColumn("node", _number(0, 0))
 
-    around = busy.select(F.col("node").alias("a"), F.explode(F.array(*(_number(*step) for step in _NEIGHBOURS))).alias("b"))
+    neighbours = F.array(*(_number(*step) for step in _NEIGHBOURS))
+    around = busy.select(F.col("node").alias("a"), F.explode(neighbours).alias("b"))
     zones = connected_components(around.join(busy.selectExpr("node as b"), "b", "left_semi"))
     zone = Window.partitionBy(F.coalesce("component", "node"))
     return busy.join(zones, "node", "left").select(

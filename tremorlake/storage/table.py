@@ -13,6 +13,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
@@ -26,6 +27,8 @@ from tremorlake.operators.skew import join_on
 from tremorlake.storage.files import Files, unique_name
 from tremorlake.storage.folders import read_folders, write_partitioned
 
+MAX_FOLDERS_PER_PARTITION = 64
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -158,10 +161,16 @@ class Table:
         notes: Mapping[str, Any] | None = None,
         clustered: bool = False,
     ) -> None:
-        """Follow `base` by a snapshot without its `partitions` and with `rows` added."""
+        """Follow `base` by a snapshot without its `partitions` and with `rows` added.
+
+        A partition that many small writes have scattered is gathered into one folder on the way.
+        """
         schema = base.schema or rows.schema.toNullable().jsonValue()
         if _types(rows.schema) != _types(StructType.fromJson(schema)):
             raise ValueError(f"the rows do not have the columns of the table at {self.path}")
+        n_folders = Counter(name for name in map(_partition, base.folders) if name not in partitions)
+        if scattered := {name for name, count in n_folders.items() if count >= MAX_FOLDERS_PER_PARTITION}:
+            rows, partitions = rows.unionByName(self.rows(base, scattered)), {*partitions, *scattered}
         kept = [folder for folder in base.folders if _partition(folder) not in partitions]
         folders = kept + self._write(rows, clustered)
         self._commit(replace(base, schema=schema, folders=folders, notes={**base.notes, **(notes or {})}))

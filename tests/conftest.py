@@ -17,7 +17,7 @@ DEFAULT_DATA_SETS = ["awkward", "sf0.001"]
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--data-set", action="append", help="'awkward', 'empty', or a folder in TEST_DATA_DIR")
+    parser.addoption("--data-set", action="append", help="'awkward', 'awkward-<seed>', or a folder in TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -57,8 +57,9 @@ def data(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory:
     """Each of the data sets on which whole queries are compared with their SQL."""
     if request.param == "awkward":
         return request.getfixturevalue("awkward_data")
-    if request.param == "empty":
-        return DataSet(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+    if request.param.startswith("awkward-"):
+        tables = awkward.tables(seed=int(request.param.removeprefix("awkward-")))
+        return DataSet(spark, write_tables(tmp_path_factory.mktemp("awkward"), tables))
     return DataSet(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tremorlake.functions.content import revision_key
 from tremorlake.functions.epoch import moment
 from tremorlake.operators.ordered import with_greatest_before
+from tremorlake.operators.shaping import with_computed
 from tremorlake.operators.skew import hot_keys, join_on
 from tremorlake.schema import EVENT_COLUMNS
+from tremorlake.storage.scratch import materialize
 
 MERGE_GAP = timedelta(seconds=60)
 
 _NEVER = datetime(9999, 1, 1)
+_SPAN = ("valid_from", "end", "n_merged")
 
 
 def audit(history: DataFrame) -> DataFrame:
@@ -24,6 +27,11 @@ def audit(history: DataFrame) -> DataFrame:
     The problems are 'no_valid' and 'many_valid' versions, a 'repeated_row', different versions whose
     spans 'overlap', and an update time that 'went_back' from one load to a later one.
     """
+    hot = hot_keys(history, ["id"])
+    if hot is None:
+        # One shuffle then serves all the steps, which otherwise narrow a hot id down in turn.
+        history = history.repartition("id")
+
     # Rows that agree in id, valid_from and hash_value are copies of each other.
     versions = history.groupBy(
         "id", "valid_from", "hash_value", "is_valid", "properties_updated", _end().alias("end")
@@ -39,7 +47,7 @@ def audit(history: DataFrame) -> DataFrame:
         F.max("properties_updated").alias("newest"),
     )
     before = {"end_before": F.col("end"), "newest_before": F.col("newest")}
-    loads = with_greatest_before(loads, ["id"], ["valid_from"], before, hot_keys(history, ["id"]))
+    loads = with_greatest_before(loads, ["id"], ["valid_from"], before, hot)
 
     problems = {
         "no_valid": "sum(n_valid) = 0",
@@ -59,16 +67,18 @@ def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
     A version joins the run before it if it starts at most `merge_gap` after that run's end. Content
     that comes back after a longer break stays a version of its own.
     """
-    spans = history.select(*EVENT_COLUMNS, revision_key().alias("revision"), "valid_from", _end().alias("end"))
+    spans = with_computed(history.select(*EVENT_COLUMNS, "valid_from", _end().alias("end")), "revision", revision_key())
+    spans = spans.withColumn("n_merged", F.lit(1).cast("long"))
     # Only a hot id can have a hot content, and counting ids reads a single column.
     hot_ids = hot_keys(history, ["id"])
     hot = None if hot_ids is None else hot_keys(spans.where(hot_ids), ["revision"])
     if hot is None:
         runs = _merge_spans(spans, merge_gap)
     else:
-        # A hot content is set aside once, and only its many time spans go through the blockwise scan.
-        contents = spans.where(hot).drop("valid_from", "end").distinct()
-        hot_runs = _merge_spans(spans.where(hot).select("revision", "valid_from", "end"), merge_gap, hot)
+        # A hot content is set aside once, and only its distinct time spans go through the blockwise scan.
+        contents = spans.where(hot).drop(*_SPAN).distinct()
+        hot_spans = materialize(spans.where(hot).groupBy("revision", "valid_from", "end").agg(_n_merged()))
+        hot_runs = _merge_spans(hot_spans, merge_gap, hot=F.lit(True))
         runs = _merge_spans(spans.where(~hot), merge_gap).unionByName(join_on(hot_runs, contents, ["revision"]))
 
     return runs.select(
@@ -82,14 +92,18 @@ def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
 
 def _merge_spans(spans: DataFrame, merge_gap: timedelta, hot: Column | None = None) -> DataFrame:
     """One row per run of each `revision`'s spans [valid_from, end)."""
-    content, start = spans.drop("valid_from", "end").columns, F.col("valid_from")
+    content, start = spans.drop(*_SPAN).columns, F.col("valid_from")
     spans = with_greatest_before(spans, ["revision"], ["valid_from", "end"], {"end_before": F.col("end")}, hot)
     opens_run = F.col("end_before").isNull() | (start > F.col("end_before") + merge_gap)
     spans = spans.withColumn("opens_at", F.when(opens_run, start))
     spans = with_greatest_before(spans, ["revision"], ["valid_from", "end_before"], {"run": F.col("opens_at")}, hot)
 
     runs = spans.groupBy(*content, F.coalesce("opens_at", "run").alias("valid_from"))
-    return runs.agg(F.max("end").alias("end"), F.count("*").alias("n_merged"))
+    return runs.agg(F.max("end").alias("end"), _n_merged())
+
+
+def _n_merged() -> Column:
+    return F.sum("n_merged").alias("n_merged")
 
 
 def _end() -> Column:

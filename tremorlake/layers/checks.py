@@ -23,6 +23,7 @@ from tremorlake.layers.models import (
     staging_rows,
     warehouse_rows,
 )
+from tremorlake.operators.shaping import stacked
 from tremorlake.operators.skew import join_on, repeat_rows
 from tremorlake.storage.scratch import materialize
 
@@ -92,19 +93,24 @@ def duplicate_ids(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     `n_contents` tells harmless copies from rows that contradict each other.
     """
     is_charted = F.col("properties_time") >= to_millis(MART_START)
-    scopes = F.when(is_charted, F.lit(["warehouse", "mart"])).otherwise(F.lit(["warehouse"]))
-    stored = history.where("is_valid").select(scopes.alias("scopes"), "id", content_key().alias("content"))
-    waiting = deliveries.select(F.lit(["batch"]).alias("scopes"), "id", content_key().alias("content"), "loaded_at")
-
-    contents = stored.unionByName(waiting, allowMissingColumns=True).groupBy("scopes", "loaded_at", "id", "content")
-    return (
-        contents.count()
-        .withColumn("scope", F.explode("scopes"))
-        .groupBy("scope", "loaded_at", "id")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_contents"))
-        .where("n_rows > 1")
+    contents = (
+        stacked(history.where("is_valid"), deliveries)
+        .groupBy("loaded_at", "id", is_charted.alias("is_charted"), content_key())
+        .count()
     )
 
+    def tally(scope: str, condition: str) -> Column:
+        n_rows = F.sum(F.when(F.expr(condition), F.col("count"))).alias("n_rows")
+        return F.struct(F.lit(scope).alias("scope"), n_rows, F.count_if(F.expr(condition)).alias("n_contents"))
+
+    scopes = F.array(
+        tally("warehouse", "loaded_at is null"),
+        tally("mart", "loaded_at is null and is_charted"),
+        tally("batch", "loaded_at is not null"),
+    )
+    ids = contents.groupBy("loaded_at", "id").agg(scopes.alias("scopes")).select("*", F.inline("scopes"))
+    return ids.where("n_rows > 1").select("scope", "loaded_at", "id", "n_rows", "n_contents")
+
 
 def missed_by_watermark(history: DataFrame, last_run: datetime) -> DataFrame:
     """The valid versions loaded after `last_run` that a refresh by update time will skip, and why."""

@@ -86,17 +86,13 @@ def refresh_by_load_time(table: Table, history: DataFrame, up_to: datetime | Non
     current = mart_rows(staging_rows(current_at(history, up_to))) if up_to else mart_of(history)
     current = current.withColumn("written_in_run", F.lit(run).cast("long"))
 
-    touches = history.select("id", F.explode(F.array("valid_from", "valid_to")).alias("touched_at"))
-    if up_to:
-        touches = touches.where(F.col("touched_at") <= moment(up_to))
     if not notes.get("reached"):
-        reached = touches.agg(F.max("touched_at")).first()[0]
-        table.overwrite(current, {"run": run, "reached": (up_to or reached or datetime.min).isoformat()})
+        reached = up_to or history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] or datetime.min
+        table.overwrite(current, {"run": run, "reached": reached.isoformat()})
         return
 
-    touches = touches.where(F.col("touched_at") > moment(datetime.fromisoformat(notes["reached"])))
     with Scratch(table.spark) as scratch:
-        touched = scratch.keep(touches.groupBy("id").agg(F.max("touched_at").alias("touched_at")))
+        touched = scratch.keep(_touched_ids(history, datetime.fromisoformat(notes["reached"]), up_to or datetime.max))
         if reached := touched.agg(F.max("touched_at")).first()[0]:
             ids = touched.select("id")
             table.merge(join_on(current, ids, ["id"], "left_semi"), ids, {"run": run, "reached": reached.isoformat()})
@@ -126,6 +122,17 @@ def upsert_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     return stacked(*tallies).groupBy(MONTH_COLUMN).agg(*counts)
 
 
+def _touched_ids(history: DataFrame, after: datetime, up_to: datetime) -> DataFrame:
+    """The ids with a version opened or closed in the period, and when each was last `touched_at`."""
+
+    def in_period(name: str) -> Column:
+        return (F.col(name) > moment(after)) & (F.col(name) <= moment(up_to))
+
+    touched_at = F.greatest(*(F.when(in_period(name), F.col(name)) for name in ("valid_from", "valid_to")))
+    touched = history.where(in_period("valid_from") | in_period("valid_to"))
+    return touched.groupBy("id").agg(F.max(touched_at).alias("touched_at"))
+
+
 def _newest_after(upstream: DataFrame, watermark: datetime) -> DataFrame:
     """The rows updated after the watermark; of an id's several versions, the newest."""
     # Compared in the column's own type, the watermark reaches the Parquet scan.

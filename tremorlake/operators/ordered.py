@@ -23,9 +23,13 @@ def with_greatest_before(
     if hot is None:
         return _look_back(rows, keys, order, values)
 
-    # The input partition breaks ties, so that even exact copies of a row are spread. The block
-    # bounds come from a sample, so they are fixed by writing the blocks before they are read twice.
-    ranged = rows.where(hot).withColumn("_block", F.spark_partition_id()).repartitionByRange(*keys, *order, "_block")
+    # The input partition breaks ties, so that even exact copies of a row are spread. The number of
+    # blocks is stated because copies compress too well to be judged by bytes. The block bounds come
+    # from a sample, so they are fixed by writing the blocks before they are read twice.
+    spark = rows.sparkSession
+    n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tagged = rows.where(hot).withColumn("_block", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(n_blocks, *keys, *order, "_block")
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     block_keys = [*keys, "_block"]
 

@@ -19,6 +19,9 @@ from tremorlake.functions.geo import AXES, chord, squared_length, vector
 from tremorlake.operators.skew import join_on
 from tremorlake.storage.scratch import materialize
 
+# How to aggregate each column, such as {"n": F.sum}. It has to work on its own results too.
+Totals = Mapping[str, Callable[[str], Column]]
+
 CROWDED_CELL_EVENTS = 1024
 _CUTS_PER_AXIS = 4
 _MAX_DEPTH = 12
@@ -63,7 +66,7 @@ class Grid:
 def totals_in_reach(
     probes: DataFrame,
     events: DataFrame,
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Totals,
     radius_km: float,
     grid: Grid,
     latest_per: str | None = None,
@@ -97,7 +100,11 @@ def totals_in_reach(
         sparse = join_on(events, crowded, ["cell"], "left_anti")
         found.append(join_on(frontier, sparse, ["cell"]).where(event_in_reach))
 
-        dense = materialize(join_on(events, crowded, ["cell"], "left_semi").withColumn("part", grid.part(depth)))
+        dense = join_on(events, crowded, ["cell"], "left_semi")
+        if depth == 1:
+            # No cut could separate events that agree in everything, so they go on as one.
+            dense = dense.groupBy("cell", *_DIMENSIONS).agg(*_aggregates(totals))
+        dense = materialize(dense.withColumn("part", grid.part(depth)))
         visitors = join_on(frontier, crowded, ["cell"], "left_semi")
         met = materialize(_meet_parts(visitors, dense, totals, radius_km, latest_per))
         found.append(met.where("covered"))
@@ -111,17 +118,15 @@ def totals_in_reach(
 def _meet_parts(
     probes: DataFrame,
     events: DataFrame,
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Totals,
     radius_km: float,
     latest_per: str | None,
 ) -> DataFrame:
     """Pair probes with the parts of their cell that they touch, and say which are wholly `covered`."""
     corners = {"low": F.min, "high": F.max}
     bounds = {f"{corner}_{name}": extreme(name) for corner, extreme in corners.items() for name in _DIMENSIONS}
-    parts = events.groupBy("cell", "part").agg(
-        *(bound.alias(name) for name, bound in bounds.items()),
-        *(aggregate(name).alias(name) for name, aggregate in totals.items()),
-    )
+    box = (bound.alias(name) for name, bound in bounds.items())
+    parts = events.groupBy("cell", "part").agg(*box, *_aggregates(totals))
     met = join_on(probes, parts, ["cell"]).where(_touches(radius_km))
     met = met.withColumn("covered", _covers(radius_km, "low_", "high_"))
     if latest_per:
@@ -130,6 +135,10 @@ def _meet_parts(
     return met.drop(*bounds)
 
 
+def _aggregates(totals: Totals) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in totals.items()]
+
+
 def _covers(radius_km: float, low: str, high: str) -> Column:
     """Whether the probe reaches all of a box, whose corners' columns start with `low` and `high`."""
     farthest = [

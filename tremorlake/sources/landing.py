@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -73,20 +74,26 @@ class LandingZone:
         with Scratch(self.spark, parent=self.root) as scratch:
             stage = scratch.new_path()
             write_partitioned(lines.select(slot, "line"), "slot", stage, "text")
-            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-                list(pool.map(self._put_in_place, (f"{stage}/slot={name}" for name in planned["slot"]), folders))
+            self._put_in_place(stage, dict(zip((f"slot={name}" for name in planned["slot"]), folders, strict=True)))
 
         copies = pa.table([list(file_ids), planned["path"], planned["landed_at"], folders], LISTING_SCHEMA.names)
         entries = self.spark.createDataFrame(copies, LISTING_SCHEMA).coalesce(1)
         self._listing.swap(listed, (), entries, {"last_file_id": file_ids[-1]})
 
-    def _put_in_place(self, staged: str, folder: str) -> None:
-        target = f"{self.root}/{folder}"
-        if self._files.exists(staged):
-            self._files.make_folder(target.rpartition("/")[0])
-            self._files.move(staged, target)
-        else:
-            self._files.make_folder(target)
+    def _put_in_place(self, stage: str, folders: Mapping[str, str]) -> None:
+        """Move each staged folder to where it belongs. A window without lines has none, and gets an empty one."""
+        staged = set(self._files.names_in(stage))
+
+        def put(name: str) -> None:
+            target = f"{self.root}/{folders[name]}"
+            if name in staged:
+                self._files.make_folder(target.rpartition("/")[0])
+                self._files.move(f"{stage}/{name}", target)
+            else:
+                self._files.make_folder(target)
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(put, folders))
 
     def _copies(self) -> DataFrame:
         return self._listing.read() if self._listing.exists() else no_rows(self.spark, LISTING_SCHEMA)

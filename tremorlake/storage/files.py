@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +12,18 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The cluster's Hadoop configuration, with the session's own settings on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Files:
     """The Hadoop file system that holds `location`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self.path = self._jvm.org.apache.hadoop.fs.Path
-        self.hadoop = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop = self.path(location).getFileSystem(hadoop_settings(spark))
 
     def exists(self, location: str) -> bool:
         return self.hadoop.exists(self.path(location))
@@ -48,7 +54,7 @@ class Files:
     def read_text(self, location: str) -> str:
         stream = self.hadoop.open(self.path(location))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

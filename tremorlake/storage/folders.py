@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorlake.session import defaults
+from tremorlake.storage.files import hadoop_settings
+
+# On a mounted disk, Hadoop gives every file a companion with checksums, which is a large part of
+# the cost of writing many small ones. Other file systems are not affected.
+_NO_COMPANION_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_partitioned(rows: DataFrame, column: str, path: str, file_format: str, clustered: bool = False) -> None:
@@ -18,9 +23,11 @@ def write_partitioned(rows: DataFrame, column: str, path: str, file_format: str,
     """
     if not clustered:
         rows = rows.hint("rebalance", column)
+    spark = rows.sparkSession
+    options = {} if hadoop_settings(spark).get("fs.file.impl") else _NO_COMPANION_FILES
     # Opening a file costs more than its bytes suggest, so few bytes must not mean few tasks.
-    with defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        rows.write.partitionBy(column).format(file_format).save(path)
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        rows.write.partitionBy(column).save(path, file_format, **options)
 
 
 def read_folders(

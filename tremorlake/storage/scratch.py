@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.storage.files import Files, unique_name
 
+_THIS_RUN = unique_name()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir; only a local session may do without one."""
@@ -31,7 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them, for a result that the caller reads later."""
-    return Scratch(rows.sparkSession).keep(rows)
+    spark = rows.sparkSession
+    return _written(spark, rows, f"{_results_folder(spark)}/{unique_name()}")
+
+
+def discard_results(spark: SparkSession) -> None:
+    """Remove all that this process has `materialize`d, once it needs none of it any more."""
+    _remove(spark, _results_folder(spark))
 
 
 class Scratch:
@@ -46,16 +54,27 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
-        path = self.new_path()
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return _written(self.spark, rows, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        files = Files(self.spark, self._folder)
-        files.hadoop.delete(files.path(self._folder), True)
+        _remove(self.spark, self._folder)
+
+
+def _results_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tremorlake/results-{_THIS_RUN}"
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files = Files(spark, own_folder)
+    files.hadoop.delete(files.path(own_folder), True)
 
 
 @cache

@@ -11,6 +11,9 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 24 * MS_PER_HOUR
 EPOCH = datetime(1970, 1, 1)
 
+_YEARLY_PERIODS_FROM = 2000
+_MONTHLY_PERIODS_FROM = 2020
+
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division towards minus infinity, so that times before 1970 fall in the right slot."""
@@ -50,6 +53,16 @@ def month_of(timestamp_or_date: Column) -> Column:
     return F.trunc(timestamp_or_date.cast("date"), "month")
 
 
+def period_of(day: Column) -> Column:
+    """'1900s', '2015' or '2023-10': a value to partition by, which gets finer as the records get denser."""
+    text = day.cast("string")
+    return (
+        F.when(F.year(day) < _YEARLY_PERIODS_FROM, F.concat(text.substr(1, 2), F.lit("00s")))
+        .when(F.year(day) < _MONTHLY_PERIODS_FROM, text.substr(1, 4))
+        .otherwise(text.substr(1, 7))
+    )
+
+
 def midnight_of(day: Column) -> Column:
     """Epoch milliseconds at which a date begins."""
     return F.unix_date(day).cast("long") * MS_PER_DAY

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import EPOCH, date_of, moment
+from tremorlake.functions.epoch import EPOCH, date_of, moment, period_of
 from tremorlake.operators import versions
 from tremorlake.operators.shaping import no_rows
 from tremorlake.operators.skew import join_on
@@ -20,8 +20,6 @@ from tremorlake.storage.table import Partitioning, Snapshot, Table
 REQUIRED_COLUMNS = ("id", "is_valid", "valid_from", "hash_value")
 
 _LEDGER_SCHEMA = struct_of({"loaded_at": MOMENT, "batch_id": BIGINT})
-_YEARLY_FROM = 2000
-_MONTHLY_FROM = 2020
 
 
 class EmptyHistory(LookupError):
@@ -125,13 +123,6 @@ def last_event_time(history: DataFrame) -> datetime:
 
 
 def _shelf() -> Column:
-    """'closed', 'undated', or when the event happened: '1900s', '2015' or '2023-10', as records get denser."""
-    day = date_of(F.col("properties_time"))
-    text = day.cast("string")
-    return (
-        F.when(~F.col("is_valid"), "closed")
-        .when(day.isNull(), "undated")
-        .when(F.year(day) < _YEARLY_FROM, F.concat(text.substr(1, 2), F.lit("00s")))
-        .when(F.year(day) < _MONTHLY_FROM, text.substr(1, 4))
-        .otherwise(text.substr(1, 7))
-    )
+    """The partition of a version: 'closed', 'undated', or the period in which the event happened."""
+    period = F.coalesce(period_of(date_of(F.col("properties_time"))), F.lit("undated"))
+    return F.when(~F.col("is_valid"), "closed").otherwise(period)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.content import revision_key
-from tremorlake.functions.epoch import moment
 from tremorlake.operators.ordered import with_greatest_before
 from tremorlake.operators.shaping import with_computed
 from tremorlake.operators.skew import hot_keys, join_on
@@ -17,7 +16,7 @@ from tremorlake.storage.scratch import materialize
 
 MERGE_GAP = timedelta(seconds=60)
 
-_NEVER = datetime(9999, 1, 1)
+_NEVER = "timestamp_ntz '+100000-01-01'"
 _SPAN = ("valid_from", "end", "n_merged")
 
 
@@ -83,9 +82,9 @@ def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
 
     return runs.select(
         *EVENT_COLUMNS,
-        (F.col("end") == moment(_NEVER)).alias("is_valid"),
+        (F.col("end") == F.expr(_NEVER)).alias("is_valid"),
         "valid_from",
-        F.nullif("end", moment(_NEVER)).alias("valid_to"),
+        F.nullif("end", F.expr(_NEVER)).alias("valid_to"),
         "n_merged",
     )
 
@@ -107,4 +106,4 @@ def _n_merged() -> Column:
 
 
 def _end() -> Column:
-    return F.coalesce("valid_to", moment(_NEVER))
+    return F.coalesce("valid_to", F.expr(_NEVER))

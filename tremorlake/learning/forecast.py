@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.epoch import MS_PER_DAY, millis_of, moment, to_millis
 from tremorlake.layers.models import MART_START, placed
 from tremorlake.operators.skew import join_on
+from tremorlake.storage.scratch import materialize
 
 _WEEK = timedelta(days=7)
 
@@ -30,20 +31,10 @@ class RateModel:
         magnitude of its main shock. Events after `origin` are not looked at.
         """
         origin = origin or mart.agg(F.max("time")).first()[0] or MART_START
-        days = self._with_background(self._active_days(mart, origin))
+        days = materialize(self._active_days(mart, origin))
+        places = _latest_sequences(days.join(self._backgrounds(days), "place"))
 
-        # A sequence begins on a day far above the background and twice as busy as any of the week before.
-        week_before = Window.partitionBy("place").orderBy("days_ago").rangeBetween(1, _WEEK.days)
-        background = F.col("background")
-        begins = (F.col("n") > background + 4 * F.sqrt(background) + 2) & (
-            F.col("n") > 2 * F.coalesce(F.max("n").over(week_before), F.lit(0))
-        )
-        days = days.withColumn("age", F.when(begins, F.col("main_shock_age")))
-        days = days.withColumn("age", F.min("age").over(Window.partitionBy("place")))
-        since_then = F.sum(F.when(F.col("days_ago") <= F.col("age"), F.col("n"))).alias("n_since")
-        places = days.groupBy("place", "background", "age").agg(since_then)
-
-        age, week = F.col("age"), F.col("week")
+        age, week, background = F.col("age"), F.col("week"), F.col("background")
         surplus = F.greatest(F.col("n_since") - 1 - background * age, F.lit(0))
         so_far = self._decay(F.lit(0), F.greatest(age, F.lit(self.omori_c)))
         to_come = self._decay(age + (week - 1) * _WEEK.days, age + week * _WEEK.days)
@@ -65,26 +56,22 @@ class RateModel:
         return compared.fillna(0, "observed_events")
 
     def _active_days(self, mart: DataFrame, origin: datetime) -> DataFrame:
+        """Per place and day, its `n` events and the age of the strongest: a few hundred rows per place at most."""
         age = (to_millis(origin) - millis_of(F.col("time"))) / MS_PER_DAY
         events = _earthquakes(mart, origin - self.past_weeks * _WEEK, origin).withColumn("age", age)
         return events.groupBy("place", F.floor("age").alias("days_ago")).agg(
             F.count("*").alias("n"), F.max_by("age", F.struct("mag", "age")).alias("main_shock_age")
         )
 
-    def _with_background(self, days: DataFrame) -> DataFrame:
-        """Add the place's events per day, with each week counted only up to what chance would explain."""
-        place = Window.partitionBy("place")
-        weeks_ago = F.floor(F.col("days_ago") / _WEEK.days)
-        days = days.withColumns(
-            {
-                "n_week": F.sum("n").over(place.orderBy(weeks_ago).rangeBetween(0, 0)),
-                "leads_week": ~weeks_ago.eqNullSafe(F.lag(weeks_ago).over(place.orderBy(weeks_ago))),
-            }
-        )
-        busiest_first = F.sort_array(F.collect_list(F.when(F.col("leads_week"), F.col("n_week"))).over(place), False)
-        days = days.withColumn("median", F.coalesce(F.get(busiest_first, self.past_weeks // 2), F.lit(0)))
-        counted = F.expr("n * least(1, (median + 3 * sqrt(median + 1)) / n_week)")
-        return days.withColumn("background", F.sum(counted).over(place) / (self.past_weeks * _WEEK.days))
+    def _backgrounds(self, days: DataFrame) -> DataFrame:
+        """Each place's events per day, with a week counted only as far above the median as chance explains."""
+        weeks = days.groupBy("place", F.floor(F.col("days_ago") / _WEEK.days)).agg(F.sum("n").alias("n"))
+        places = weeks.groupBy("place").agg(F.sort_array(F.collect_list("n"), asc=False).alias("busiest_first"))
+
+        median = F.coalesce(F.get("busiest_first", self.past_weeks // 2), F.lit(0))
+        ceiling = median + 3 * F.sqrt(median + 1)
+        counted = F.aggregate("busiest_first", F.lit(0.0), lambda total, n: total + F.least(n, ceiling))
+        return places.select("place", (counted / (self.past_weeks * _WEEK.days)).alias("background"))
 
     def _decay(self, from_day: Column, to_day: Column) -> Column:
         """The integral of Omori's law between two ages of a sequence."""
@@ -92,6 +79,21 @@ class RateModel:
         return (end**power - start**power) / power if power else F.log(end / start)
 
 
+def _latest_sequences(days: DataFrame) -> DataFrame:
+    """Per place, the `age` in days of its latest sequence and the events since, `n_since`; null without one.
+
+    A sequence begins on a day far above the background and twice as busy as any of the week before.
+    """
+    n, background, place = F.col("n"), F.col("background"), Window.partitionBy("place")
+    busiest_before = F.coalesce(F.max(n).over(place.orderBy("days_ago").rangeBetween(1, _WEEK.days)), F.lit(0))
+    begins = (n > background + 4 * F.sqrt(background) + 2) & (n > 2 * busiest_before)
+
+    days = days.withColumn("onset", F.when(begins, F.col("main_shock_age")))
+    days = days.withColumn("age", F.min("onset").over(place))
+    n_since = F.sum(F.when(F.col("days_ago") <= F.col("age"), n)).alias("n_since")
+    return days.groupBy("place", "background", "age").agg(n_since)
+
+
 def _earthquakes(mart: DataFrame, after: datetime, up_to: datetime) -> DataFrame:
     in_period = (F.col("time") > moment(after)) & (F.col("time") <= moment(up_to))
     return placed(mart.where(in_period & (F.col("type") == "earthquake")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +43,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     there are. The few ordinary keys that share a slot with a hot one are treated as hot too.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
-    sizes = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    usual = statistics.median(sizes["count"] + [0] * (_KEY_SLOTS - len(sizes["count"])))
-    limit = 2 * usual + int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    hot = [number for number, size in zip(sizes["slot"], sizes["count"], strict=True) if size > limit]
+    many = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    sizes = rows.groupBy(slot.alias("slot")).count()
+    large_slots = F.collect_list(F.when(F.col("count") > many, F.struct("slot", "count")))
+    n_rows, large = sizes.agg(F.sum("count"), large_slots).first()
+    hot = [number for number, size in large if size > many + 2 * n_rows / _KEY_SLOTS]
     return slot.isin(hot) if hot else None
 
 

@@ -27,6 +27,8 @@ from tremorlake.operators.skew import join_on
 from tremorlake.storage.files import Files, unique_name
 from tremorlake.storage.folders import read_folders, write_partitioned
 
+Notes = Mapping[str, Any]
+
 MAX_FOLDERS_PER_PARTITION = 64
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -103,14 +105,15 @@ class Table:
 
     def rows(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a snapshot, or of some of its partitions."""
-        if partitions is not None:
-            snapshot = replace(snapshot, folders=[f for f in snapshot.folders if _partition(f) in partitions])
-        return self.scan(snapshot).select(StructType.fromJson(snapshot.schema).names)
+        rows = self.scan(snapshot, partitions)
+        return rows.drop(self.partitioning.name) if self.partitioning else rows
 
-    def scan(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot with the partition column, on which a filter skips whole folders."""
+    def scan(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
+        """As `rows`, but with the partition column, on which a filter skips whole folders."""
         if not snapshot.number:
             raise MissingTable(f"there is no table to read at {self.path}")
+        if partitions is not None:
+            snapshot = replace(snapshot, folders=[f for f in snapshot.folders if _partition(f) in partitions])
         state = (snapshot.schema, snapshot.folders)
         if not self._last_scan or self._last_scan[0] != state:
             self._last_scan = state, self._open(snapshot)
@@ -134,22 +137,25 @@ class Table:
         unused = stored - set(self.head().folders) - set(self.published().folders)
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, clustered: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None, clustered: bool = False) -> None:
         """Make `rows` the whole content. They are `clustered` if read from a table partitioned alike."""
         head = self.head()
         self.swap(Snapshot(head.number, head.last_published), (), rows, notes, clustered)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.swap(self.head(), (), rows, notes)
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, replacing: DataFrame, notes: Notes | None = None, within: Collection[str] | None = None
+    ) -> None:
         """Remove the stored rows whose key is in `replacing`, wherever they lie, and add `rows`.
 
-        Only partitions that lose a row are rewritten.
+        Only partitions that lose a row are rewritten. A caller that knows `within` which partitions
+        those rows lie spares the search through the others.
         """
         head, key, touched = self.head(), replacing.columns, set()
         if head.number:
-            touched = self.partitions_of(join_on(self.scan(head), replacing, key, "left_semi"))
+            touched = self.partitions_of(join_on(self.scan(head, within), replacing, key, "left_semi"))
             rows = join_on(self.rows(head, touched), replacing, key, "left_anti").unionByName(rows)
         self.swap(head, touched, rows, notes)
 
@@ -158,7 +164,7 @@ class Table:
         base: Snapshot,
         partitions: Collection[str],
         rows: DataFrame,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
         clustered: bool = False,
     ) -> None:
         """Follow `base` by a snapshot without its `partitions` and with `rows` added.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import MS_PER_HOUR, date_of, floor_div, timestamp_of
+from tremorlake.functions.epoch import MS_PER_HOUR, date_of, floor_div, period_of, timestamp_of
 from tremorlake.functions.places import place_name, place_origin
 from tremorlake.layers.models import placed
 from tremorlake.operators.skew import join_on
@@ -20,12 +20,12 @@ class ActivityBursts(TableStream):
     Session windows would need a watermark, and so would drop late events. Here every run, however
     short, is stored as a time span, and new events are merged into the spans of their place. Events
     in one slot as long as the pause always belong together. They are added up first, which leaves
-    even the busiest place with a few rows per day. Only the years of spans near new events are rewritten.
+    even the busiest place with a few rows per day. Only periods with spans near new events are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 6 * MS_PER_HOUR, min_events: int = 5):
-        by_year = Partitioning("first_year", F.year(date_of(F.col("first"))))
-        super().__init__(spark, folder, Table(spark, f"{folder}/runs", by_year))
+        by_period = Partitioning("period", period_of(date_of(F.col("first"))))
+        super().__init__(spark, folder, Table(spark, f"{folder}/runs", by_period))
         self.max_pause_ms = max_pause_ms
         self.min_events = min_events
 

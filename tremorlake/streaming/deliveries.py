@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.content import revision_key
-from tremorlake.functions.epoch import date_of
+from tremorlake.functions.epoch import date_of, period_of
 from tremorlake.operators.ordered import with_greatest_before
 from tremorlake.operators.skew import greatest_per_key, hot_keys, join_on
 from tremorlake.schema import EVENT_COLUMNS
@@ -22,7 +22,7 @@ class DistinctRevisions(TableStream):
     """Each combination of the 32 event columns once, however often and however late it is delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_update = Partitioning("update_year", F.year(date_of(F.col("properties_updated"))))
+        by_update = Partitioning("update_period", period_of(date_of(F.col("properties_updated"))))
         super().__init__(spark, folder, Table(spark, f"{folder}/revisions", by_update))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ class DistinctRevisions(TableStream):
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
         new = batch
         if self.table.exists():
-            # A repeat has the update time of its original, so other years need not be searched.
+            # A repeat has the update time of its original, so other periods need not be searched.
             passed = self.table.rows(self.table.head(), self.table.partitions_of(batch))
             new = join_on(batch, passed.select("revision"), ["revision"], "left_anti")
         self.table.append(new.distinct(), progress)

@@ -1,7 +1,8 @@
 """Tables of each event's newest revision, whatever the order in which revisions are delivered.
 
 The newest delivery per id is a streaming aggregate. Tasks reduce their rows before the shuffle, and
-only the ids that a micro-batch touches are passed on to the tables.
+only the ids that a micro-batch touches are passed on to the tables. The aggregate also remembers
+the months that an id has been in, so that its old row is looked for in these alone.
 """
 
 from __future__ import annotations
@@ -9,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.epoch import date_of, month_of, period_of
 from tremorlake.layers.models import MART, mart_rows, staging_rows
 from tremorlake.layers.refresh import NEWEST_DELIVERY, layer_table
-from tremorlake.operators.skew import greatest_per_key
 from tremorlake.storage.table import Partitioning, Table
 from tremorlake.streaming.base import Progress, TableStream, lacks
 
 _MART_INPUTS = [
     "properties_time",
+    "properties_updated",
     "properties_type",
     "properties_mag",
     "properties_magType",
@@ -39,22 +41,23 @@ class LiveMart(TableStream):
         return _newest_deliveries(stream)
 
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
-        self.table.merge(mart_rows(staging_rows(batch)), batch.select("id"), progress)
+        months = self.table.partitions_of(batch.select(F.explode("months").alias("time")))
+        self.table.merge(mart_rows(staging_rows(batch)), batch.select("id"), progress, within=months)
 
 
 class DailyPlaceCounts(TableStream):
     """Events and greatest magnitude per day and place.
 
     A maximum cannot be taken back when a revision lowers or moves it. So the counted events are kept
-    in a table of their own, and the years in which that changed are counted again.
+    in a table of their own, and the periods in which that changed are counted again.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_year = Partitioning("event_year", F.year("event_date"))
-        super().__init__(spark, folder, Table(spark, f"{folder}/counts", by_year))
-        self.events = Table(spark, f"{folder}/events", by_year)
+        by_period = Partitioning("period", period_of(F.col("event_date")))
+        super().__init__(spark, folder, Table(spark, f"{folder}/counts", by_period))
+        self.events = Table(spark, f"{folder}/events", by_period)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _newest_deliveries(stream)
@@ -62,15 +65,20 @@ class DailyPlaceCounts(TableStream):
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
         if lacks(self.events, progress):
             counted = mart_rows(staging_rows(batch)).selectExpr("id", "date(time) as event_date", "place", "mag")
-            self.events.merge(counted, batch.select("id"), progress)
+            periods = self.events.partitions_of(batch.select(F.explode("months").alias("event_date")))
+            self.events.merge(counted, batch.select("id"), progress, within=periods)
 
         head, events = self.table.head(), self.events.head()
         last_counted = self.events.snapshot(head.notes.get("events_snapshot", 0))
-        years = self.events.partitions_changed(last_counted, events)
-        days = self.events.rows(events, years).groupBy("event_date", "place")
+        changed = self.events.partitions_changed(last_counted, events)
+        days = self.events.rows(events, changed).groupBy("event_date", "place")
         counts = days.agg(F.count("*").alias("n_events"), F.max("mag").alias("max_mag"))
-        self.table.swap(head, years, counts, {**progress, "events_snapshot": events.number})
+        self.table.swap(head, changed, counts, {**progress, "events_snapshot": events.number})
 
 
 def _newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    return greatest_per_key(deliveries.select("id", *NEWEST_DELIVERY, *_MART_INPUTS), ["id"], NEWEST_DELIVERY)
+    ids = deliveries.groupBy("id").agg(
+        F.max_by(F.struct(*_MART_INPUTS), F.struct(*NEWEST_DELIVERY)).alias("newest"),
+        F.collect_set(month_of(date_of(F.col("properties_time")))).alias("months"),
+    )
+    return ids.select("id", "newest.*", "months")

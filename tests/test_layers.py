@@ -22,8 +22,8 @@ from tests.support import (
 )
 from tremorlake.layers import build, queries, refresh, sql
 from tremorlake.layers.build import build_models
-from tremorlake.layers.models import MART, STAGING, WAREHOUSE, mart_of, staging_rows
-from tremorlake.layers.refresh import SchemaChanged, SchemaPolicy
+from tremorlake.layers.models import LAYERS, MART, STAGING, WAREHOUSE, mart_of, staging_rows
+from tremorlake.layers.refresh import Increment, SchemaChanged, SchemaPolicy
 from tremorlake.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, HISTORY_SCHEMA
 from tremorlake.storage.table import MissingTable
 
@@ -37,6 +37,7 @@ SECOND_STATE = [
     version(event("moving", time=FEBRUARY, updated=11, mag=3.0), "2023-04-02"),
     version(event("late", time=JANUARY, updated=10, mag=4.0), "2023-04-02"),
 ]
+THIRD_STATE = [STILL | {"is_valid": False, "valid_to": at("2023-04-03")}, *SECOND_STATE[1:]]
 
 
 @each_query(
@@ -145,15 +146,26 @@ def test_changed_columns_fail_the_run_or_are_synchronised(run):
 
 
 def test_refreshing_by_load_time_misses_nothing(spark, tmp_path):
-    mart = refresh.load_time_mart(spark, str(tmp_path))
-    withdrawn = [STILL | {"is_valid": False, "valid_to": at("2023-04-03")}, *SECOND_STATE[1:]]
-    for versions in (FIRST_STATE, SECOND_STATE, withdrawn, withdrawn):
+    mart = refresh.standalone_mart(spark, str(tmp_path))
+    for versions in (FIRST_STATE, SECOND_STATE, THIRD_STATE, THIRD_STATE):
         history = frame(spark, versions, HISTORY_SCHEMA)
-        refresh.refresh_by_load_time(mart, history)
+        refresh.refresh_standalone_mart(mart, history)
         assert_same_rows(mart.read().drop("written_in_run"), mart_of(history))
     assert mart.head().notes == {"run": 3, "reached": "2023-04-03T00:00:00"}
 
 
+def test_building_by_load_time_makes_up_for_what_the_update_time_missed(spark, run):
+    run(FIRST_STATE, increment=Increment.LOAD_TIME)
+    assert ("late",) not in published(run(SECOND_STATE))
+
+    tables = run(THIRD_STATE, increment=Increment.LOAD_TIME).tables
+    expected = frame(spark, THIRD_STATE, HISTORY_SCHEMA)
+    for layer in LAYERS:
+        expected = layer.model(expected)
+        assert_same_rows(tables[layer.name].read(), expected)
+        assert tables[layer.name].head().notes["run"] == 2
+
+
 def test_an_upsert_empties_the_month_an_event_leaves_and_can_be_repeated(spark, tmp_path):
     table = refresh.event_table(spark, str(tmp_path))
     table.overwrite(frame(spark, [MOVING, MOVING, event("undated")], EVENT_SCHEMA))

@@ -15,7 +15,7 @@ from tremorlake.functions.epoch import as_utc
 from tremorlake.history import loads
 from tremorlake.history.store import EmptyHistory
 from tremorlake.lake import Lake
-from tremorlake.layers.refresh import SchemaChanged, SchemaPolicy
+from tremorlake.layers.refresh import Increment, SchemaChanged, SchemaPolicy
 from tremorlake.session import open_session
 from tremorlake.sources.dataset import read_as
 from tremorlake.sources.folder import FeedFolder
@@ -107,13 +107,14 @@ def _repair(spark: SparkSession, options: Namespace) -> bool:
 
 def _build(spark: SparkSession, options: Namespace) -> bool:
     """Update, test and publish staging, warehouse and mart."""
-    policy = SchemaPolicy(options.on_schema_change)
-    return not _lake(spark, options).build(options.full_refresh, options.test_run, policy).failed
+    policy, increment = SchemaPolicy(options.on_schema_change), Increment(options.increment)
+    return not _lake(spark, options).build(options.full_refresh, options.test_run, policy, increment).failed
 
 
 def _daily(spark: SparkSession, options: Namespace) -> bool:
     """Catch up, then update the layers."""
-    verdicts, build = _lake(spark, options).run_day(_service(spark, options), options.now)
+    lake, service = _lake(spark, options), _service(spark, options)
+    verdicts, build = lake.run_day(service, options.now, Increment(options.increment))
     return _all_loaded(verdicts) and not build.failed
 
 
@@ -149,7 +150,7 @@ def _parser() -> ArgumentParser:
     fetching = (_lake_options, _service_options, _clock_option)
     command("backfill", _backfill, *fetching, _replace_option)
     command("catch-up", _catch_up, *fetching)
-    command("daily", _daily, *fetching)
+    command("daily", _daily, *fetching, _increment_option)
 
     reload = command("reload", _reload, *fetching, _replace_option)
     reload.add_argument("start", type=_typed_date, help="first day, YYYY-MM-DD")
@@ -167,7 +168,7 @@ def _parser() -> ArgumentParser:
     repair = command("repair", _repair, _lake_options, _clock_option)
     repair.add_argument("catalog", help="Parquet table of all the service's event records")
 
-    build = command("build", _build, _lake_options)
+    build = command("build", _build, _lake_options, _increment_option)
     build.add_argument("--full-refresh", action="store_true", help="rebuild every layer")
     build.add_argument("--test-run", action="store_true", help="try the models on a hundred rows")
     build.add_argument("--on-schema-change", choices=[policy.value for policy in SchemaPolicy], default="fail")
@@ -202,6 +203,11 @@ def _replace_option(command: ArgumentParser) -> None:
     command.add_argument("--replace", action="store_true", help="land windows again that have a file")
 
 
+def _increment_option(command: ArgumentParser) -> None:
+    choices = [increment.value for increment in Increment]
+    command.add_argument("--increment", choices=choices, default="update_time", help="load_time misses no late rows")
+
+
 def _output_options(command: ArgumentParser) -> None:
     command.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")

@@ -114,10 +114,10 @@ def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFram
     with Scratch(history.spark) as scratch:
         stage = scratch.keep(feed.parse_lines(lines))
         verdicts = materialize(feed.judge_files(waiting, stage))
-        for file in verdicts.where("verdict != 'ok'").toLocalIterator():
-            level = logging.INFO if file.verdict == "empty" else logging.WARNING
-            log.log(level, "file %d (%s) not loaded: %s", file.file_id, file.path, file.verdict)
-        loadable = verdicts.where("verdict in ('ok', 'empty')").select("file_id", *BATCH)
+        is_sound = F.col("verdict").isin("ok", "empty")
+        for rejected in verdicts.where(~is_sound).select("file_id", "path", "verdict").toLocalIterator():
+            log.warning("file %d (%s) not loaded: %s", *rejected)
+        loadable = verdicts.where(is_sound).select("file_id", *BATCH)
         history.apply_batches(join_on(feed.good_rows(stage), loadable, ["file_id"]), batches=loadable)
     return verdicts.drop(*BATCH)
 

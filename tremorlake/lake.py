@@ -11,7 +11,7 @@ from tremorlake.history import loads
 from tremorlake.history.store import History
 from tremorlake.layers.build import Build, build_models, layer_tables
 from tremorlake.layers.models import MART
-from tremorlake.layers.refresh import SchemaPolicy
+from tremorlake.layers.refresh import Increment, SchemaPolicy
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.service import Service
 from tremorlake.streaming.feed_files import FeedLoader
@@ -39,15 +39,20 @@ class Lake:
         self.layers = layer_tables(spark, f"{self._models}/{environment}")
 
     def build(
-        self, full_refresh: bool = False, test_run: bool = False, policy: SchemaPolicy = SchemaPolicy.FAIL
+        self,
+        full_refresh: bool = False,
+        test_run: bool = False,
+        policy: SchemaPolicy = SchemaPolicy.FAIL,
+        increment: Increment = Increment.UPDATE_TIME,
     ) -> Build:
         """Bring the environment's layers up to date with the history."""
-        return build_models(self.history.read(), self._models, self.environment, full_refresh, test_run, policy)
+        history = self.history.read()
+        return build_models(history, self._models, self.environment, full_refresh, test_run, policy, increment)
 
-    def run_day(self, service: Service, now: datetime) -> Day:
+    def run_day(self, service: Service, now: datetime, increment: Increment = Increment.UPDATE_TIME) -> Day:
         """The scheduled job: catch up from the service, then update the layers. It is safe to repeat."""
         verdicts = loads.catch_up(self.history, self.zone, service, now.date(), now)
-        return Day(verdicts, self.build(test_run=False))
+        return Day(verdicts, self.build(test_run=False, increment=increment))
 
     def mart(self) -> DataFrame:
         """The published mart, with the `event_month` by which it is partitioned."""

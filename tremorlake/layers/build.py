@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.history.reports import VERSION_ORDER
 from tremorlake.layers.checks import CheckResult, declared_checks, run_checks
 from tremorlake.layers.models import LAYERS, Layer
-from tremorlake.layers.refresh import SchemaPolicy, layer_table, refresh
+from tremorlake.layers.refresh import Increment, SchemaPolicy, layer_table, refresh_by_load_time, refresh_by_update_time
 from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Table
 
@@ -49,6 +49,7 @@ def build_models(
     full_refresh: bool = False,
     test_run: bool = False,
     policy: SchemaPolicy = SchemaPolicy.FAIL,
+    increment: Increment = Increment.UPDATE_TIME,
     stop_on_failure: bool = False,
     layers: Sequence[Layer] = LAYERS,
 ) -> Build:
@@ -66,7 +67,11 @@ def build_models(
     for layer in layers:
         table = build.tables[layer.name]
         if not (build.failed and stop_on_failure):
-            refresh(layer, table, upstream, full_refresh or test_run, policy, clustered=layer is not layers[0])
+            how = {"full": full_refresh or test_run, "policy": policy, "clustered": layer is not layers[0]}
+            if increment is Increment.LOAD_TIME:
+                refresh_by_load_time(table, layer.model(upstream), source, **how)
+            else:
+                refresh_by_update_time(layer, table, upstream, **how)
             upstream = table.read_head()
         build.checks += declared_checks(layer) if build.failed else run_checks(layer, upstream)
         if not build.failed:

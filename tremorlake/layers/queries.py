@@ -71,9 +71,9 @@ def mart_incremental_by_load_time(
     spark: SparkSession, data_dir: str, first_run: datetime = LOOK_BACK_TIME
 ) -> DataFrame:
     """A mart built up to a past moment and then caught up by load time, which misses nothing."""
-    history, mart = _versions(spark, data_dir), refresh.load_time_mart(spark, new_folder(spark, "mart"))
-    refresh.refresh_by_load_time(mart, history, up_to=first_run)
-    refresh.refresh_by_load_time(mart, history)
+    history, mart = _versions(spark, data_dir), refresh.standalone_mart(spark, new_folder(spark, "mart"))
+    refresh.refresh_standalone_mart(mart, history, up_to=first_run)
+    refresh.refresh_standalone_mart(mart, history)
     return mart.read()
 
 

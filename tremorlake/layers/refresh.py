@@ -21,6 +21,13 @@ MONTH_COLUMN = "event_month"
 NEWEST_DELIVERY = ["properties_updated", "row_id"]
 
 
+class Increment(Enum):
+    """How an incremental run finds its rows: by the service's update time, or by when they were loaded."""
+
+    UPDATE_TIME = "update_time"
+    LOAD_TIME = "load_time"
+
+
 class SchemaPolicy(Enum):
     """What an incremental run does when the model's columns are no longer those of its table."""
 
@@ -46,7 +53,7 @@ def event_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, by_month(date_of(F.col("properties_time"))), required=["id"])
 
 
-def refresh(
+def refresh_by_update_time(
     layer: Layer,
     table: Table,
     upstream: DataFrame,
@@ -75,31 +82,47 @@ def refresh(
             table.merge(delta, replacing=delta.select("id"))
 
 
-def refresh_by_load_time(table: Table, history: DataFrame, up_to: datetime | None = None) -> None:
-    """Keep a mart equal to a full refresh by redoing the ids that loads have touched since the last run.
+def refresh_by_load_time(
+    table: Table,
+    rows: DataFrame,
+    history: DataFrame,
+    full: bool = False,
+    policy: SchemaPolicy = SchemaPolicy.FAIL,
+    clustered: bool = False,
+    up_to: datetime | None = None,
+) -> None:
+    """Keep a table equal to `rows`, a model of the `history`, by redoing the ids that loads have touched.
 
-    The load time reached is stored with the rows, and `written_in_run` says which run wrote each.
-    With `up_to`, the mart is brought to its state at that past moment.
+    The load time reached is stored with the rows; a table without one is rebuilt. Nothing is missed
+    as long as load times rise. `up_to` is for `rows` that show the history at that past moment.
     """
     notes = table.head().notes
     run = notes.get("run", 0) + 1
-    current = mart_rows(staging_rows(current_at(history, up_to))) if up_to else mart_of(history)
-    current = current.withColumn("written_in_run", F.lit(run).cast("long"))
-
-    if not notes.get("reached"):
+    if full or "reached" not in notes:
         reached = up_to or history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] or datetime.min
-        table.overwrite(current, {"run": run, "reached": reached.isoformat()})
+        table.overwrite(rows, {"run": run, "reached": reached.isoformat()}, clustered)
         return
 
+    _meet_schema(table, rows, policy)
     with Scratch(table.spark) as scratch:
         touched = scratch.keep(_touched_ids(history, datetime.fromisoformat(notes["reached"]), up_to or datetime.max))
         if reached := touched.agg(F.max("touched_at")).first()[0]:
             ids = touched.select("id")
-            table.merge(join_on(current, ids, ["id"], "left_semi"), ids, {"run": run, "reached": reached.isoformat()})
+            table.merge(join_on(rows, ids, ["id"], "left_semi"), ids, {"run": run, "reached": reached.isoformat()})
+
+
+def refresh_standalone_mart(table: Table, history: DataFrame, up_to: datetime | None = None) -> None:
+    """Keep a mart by load time straight from the history; `written_in_run` says which run wrote each row.
+
+    With `up_to`, the mart is brought to its state at that past moment.
+    """
+    rows = mart_rows(staging_rows(current_at(history, up_to))) if up_to else mart_of(history)
+    this_run = F.lit(table.head().notes.get("run", 0) + 1).cast("long")
+    refresh_by_load_time(table, rows.withColumn("written_in_run", this_run), history, up_to=up_to)
 
 
-def load_time_mart(spark: SparkSession, path: str) -> Table:
-    """A table for `refresh_by_load_time`."""
+def standalone_mart(spark: SparkSession, path: str) -> Table:
+    """A table for `refresh_standalone_mart`."""
     return layer_table(spark, path, MART, drafts=False)
 
 

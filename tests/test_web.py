@@ -41,7 +41,7 @@ def test_a_month_over_the_limit_is_planned_by_week(spark):
         f"count?{JANUARY}": [(503, None), (200, "20000\n")],
         f"count?{FEBRUARY}": [(200, "20001")],
         "count?starttime=2023-02-01&endtime=2023-02-08": [(200, "20001")],
-        "count?starttime=2023-02-08&endtime=2023-02-15": [(200, "0")],
+        "count?starttime=2023-02-08&endtime=2023-02-15": [(204, "")],
     }
     plan = windows.plan_range(service(spark, counts), date(2023, 1, 15), date(2023, 2, 15))
     assert tuples_of(plan, "window_start", "kind", "n_events", "over_limit") == [

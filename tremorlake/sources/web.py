@@ -1,4 +1,4 @@
-"""Downloading from a web service that follows the FDSN event standard and answers in GeoJSON."""
+"""Downloading from an FDSN event service that can count events and answer in GeoJSON."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ class WebService:
 
     def count(self, windows: DataFrame) -> DataFrame:
         n_events = F.when(F.col("http_status") == 200, F.col("body").try_cast("long")).alias("n_events")
-        counted = materialize(self._ask(windows, "count?").select(*windows.columns, n_events))
+        counted = materialize(self._ask(windows, "count?", nothing="0").select(*windows.columns, n_events))
         if n_failed := counted.where("n_events is null").count():
             raise ServiceError(f"the service did not count {n_failed} of the windows")
         return counted
@@ -68,20 +68,23 @@ class WebService:
         Stopping here keeps a load from moving past a missing window, which no catch-up would
         then go back to. The next run asks only for what is still missing.
         """
-        tried = land_usable(zone, self._ask(windows, "query?format=geojson&"))
+        tried = land_usable(zone, self._ask(windows, "query?format=geojson&", nothing='{"features": []}'))
         if n_failed := tried.where("n_lines is null").count():
             raise ServiceError(f"the service did not deliver {n_failed} of the windows; run the job again")
 
-    def _ask(self, windows: DataFrame, method: str) -> DataFrame:
-        """Add `http_status` and `body` to each window. A task holds one answer at a time."""
+    def _ask(self, windows: DataFrame, method: str, nothing: str) -> DataFrame:
+        """Add `http_status` and `body` to each window. A task holds one answer at a time.
+
+        Some services answer a window without events by 204, which stands for the body `nothing`.
+        """
         get, retries = self.get, self.retries
 
         def answer(url: str) -> Answer:
             for _ in range(1 + retries):
                 status, body = get(url)
-                if status == 200:
+                if status in (200, 204):
                     break
-            return status, body
+            return (200, nothing) if status == 204 else (status, body)
 
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -15,6 +15,15 @@ from tremorlake.session import open_session
 
 DEFAULT_DATA_SETS = ["awkward", "sf0.001"]
 
+# Thousands of tiny jobs: quick compilation and cheap process starts pay off, peak speed does not.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+LINUX_JVM_OPTIONS = f"{JVM_OPTIONS} -Djdk.lang.Process.launchMechanism=VFORK"
+QUICK_START = {
+    "spark.driver.extraJavaOptions": LINUX_JVM_OPTIONS if sys.platform == "linux" else JVM_OPTIONS,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--data-set", action="append", help="'awkward', 'awkward-<seed>', or a folder in TEST_DATA_DIR")
@@ -32,21 +41,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs: quick compilation and cheap process starts pay off, peak speed does not.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
-            if sys.platform == "linux"
-            else ""
-        ),
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # Low enough for the busiest id of the small data sets to be treated as hot.
         "spark.tremorlake.hotKeyRows": "40",
     }
-    session = open_session("local[*]", settings)
+    session = open_session("local[*]", QUICK_START | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -98,7 +98,7 @@ def land_windows(zone: LandingZone, service: Service, plan: DataFrame, replace:
 def load_landed(history: History, source: LandingZone | FeedFolder) -> DataFrame:
     """Load the landed files that the history has not taken in yet, and return their verdicts."""
     waiting = materialize(history.not_yet_applied(as_batches(source.files())))
-    return load_files(history, waiting, source.lines(waiting))
+    return _load_waiting(history, waiting, source.lines(waiting))
 
 
 def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,18 +108,7 @@ def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFram
     the verdicts on all files are returned. The flat rows are staged afresh by every run, so a stage
     left by a run that stopped is never used.
     """
-    history.create_if_missing()
-    waiting = history.not_yet_applied(as_batches(files.select("file_id", "path", "landed_at")))
-    lines = join_on(lines.select("file_id", "line"), waiting, ["file_id"], "left_semi")
-    with Scratch(history.spark) as scratch:
-        stage = scratch.keep(feed.parse_lines(lines))
-        verdicts = materialize(feed.judge_files(waiting, stage))
-        is_sound = F.col("verdict").isin("ok", "empty")
-        for rejected in verdicts.where(~is_sound).select("file_id", "path", "verdict").toLocalIterator():
-            log.warning("file %d (%s) not loaded: %s", *rejected)
-        loadable = verdicts.where(is_sound).select("file_id", *BATCH)
-        history.apply_batches(join_on(feed.good_rows(stage), loadable, ["file_id"]), batches=loadable)
-    return verdicts.drop(*BATCH)
+    return _load_waiting(history, history.not_yet_applied(as_batches(files)), lines)
 
 
 def as_batches(files: DataFrame) -> DataFrame:
@@ -135,3 +124,26 @@ def parse_date(text: str) -> date:
     except ValueError as impossible:
         raise ValueError(f"{text!r} is not a calendar date: {impossible}") from None
     raise ValueError(f"{text!r} is not a date written YYYY-MM-DD")
+
+
+def _load_waiting(history: History, waiting: DataFrame, lines: DataFrame) -> DataFrame:
+    history.create_if_missing()
+    lines = join_on(lines.select("file_id", "line"), waiting.select("file_id", *BATCH), ["file_id"])
+    is_sound = F.col("verdict").isin("ok", "empty")
+    with Scratch(history.spark) as scratch:
+        stage = scratch.keep(feed.parse_lines(lines))
+        verdicts = materialize(feed.judge_files(waiting.select("file_id", "path", "landed_at", *BATCH), stage))
+        rows, rejected = feed.good_rows(stage), verdicts.where(~is_sound)
+        if _report_rejected(rejected):
+            rows = join_on(rows, rejected.select("file_id"), ["file_id"], "left_anti")
+        history.apply_batches(rows, batches=verdicts.where(is_sound))
+    return verdicts.drop(*BATCH)
+
+
+def _report_rejected(files: DataFrame) -> int:
+    """Log each file with its verdict, and return how many there are."""
+    n_files = 0
+    for file in files.select("file_id", "path", "verdict").toLocalIterator():
+        log.warning("file %d (%s) not loaded: %s", *file)
+        n_files += 1
+    return n_files

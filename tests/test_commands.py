@@ -122,7 +122,9 @@ def test_following_a_folder_sets_bad_lines_aside_and_skips_loaded_files(run, lak
     assert tuples_of(lake.feed_loader.quarantined(), "line", "reason") == [("<html>", "not_json")]
 
 
-def test_a_named_query_writes_its_result(spark, catalog, tmp_path):
-    data_dir = str(catalog(FIRST, SECOND).parent)
-    assert main(["query", "flatten_catalog", data_dir, "--output", f"{tmp_path}/flat"], spark) == 0
-    assert tuples_of(spark.read.parquet(f"{tmp_path}/flat"), "id") == [("first",), ("second",)]
+def test_a_named_query_takes_parameters_and_writes_its_result(spark, catalog, tmp_path):
+    query = ["query", "events_in_range", str(catalog(FIRST, SECOND).parent), "--output", f"{tmp_path}/flat"]
+    with pytest.raises(SystemExit, match="does not take today=2023-02-01"):
+        main([*query, "--set", "today=2023-02-01"], spark)
+    assert main([*query, "--set", "start=2023-02-01"], spark) == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/flat"), "id") == [("second",)]

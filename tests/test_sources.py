@@ -119,6 +119,7 @@ def test_a_window_is_landed_once_unless_it_is_replaced(spark, tmp_path):
 
     land_responses(zone, january_answer(spark, "b"), NOW, replace=True)
     assert landed_ids(zone) == ["b"]
+    assert zone.unused_folders() == [str(copy) for copy in (tmp_path / JANUARY).glob("1-*")] != []
 
 
 def test_a_failed_fetch_is_reported_and_writes_nothing(spark, tmp_path, caplog):

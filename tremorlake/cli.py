@@ -7,7 +7,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,7 +133,9 @@ def _unused(spark: SparkSession, options: Namespace) -> bool:
 
 def _query(spark: SparkSession, options: Namespace) -> bool:
     """Run a named query on a folder of Parquet tables."""
-    return _deliver(named_queries()[options.name](spark, options.data_dir), options)
+    query = named_queries()[options.name]
+    parameters = dict(_parameter(query, setting) for setting in options.set)
+    return _deliver(query(spark, options.data_dir, **parameters), options)
 
 
 def _parser() -> ArgumentParser:
@@ -179,6 +181,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, _output_options)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with the input tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as today=2024-06-01")
     return parser
 
 
@@ -224,6 +227,17 @@ def _typed_date(text: str) -> str:
         raise ArgumentTypeError(str(flaw)) from None
 
 
+def _parameter(query: Callable, setting: str) -> tuple[str, object]:
+    """Read 'name=value' as the type of that parameter's default."""
+    name, _, text = setting.partition("=")
+    switches = {"true": True, "false": False}
+    readers = {date: date.fromisoformat, datetime: _utc_time, bool: lambda word: switches[word], str: str}
+    try:
+        return name, readers[type(inspect.signature(query).parameters[name].default)](text)
+    except (KeyError, ValueError):
+        raise SystemExit(f"{query.__name__} does not take {setting}") from None
+
+
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
     inherited = read_as(spark, "quake_history", options.inherit_history) if options.inherit_history else None
     return Lake(spark, options.root, options.environment, inherited)

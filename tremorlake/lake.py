@@ -67,5 +67,6 @@ class Lake:
                 table.scan(published).createOrReplaceTempView(name)
 
     def unused_folders(self) -> list[str]:
-        """The data folders of the history and the layers that later writes have replaced."""
-        return [folder for table in (self.history.table, *self.layers.values()) for folder in table.unused_folders()]
+        """The landed copies, and the data folders of the history and the layers, that later writes have replaced."""
+        stores = (self.zone, self.history.table, *self.layers.values())
+        return [folder for store in stores for folder in store.unused_folders()]

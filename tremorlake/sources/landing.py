@@ -44,6 +44,11 @@ class LandingZone:
         """The current copy of each landed path."""
         return greatest_per_key(self._copies(), ["path"], ["file_id"])
 
+    def unused_folders(self) -> list[str]:
+        """The copies that a later landing has replaced, for a retention job to expire."""
+        replaced = self._copies().join(self.files(), "file_id", "left_anti")
+        return sorted(f"{self.root}/{row.folder}" for row in replaced.select("folder").collect())
+
     def lines(self, files: DataFrame) -> DataFrame:
         """Every `line` of some of the `files()`, with its `file_id`."""
         folders = [f"{self.root}/{row.folder}" for row in files.select("folder").collect()]

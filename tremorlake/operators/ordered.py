@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import full_width, join_on
 from tremorlake.storage.scratch import materialize
 
 
@@ -26,10 +26,8 @@ def with_greatest_before(
     # The input partition breaks ties, so that even exact copies of a row are spread. The number of
     # blocks is stated because copies compress too well to be judged by bytes. The block bounds come
     # from a sample, so they are fixed by writing the blocks before they are read twice.
-    spark = rows.sparkSession
-    n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     tagged = rows.where(hot).withColumn("_block", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(n_blocks, *keys, *order, "_block")
+    ranged = tagged.repartitionByRange(full_width(rows.sparkSession), *keys, *order, "_block")
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     block_keys = [*keys, "_block"]
 

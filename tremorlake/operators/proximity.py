@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, chord, squared_length, vector
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import full_width, join_on
 from tremorlake.storage.scratch import materialize
 
 # How to aggregate each column, such as {"n": F.sum}. It has to work on its own results too.
@@ -88,6 +88,8 @@ def totals_in_reach(
     carried = [name for name in frontier.columns if name not in (*reach, "cell")]
     events = events.select(*_DIMENSIONS, *totals, grid.cell().alias("cell"))
     event_in_reach = _covers(radius_km, "", "")
+    # In a crowded cell every row meets hundreds of others, so both sides are spread over all tasks.
+    n_tasks = full_width(events.sparkSession)
     found = []
 
     for depth in range(1, _MAX_DEPTH + 1):
@@ -104,8 +106,8 @@ def totals_in_reach(
         if depth == 1:
             # No cut could separate events that agree in everything, so they go on as one.
             dense = dense.groupBy("cell", *_DIMENSIONS).agg(*_aggregates(totals))
-        dense = materialize(dense.withColumn("part", grid.part(depth)))
-        visitors = join_on(frontier, crowded, ["cell"], "left_semi")
+        dense = materialize(dense.repartition(n_tasks).withColumn("part", grid.part(depth)))
+        visitors = join_on(frontier, crowded, ["cell"], "left_semi").repartition(n_tasks)
         met = materialize(_meet_parts(visitors, dense, totals, radius_km, latest_per))
         found.append(met.where("covered"))
         frontier = met.where("not covered").select(*carried, *reach, F.col("part").alias("cell"))

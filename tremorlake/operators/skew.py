@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.tremorlake.hotKeyRows"
@@ -59,6 +59,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_left", "_copy")
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many tasks to ask for where rows are far more work than the bytes that adaptive execution sees."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Share out the rows of a scan that is too small to keep every core busy; a larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -61,11 +61,10 @@ def test_percentiles_are_exact(spark):
     }
 
 
-@pytest.mark.parametrize("remainder_links", [0, 20, 1000])
-def test_components_of_a_chain_a_hub_and_a_loop(spark, remainder_links):
+def test_components_of_a_chain_a_hub_and_a_loop(spark):
     chain, hub = [(n, n + 1) for n in range(60)], [(100, n) for n in range(101, 200)]
     links = frame(spark, [*chain, *hub, (300, 301), (301, 300), (400, 400)], "a bigint, b bigint")
-    components = grouped(rows_of(connected_components(links, remainder_links)), "component")
+    components = grouped(rows_of(connected_components(links)), "component")
     members = sorted(sorted(row["node"] for row in rows) for rows in components.values())
     assert members == [list(range(61)), list(range(100, 200)), [300, 301], [400]]
 

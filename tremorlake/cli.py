@@ -22,7 +22,7 @@ from tremorlake.sources.folder import FeedFolder
 from tremorlake.sources.responses import land_responses
 from tremorlake.sources.service import Service, StoredCatalog
 from tremorlake.sources.web import ServiceError, WebService
-from tremorlake.storage.scratch import discard_results
+from tremorlake.storage.scratch import owning_results
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tremorlake").setLevel(logging.INFO)
     session = spark or open_session()
     try:
-        return 0 if options.run(session, options) else 1
+        with owning_results(session):
+            return 0 if options.run(session, options) else 1
     except (EmptyHistory, SchemaChanged, ServiceError) as refusal:
         log.error("%s", refusal)
         return 1
-    finally:
-        # A caller that brings its own session may still be reading results of its own.
-        if spark is None:
-            discard_results(session)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

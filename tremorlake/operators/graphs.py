@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import join_on
 from tremorlake.storage.scratch import Scratch, materialize
 
-REMAINDER_LINKS = 100_000
-
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the undirected `links` (a, b) a `component`: some node of the same component.
 
     In each pass every node takes the name of its neighbour with the lowest hash, itself included.
     That shrinks chains and hubs alike by a constant factor on average, and finished components
-    drop out (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once
-    a pass leaves at most `remainder_links`, one task finishes these.
+    drop out (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(links.select("a", "b"))
@@ -28,11 +22,10 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
         while True:
             renamings.append(scratch.keep(_lowest_neighbours(links, seed=len(renamings))))
             links = scratch.keep(_renamed(links, renamings[-1]))
-            remaining = links.count()
-            if remaining <= remainder_links:
+            if not links.count():
                 break
 
-        components = _finish(links) if remaining else renamings.pop()
+        components = renamings.pop()
         for renaming in reversed(renamings):
             later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
             components = join_on(renaming, later, ["component"], "left").select(
@@ -72,22 +65,3 @@ def _renamed(links: DataFrame, renaming: DataFrame) -> DataFrame:
         links = join_on(links, renaming.toDF(end, f"new_{end}"), [end])
     between = links.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) as a", "greatest(new_a, new_b) as b").distinct()
-
-
-def _finish(few_links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader = {}
-
-        def find(node):
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        links = pa.Table.from_batches(list(batches))
-        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True):
-            leader[find(a)] = find(b)
-        nodes, kind = list(leader), links["a"].type
-        yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(find, nodes), kind)})
-
-    return few_links.coalesce(1).mapInArrow(union_find, few_links.toDF("node", "component").schema)

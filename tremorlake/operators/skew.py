@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.names import spare_names
+
 HOT_KEY_ROWS_SETTING = "spark.tremorlake.hotKeyRows"
 _HOT_KEY_ROWS = 20_000
 _KEY_SLOTS = 2**16
 _COPIES_PER_CHUNK = 10_000
+# Up to this many 64-bit ids, 16 MB of values, are broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,13 +26,45 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     Spark finds small enough is still broadcast.
     """
     types = dict(rows.dtypes)
-    theirs = {key: f"_lookup_{key}" for key in keys}
+    theirs = dict(zip(keys, spare_names([*rows.columns, *lookup.columns], *keys), strict=True))
     lookup = lookup.withColumns({theirs[key]: F.col(key).cast(types[key]) for key in keys}).drop(*keys)
     same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
     same_keys = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
     return rows.join(lookup, [same_hash, *same_keys], how).drop(*theirs.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As `join_on`, for inner and left joins of all kinds, with the hot keys of `rows` shared among all tasks.
+
+    Adaptive execution judges by compressed bytes, and so overlooks a key whose rows are nearly
+    alike. Here the keys are counted first. The salt is the partition that a row comes from, which
+    tells copies apart and stays the same when a lost task is run again.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return join_on(rows, lookup, keys, how)
+    width, types = full_width(rows.sparkSession), dict(rows.dtypes)
+    (salt,) = spare_names([*rows.columns, *lookup.columns], "salt")
+    rows = rows.withColumn(salt, F.when(hot, F.spark_partition_id() % width).otherwise(0))
+    lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+    lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(hot, width - 1).otherwise(0))))
+    return join_on(rows, lookup, [*keys, salt], how).drop(salt)
+
+
+def filter_by_ids(
+    rows: DataFrame, row_id: Column, ids: DataFrame, keep: bool = True, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """The rows whose `row_id` is among the stored integer `ids`, or with `keep` false all the others.
+
+    The ids are counted. Up to `broadcast_ids` are broadcast, which spares wide rows a shuffle.
+    """
+    (wanted,) = spare_names(rows.columns, "wanted")
+    ids = ids.toDF(wanted)
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return rows.join(ids, row_id == F.col(wanted), "left_semi" if keep else "left_anti")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the `order` columns, null lowest. A task forwards one row per key."""
     others = [name for name in rows.columns if name not in keys]

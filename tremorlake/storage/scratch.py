@@ -7,23 +7,26 @@ known size, from which Spark decides whether a join may broadcast it.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.storage.files import Files, unique_name
 
-_THIS_RUN = unique_name()
+_owner: ContextVar[Scratch | None] = ContextVar("owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir; only a local session may do without one."""
+    """The folder named by spark.checkpoint.dir; a local session without one gets a folder until Python exits."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,14 +35,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them, for a result that the caller reads later."""
-    spark = rows.sparkSession
-    return _written(spark, rows, f"{_results_folder(spark)}/{unique_name()}")
+    """Compute `rows` once and keep them, for a result that the caller reads later.
 
+    They belong to the innermost `owning_results` block. Outside any, they stay in a `result-*` folder.
+    """
+    owner = _owner.get()
+    return owner.keep(rows) if owner else _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "result"))
 
-def discard_results(spark: SparkSession) -> None:
-    """Remove all that this process has `materialize`d, once it needs none of it any more."""
-    _remove(spark, _results_folder(spark))
+
+@contextmanager
+def owning_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that was `materialize`d inside it."""
+    with Scratch(spark) as scratch:
+        earlier = _owner.set(scratch)
+        try:
+            yield
+        finally:
+            _owner.reset(earlier)
 
 
 class Scratch:
@@ -60,11 +72,8 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        _remove(self.spark, self._folder)
-
-
-def _results_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/tremorlake/results-{_THIS_RUN}"
+        files = Files(self.spark, self._folder)
+        files.hadoop.delete(files.path(self._folder), True)
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -72,11 +81,6 @@ def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    files = Files(spark, own_folder)
-    files.hadoop.delete(files.path(own_folder), True)
-
-
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tremorlake-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tremorlake-", ignore_cleanup_errors=True)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import let
+
 _OBJECT = "map<string,variant>"
 
 
@@ -53,5 +55,4 @@ def _parse(text: Column, path: str, kind: str) -> Column:
         intact = F.try_variant_get(document, "$[2].id", "string") == seal_of(text)
         return F.when(intact, F.try_variant_get(document, f"$[1]{path}", kind))
 
-    # Passing the document through transform() names it, so that the text is parsed only once.
-    return F.transform(F.array(F.try_parse_json(sealed(text))), unseal)[0]
+    return let(F.try_parse_json(sealed(text)), unseal)

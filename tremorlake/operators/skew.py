@@ -37,10 +37,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """As `join_on`, for inner and left joins of all kinds, with the hot keys of `rows` shared among all tasks.
 
     Adaptive execution judges by compressed bytes, and so overlooks a key whose rows are nearly
-    alike. Here the keys are counted first. The salt is the partition that a row comes from, which
-    tells copies apart and stays the same when a lost task is run again.
+    alike. Here the keys are counted first, unless `lookup` is known to be small enough for Spark to
+    broadcast it. The salt is the partition that a row comes from, which tells copies apart and
+    stays the same when a lost task is run again.
     """
-    hot = hot_keys(rows, keys)
+    hot = None if _will_be_broadcast(lookup) else hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
     width, types = full_width(rows.sparkSession), dict(rows.dtypes)
@@ -104,3 +105,9 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Share out the rows of a scan that is too small to keep every core busy; a larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within its limit, with room for the columns that a join adds."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 2 * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

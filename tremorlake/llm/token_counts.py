@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Sequence
 
@@ -16,11 +17,15 @@ from tremorlake.functions.names import column
 from tremorlake.llm.columns import with_computed
 
 # A task remembers the counts of this many words, each of at most this many bytes.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 64
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 64
+# The Latin letters lie below this code point. None of them combines with the character before it.
+_END_OF_LATIN = 0x250
 
 # The split pattern of BPE vocabularies with word ends. None of its pre-tokens holds white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Normalising and pre-tokenising steps that never look across the point where white space begins.
+# A word ends where white space begins, and where one of these marks follows a letter from a to z.
+_CLOSING_MARKS = ".,;:!?"
+# Normalising and pre-tokenising steps that never look across the end of a word.
 _WORDWISE_STEPS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -33,7 +38,6 @@ _CUTTING_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 ]
 
 
@@ -50,8 +54,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     tokenizer.no_padding()
     if getattr(tokenizer.model, "dropout", None):
         raise ValueError("a tokenizer with dropout has no fixed token counts")
-    white_space = _white_space() if counts_word_by_word(tokenizer) else None
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), white_space))
+    shortcuts = (_white_space(), _letter_spellings(tokenizer)) if counts_word_by_word(tokenizer) else (None, {})
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), *shortcuts))
     utf8 = F.make_valid_utf8(F.coalesce(column(text), F.lit(""))).cast("binary")
     return with_computed(docs, [utf8], "n_tokens bigint", lambda: _Counter(*shared.value).count_texts)
 
@@ -69,7 +73,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 
 def counts_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a text may be cut wherever white space begins. If that is not certain, texts are pre-tokenised whole."""
+    """Whether a text may be cut at the end of each word. If that is not certain, texts are pre-tokenised whole."""
 
     def among(step: dict, known: list[dict]) -> bool:
         return any(all(step.get(name) == value for name, value in wanted.items()) for wanted in known)
@@ -78,7 +82,7 @@ def counts_word_by_word(tokenizer: Tokenizer) -> bool:
     stages = [stage for stage in (settings["normalizer"], settings["pre_tokenizer"]) if stage]
     steps = [step for stage in stages for step in stage.get("normalizers", stage.get("pretokenizers", [stage]))]
     reaches_out = any(
-        added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"]))
+        added["lstrip"] or added["rstrip"] or re.search(rf"[\s{_CLOSING_MARKS}]", added["content"])
         for added in settings["added_tokens"]
     )
     wordwise = all(among(step, _WORDWISE_STEPS + _CUTTING_STEPS) for step in steps)
@@ -89,12 +93,39 @@ def _white_space() -> list[bytes]:
     return [character.encode() for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter, and a space before a word, is written within a pre-token.
+
+    A word of such letters alone is one pre-token, so it can be spelled without asking the library.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        return _pre_tokens(tokenizer, _normalised(tokenizer, text))
+
+    letters = (letter for letter in map(chr, range(_END_OF_LATIN)) if letter.isalpha())
+    within_a_word = {ord(letter): pre_tokens(f"a{letter}a") for letter in letters}
+    spellings = {code: pieces[0][1:-1] for code, pieces in within_a_word.items() if len(pieces) == 1}
+    return spellings | {ord(" "): pre_tokens(" a")[0][:-1]}
+
+
+def _normalised(tokenizer: Tokenizer, text: str) -> str:
+    return normalizer.normalize_str(text) if (normalizer := tokenizer.normalizer) else text
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    splitter = tokenizer.pre_tokenizer
+    return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
 class _Counter:
     """One task's counter. It looks at each distinct word of a batch once."""
 
-    def __init__(self, tokenizer: Tokenizer, whole: frozenset[str], white_space: list[bytes] | None):
-        self._tokenizer, self._whole, self._white_space = tokenizer, whole, white_space
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    def __init__(
+        self, tokenizer: Tokenizer, whole: frozenset[str], white_space: list[bytes] | None, spellings: dict[int, str]
+    ):
+        self._tokenizer, self._whole, self._white_space, self._spellings = tokenizer, whole, white_space, spellings
+        letters = "".join(map(chr, spellings)).replace(" ", "")
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._merge = tokenizer.model.tokenize
         self._added = [added.content for added in tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, int] = {}
@@ -102,7 +133,8 @@ class _Counter:
     def count_texts(self, texts: pa.BinaryArray) -> Sequence:
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
-        cuts = np.sort(np.concatenate([bounds, bounds[0] + self._word_ends(content[bounds[0] : bounds[-1]])]))
+        word_ends = self._word_ends(content[bounds[0] : bounds[-1]])
+        cuts = np.sort(np.concatenate([bounds, bounds[0] + word_ends]), kind="stable")
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
         words = words.dictionary_encode()
 
@@ -114,7 +146,6 @@ class _Counter:
         return [np.diff(running[np.searchsorted(cuts, bounds)])]
 
     def _word_ends(self, content: pa.Buffer) -> np.ndarray:
-        """Where a space or a line feed follows anything but white space."""
         if self._white_space is None:
             return np.empty(0, np.int64)
         data = np.frombuffer(content, np.uint8)
@@ -123,16 +154,22 @@ class _Counter:
         for length in (1, 2, 3):
             before |= data[np.maximum(places - length, 0)].astype(np.int64) << 8 * (length - 1)
             free &= ~np.isin(before, [int.from_bytes(space) for space in self._white_space if len(space) == length])
-        return places[free]
+        marks = np.flatnonzero(np.isin(data[1:], list(_CLOSING_MARKS.encode()), kind="sort"))
+        after_letter = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
+        return np.concatenate([places[free], marks[after_letter] + 1])
 
     def _count_word(self, word: bytes) -> int:
         raw = word.decode()
-        normal = self._normalizer.normalize_str(raw) if self._normalizer else raw
-        if any(added in raw or added in normal for added in self._added):
-            count = len(self._tokenizer.encode(raw, add_special_tokens=False))
-        else:
-            pre_tokens = self._pre_tokenizer.pre_tokenize_str(normal) if self._pre_tokenizer else [(normal, None)]
-            count = sum(1 if piece in self._whole else len(self._merge(piece)) for piece, _ in pre_tokens)
+        count = self._count_piece(raw.translate(self._spellings)) if self._is_plain(raw) else self._count_mixed(raw)
         if len(word) <= _REMEMBERED_BYTES:
             self._known[word] = count
         return count
+
+    def _count_mixed(self, raw: str) -> int:
+        normal = _normalised(self._tokenizer, raw)
+        if any(added in raw or added in normal for added in self._added):
+            return len(self._tokenizer.encode(raw, add_special_tokens=False))
+        return sum(map(self._count_piece, _pre_tokens(self._tokenizer, normal)))
+
+    def _count_piece(self, pre_token: str) -> int:
+        return 1 if pre_token in self._whole else len(self._merge(pre_token))

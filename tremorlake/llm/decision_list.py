@@ -1,7 +1,7 @@
 """Ordered lists of threshold rules: learning them by sequential covering, and turning them into SQL.
 
-The learner is incremental reduced-error pruning (Fürnkranz and Widmer, 1994) with the pruning
-measure of Cohen's "Fast effective rule induction" (1995).
+The learner is incremental reduced-error pruning (Fürnkranz and Widmer, 1994), with wrong flags
+weighted by how precise a rule is asked to be.
 """
 
 from __future__ import annotations
@@ -79,10 +79,10 @@ def learn_decision_list(
         conditions = _grow(_subset(examples, ~held_out), flagged[~held_out])
         if not conditions:
             break
-        rule = _prune(conditions, _subset(examples, held_out), flagged[held_out])
+        rule = _prune(conditions, _subset(examples, held_out), flagged[held_out], min_precision)
         covered = rule.holds(examples)
         weak = flagged[covered].sum() < min_covered or flagged[covered].mean() < min_precision
-        if weak or _worth(flagged[covered & held_out]) < 0:
+        if weak or _surplus(flagged[covered & held_out], 0.5) < 0:
             break
         rules.append(rule)
         examples, flagged = _subset(examples, ~covered), flagged[~covered]
@@ -123,15 +123,15 @@ def _short_number(low: float, high: float) -> float:
     return next((number for number in shortened if abs(number - middle) < (high - low) / 4 and number < high), low)
 
 
-def _prune(conditions: Sequence[Condition], examples: Examples, flagged: np.ndarray) -> Rule:
+def _prune(conditions: Sequence[Condition], examples: Examples, flagged: np.ndarray, precision: float) -> Rule:
     """The shortest leading part of the conditions that does best on examples they were not grown on."""
     parts = (Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1))
-    return max(parts, key=lambda rule: _worth(flagged[rule.holds(examples)]))
+    return max(parts, key=lambda rule: _surplus(flagged[rule.holds(examples)], precision))
 
 
-def _worth(outcomes: np.ndarray) -> float:
-    """(right - wrong) / covered, or 0 if nothing is covered."""
-    return 2 * outcomes.mean() - 1 if len(outcomes) else 0.0
+def _surplus(outcomes: np.ndarray, precision: float) -> float:
+    """How many more of the covered examples are flagged ones than that precision asks for."""
+    return outcomes.sum() - precision * len(outcomes)
 
 
 def _subset(examples: Examples, chosen: np.ndarray) -> Examples:

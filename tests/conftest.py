@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Iterator
 
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import DataSet, write_tables
+from tests.support import DataSet, data_folder, write_tables
 from tremorlake.session import open_session
 
 DEFAULT_DATA_SETS = ["awkward", "sf0.001"]
@@ -61,7 +60,7 @@ def data(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory:
     if request.param.startswith("awkward-"):
         tables = awkward.tables(seed=int(request.param.removeprefix("awkward-")))
         return DataSet(spark, write_tables(tmp_path_factory.mktemp("awkward"), tables))
-    return DataSet(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return DataSet(spark, data_folder(request.param))
 
 
 @pytest.fixture(scope="session")
@@ -72,4 +71,4 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture(scope="session")
 def larger_data(spark: SparkSession) -> DataSet:
     """Enough events to judge a fitted model by."""
-    return DataSet(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return DataSet(spark, data_folder("sf0.01"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +26,13 @@ from tremorlake.sources.dataset import SCHEMAS, read_table
 Row = dict[str, object]
 
 
+def data_folder(name: str) -> str:
+    """One of the data sets in TEST_DATA_DIR; the test is skipped if that is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -80,6 +90,16 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in sorted(rows, key=_sort_key)]
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def n_shuffles(rows: DataFrame) -> int:
+    return len(re.findall(r"\bExchange\b", plan_of(rows, "simple")))
+
+
 def assert_same_rows(actual: DataFrame | list[Row], expected: DataFrame | list[Row]) -> None:
     """Equal in any order, copies counted, and doubles equal but for the last few digits."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -163,11 +183,11 @@ def stopping_at(owner: object, method: str, raises: type[Exception] = Stop) -> I
 class DataSet:
     """A folder of tables, open to both Spark and DuckDB."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[str] = SCHEMAS):
         self.spark = spark
         self.folder = folder
         self._duck = duckdb.connect()
-        for name in SCHEMAS:
+        for name in tables:
             self._duck.execute(f"create view {name} as from '{folder}/{name}.parquet'")
 
     def table(self, name: str) -> DataFrame:

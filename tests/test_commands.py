@@ -94,6 +94,8 @@ def test_failures_show_in_the_exit_status(run, catalog, parquet, drop, caplog):
 
     assert run("load-folder", drop("2023-01-01_2023-02-01.ndjson", "2023-02-01", FIRST, REVISED)) == 0
     assert run("build") == 1 and "warehouse, unique test of id: fail" in caplog.text
+    assert run("mend") == 0 and "mended first" in caplog.text
+    assert run("gather", "--min-folders", 1) == run("build", "--full-refresh") == run("watermarks") == 0
 
     with pytest.raises(SystemExit):
         run("reload", "2023-02-30", "2023-03-01", "--catalog", "unread")
@@ -119,7 +121,7 @@ def test_following_a_folder_sets_bad_lines_aside_and_skips_loaded_files(run, lak
     # The error page is made up for the test.
     assert run("follow-folder", drop("latest.ndjson", "2023-02-03", SECOND, "<html>")) == 0
     assert [row[:2] for row in versions(lake)] == [("first", 1.0), ("first", 1.5), ("second", 2.0)]
-    assert tuples_of(lake.feed_loader.quarantined(), "line", "reason") == [("<html>", "not_json")]
+    assert tuples_of(lake.quarantine.read(), "line", "reason") == [("<html>", "not_json")]
 
 
 def test_a_named_query_takes_parameters_and_writes_its_result(spark, catalog, tmp_path):

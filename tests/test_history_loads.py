@@ -29,8 +29,9 @@ from tests.support import (
     write_tables,
 )
 from tremorlake.history import loads, queries, sql
-from tremorlake.history.store import EmptyHistory, History
-from tremorlake.schema import EVENT_SCHEMA, HISTORY_SCHEMA, RECORD_SCHEMA
+from tremorlake.history.store import BatchClash, EmptyHistory, History
+from tremorlake.operators import versions
+from tremorlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_SCHEMA, RECORD_SCHEMA
 from tremorlake.sources import sql as sources_sql
 from tremorlake.sources.dataset import SCHEMAS
 from tremorlake.sources.landing import LandingZone
@@ -124,12 +125,12 @@ def test_a_restart_applies_no_batch_twice_and_skips_none(spark, awkward_data, tm
 
 @pytest.fixture
 def history(spark, tmp_path):
-    versions = [
+    stored = [
         version(event("old", time=ms("2001-01-01"), mag=1.0), "2023-01-01"),
         version(event("last", time=ms("2023-06-01T10:30"), mag=1.0), "2023-06-01", "2023-06-02"),
         version(event("last", time=ms("2023-06-01T10:30"), mag=2.0), "2023-06-02"),
     ]
-    return History(spark, f"{tmp_path}/history", frame(spark, versions, HISTORY_SCHEMA))
+    return History(spark, f"{tmp_path}/history", frame(spark, stored, HISTORY_SCHEMA))
 
 
 @pytest.fixture
@@ -223,4 +224,108 @@ def test_a_rejected_file_is_reported_and_the_table_is_still_created(spark, tmp_p
     loads.load_files(history, files, lines)
 
     assert "file 1 (earthquake_2023-01-01_2023-02-01.ndjson) not loaded: bad_lines" in caplog.text
-    assert history.table.read().schema == HISTORY_SCHEMA and history.read().isEmpty()
+    assert history.table.exists() and history.read().schema == HISTORY_SCHEMA and history.read().isEmpty()
+    assert history.table.head().schema == HISTORY_SCHEMA.jsonValue()
+
+
+def test_a_second_batch_at_one_load_time_is_applied_or_refused_but_never_lost(spark, history):
+    def batch(*ids):
+        return frame(spark, map(event, ids), EVENT_SCHEMA)
+
+    for rows in (batch("a", "b"), batch("c"), batch("b", "a")):
+        history.apply_batch(rows, NOW)
+    assert [row[0] for row in valid_magnitudes(history)] == ["a", "b", "c", "last", "old"]
+    assert history.table.head().number == 2
+
+    history.apply_batch(batch("d").selectExpr("*", "7L as batch_id"), NOW)
+    with pytest.raises(BatchClash, match="batch 7"):
+        history.apply_batch(batch("e").selectExpr("*", "7L as batch_id"), NOW)
+
+
+def test_a_repair_is_one_step_even_at_the_time_of_an_earlier_load(spark, history):
+    history.apply_batch(frame(spark, [event("gone")], EVENT_SCHEMA), NOW)
+    loads.repair(history, service(spark, last_mag=3.0).records, NOW)
+    assert valid_magnitudes(history) == [("last", 3.0), ("new", 4.0), ("old", 9.0), ("today", 5.0)]
+    assert history.table.head().number == 2
+
+
+def test_serving_a_queue_again_serves_only_its_new_requests(spark, history, zone):
+    queue = [(number, at(f"2023-07-0{number}"), "2023-06-01", "2023-06-02", True) for number in (1, 2, 4)]
+
+    def serve(requests, last_mag):
+        loads.reload_requests(history, zone, service(spark, last_mag), frame(spark, requests, SCHEMAS["load_requests"]))
+        return tuples_of(history.read().where("valid_from >= '2023-07-01'"), "valid_from", "properties_mag", "valid_to")
+
+    assert serve(queue[:2], 3.0) == serve(queue[:2], 4.0) == [(at("2023-07-01"), 3.0, None)]
+    assert serve(queue, 4.0) == [(at("2023-07-01"), 3.0, at("2023-07-04")), (at("2023-07-04"), 4.0, None)]
+
+
+def test_a_reload_applies_a_landed_file_again_without_fetching_it(spark, history, zone, tmp_path):
+    loads.reload_range(history, zone, service(spark, 3.0), "2023-06-01", "2023-06-02", at("2023-06-03"))
+    parts = list(tmp_path.glob("landing/feed/**/part-*"))
+    history.apply_batch(frame(spark, [event("last", mag=4.0)], EVENT_SCHEMA), at("2023-06-04"))
+
+    loads.reload_range(history, zone, service(spark, 5.0), "2023-06-01", "2023-06-02", at("2023-06-05"))
+    assert (3.0, at("2023-06-05")) in tuples_of(history.read().where("is_valid"), "properties_mag", "valid_from")
+    assert list(tmp_path.glob("landing/feed/**/part-*")) == parts
+
+
+def test_a_small_batch_reads_whole_rows_only_from_its_own_shelves(spark, history, monkeypatch):
+    years = [event(str(year), time=ms(f"{year}-01-01")) for year in (1994, 1995)]
+    history.apply_batch(frame(spark, years, EVENT_SCHEMA), at("2023-06-03"))
+    read_whole = set()
+
+    def watch(name, step):
+        def watched(stored, other):
+            read_whole.update(file.split("/")[-2] for file in stored.inputFiles())
+            return step(stored, other)
+
+        monkeypatch.setattr(versions, name, watched)
+
+    watch("plan_changes", versions.plan_changes)
+    watch("close_versions", versions.close_versions)
+    history.apply_batch(frame(spark, [event("1995", mag=1.0)], EVENT_SCHEMA), at("2023-06-04"))
+    assert read_whole == {"shelf=1995"} and ("1995", 1.0) in valid_magnitudes(history)
+
+
+def test_loads_never_rewrite_closed_versions(spark, history):
+    closed = set()
+    for number, day in enumerate(("2023-06-03", "2023-06-04", "2023-07-01")):
+        history.apply_batch(frame(spark, [event("last", mag=5.0 + number)], EVENT_SCHEMA), at(day))
+        before, closed = closed, {folder for folder in history.table.head().folders if "closed" in folder}
+        assert before < closed
+    assert sorted(folder.rpartition("=")[2] for folder in closed) == ["closed-2023-06"] * 2 + ["closed-2023-07"]
+
+
+def test_the_stage_of_a_killed_load_is_listed_as_unused(spark, history):
+    staged = history.new_stage().keep(spark.range(1))
+    (unused,) = history.unused_folders()
+    assert all(unused in file for file in staged.inputFiles())
+
+
+def test_mending_leaves_each_id_its_newest_version(data):
+    def rank(row):
+        return [(row[name] is not None, row[name]) for name in ("properties_updated", "is_valid", "valid_from", *EVENT_COLUMNS)]
+
+    expected, now = load_one_by_one(data.sql("from quake_history"), staged_batches(data)), at("2024-07-01T05:00")
+    for rows in grouped(expected, "id").values():
+        winner, valid = max(rows, key=rank), [row for row in rows if row["is_valid"]]
+        if valid and not winner["is_valid"]:
+            expected.append(winner | {"is_valid": True, "valid_from": now, "valid_to": None})
+        for row in valid:
+            if row is not winner:
+                row.update(is_valid=False, valid_to=now)
+    assert_same_versions(data.run(queries.mend_current_versions), expected)
+
+
+def test_mending_reports_its_ids_and_changes_nothing_the_second_time(spark, tmp_path):
+    stored = [
+        *[version(event("twice", updated=1), "2023-01-01")] * 2,
+        version(event("went back", updated=2), "2023-01-01", "2023-01-02"),
+        version(event("went back"), "2023-01-02"),
+        version(event("withdrawn", updated=1), "2023-01-01", "2023-01-02"),
+    ]
+    history = History(spark, str(tmp_path), frame(spark, stored, HISTORY_SCHEMA))
+    assert tuples_of(loads.mend(history, NOW)) == [("twice", 2, False), ("went back", 1, True)]
+    assert tuples_of(history.read().where("is_valid"), "id", "properties_updated") == [("twice", 1), ("went back", 2)]
+    assert loads.mend(history, NOW).isEmpty() and history.table.head().number == 1

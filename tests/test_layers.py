@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 
+import duckdb
 import pytest
 
 from tests.support import (
+    Stop,
     assert_same_rows,
     at,
     each_query,
@@ -20,11 +22,13 @@ from tests.support import (
     tuples_of,
     version,
 )
-from tremorlake.layers import build, queries, refresh, sql
-from tremorlake.layers.build import build_models
+from tremorlake.layers import build, checks, queries, refresh, sql
+from tremorlake.layers.build import build_models, published_mart
 from tremorlake.layers.models import LAYERS, MART, STAGING, WAREHOUSE, mart_of, staging_rows
 from tremorlake.layers.refresh import Increment, SchemaChanged, SchemaPolicy
 from tremorlake.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, HISTORY_SCHEMA
+from tremorlake.storage import publication
+from tremorlake.storage.files import Files
 from tremorlake.storage.table import MissingTable
 
 JANUARY, FEBRUARY, MARCH = ms("2023-01-10"), ms("2023-02-10"), ms("2023-03-10")
@@ -115,11 +119,12 @@ def test_a_failed_test_keeps_the_last_good_tables_published(run, caplog, stop_on
     assert bad.failed and "warehouse, unique test of id: fail (failures: 1)" in caplog.text
     assert published(bad, WAREHOUSE) == published(bad, MART) == [("moving",), ("still",)]
     assert len(published(bad, STAGING)) == 3 and bad.rows(MART).count() == n_drafted
+    assert [check.status for check in bad.checks[-2:]] == (["skipped"] * 2 if stop_on_failure else ["pass", "fail"])
 
 
 def test_a_null_in_staging_publishes_nothing(run):
     bad = run([STILL | {"hash_value": None}])
-    assert [check.status for check in bad.checks] == ["pass", "pass", "fail"] + ["skipped"] * 4
+    assert [check.status for check in bad.checks] == ["pass", "pass", "fail"] + ["pass"] * 4
     with pytest.raises(MissingTable):
         published(bad)
 
@@ -174,3 +179,54 @@ def test_an_upsert_empties_the_month_an_event_leaves_and_can_be_repeated(spark,
         refresh.upsert_deliveries(table, deliveries)
         assert tuples_of(table.read(), "id", "properties_time") == [("moving", FEBRUARY), ("undated", None)]
         assert len(table.head().folders) == 2
+
+
+def plainly_read(folder):
+    """The published mart as another engine sees it."""
+    files = f"read_parquet('{folder}/dev/published/mart/**/*.parquet', hive_partitioning = true)"
+    return duckdb.sql(f"select id, mag, month(event_month) from {files} order by id").fetchall()
+
+
+def test_other_tools_see_exactly_the_last_mart_that_passed(spark, run, tmp_path):
+    run(FIRST_STATE, run=1)
+    march = list(tmp_path.glob("dev/published/mart/event_month=2023-03-01/part-*"))
+    run(SECOND_STATE, run=2)
+    assert len(march) == 1 and march[0].exists()
+
+    assert run([*SECOND_STATE, STILL], full_refresh=True, run=3).failed
+    mart = published_mart(spark, str(tmp_path))
+    assert plainly_read(tmp_path) == [("moving", 3.0, 2), ("still", 1.0, 3)] and mart.edition()["run"] == 2
+    assert_same_rows(spark.read.parquet(mart.folder).drop("event_month"), mart.table.read())
+
+    run([], full_refresh=True)
+    assert plainly_read(tmp_path) == [] and len(mart.unused_folders()) == 2
+
+
+def test_a_stopped_publication_is_made_good_by_the_next_run(run, tmp_path, monkeypatch):
+    run(FIRST_STATE)
+    with stopping_at(publication, "write_partitioned"):
+        run(SECOND_STATE)
+    assert plainly_read(tmp_path) == [("moving", 2.0, 1), ("still", 1.0, 3)]
+
+    def move_all_but_the_last(files, source, target, move=Files.move):
+        if target.endswith("published/mart"):
+            raise Stop
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Files, "move", move_all_but_the_last)
+        run(SECOND_STATE)
+    run(SECOND_STATE)
+    assert plainly_read(tmp_path) == [("moving", 3.0, 2), ("still", 1.0, 3)]
+
+
+def test_a_layer_that_lags_reports_its_own_watermark(spark, run, tmp_path):
+    run(FIRST_STATE, layers=[STAGING, WAREHOUSE])
+    run(SECOND_STATE, layers=[STAGING])
+    marks = checks.watermarks(frame(spark, SECOND_STATE, HISTORY_SCHEMA), build.layer_tables(spark, f"{tmp_path}/dev"))
+    assert tuples_of(marks, "layer", "n_rows", "watermark") == [
+        ("history", 4, at("1970-01-01T00:00:00.011")),
+        ("mart", 0, None),
+        ("staging", 2, at("1970-01-01T00:00:00.011")),
+        ("warehouse", 2, at("1970-01-01T00:00:00.010")),
+    ]

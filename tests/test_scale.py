@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import n_shuffles, plan_of
 from tremorlake.dashboard import queries as dashboard
 from tremorlake.history import queries as history
 from tremorlake.layers import queries as layers
 from tremorlake.operators import versions
 from tremorlake.operators.shaping import no_rows
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import filter_by_ids, join_on, salted_join
 from tremorlake.plans import queries as plans
 from tremorlake.schema import HISTORY_SCHEMA
 from tremorlake.seismicity import queries as seismicity
@@ -34,16 +33,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows, mode="formatted"):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
-def n_shuffles(rows):
-    return len(re.findall(r"\bExchange\b", plan_of(rows, "simple")))
-
-
 @pytest.fixture
 def skewed(spark):
     numbers = spark.range(120_000, numPartitions=8)
@@ -57,6 +46,27 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, skewed):
     assert "skew=true" in plan_of(joined)
 
 
+def test_copies_that_compress_to_nothing_are_still_shared_among_tasks(spark):
+    rows = spark.range(120_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) as key")
+    lookup = spark.range(-1, 120_000).selectExpr("id as key", "-id as value")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
+    def rows_per_task(join):
+        joined = join(rows, lookup, ["key"]).where("value = -key")
+        return [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+    with defaults(spark, settings):
+        plain, salted = rows_per_task(join_on), rows_per_task(salted_join)
+    assert sum(plain) == sum(salted) == 120_000 and max(salted) < 30_000 < 40_000 < max(plain)
+
+
+@pytest.mark.parametrize(("broadcast_ids", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_ids_are_broadcast_only_up_to_their_limit(spark, broadcast_ids, join):
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        others = filter_by_ids(spark.range(5), F.col("id"), spark.range(3), keep=False, broadcast_ids=broadcast_ids)
+        assert join in plan_of(others) and sorted(row.id for row in others.collect()) == [3, 4]
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, skewed, tmp_path):
     with defaults(spark, AS_IF_LARGE):
         write_partitioned(skewed.where("key < 3"), "key", f"{tmp_path}/table", "parquet")

@@ -54,6 +54,7 @@ def test_values_are_converted_without_loss(spark):
         '{"nst": 300.0, "sig": 1E2, "felt": -9223372036854775808, "time": 9007199254740993.0}',
         '{"tz": -480, "net": {"b": [1, 2.5], "a": null}, "code": 3.0, "place": "\\u00e9\\n\\ud83c\\udf0b"}',
         '{"mag": 0.30000000000000004, "gap": 12}',
+        '{"time": 9.007199254740993e15, "nst": 1200e-2, "sig": 0e-999999999, "felt": -9.223372036854775808E+18}',
     ]
     lines = frame(spark, [(f'{{"id": "a", "properties": {text}}}',) for text in properties], "line string")
     filled = [
@@ -64,6 +65,7 @@ def test_values_are_converted_without_loss(spark):
         {"nst": 300, "sig": 100, "felt": -(2**63), "time": 2**53 + 1},
         {"tz": "-480", "net": '{"b":[1,2.5],"a":null}', "code": "3.0", "place": "é\n🌋"},
         {"mag": 0.30000000000000004, "gap": 12.0},
+        {"time": 2**53 + 1, "nst": 12, "sig": 0, "felt": -(2**63)},
     ]
 
 
@@ -79,6 +81,11 @@ def test_lenient_json_and_smuggled_tails_are_refused(spark):
         '{"id": "a", "properties": {"mag": ""}}': "bad_type",
         '{"id": "a", "properties": {"nst": -9223372036854775809}}': "bad_type",
         '{"id": "a", "properties": {"nst": [3]}}': "bad_type",
+        '{"id": "a", "properties": {"time": 1700000000000.0001}}': "bad_type",
+        '{"id": "a", "properties": {"time": 9007199254740993.5}}': "bad_type",
+        '{"id": "a", "properties": {"time": 9.0071992547409935e15}}': "bad_type",
+        '{"id": "a", "properties": {"nst": 3.00000000000000000000000000000000000000001}}': "bad_type",
+        '{"id": "a", "properties": {"nst": 1e-999999999}}': "bad_type",
         '{"id": "a", "geometry": ""}': "bad_type",
     }
     lines = frame(spark, [(line,) for line in reasons], "line string")
@@ -103,7 +110,12 @@ def january_answer(spark, *ids, status=200):
 
 
 def landed_ids(zone):
-    return sorted(json.loads(row.line)["id"] for row in zone.lines(zone.files()).collect())
+    """The ids in January's file, on which the zone and an ordinary reader have to agree."""
+    ids = sorted(json.loads(row.line)["id"] for row in zone.lines(zone.files()).collect())
+    for folder, recursive in ((JANUARY, False), ("feed", True)):
+        plainly_read = zone.spark.read.json(f"{zone.root}/{folder}", "id string", recursiveFileLookup=recursive)
+        assert sorted(row.id for row in plainly_read.collect()) == ids
+    return ids
 
 
 def test_a_window_is_landed_once_unless_it_is_replaced(spark, tmp_path):
@@ -119,7 +131,11 @@ def test_a_window_is_landed_once_unless_it_is_replaced(spark, tmp_path):
 
     land_responses(zone, january_answer(spark, "b"), NOW, replace=True)
     assert landed_ids(zone) == ["b"]
-    assert zone.unused_folders() == [str(copy) for copy in (tmp_path / JANUARY).glob("1-*")] != []
+    (replaced,) = zone.unused_folders()
+    assert spark.read.text(f"{replaced}/{JANUARY}").count() == 2
+
+    land_responses(zone, january_answer(spark), NOW, replace=True)
+    assert landed_ids(zone) == []
 
 
 def test_a_failed_fetch_is_reported_and_writes_nothing(spark, tmp_path, caplog):
@@ -135,3 +151,18 @@ def test_a_half_landed_window_is_still_pending(spark, tmp_path):
         land_responses(zone, january_answer(spark, "lost"), NOW)
     assert tuples_of(land_responses(zone, january_answer(spark, "a"), NOW), "outcome") == [("landed",)]
     assert landed_ids(zone) == ["a"]
+    (abandoned,) = zone.unused_folders()
+    assert "lost" in spark.read.text(abandoned, recursiveFileLookup=True).first().value
+
+
+def test_a_stopped_replacement_leaves_the_old_lines_or_is_finished_later(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path))
+    land_responses(zone, january_answer(spark, "old"), NOW)
+    with stopping_at(Table, "swap"):
+        land_responses(zone, january_answer(spark, "lost"), NOW, replace=True)
+    assert landed_ids(zone) == ["old"]
+
+    with stopping_at(LandingZone, "_put_in_place"):
+        land_responses(zone, january_answer(spark, "new"), NOW, replace=True)
+    for _ in range(2):
+        assert landed_ids(LandingZone(spark, str(tmp_path))) == ["new"]

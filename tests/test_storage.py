@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, stopping_at, tuples_of
 from tremorlake.storage.files import Files
-from tremorlake.storage.scratch import Scratch, materialize
+from tremorlake.storage.scratch import Scratch, materialize, owning_results
 from tremorlake.storage.table import MissingTable, Partitioning, Table
 
 
@@ -37,11 +37,12 @@ def test_a_merge_rewrites_only_partitions_that_lose_rows(table, rows):
     assert len(table.unused_folders()) == 2
 
 
-def test_many_small_appends_are_gathered(table, rows, monkeypatch):
-    monkeypatch.setattr("tremorlake.storage.table.MAX_FOLDERS_PER_PARTITION", 2)
+def test_small_appends_rewrite_nothing_until_they_are_gathered(table, rows):
     table.append(rows(("other", 10)))
     for n in range(3):
         table.append(rows(("a", n)))
+    assert len(table.head().folders) == 4 and not table.unused_folders()
+    assert table.gather(min_folders=2) == {"0"}
     assert tuples_of(table.read()) == [("a", 0), ("a", 1), ("a", 2), ("other", 10)]
     assert len(table.head().folders) == 2 and table.head().folders[0] == table.snapshot(1).folders[0]
 
@@ -97,3 +98,15 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path, rows):
     with Scratch(spark, parent=str(tmp_path)) as scratch:
         assert Path(urlparse(scratch.keep(rows(("a", 1))).inputFiles()[0]).path).is_relative_to(tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
+def test_results_are_removed_with_the_block_that_owns_them(spark, rows):
+    def stored(result):
+        return Path(urlparse(result.inputFiles()[0]).path)
+
+    with owning_results(spark):
+        outer = stored(materialize(rows(("a", 1))))
+        with owning_results(spark):
+            inner = stored(materialize(rows(("b", 2))))
+        assert outer.exists() and not inner.exists()
+    assert not outer.exists()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -13,19 +14,26 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     assert_same_versions,
+    at,
     each_query,
+    event,
     grouped,
     load_one_by_one,
+    ms,
+    nested,
     stopping_at,
+    tuples_of,
     without,
 )
 from tremorlake.history.store import History
 from tremorlake.sources import sql as sources_sql
 from tremorlake.sources.dataset import SCHEMAS, stream_table
+from tremorlake.sources.folder import Inbox
+from tremorlake.storage.table import Table
 from tremorlake.streaming import queries, sql
 from tremorlake.streaming.bursts import ActivityBursts
 from tremorlake.streaming.deliveries import DistinctRevisions, LateArrivals, StrongEventAlerts
-from tremorlake.streaming.feed_files import FeedLoader, arriving_lines
+from tremorlake.streaming.feed_files import FeedLoader
 from tremorlake.streaming.live_mart import DailyPlaceCounts, LiveMart
 
 
@@ -103,7 +111,8 @@ def test_feed_files_reach_the_history_once_and_bad_lines_the_quarantine(spark, a
     files = awkward_data.sql("from landed_files where not loaded order by landed_at, file_id")
     lines = grouped(awkward_data.sql("from feed_lines"), "file_id")
     history = History(spark, f"{tmp_path}/history", awkward_data.table("quake_history"))
-    loader, inbox = FeedLoader(history, f"{tmp_path}/loader"), tmp_path / "inbox"
+    inbox = tmp_path / "inbox"
+    loader = FeedLoader(history, Inbox(spark, str(inbox)), f"{tmp_path}/loader")
 
     def deliver(arriving):
         for file in arriving:
@@ -111,7 +120,7 @@ def test_feed_files_reach_the_history_once_and_bad_lines_the_quarantine(spark, a
             folder = inbox / f"landed_us={landed_us}" / f"file_id={file['file_id']}"
             folder.mkdir(parents=True)
             (folder / "feed.ndjson").write_text("".join(row["line"] + "\n" for row in lines[file["file_id"]]))
-        return loader.drain(arriving_lines(spark, str(inbox)))
+        return loader.drain(loader.source.arrivals())
 
     with stopping_at(loader.table, "swap", raises=StreamingQueryException):
         deliver(files[:2])
@@ -122,3 +131,55 @@ def test_feed_files_reach_the_history_once_and_bad_lines_the_quarantine(spark, a
     assert_same_versions(deliver([]), load_one_by_one(awkward_data.sql("from quake_history"), batches))
     bad_lines = [without(row, "line_id") for row in awkward_data.sql(sources_sql.QUARANTINE_FEED_LINES)]
     assert_same_rows(loader.quarantined().drop("landed_at"), bad_lines)
+
+
+def test_a_file_in_parts_loads_whole_and_in_order_with_one_part_per_trigger(spark, tmp_path):
+    # The lines are made up for the test. Spark notices the later file first.
+    parts = [(2, '{"id": "a", "properties": {"mag": 2}}'), (1, '{"id": "a"}\n<html>'), (1, '{"id": "b"}')]
+    for number, (file_id, text) in enumerate(parts):
+        part = tmp_path / "inbox" / f"landed_us={file_id}" / f"file_id={file_id}" / f"part-{number}"
+        part.parent.mkdir(parents=True, exist_ok=True)
+        part.write_text(text)
+        os.utime(part, (ms("2024-01-01") / 1000 + number,) * 2)
+
+    inbox = Inbox(spark, f"{tmp_path}/inbox")
+    loader = FeedLoader(History(spark, f"{tmp_path}/history"), inbox, f"{tmp_path}/loader")
+    history = loader.drain(inbox.arrivals(files_per_trigger=1))
+    assert tuples_of(history, "id", "properties_mag", "is_valid") == [("a", None, False), ("a", 2, True), ("b", None, True)]
+    assert tuples_of(loader.quarantined(), "line") == [("<html>",)]
+
+
+def opened_by_second_batch(stream, table, first, second, tmp_path, monkeypatch):
+    """The partitions of its state that a stream has, and those that it opens for the `second` rows."""
+    source, opened, open_folders = tmp_path / f"{table}.parquet", set(), Table._open
+    source.mkdir()
+
+    def watched(state, snapshot):
+        if state is stream.table:
+            opened.update(state.partitions(snapshot))
+        return open_folders(state, snapshot)
+
+    for number, rows in enumerate((first, second)):
+        pq.write_table(arrow_table(rows, SCHEMAS[table]), source / f"{number}.parquet")
+        stream.start(stream_table(stream.spark, str(tmp_path), table)).awaitTermination()
+        monkeypatch.setattr(Table, "_open", watched)
+    return stream.table.partitions(stream.table.head()), opened
+
+
+def test_alerts_keep_one_reading_per_id_and_open_only_the_buckets_of_a_batch(spark, tmp_path, monkeypatch):
+    def reading(row_id, event_id, mag):
+        return {"row_id": row_id, "loaded_at": at("2024-01-01")} | event(event_id, updated=row_id, mag=mag)
+
+    stream, first = StrongEventAlerts(spark, f"{tmp_path}/job"), [reading(n, f"id{n}", 1.0) for n in range(20)]
+    stored, opened = opened_by_second_batch(stream, "staged_rows", first, [reading(99, "id7", 6.0)], tmp_path, monkeypatch)
+    assert len(stored) > 10 and len(opened) == 1
+    assert stream.table.read().count() == 20 and tuples_of(stream.read(), "id", "action") == [("id7", "raised")]
+
+
+def test_bursts_open_no_period_before_a_batch(spark, tmp_path, monkeypatch):
+    times = ["1995-05-05", "2023-12-31T23:00", "2024-01-01T01:00", "2024-01-01T07:00"]
+    *first, second = (nested(event(time, time=ms(time), place="Fiji")) for time in times)
+    stream = ActivityBursts(spark, f"{tmp_path}/job", min_events=3)
+    stored, opened = opened_by_second_batch(stream, "quake_catalog", first, [second], tmp_path, monkeypatch)
+    assert stored == {"1995", "2024-01"} and opened == {"2024-01"}
+    assert tuples_of(stream.read(), "first_time", "n_events") == [(at(times[1]), 3)]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, datetime
 from io import BytesIO
 from urllib.error import HTTPError, URLError
+from urllib.parse import parse_qs
 
 import pytest
 
@@ -75,6 +76,32 @@ def test_a_failed_window_stops_the_load_and_is_all_that_the_next_run_fetches(spa
     ]
 
 
+@pytest.mark.parametrize("failing", [False, True])
+def test_a_week_above_the_row_limit_lands_completely_or_not_at_all(spark, tmp_path, failing):
+    # One event lies exactly in the middle of the week, and three within as many milliseconds.
+    times = ["2023-02-02", "2023-02-04T12:00", *(f"2023-02-06T01:02:03.00{n}" for n in range(3)), "2023-02-07"]
+    records = [(at(time), nested(event(time, time=ms(time)))) for time in times]
+
+    def get(url):
+        start, end = (datetime.fromisoformat(parse_qs(url.partition("?")[2])[f"{end}time"][0]) for end in ("start", "end"))
+        found = [record for time, record in records if start <= time <= end]
+        if "/count?" in url:
+            return 200, str(len(found))
+        refused = len(found) > 2 or (failing and records[0][1] in found)
+        return (400, None) if refused else (200, json.dumps({"features": found}))
+
+    history, zone = History(spark, f"{tmp_path}/history"), LandingZone(spark, f"{tmp_path}/landing")
+    arguments = history, zone, WebService(spark, URL, get=get, row_limit=2), "2023-02-01", "2023-02-08", at("2023-03-01")
+    if failing:
+        with pytest.raises(ServiceError, match="did not deliver 1 of"):
+            loads.reload_range(*arguments)
+        assert zone.files().isEmpty()
+    else:
+        loads.reload_range(*arguments)
+        assert tuples_of(history.read(), "id") == [(time,) for time in times]
+        assert tuples_of(zone.files(), "path") == [("feed/2023/02/earthquake_2023-02-01_2023-02-08.ndjson",)]
+
+
 class Reply(BytesIO):
     status = 200
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.epoch import as_utc
 from tremorlake.history import loads
-from tremorlake.history.store import EmptyHistory
+from tremorlake.history.store import BatchClash, EmptyHistory
 from tremorlake.lake import Lake
 from tremorlake.layers.refresh import Increment, SchemaChanged, SchemaPolicy
 from tremorlake.session import open_session
@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         with owning_results(session):
             return 0 if options.run(session, options) else 1
-    except (EmptyHistory, SchemaChanged, ServiceError) as refusal:
+    except (BatchClash, EmptyHistory, SchemaChanged, ServiceError) as refusal:
         log.error("%s", refusal)
         return 1
 
@@ -69,7 +69,7 @@ def _catch_up(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _reload(spark: SparkSession, options: Namespace) -> bool:
-    """Load a date range again."""
+    """Load a date range again: from its landed files, or with --replace from the service."""
     lake, service, dates = _lake(spark, options), _service(spark, options), (options.start, options.end)
     how = {"replace": options.replace, "by_month": not options.whole}
     return _all_loaded(loads.reload_range(lake.history, lake.zone, service, *dates, options.now, **how))
@@ -89,8 +89,8 @@ def _load_folder(spark: SparkSession, options: Namespace) -> bool:
 
 def _follow_folder(spark: SparkSession, options: Namespace) -> bool:
     """Load the files of a folder as they arrive; bad lines are set aside."""
-    arriving = FeedFolder(spark, options.folder).arriving_lines()
-    _lake(spark, options).feed_loader.start(arriving, options.every).awaitTermination()
+    source = FeedFolder(spark, options.folder)
+    _lake(spark, options).feed_loader(source).start(source.arrivals(), options.every).awaitTermination()
     return True
 
 
@@ -102,6 +102,11 @@ def _repair(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _mend(spark: SparkSession, options: Namespace) -> bool:
+    """Leave each id its newest version as the only valid one, so that a blocked build can pass."""
+    return _deliver(loads.mend(_lake(spark, options).history, options.now), options)
+
+
 def _build(spark: SparkSession, options: Namespace) -> bool:
     """Update, test and publish staging, warehouse and mart."""
     policy, increment = SchemaPolicy(options.on_schema_change), Increment(options.increment)
@@ -121,8 +126,19 @@ def _sql(spark: SparkSession, options: Namespace) -> bool:
     return _deliver(spark.sql(options.statement), options)
 
 
+def _watermarks(spark: SparkSession, options: Namespace) -> bool:
+    """Show how far the history and each stored layer have got."""
+    return _deliver(_lake(spark, options).watermarks(), options)
+
+
+def _gather(spark: SparkSession, options: Namespace) -> bool:
+    """Rewrite the partitions that many small loads have scattered."""
+    log.info("gathered %d partitions", _lake(spark, options).gather(options.min_folders))
+    return True
+
+
 def _unused(spark: SparkSession, options: Namespace) -> bool:
-    """List the data folders that later writes have replaced, for a retention job."""
+    """List the folders that later writes have replaced or killed runs have left, for a retention job."""
     for folder in _lake(spark, options).unused_folders():
         print(folder)
     return True
@@ -173,6 +189,10 @@ def _parser() -> ArgumentParser:
     build.add_argument("--on-schema-change", choices=[policy.value for policy in SchemaPolicy], default="fail")
 
     command("sql", _sql, _lake_options, _output_options).add_argument("statement")
+    command("mend", _mend, _lake_options, _clock_option, _output_options)
+    command("watermarks", _watermarks, _lake_options, _output_options)
+    gather = command("gather", _gather, _lake_options)
+    gather.add_argument("--min-folders", type=int, default=16, help="leave partitions in fewer alone (default: 16)")
     command("unused", _unused, _lake_options)
 
     query = command("query", _query, _output_options)

@@ -32,6 +32,11 @@ def revision_key() -> Column:
     return _wide_hash(_hash_inputs(EVENT_COLUMNS, empty_is_null=False))
 
 
+def rows_digest() -> Column:
+    """Aggregate: 64 bits that stand for a group's event rows, copies counted, in whatever order they come."""
+    return F.expr(f"xxhash64(sum(cast(xxhash64({_hash_inputs(EVENT_COLUMNS, empty_is_null=False)}) as decimal(28))))")
+
+
 def only_value(key: str) -> Column:
     """Aggregate: the one fingerprint that a group has; null if it has several or none."""
     return F.when(F.min(key) == F.max(key), F.min(key))

@@ -11,7 +11,8 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 24 * MS_PER_HOUR
 EPOCH = datetime(1970, 1, 1)
 
-_YEARLY_PERIODS_FROM = 2000
+# Before there were seismographs, a century holds fewer events than a year does since.
+_YEARLY_PERIODS_FROM = 1900
 _MONTHLY_PERIODS_FROM = 2020
 
 
@@ -54,7 +55,7 @@ def month_of(timestamp_or_date: Column) -> Column:
 
 
 def period_of(day: Column) -> Column:
-    """'1900s', '2015' or '2023-10': a value to partition by, which gets finer as the records get denser."""
+    """'1800s', '1995' or '2023-10': a value to partition by, which gets finer as the records get denser."""
     text = day.cast("string")
     return (
         F.when(F.year(day) < _YEARLY_PERIODS_FROM, F.concat(text.substr(1, 2), F.lit("00s")))

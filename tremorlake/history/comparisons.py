@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.content import content_key, fingerprint, only_value
 from tremorlake.operators import versions
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import salted_join
 from tremorlake.sources.catalog import flatten_records
 from tremorlake.storage.scratch import materialize
 
@@ -16,7 +16,7 @@ def fingerprints(deliveries: DataFrame) -> DataFrame:
     """Each delivered row's content fingerprint, and the first row that has the same content."""
     rows = deliveries.select("row_id", "id", fingerprint().alias("hash_value"), content_key().alias("content"))
     firsts = rows.groupBy("content").agg(F.min("row_id").alias("first_row_id"))
-    return join_on(rows, firsts, ["content"]).drop("content")
+    return salted_join(rows, firsts, ["content"]).drop("content")
 
 
 def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def dry_run(deliveries: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     is_stale = F.expr("(properties_updated < stored_updated) is true as is_stale")
-    return join_on(rows, stored, ["id"], "left").select("row_id", "loaded_at", "id", outcome.alias("outcome"), is_stale)
+    compared = salted_join(rows, stored, ["id"], "left")
+    return compared.select("row_id", "loaded_at", "id", outcome.alias("outcome"), is_stale)
 
 
 def preview_changes(deliveries: DataFrame, history: DataFrame) -> DataFrame:

@@ -21,13 +21,14 @@ from tremorlake.operators.versions import BATCH
 from tremorlake.plans import windows
 from tremorlake.sources import feed
 from tremorlake.sources.catalog import flatten_records
-from tremorlake.sources.folder import FeedFolder
-from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.landing import FeedFiles, LandingZone
 from tremorlake.sources.service import Service
-from tremorlake.storage.scratch import Scratch, materialize
+from tremorlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_LOGGED_ROWS = 1000
+
 
 def backfill(
     history: History, zone: LandingZone, service: Service, today: date, now: datetime, replace: bool = False
@@ -54,9 +55,16 @@ def reload_range(
     replace: bool = False,
     by_month: bool = True,
 ) -> DataFrame:
-    """Load the typed-in range [start_date, end_date) again; ValueError for a date that is not real."""
+    """Load the typed-in range [start_date, end_date) again, in window order; ValueError for a date that is not real.
+
+    Without `replace`, a window that has a file is not fetched: its stored lines are applied again,
+    which brings their content back if a later load has changed it.
+    """
     plan = windows.plan_range(service, parse_date(start_date), parse_date(end_date), by_month)
-    land_windows(zone, service, plan.withColumn("landed_at", moment(now)), replace)
+    plan = materialize(plan.withColumn("landed_at", moment(now)))
+    land_windows(zone, service, plan, replace)
+    if not replace:
+        zone.deliver_again(plan)
     return load_landed(history, zone)
 
 
@@ -66,17 +74,20 @@ def reload_requests(
     """Serve a queue of typed-in ranges in one job, each with its `requested_at` as load time.
 
     Requests with invalid dates are logged and left out. A window that several requests share is
-    fetched for the first, as fetching it again in the same job could change nothing.
+    fetched for the first, as fetching it again in the same job could change nothing. Requests enter
+    the history's ledger together with their rows, so a queue can be served again as it grows.
     """
     ranges = windows.requested_ranges(requests)
-    for refused in ranges.where("not is_valid").select("request_id", "start_date", "end_date").toLocalIterator():
-        log.warning("request %d refused: invalid dates %r to %r", *refused)
-
-    valid = ranges.where("is_valid").select("request_id", "requested_at", "window_start", "window_end", "by_month")
-    plan = windows.plan_windows(service, valid)
-    first_asked = plan.groupBy("path", "window_start", "window_end").agg(F.min("requested_at").alias("landed_at"))
+    refused = ranges.where("not is_valid").select("request_id", "start_date", "end_date")
+    _report(refused, "request %d refused: invalid dates %r to %r")
+
+    as_batch = {"loaded_at": F.col("requested_at"), "batch_id": F.xxhash64(F.lit("request"), "request_id")}
+    unserved = history.not_yet_applied(ranges.where("is_valid").withColumns(as_batch))
+    plan = windows.plan_windows(service, unserved.select(*BATCH, "window_start", "window_end", "by_month"))
+    shared = plan.groupBy("path", "window_start", "window_end")
+    first_asked = shared.agg(F.min("loaded_at").alias("landed_at"), F.max("n_events").alias("n_events"))
     land_windows(zone, service, first_asked, replace)
-    return load_landed(history, zone)
+    return load_landed(history, zone, served=unserved)
 
 
 def repair(history: History, catalog: DataFrame, now: datetime) -> DataFrame:
@@ -85,20 +96,31 @@ def repair(history: History, catalog: DataFrame, now: datetime) -> DataFrame:
     Loads by date range never notice an event that was withdrawn, or revised long after it happened.
     """
     findings = materialize(reconcile(catalog, history.read()))
-    history.apply_batch(join_on(flatten_records(catalog), findings, ["id"], "left_semi"), now)
-    history.withdraw(findings.where("finding = 'withdrawn'"), now)
+    if not findings.isEmpty():
+        fresh = join_on(flatten_records(catalog), findings, ["id"], "left_semi")
+        history.correct(fresh, findings.where("finding = 'withdrawn'"), now)
     return findings
 
 
+def mend(history: History, now: datetime) -> DataFrame:
+    """Get a build that repeated ids have blocked going again, without the service. Logs and returns the changed ids."""
+    changed = history.mend(now)
+    _report(changed, "mended %s: it had %d valid versions; its newest was closed: %s")
+    return changed
+
+
 def land_windows(zone: LandingZone, service: Service, plan: DataFrame, replace: bool = False) -> None:
-    """Land the pending ones among the windows (window_start, window_end, path, landed_at)."""
+    """Land the pending ones among the windows (window_start, window_end, n_events, path, landed_at)."""
     service.land(zone, zone.pending(plan.where("window_start < window_end"), replace))
 
 
-def load_landed(history: History, source: LandingZone | FeedFolder) -> DataFrame:
-    """Load the landed files that the history has not taken in yet, and return their verdicts."""
+def load_landed(history: History, source: FeedFiles, served: DataFrame | None = None) -> DataFrame:
+    """Load the landed files that the history has not taken in yet, and return their verdicts.
+
+    `served` names further batches, without rows, that the ledger takes in with them.
+    """
     waiting = materialize(history.not_yet_applied(as_batches(source.files())))
-    return _load_waiting(history, waiting, source.lines(waiting))
+    return _load_waiting(history, waiting, source.lines(waiting), served)
 
 
 def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,7 +128,7 @@ def load_files(history: History, files: DataFrame, lines: DataFrame) -> DataFram
 
     A single bad line, or a name without dates, keeps a whole file out. Such files are logged, and
     the verdicts on all files are returned. The flat rows are staged afresh by every run, so a stage
-    left by a run that stopped is never used.
+    left by a run that was killed is never used; the history lists it among its unused folders.
     """
     return _load_waiting(history, history.not_yet_applied(as_batches(files)), lines)
 
@@ -126,24 +148,26 @@ def parse_date(text: str) -> date:
     raise ValueError(f"{text!r} is not a date written YYYY-MM-DD")
 
 
-def _load_waiting(history: History, waiting: DataFrame, lines: DataFrame) -> DataFrame:
+def _load_waiting(history: History, waiting: DataFrame, lines: DataFrame, served: DataFrame | None = None) -> DataFrame:
     history.create_if_missing()
     lines = join_on(lines.select("file_id", "line"), waiting.select("file_id", *BATCH), ["file_id"])
     is_sound = F.col("verdict").isin("ok", "empty")
-    with Scratch(history.spark) as scratch:
+    with history.new_stage() as scratch:
         stage = scratch.keep(feed.parse_lines(lines))
         verdicts = materialize(feed.judge_files(waiting.select("file_id", "path", "landed_at", *BATCH), stage))
-        rows, rejected = feed.good_rows(stage), verdicts.where(~is_sound)
-        if _report_rejected(rejected):
-            rows = join_on(rows, rejected.select("file_id"), ["file_id"], "left_anti")
-        history.apply_batches(rows, batches=verdicts.where(is_sound))
+        rows, rejected = feed.good_rows(stage), verdicts.where(~is_sound).select("file_id", "path", "verdict")
+        if _report(rejected, "file %d (%s) not loaded: %s"):
+            rows = join_on(rows, rejected, ["file_id"], "left_anti")
+        batches = verdicts.where(is_sound).select(BATCH)
+        history.apply_batches(rows, batches=batches if served is None else batches.union(served.select(BATCH)))
     return verdicts.drop(*BATCH)
 
 
-def _report_rejected(files: DataFrame) -> int:
-    """Log each file with its verdict, and return how many there are."""
-    n_files = 0
-    for file in files.select("file_id", "path", "verdict").toLocalIterator():
-        log.warning("file %d (%s) not loaded: %s", *file)
-        n_files += 1
-    return n_files
+def _report(rows: DataFrame, message: str) -> bool:
+    """Log the rows, or the first thousand and how many there are, and say if there is any."""
+    first = rows.orderBy(rows.columns).limit(_LOGGED_ROWS).collect()
+    for row in first:
+        log.warning(message, *row)
+    if len(first) == _LOGGED_ROWS:
+        log.warning("these are the first %d of %d", len(first), rows.count())
+    return bool(first)

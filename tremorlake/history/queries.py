@@ -11,12 +11,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import date_of
-from tremorlake.functions.feed_names import window_in_name
 from tremorlake.history import comparisons, loads, reports, sketches, upkeep
 from tremorlake.history.store import History
-from tremorlake.operators.ranges import join_windows
-from tremorlake.schema import HISTORY_COLUMNS
+from tremorlake.operators.skew import join_on
 from tremorlake.sources.dataset import CATALOG_TIME, LOOK_BACK_TIME, TODAY, read_table, stored_catalog
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.responses import land_responses
@@ -33,10 +30,8 @@ def backfill_all_history(spark: SparkSession, data_dir: str, today: date = TODAY
     """The first load: land the whole catalogue and build the history from nothing; each row with its file."""
     history, zone = History(spark, new_folder(spark, "history")), _new_zone(spark)
     loads.backfill(history, zone, stored_catalog(spark, data_dir), today, CATALOG_TIME, replace)
-
-    start, end = (text.cast("date") for text in window_in_name(F.col("path")))
-    files = zone.files().select("path", start.alias("window_start"), end.alias("window_end"))
-    return join_windows(history.read(), date_of(F.col("properties_time")), files).select(*HISTORY_COLUMNS, "path")
+    landed = zone.lines(zone.files()).select(F.get_json_object("line", "$.id").alias("id"), "path")
+    return join_on(history.read(), landed, ["id"], "left")
 
 
 def resume_backfill(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -106,6 +101,14 @@ def repair_from_catalog(spark: SparkSession, data_dir: str, now: datetime = CATA
     return history.read()
 
 
+def mend_current_versions(spark: SparkSession, data_dir: str, now: datetime = CATALOG_TIME) -> DataFrame:
+    """The history of `replay_batches` after leaving each id its newest version as the only valid one."""
+    history = continued_history(spark, data_dir)
+    history.apply_batches(read_table(spark, data_dir, "staged_rows"))
+    loads.mend(history, now)
+    return history.read()
+
+
 def staged_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that `replay_batches` would close and insert, to look over before the history is touched."""
     return comparisons.preview_changes(read_table(spark, data_dir, "staged_rows"), _versions(spark, data_dir))

@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.content import rows_digest
 from tremorlake.functions.epoch import EPOCH, date_of, moment, period_of
+from tremorlake.history import upkeep
 from tremorlake.operators import versions
 from tremorlake.operators.shaping import no_rows
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import join_on, salted_join
 from tremorlake.operators.versions import BATCH
 from tremorlake.schema import BIGINT, HISTORY_COLUMNS, HISTORY_SCHEMA, MOMENT, struct_of
-from tremorlake.storage.files import unique_name
-from tremorlake.storage.scratch import Scratch
+from tremorlake.storage.files import Files, unique_name
+from tremorlake.storage.scratch import Scratch, materialize, owning_results
 from tremorlake.storage.table import Partitioning, Snapshot, Table
 
+log = logging.getLogger(__name__)
+
 REQUIRED_COLUMNS = ("id", "is_valid", "valid_from", "hash_value")
 
-_LEDGER_SCHEMA = struct_of({"loaded_at": MOMENT, "batch_id": BIGINT})
+_LEDGER_SCHEMA = struct_of({"loaded_at": MOMENT, "batch_id": BIGINT, "digest": BIGINT})
+_CLOSED = "closed"
 
 
 class EmptyHistory(LookupError):
     """There is no stored event to catch up from."""
 
 
+class BatchClash(ValueError):
+    """A batch has the load time and id of one that was applied, but other rows."""
+
+
 class History:
     """The history table at `path`. Until its first load, its rows are the `inherited` ones, if any.
 
-    Closed versions never change, so they lie in a partition that loads only add to. Valid versions
-    are partitioned by event time, and a load rewrites just the partitions in which it closes some.
+    Its partitions are called shelves. Closed versions never change, and are shelved by the month
+    in which they closed. Valid versions are shelved by event time. A load searches their ids, reads
+    whole rows only from the shelves that hold its own ids, and rewrites those on which it closes some.
+
     A ledger of the applied batches takes effect together with the rows, so that a job can be
     started again at any point without applying a batch twice or skipping one.
     """
@@ -42,12 +56,23 @@ class History:
 
     def read(self) -> DataFrame:
         """All versions."""
-        return self.table.read() if self.table.exists() else self._first_rows()
+        return (self.table.read() if self.table.exists() else self._first_rows()).to(HISTORY_SCHEMA)
 
     def create_if_missing(self) -> None:
         """Make an empty table with the declared columns, unless there is a history already."""
         if self._inherited is None and not self.table.exists():
-            self.table.overwrite(self._first_rows())
+            self.table.overwrite(self.read())
+
+    def new_stage(self) -> Scratch:
+        """A folder for rows on their way in. One that a killed run leaves behind is among the `unused_folders`."""
+        return Scratch(self.spark, parent=f"{self.table.path}/stages")
+
+    def unused_folders(self) -> list[str]:
+        """Replaced data and ledgers, and abandoned stages, for a retention job to expire."""
+        path, files = self.table.path, Files(self.spark, self.table.path)
+        others = {f"{kind}/{name}" for kind in ("ledgers", "stages") for name in files.names_in(f"{path}/{kind}")}
+        others.discard(self.table.head().notes.get("ledger"))
+        return self.table.unused_folders() + [f"{path}/{folder}" for folder in sorted(others)]
 
     def not_yet_applied(self, rows: DataFrame) -> DataFrame:
         """The rows whose batch, named by `loaded_at` and `batch_id`, is not in the ledger."""
@@ -61,47 +86,89 @@ class History:
         """Apply all new batches of `delivered` in one step, as if one after another.
 
         A batch is the rows with equal `loaded_at`, and equal `batch_id` if there is that column.
+        Only a batch that was applied with the very same rows is skipped. Other rows at a known load
+        time are a new batch, or a BatchClash if they claim its `batch_id` as well.
+
         By default the later delivery wins, even with older content. If `guarded`, a batch counts
         with its newest row per id, by update time and then `row_id`, and never replaces newer content.
         A list of all `batches` lets the ledger take in those without rows as well.
         """
         head = self.table.head()
         ledger = self._ledger(head)
-        delivered = join_on(versions.in_batches(delivered), ledger, BATCH, "left_anti")
-        if delivered.isEmpty():
-            return
+        with owning_results(self.spark):
+            new = _new_batches(delivered, batches, ledger)
+            if new is None:
+                return
+            names = [name for name in BATCH if name in delivered.columns]
+            delivered = versions.in_batches(join_on(delivered, new, names, "left_semi"))
+
+            current = self._valid_near(head, delivered)
+            if guarded:
+                delivered = materialize(versions.drop_stale_rows(current, delivered))
+            changes = materialize(versions.plan_changes(current, delivered))
+            new_ledger = f"ledgers/{unique_name()}"
+            ledger.unionByName(new).hint("rebalance").write.parquet(f"{self.table.path}/{new_ledger}")
+            inserted = versions.new_versions(delivered, changes)
+            self._close_and_insert(head, current, versions.closings(changes), inserted, ledger=new_ledger)
 
-        new_ledger = f"ledgers/{unique_name()}"
-        applied = (delivered if batches is None else batches).select(BATCH)
-        ledger.union(applied).distinct().write.parquet(f"{self.table.path}/{new_ledger}")
+    def correct(self, rows: DataFrame, withdrawn: DataFrame, now: datetime) -> None:
+        """In one step, apply event rows as a batch and close the valid versions of other, `withdrawn` ids.
 
-        current = self._current(head)
-        with Scratch(self.spark) as scratch:
-            if guarded:
-                delivered = scratch.keep(versions.drop_stale_rows(current, delivered))
-            changes = scratch.keep(versions.plan_changes(current, delivered))
-            self._write(head, versions.closings(changes), versions.new_versions(delivered, changes), ledger=new_ledger)
-
-    def withdraw(self, ids: DataFrame, closed_at: datetime) -> None:
-        """Close the valid versions of events that no longer exist."""
-        with Scratch(self.spark) as scratch:
-            closings = scratch.keep(versions.withdrawals(ids, closed_at))
-            if not closings.isEmpty():
-                self._write(self.table.head(), closings, no_rows(self.spark, HISTORY_SCHEMA))
-
-    def _current(self, head: Snapshot) -> DataFrame:
-        stored = self.table.scan(head).where("shelf != 'closed'") if head.number else self._first_rows()
-        return stored.where("is_valid")
-
-    def _write(self, head: Snapshot, closings: DataFrame, inserted: DataFrame, **notes: str) -> None:
-        """Rewrite the shelves on which versions close; the first write takes over all inherited rows."""
+        This is for changes worked out from the history as it is, which need no entry in the ledger.
+        """
+        head, delivered = self.table.head(), versions.in_batches(rows.withColumn("loaded_at", moment(now)))
+        current = self._valid_near(head, rows.select("id").union(withdrawn.select("id")))
+        with owning_results(self.spark):
+            changes = materialize(versions.plan_changes(current, delivered))
+            closings = versions.closings(changes).unionByName(versions.withdrawals(withdrawn, now))
+            self._close_and_insert(head, current, closings, versions.new_versions(delivered, changes))
+
+    def mend(self, now: datetime) -> DataFrame:
+        """Leave each id that has a valid version its newest as the only one, and return the ids that this changed."""
+        head, stored = self.table.head(), self.read()
+        damaged = materialize(upkeep.damaged_ids(stored))
+        if not damaged.isEmpty():
+            with owning_results(self.spark):
+                mended = upkeep.mended(salted_join(stored, damaged, ["id"], "left_semi"), now)
+                others = partial(salted_join, lookup=damaged, keys=["id"], how="left_anti")
+                self._write(head, self._valid(head), damaged, others, mended)
+        return damaged
+
+    def _valid(self, head: Snapshot, shelves: set[str] | None = None) -> DataFrame:
+        if not head.number:
+            return self._first_rows().where("is_valid")
+        if shelves is None:
+            shelves = {shelf for shelf in self.table.partitions(head) if not shelf.startswith(_CLOSED)}
+        return self.table.scan(head, shelves)
+
+    def _valid_near(self, head: Snapshot, ids: DataFrame) -> DataFrame:
+        """The valid versions on the shelves that hold any of the `ids`. The search reads no other column."""
+        return self._valid(head, self._shelves_with(head, self._valid(head), ids.select("id").distinct()))
+
+    def _shelves_with(self, head: Snapshot, valid: DataFrame, ids: DataFrame) -> set[str]:
+        return self.table.partitions_of(join_on(valid, ids, ["id"], "left_semi")) if head.folders else set()
+
+    def _close_and_insert(
+        self, head: Snapshot, valid: DataFrame, closings: DataFrame, inserted: DataFrame, **notes: str
+    ) -> None:
+        self._write(head, valid, closings, lambda rows: versions.close_versions(rows, closings), inserted, **notes)
+
+    def _write(
+        self,
+        head: Snapshot,
+        valid: DataFrame,
+        ids: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        inserted: DataFrame,
+        **notes: str,
+    ) -> None:
+        """Pass the shelves of `valid` that hold the `ids` through `change`; the first write takes all inherited rows."""
+        touched = self._shelves_with(head, valid, ids)
         if head.number:
-            touched = self.table.partitions_of(join_on(self._current(head), closings, ["id"], "left_semi"))
-            rewritten = versions.close_versions(self.table.rows(head, touched), closings)
+            rewritten = change(self.table.rows(head, touched))
         else:
-            touched, closed_before = set(), self._first_rows().where("is_valid is not true")
-            rewritten = versions.close_versions(self._current(head), closings).unionByName(closed_before)
-        self.table.swap(head, touched, rewritten.unionByName(inserted), notes)
+            rewritten = change(valid).unionByName(self._first_rows().where("is_valid is not true"))
+        self.table.swap(head, touched, rewritten.unionByName(inserted).to(HISTORY_SCHEMA), notes)
 
     def _first_rows(self) -> DataFrame:
         if self._inherited is None:
@@ -122,7 +189,33 @@ def last_event_time(history: DataFrame) -> datetime:
     return EPOCH + timedelta(milliseconds=millis)
 
 
+def last_load_time(history: DataFrame) -> datetime | None:
+    """When a version was last opened or closed. Unlike event times, load times do not come from the feed."""
+    return history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+
+
+def _new_batches(delivered: DataFrame, batches: DataFrame | None, ledger: DataFrame) -> DataFrame | None:
+    """The ledger entries of the batches that it lacks, if there are any. A batch without an id goes by its digest."""
+    found = delivered.groupBy([name for name in BATCH if name in delivered.columns]).agg(rows_digest().alias("digest"))
+    if "batch_id" not in found.columns:
+        found = found.withColumn("batch_id", F.col("digest"))
+    if batches is not None:
+        found = found.join(batches.select(BATCH).distinct(), BATCH, "full")
+    applied = ledger.select(*BATCH, F.struct("digest").alias("applied"))
+    judged = materialize(join_on(found, applied, BATCH, "left"))
+
+    is_new = F.col("applied").isNull()
+    clashing = F.when(~is_new & ~F.col("applied.digest").eqNullSafe(F.col("digest")), F.struct(*BATCH))
+    n_batches, n_new, clash = judged.agg(F.count("*"), F.count_if(is_new), F.min(clashing)).first()
+    if clash:
+        raise BatchClash(f"batch {clash.batch_id} of {clash.loaded_at} was applied before with other rows")
+    if n_new < n_batches:
+        log.info("skipping %d batches that were applied before", n_batches - n_new)
+    return judged.where(is_new).select(_LEDGER_SCHEMA.names) if n_new else None
+
+
 def _shelf() -> Column:
-    """The partition of a version: 'closed', 'undated', or the period in which the event happened."""
+    """The partition of a version: 'closed-YYYY-MM', 'undated', or the period in which the event happened."""
     period = F.coalesce(period_of(date_of(F.col("properties_time"))), F.lit("undated"))
-    return F.when(~F.col("is_valid"), "closed").otherwise(period)
+    closed = F.concat_ws("-", F.lit(_CLOSED), F.col("valid_to").cast("date").cast("string").substr(1, 7))
+    return F.when(~F.col("is_valid"), closed).otherwise(period)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.content import revision_key
+from tremorlake.functions.content import fingerprint, revision_key
+from tremorlake.functions.epoch import moment
 from tremorlake.operators.ordered import with_greatest_before
 from tremorlake.operators.shaping import with_computed
-from tremorlake.operators.skew import hot_keys, join_on
-from tremorlake.schema import EVENT_COLUMNS
+from tremorlake.operators.skew import greatest_per_key, hot_keys, join_on, salted_join
+from tremorlake.schema import EVENT_COLUMNS, HISTORY_COLUMNS
 from tremorlake.storage.scratch import materialize
 
 MERGE_GAP = timedelta(seconds=60)
@@ -60,6 +61,35 @@ def audit(history: DataFrame) -> DataFrame:
     return ids.select("id", F.explode("found").alias("problem"), "n_versions").where("problem is not null")
 
 
+def damaged_ids(history: DataFrame) -> DataFrame:
+    """The ids with more than one valid version (`n_valid`), or whose valid ones are older than a closed one."""
+    ids = history.groupBy("id").agg(
+        F.count_if("is_valid").alias("n_valid"),
+        F.expr("not max(if(is_valid, properties_updated, null)) <=> max(properties_updated)").alias("newest_is_closed"),
+    )
+    return ids.where("n_valid > 1 or (n_valid = 1 and newest_is_closed)")
+
+
+def mended(versions: DataFrame, now: datetime) -> DataFrame:
+    """From all `versions` of some ids, the rows that take the place of their valid ones.
+
+    An id's winner has the greatest update time; then valid goes before closed, then the latest
+    load, then the greatest event columns. Every other valid row is closed, copies of the winner
+    too. A closed winner stays closed, and its content is inserted as a new valid version.
+    """
+    numbered = materialize(versions.withColumn("number", F.monotonically_increasing_id()))
+    order = ["properties_updated", "is_valid", "valid_from", *EVENT_COLUMNS, "number"]
+    winners = materialize(greatest_per_key(numbered, ["id"], list(dict.fromkeys(order))))
+
+    valid = salted_join(numbered.where("is_valid"), winners.selectExpr("id", "number as winner"), ["id"])
+    wins = F.col("number") == F.col("winner")
+    judged = valid.withColumns({"is_valid": wins, "valid_to": F.when(wins, F.col("valid_to")).otherwise(moment(now))})
+    reopened = winners.where("not is_valid").withColumns(
+        {"is_valid": F.lit(True), "valid_from": moment(now), "valid_to": F.lit(None), "hash_value": fingerprint()}
+    )
+    return judged.select(HISTORY_COLUMNS).union(reopened.select(HISTORY_COLUMNS))
+
+
 def compact(history: DataFrame, merge_gap: timedelta = MERGE_GAP) -> DataFrame:
     """Merge copies and back-to-back versions with the very same event columns; `n_merged` counts them.
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.history import loads
 from tremorlake.history.store import History
-from tremorlake.layers.build import Build, build_models, layer_tables
+from tremorlake.layers import checks
+from tremorlake.layers.build import Build, build_models, layer_tables, published_mart
 from tremorlake.layers.models import MART
 from tremorlake.layers.refresh import Increment, SchemaPolicy
+from tremorlake.sources.folder import Deliveries
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.service import Service
+from tremorlake.storage.table import Table
 from tremorlake.streaming.feed_files import FeedLoader
 
 
@@ -35,8 +38,14 @@ class Lake:
         self._models = f"{root}/models"
         self.zone = LandingZone(spark, f"{root}/landing")
         self.history = History(spark, f"{root}/history", inherited_history)
-        self.feed_loader = FeedLoader(self.history, f"{root}/feed_loader")
+        self._feed_loader = f"{root}/feed_loader"
+        self.quarantine = Table(spark, f"{self._feed_loader}/quarantine")
         self.layers = layer_tables(spark, f"{self._models}/{environment}")
+        self.published_mart = published_mart(spark, self._models, environment)
+
+    def feed_loader(self, source: Deliveries) -> FeedLoader:
+        """The stream that loads the files of `source`, and sets bad lines aside in `quarantine`."""
+        return FeedLoader(self.history, source, self._feed_loader)
 
     def build(
         self,
@@ -66,7 +75,16 @@ class Lake:
             if (published := table.published()).number:
                 table.scan(published).createOrReplaceTempView(name)
 
+    def watermarks(self) -> DataFrame:
+        """How far the history and each stored layer have got."""
+        return checks.watermarks(self.history.read(), self.layers)
+
+    def gather(self, min_folders: int = 16) -> int:
+        """Upkeep, for a time when no other job runs: rewrite the partitions that lie in many folders, and count them."""
+        tables = (self.zone.listing, self.history.table, self.quarantine, *self.layers.values())
+        return sum(len(table.gather(min_folders)) for table in tables)
+
     def unused_folders(self) -> list[str]:
-        """The landed copies, and the data folders of the history and the layers, that later writes have replaced."""
-        stores = (self.zone, self.history.table, *self.layers.values())
+        """All that later writes have replaced or killed runs have left behind."""
+        stores = (self.zone, self.history, self.quarantine, *self.layers.values(), self.published_mart)
         return [folder for store in stores for folder in store.unused_folders()]

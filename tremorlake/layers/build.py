@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.history.reports import VERSION_ORDER
 from tremorlake.layers.checks import CheckResult, declared_checks, run_checks
-from tremorlake.layers.models import LAYERS, Layer
+from tremorlake.layers.models import LAYERS, MART, Layer
 from tremorlake.layers.refresh import Increment, SchemaPolicy, layer_table, refresh_by_load_time, refresh_by_update_time
+from tremorlake.storage.publication import Publication
 from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Table
 
@@ -42,6 +43,12 @@ def layer_tables(spark: SparkSession, folder: str, layers: Sequence[Layer] = LAY
     return {layer.name: layer_table(spark, f"{folder}/{layer.name}", layer) for layer in layers}
 
 
+def published_mart(spark: SparkSession, root: str, environment: str = "dev") -> Publication:
+    """`<root>/<environment>/published/mart`: plain Parquet by `event_month`, with the last mart that passed its tests."""
+    folder = f"{root}/{environment}"
+    return Publication(layer_table(spark, f"{folder}/{MART.name}", MART), f"{folder}/published", MART.name)
+
+
 def build_models(
     source: DataFrame,
     root: str,
@@ -52,13 +59,16 @@ def build_models(
     increment: Increment = Increment.UPDATE_TIME,
     stop_on_failure: bool = False,
     layers: Sequence[Layer] = LAYERS,
+    run: int | str | None = None,
 ) -> Build:
     """Bring the tables `<root>/<environment>/<layer>` up to date from `source`, which is the history.
 
     A layer that fails a test is logged and stays a draft, so its readers keep the last good table.
-    Later layers are still built, as untested drafts in which the damage can be inspected, unless
-    `stop_on_failure` is set. A `test_run` takes only the first hundred rows through the layers, in
-    tables of its own, so that it cannot move the watermarks of the real ones.
+    Later layers are still built and tested, as drafts in which the damage can be inspected, unless
+    `stop_on_failure` is set. If all tests pass, the mart goes to `published_mart`, labelled with `run`.
+
+    A `test_run` takes only the first hundred rows through the layers, in tables of its own, so that
+    it cannot move the watermarks of the real ones.
     """
     folder = f"{root}/{environment}/test_run" if test_run else f"{root}/{environment}"
     build = Build(layer_tables(source.sparkSession, folder, layers))
@@ -66,20 +76,24 @@ def build_models(
     upstream = _first_rows(source) if test_run else source
     for layer in layers:
         table = build.tables[layer.name]
-        if not (build.failed and stop_on_failure):
+        if build.failed and stop_on_failure:
+            build.checks += declared_checks(layer)
+        else:
             how = {"full": full_refresh or test_run, "policy": policy, "clustered": layer is not layers[0]}
             if increment is Increment.LOAD_TIME:
                 refresh_by_load_time(table, layer.model(upstream), source, **how)
             else:
                 refresh_by_update_time(layer, table, upstream, **how)
             upstream = table.read_head()
-        build.checks += declared_checks(layer) if build.failed else run_checks(layer, upstream)
+            build.checks += run_checks(layer, upstream)
         if not build.failed:
             table.publish()
 
     for check in build.checks:
         level = logging.INFO if check.status == "pass" else logging.WARNING
         log.log(level, "%s, %s test of %s: %s (failures: %s)", *check)
+    if MART.name in build.tables and not (build.failed or test_run):
+        published_mart(source.sparkSession, root, environment).update(run)
     return build
 
 

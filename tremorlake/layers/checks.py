@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -24,12 +24,13 @@ from tremorlake.layers.models import (
     warehouse_rows,
 )
 from tremorlake.operators.shaping import stacked
-from tremorlake.operators.skew import join_on, repeat_rows
+from tremorlake.operators.skew import repeat_rows, salted_join
 from tremorlake.storage.scratch import materialize
+from tremorlake.storage.table import Table
 
 
 class CheckResult(NamedTuple):
-    """The outcome of one test: 'pass', 'fail', or 'skipped' because an earlier layer failed."""
+    """The outcome of one test: 'pass', 'fail', or 'skipped' because its layer was not built."""
 
     layer: str
     test: str
@@ -71,20 +72,22 @@ def null_profile(history: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, profiles).withColumn("passed", F.expr("not required or n_null = 0"))
 
 
-def watermarks(history: DataFrame, layers: Sequence[Layer] = LAYERS) -> DataFrame:
-    """Per layer, its rows, its last event, and the update time above which its next increment would start."""
-    marks, rows = [], history
-    for layer in layers:
-        rows = layer.model(rows)
-        marks.append(
-            rows.select(
-                F.lit(layer.name).alias("layer"),
-                F.count("*").alias("n_rows"),
-                F.max(layer.time_column).alias("last_event_time"),
-                F.max(layer.updated_column).alias("watermark"),
-            )
-        )
-    return reduce(DataFrame.union, marks)
+def watermarks(history: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+    """For the history and each stored layer: its rows, its last event time and its greatest update time.
+
+    The next catch-up starts at the history's `last_event_time`, and a layer's next increment above
+    its own `watermark`, drafts included. A layer that was never built has no rows.
+    """
+
+    def marks(name: str, layer: Layer, rows: DataFrame) -> DataFrame:
+        times = F.max(layer.time_column).alias("last_event_time"), F.max(layer.updated_column).alias("watermark")
+        return rows.select(F.lit(name).alias("layer"), F.count("*").alias("n_rows"), *times)
+
+    found, nothing = [marks("history", STAGING, staging_rows(history))], history.limit(0)
+    for layer in LAYERS:
+        table, nothing = tables[layer.name], layer.model(nothing)
+        found.append(marks(layer.name, layer, table.read_head() if table.exists() else nothing))
+    return reduce(DataFrame.union, found)
 
 
 def duplicate_ids(history: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -122,8 +125,8 @@ def missed_by_watermark(history: DataFrame, last_run: datetime) -> DataFrame:
 
     revisions = earlier.select("id", updated, F.lit(True).alias("known_revision")).distinct()
     events = earlier.select("id", F.lit(True).alias("known_event")).distinct()
-    missed = join_on(missed.select("id", "valid_from", updated), events, ["id"], "left")
-    missed = join_on(missed, revisions, ["id", "properties_updated"], "left")
+    missed = salted_join(missed.select("id", "valid_from", updated), events, ["id"], "left")
+    missed = salted_join(missed, revisions, ["id", "properties_updated"], "left")
     reason = (
         F.when(updated.isNull(), "no_update_time")
         .when(F.col("known_event").isNull(), "late_event")

@@ -104,8 +104,10 @@ def duplicate_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the next catch-up and the next increments start; a stray time in the future shows up here."""
-    return checks.watermarks(_versions(spark, data_dir))
+    """Build the layers, and read from the stored tables where the next catch-up and the next increments start."""
+    lake = Lake(spark, new_folder(spark, "lake"), inherited_history=_versions(spark, data_dir))
+    lake.build(full_refresh=True)
+    return lake.watermarks()
 
 
 def watermark_missed_rows(spark: SparkSession, data_dir: str, last_run: datetime = LOOK_BACK_TIME) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.epoch import date_of, moment, month_of, to_millis
 from tremorlake.history.reports import VERSION_ORDER, current_at
+from tremorlake.history.store import last_load_time
 from tremorlake.layers.models import MART, Layer, mart_of, mart_rows, staging_rows
 from tremorlake.operators.shaping import stacked
 from tremorlake.operators.skew import greatest_per_key, join_on
@@ -99,7 +100,7 @@ def refresh_by_load_time(
     notes = table.head().notes
     run = notes.get("run", 0) + 1
     if full or "reached" not in notes:
-        reached = up_to or history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] or datetime.min
+        reached = up_to or last_load_time(history) or datetime.min
         table.overwrite(rows, {"run": run, "reached": reached.isoformat()}, clustered)
         return
 
@@ -128,12 +129,14 @@ def standalone_mart(spark: SparkSession, path: str) -> Table:
 
 def upsert_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     """Merge each id's newest delivery into an `event_table`, and return what that did to each month."""
-    before = table.scan(table.head())
+    head = table.head()
+    before = table.scan(head)
     delta = materialize(greatest_per_key(deliveries, ["id"], NEWEST_DELIVERY).select(EVENT_COLUMNS))
-    table.merge(delta, replacing=delta.select("id"))
-
     added = delta.select("id", table.partitioning.value.alias(MONTH_COLUMN))
-    removed = join_on(before.select("id", MONTH_COLUMN), added.withColumnRenamed(MONTH_COLUMN, "new_month"), ["id"])
+    matched = join_on(before.select("id", MONTH_COLUMN), added.withColumnRenamed(MONTH_COLUMN, "new_month"), ["id"])
+    removed = materialize(matched.drop("id"))
+    table.merge_into(head, table.partitions_of(removed), delta, replacing=delta.select("id"))
+
     moved_out = ~F.col(MONTH_COLUMN).eqNullSafe(F.col("new_month"))
     tallies = (
         before.selectExpr(MONTH_COLUMN, "true as before"),

@@ -139,6 +139,7 @@ LAYER_WATERMARKS = f"""
 select 'staging' as layer, count(*) as n_rows,
     max(properties_time) as last_event_time, max(properties_updated) as watermark
 from ({STAGING_FULL_REFRESH})
+union all select 'history', count(*), max(properties_time), max(properties_updated) from ({STAGING_FULL_REFRESH})
 union all select 'warehouse', count(*), max(properties_time), max(properties_updated) from ({WAREHOUSE_FULL_REFRESH})
 union all select 'mart', count(*), max(time), max(updated) from ({BUILD_MODELS_FULL})
 """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.content import fingerprint, only_value
 from tremorlake.functions.epoch import moment
-from tremorlake.operators.skew import greatest_per_key, join_on
+from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
 from tremorlake.schema import EVENT_COLUMNS, MOMENT
 
 BATCH = ["loaded_at", "batch_id"]
@@ -77,7 +77,7 @@ def withdrawals(ids: DataFrame, closed_at: datetime) -> DataFrame:
 
 def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame:
     """All `current` versions, closed where that is planned."""
-    planned = join_on(current, planned_closings, ["id"], "left")
+    planned = salted_join(current, planned_closings, ["id"], "left")
     return planned.withColumn("closed_at", _closing_time(fingerprint())).selectExpr(
         *EVENT_COLUMNS,
         "closed_at is null as is_valid",
@@ -90,7 +90,7 @@ def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame
 def new_versions(delivered: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions that the batches insert, closed already where a later batch replaces them."""
     hashed = delivered.withColumn("hash_value", fingerprint())
-    planned = join_on(hashed, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
+    planned = salted_join(hashed, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
     inserted = planned.where("already_valid is not true")
     return inserted.withColumn("valid_to", _closing_time(F.col("hash_value"))).selectExpr(
         *EVENT_COLUMNS, "valid_to is null as is_valid", "loaded_at as valid_from", "valid_to", "hash_value"

@@ -21,9 +21,10 @@ BOOLEAN = BooleanType()
 MOMENT = TimestampNTZType()
 
 
-def struct_of(types: dict[str, DataType]) -> StructType:
+def struct_of(types: dict[str, DataType], comments: dict[str, str] | None = None) -> StructType:
     """A schema of nullable fields, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+    metadata = {name: {"comment": comment} for name, comment in (comments or {}).items()}
+    return StructType([StructField(name, kind, metadata=metadata.get(name)) for name, kind in types.items()])
 
 
 # The properties of a GeoJSON event record, in the feed's order.
@@ -72,6 +73,12 @@ EVENT_TYPES = {
     **{f"geometry_{name}": DOUBLE for name in COORDINATES},
 }
 VERSION_TYPES = {"is_valid": BOOLEAN, "valid_from": MOMENT, "valid_to": MOMENT, "hash_value": BIGINT}
+VERSION_COMMENTS = {
+    "is_valid": "Whether this is a current version of the event.",
+    "valid_from": "Load time at which the version was inserted, UTC.",
+    "valid_to": "Load time at which it was closed, UTC; null while it is current.",
+    "hash_value": "Fingerprint of the 31 content columns when it was loaded.",
+}
 
 EVENT_COLUMNS = list(EVENT_TYPES)
 CONTENT_COLUMNS = EVENT_COLUMNS[1:]
@@ -80,5 +87,5 @@ HISTORY_COLUMNS = EVENT_COLUMNS + VERSION_COLUMNS
 
 RECORD_SCHEMA = struct_of(RECORD_TYPES)
 EVENT_SCHEMA = struct_of(EVENT_TYPES)
-HISTORY_SCHEMA = struct_of(EVENT_TYPES | VERSION_TYPES)
+HISTORY_SCHEMA = struct_of(EVENT_TYPES | VERSION_TYPES, VERSION_COMMENTS)
 DELIVERY_SCHEMA = struct_of({"row_id": BIGINT, "loaded_at": MOMENT} | EVENT_TYPES)

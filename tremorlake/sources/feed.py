@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
+from tremorlake.functions.binding import let
 from tremorlake.functions.feed_names import window_in_name
 from tremorlake.functions.json_text import is_absent, members, parse_object, seal_of, sealed
 from tremorlake.operators.shaping import conform, with_computed
@@ -37,7 +38,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     written = [F.col("properties")[name] for name in _WHOLE_NUMBERS]
     numbers = [F.col("numbers")[index] for index in range(len(written))]
-    records = with_computed(_read_records(lines), "numbers", F.transform(F.array(*written), _whole_number))
+    whole_numbers = F.zip_with(F.array(*written), F.lit(_WHOLE_NUMBERS), _whole_number)
+    records = with_computed(_read_records(lines), "numbers", whole_numbers)
 
     not_whole = (number.isNull() & ~is_absent(value) for number, value in zip(numbers, written, strict=True))
     reason = F.when(F.col("id").isNull(), _why_no_id(line)).when(reduce(or_, not_whole), "bad_type")
@@ -109,12 +111,26 @@ def _read_records(lines: DataFrame) -> DataFrame:
     return with_computed(lines, "parsed", parsed).select(*lines.columns, record)
 
 
-def _whole_number(value: Column) -> Column:
-    """Null unless the variant is a whole number within 64 bits. Quoted digits keep their quotes and fail."""
+def _whole_number(value: Column, field: Column) -> Column:
+    """Null unless the variant is a whole number within 64 bits. Quoted digits keep their quotes and fail.
+
+    A number with an exponent or very many digits has been rounded to a double on the way, so its
+    spelling is looked up in the line.
+    """
     text = F.when(~is_absent(value), F.to_json(value))
     real = text.try_cast("double")
-    in_exponent_form = F.when((real == F.rint(real)) & (F.abs(real) < float(2**63)), real.try_cast("long"))
-    return F.coalesce(text.try_cast("long"), in_exponent_form)
+    spellings = F.regexp_extract_all("line", F.concat(F.lit('"'), field, F.lit(r'"\s*:\s*(-?\d[-+.\deE]*)')))
+    as_written = F.coalesce(F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double") == real), 0), text)
+    return F.coalesce(text.try_cast("long"), F.when(real.isNotNull(), let(as_written, _exactly_whole)))
+
+
+def _exactly_whole(number: Column) -> Column:
+    """The value of a JSON number whose exponent leaves only zeros behind the decimal point."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    last_non_zero = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    is_whole = last_non_zero <= F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    return F.when(last_non_zero == 0, 0).when(is_whole, number.try_cast("decimal(38)").try_cast("long"))
 
 
 def _why_no_id(line: Column) -> Column:

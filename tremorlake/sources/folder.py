@@ -2,56 +2,80 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import EPOCH, moment
-from tremorlake.operators.shaping import no_rows
-from tremorlake.sources.landing import LINE_SCHEMA
-from tremorlake.storage.folders import read_folders
+from tremorlake.functions.epoch import EPOCH, MS_PER_DAY, floor_div, moment
+from tremorlake.operators.skew import join_on
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-@dataclass(frozen=True)
-class FeedFolder:
-    """The newline-delimited JSON files that match `pattern`, at any depth below `folder`.
 
-    A file has landed when it was last modified, so one that is written again is a new delivery.
-    Files have to appear whole: write them under another name, then rename them.
-    """
+@dataclass(frozen=True)
+class Deliveries(ABC):
+    """The feed files below `folder`. Each has to appear whole: write it elsewhere, then rename it."""
 
     spark: SparkSession
     folder: str
-    pattern: str = "*.ndjson"
 
     def files(self) -> DataFrame:
         """`file_id`, `path` and `landed_at` of the files that hold anything; their content is not read."""
-        listing = self.spark.read.load(self.folder, "binaryFile", **self._matching())
-        return listing.select(_file_id(), "path", _landed_at())
+        return self._described(self._open(self.spark.read, "binaryFile", _LISTING)).distinct()
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """Every `line` of some of the `files()`, with its `file_id`."""
-        paths = [row.path for row in files.select("path").collect()]
-        if not paths:
-            return no_rows(self.spark, LINE_SCHEMA)
-        return read_folders(self.spark, paths, "line string", "text").select(_file_id(), "line")
-
-    def arriving_lines(self, files_per_trigger: int | None = None) -> DataFrame:
-        """A stream of every `line` with its `file_id` and `landed_at`. It takes each path once, oldest first."""
-        reader = self.spark.readStream.schema("line string").options(**self._matching())
+    def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
+        """A stream that announces each new file in the form of `files()`, once for each of its parts."""
+        reader = self.spark.readStream
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.text(self.folder).select(_file_id(), _landed_at(), "line")
+        return self._described(self._open(reader, "binaryFile", _LISTING))
 
-    def _matching(self) -> dict[str, str]:
-        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Every `line` of some of the `files()`, with its `file_id`. Files that landed on other days stay closed."""
+        days = [row.day for row in files.select("day").distinct().collect()]
+        lines = self._described(self._open(self.spark.read, "text", "line string"), "line")
+        of_those_days = lines.where(F.col("day").isin(days)).select("file_id", "line")
+        return join_on(of_those_days, files, ["file_id"], "left_semi")
+
+    def _described(self, parts: DataFrame, *more: str) -> DataFrame:
+        file_id, path, landed_us = self._identity()
+        landed_at, day = F.timestamp_add("MICROSECOND", landed_us, moment(EPOCH)), floor_div(landed_us, 1000 * MS_PER_DAY)
+        return parts.select(file_id, path, landed_at, day, *more).toDF("file_id", "path", "landed_at", "day", *more)
+
+    @abstractmethod
+    def _open(self, reader, file_format: str, schema: str) -> DataFrame:
+        """All parts of all files, through a batch or a stream reader."""
 
+    @abstractmethod
+    def _identity(self) -> tuple[Column, Column, Column]:
+        """The id, the path and the landing time in epoch microseconds of the file that a part belongs to."""
 
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("file_id")
 
+@dataclass(frozen=True)
+class FeedFolder(Deliveries):
+    """The newline-delimited JSON files that match `pattern`, at any depth.
+
+    A file has landed when it was last modified, so one that is written again is a new delivery.
+    """
+
+    pattern: str = "*.ndjson"
+
+    def _open(self, reader, file_format: str, schema: str) -> DataFrame:
+        return reader.load(self.folder, file_format, schema, pathGlobFilter=self.pattern, recursiveFileLookup="true")
+
+    def _identity(self) -> tuple[Column, Column, Column]:
+        path = F.col("_metadata.file_path")
+        return F.xxhash64(path), path, F.unix_micros("_metadata.file_modification_time")
+
+
+@dataclass(frozen=True)
+class Inbox(Deliveries):
+    """Files too large for one writer: each is a folder of parts, `landed_us=<epoch microseconds>/file_id=<id>/`."""
+
+    def _open(self, reader, file_format: str, schema: str) -> DataFrame:
+        return reader.load(self.folder, file_format, f"{schema}, landed_us bigint, file_id bigint")
 
-def _landed_at() -> Column:
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH)).alias("landed_at")
+    def _identity(self) -> tuple[Column, Column, Column]:
+        return F.col("file_id"), F.regexp_extract("_metadata.file_path", "(.*)/", 1), F.col("landed_us")

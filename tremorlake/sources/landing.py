@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +13,36 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators.shaping import no_rows
 from tremorlake.operators.skew import greatest_per_key, join_on
-from tremorlake.schema import BIGINT, MOMENT, TEXT, struct_of
+from tremorlake.schema import BIGINT, BOOLEAN, MOMENT, TEXT, struct_of
 from tremorlake.storage.files import Files, unique_name
 from tremorlake.storage.folders import read_folders, write_partitioned
 from tremorlake.storage.scratch import Scratch
-from tremorlake.storage.table import Table
+from tremorlake.storage.table import Snapshot, Table
 
-LISTING_SCHEMA = struct_of({"file_id": BIGINT, "path": TEXT, "landed_at": MOMENT, "folder": TEXT})
+LISTING_SCHEMA = struct_of({"file_id": BIGINT, "path": TEXT, "landed_at": MOMENT, "has_lines": BOOLEAN})
 LINE_SCHEMA = struct_of({"file_id": BIGINT, "line": TEXT})
 _PARALLEL_MOVES = 16
 
 
+class FeedFiles(Protocol):
+    """A place from which feed files are loaded."""
+
+    def files(self) -> DataFrame:
+        """The `file_id`, `path` and `landed_at` of each file."""
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Every `line` of some of the `files()`, with its `file_id`."""
+
+
 class LandingZone:
     """Landed files below `root`, and the listing that says which of them are complete.
 
-    A window can be larger than one task should write, so its file is a folder of parts:
-    `<root>/<path>/<file id>-<unique>/part-*`. It counts as landed once it is listed, which happens
-    for all windows of a run together, after their parts are in place. Landing a path again adds a
-    copy that takes the place of the earlier one.
+    A window can be larger than one task should write, so its file is a folder of parts,
+    `<root>/<path>/part-*`, which any JSON reader can open. It only ever holds one complete copy.
+
+    A run writes its windows below `incoming/`, lists them all in one step, and then moves them into
+    place. If it stops before that step, nothing has landed; if after, the next use of the zone
+    finishes the moves. Copies that make way for newer ones are kept below `replaced/`.
 
     `inherited` lists the paths that an earlier loader has landed and loaded.
     """
@@ -36,26 +50,29 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str, inherited: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.listing = Table(spark, f"{self.root}/listing")
         self._inherited = inherited
-        self._listing = Table(spark, f"{self.root}/listing")
         self._files = Files(spark, root)
 
     def files(self) -> DataFrame:
-        """The current copy of each landed path."""
-        return greatest_per_key(self._copies(), ["path"], ["file_id"])
+        """The latest delivery of each landed path."""
+        return greatest_per_key(self._deliveries(), ["path"], ["file_id"])
 
     def unused_folders(self) -> list[str]:
-        """The copies that a later landing has replaced, for a retention job to expire."""
-        replaced = self._copies().join(self.files(), "file_id", "left_anti")
-        return sorted(f"{self.root}/{row.folder}" for row in replaced.select("folder").collect())
+        """Replaced copies, and what stopped runs have left, for a retention job to expire."""
+        self._settled_listing()
+        parents = (f"{self.root}/incoming", f"{self.root}/replaced")
+        left = [f"{parent}/{run}" for parent in parents for run in self._files.names_in(parent)]
+        return left + self.listing.unused_folders()
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Every `line` of some of the `files()`, with its `file_id`."""
-        folders = [f"{self.root}/{row.folder}" for row in files.select("folder").collect()]
-        if not folders:
-            return no_rows(self.spark, LINE_SCHEMA)
-        file_id = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1).cast("long")
-        return read_folders(self.spark, folders, "line string", "text").select(file_id.alias("file_id"), "line")
+        """Every `line` of some of the `files()`, with its `file_id` and `path`."""
+        files = files.where("has_lines").select("file_id", "path").toArrow()
+        if not files.num_rows:
+            return no_rows(self.spark, LINE_SCHEMA).withColumn("path", F.lit(""))
+        parts = read_folders(self.spark, [f"{self.root}/{path}" for path in files["path"]], "line string", "text")
+        path = F.regexp_extract("_metadata.file_path", r".*/(feed/.*)/", 1)
+        return join_on(parts.withColumn("path", path), self.spark.createDataFrame(files), ["path"])
 
     def pending(self, rows: DataFrame, replace: bool = False) -> DataFrame:
         """The rows whose `path` has yet to be landed; with `replace`, all of them."""
@@ -63,47 +80,75 @@ class LandingZone:
             return rows
         if self._inherited is not None:
             rows = not_listed(rows, self._inherited)
-        return not_listed(rows, self._copies())
+        return not_listed(rows, self._deliveries())
 
     def land(self, files: DataFrame, lines: DataFrame) -> None:
         """Land `files` (path, landed_at), one per date window, with their `lines` (path, line)."""
-        slot = F.md5("path").alias("slot")
-        planned = files.select("path", "landed_at", slot).toArrow().sort_by("path")
+        planned = files.select("path", "landed_at").toArrow()
         if not planned.num_rows:
             return
-        listed, run = self._listing.head(), unique_name()
+        listed, scratch = self._settled_listing(), Scratch(self.spark, parent=f"{self.root}/incoming")
+        stage = scratch.new_path()
+        write_partitioned(lines.select(F.md5("path").alias("slot"), "line"), "slot", stage, "text")
+
+        staged, paths = set(self._files.names_in(stage)), planned["path"].to_pylist()
+        has_lines = [_slot(path) in staged for path in paths]
+        self._list(listed, planned.append_column("has_lines", [has_lines]), stage.removeprefix(f"{self.root}/"))
+        self._put_in_place(stage, zip(paths, has_lines, strict=True))
+        scratch.discard()
+
+    def deliver_again(self, windows: DataFrame) -> None:
+        """Make the landed ones among `windows` (path, landed_at) wait for a load again, leaving their lines alone."""
+        landed = join_on(windows.select("path", "landed_at"), self.files().select("path", "has_lines"), ["path"])
+        if (entries := landed.toArrow()).num_rows:
+            self._list(self._settled_listing(), entries)
+
+    def _list(self, listed: Snapshot, entries: pa.Table, stage: str | None = None) -> None:
+        """File ids follow the order of the paths, which is that of the windows."""
         first_id = listed.notes.get("last_file_id", 0) + 1
-        file_ids = range(first_id, first_id + planned.num_rows)
-        folders = [f"{path}/{file_id}-{run}" for file_id, path in zip(file_ids, planned["path"], strict=True)]
-
-        with Scratch(self.spark, parent=self.root) as scratch:
-            stage = scratch.new_path()
-            write_partitioned(lines.select(slot, "line"), "slot", stage, "text")
-            self._put_in_place(stage, dict(zip((f"slot={name}" for name in planned["slot"]), folders, strict=True)))
-
-        copies = pa.table([list(file_ids), planned["path"], planned["landed_at"], folders], LISTING_SCHEMA.names)
-        entries = self.spark.createDataFrame(copies, LISTING_SCHEMA).coalesce(1)
-        self._listing.swap(listed, (), entries, {"last_file_id": file_ids[-1]})
-
-    def _put_in_place(self, stage: str, folders: Mapping[str, str]) -> None:
-        """Move each staged folder to where it belongs. A window without lines has none, and gets an empty one."""
-        staged = set(self._files.names_in(stage))
-
-        def put(name: str) -> None:
-            target = f"{self.root}/{folders[name]}"
-            if name in staged:
-                self._files.make_folder(target.rpartition("/")[0])
-                self._files.move(f"{stage}/{name}", target)
+        file_ids = range(first_id, first_id + entries.num_rows)
+        entries = pa.table([list(file_ids), *entries.sort_by("path").columns], LISTING_SCHEMA.names)
+        notes = {"first_file_id": first_id, "last_file_id": file_ids[-1], "stage": stage}
+        self.listing.swap(listed, (), self.spark.createDataFrame(entries, LISTING_SCHEMA).coalesce(1), notes)
+
+    def _settled_listing(self) -> Snapshot:
+        """The newest state of the listing, once the files of its last run are in place."""
+        listed = self.listing.head()
+        stage = listed.notes.get("stage") and f"{self.root}/{listed.notes['stage']}"
+        if stage and self._files.exists(stage) and not self._files.exists(f"{stage}/_settled"):
+            of_last_run = self.listing.rows(listed).where(F.col("file_id") >= listed.notes["first_file_id"])
+            self._put_in_place(stage, of_last_run.select("path", "has_lines").collect())
+            self._files.create_text(f"{stage}/_settled", "")
+        return listed
+
+    def _put_in_place(self, stage: str, windows: Iterable[tuple[str, bool]]) -> None:
+        """Move what is still staged to its path; a window without lines gets an empty folder. Safe to repeat."""
+        staged, replaced = set(self._files.names_in(stage)), f"{self.root}/replaced/{unique_name()}"
+
+        def put(window: tuple[str, bool]) -> None:
+            path, has_lines = window
+            target = f"{self.root}/{path}"
+            if has_lines and _slot(path) not in staged:
+                return
+            if self._files.exists(target):
+                self._files.move(target, f"{replaced}/{path}")
+            if has_lines:
+                self._files.move(f"{stage}/{_slot(path)}", target)
             else:
                 self._files.make_folder(target)
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(put, folders))
+            list(pool.map(put, windows))
 
-    def _copies(self) -> DataFrame:
-        return self._listing.read() if self._listing.exists() else no_rows(self.spark, LISTING_SCHEMA)
+    def _deliveries(self) -> DataFrame:
+        listed = self._settled_listing()
+        return self.listing.rows(listed) if listed.number else no_rows(self.spark, LISTING_SCHEMA)
 
 
 def not_listed(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """The rows whose `path` is not in the listing."""
     return join_on(rows, listing.select("path"), ["path"], "left_anti")
+
+
+def _slot(path: str) -> str:
+    return f"slot={md5(path.encode(), usedforsecurity=False).hexdigest()}"

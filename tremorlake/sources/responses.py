@@ -78,9 +78,14 @@ def land_responses(zone: LandingZone, responses: DataFrame, landed_at: datetime,
     return windows.fillna({"outcome": "skipped", "n_lines": 0}).select("path", *WINDOW, "outcome", "n_lines")
 
 
-def land_usable(zone: LandingZone, responses: DataFrame) -> DataFrame:
-    """Land responses under their `path` and `landed_at`. Returns `n_lines` per path, null if none was usable."""
-    n_lines = F.when(F.bool_or(F.col("problem").isNull()), F.count("position")).alias("n_lines")
+def land_usable(zone: LandingZone, responses: DataFrame, all_needed: bool = False) -> DataFrame:
+    """Land responses under their `path` and `landed_at`, and return `n_lines` per path.
+
+    That is null, and the path is not landed, if none of its responses is usable, or with
+    `all_needed` if any is not.
+    """
+    enough = F.bool_and if all_needed else F.bool_or
+    n_lines = F.when(enough(F.col("problem").isNull()), F.count("position")).alias("n_lines")
     with Scratch(zone.spark) as scratch:
         opened = scratch.keep(open_responses(responses))
         report_unusable(opened)

@@ -34,7 +34,7 @@ class Service(Protocol):
         """Add `n_events` to distinct windows."""
 
     def land(self, zone: LandingZone, windows: DataFrame) -> None:
-        """Land each window's events under its `path`, with its `landed_at`."""
+        """Land all `n_events` of each window, however many, under its `path` and with its `landed_at`."""
 
 
 @dataclass(frozen=True)

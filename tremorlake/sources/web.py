@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -16,12 +16,17 @@ from pyspark.sql.types import StructType
 
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.responses import land_usable
+from tremorlake.sources.service import SERVICE_ROW_LIMIT
 from tremorlake.storage.scratch import materialize
 
 # The HTTP status and the body; both are None if nothing came back.
 Answer = tuple[int | None, str | None]
 
 _TIMEOUT_SECONDS = 120
+_MILLISECOND = timedelta(milliseconds=1)
+# The two methods of the service. Some services answer a window without events by 204, which stands for these bodies.
+_COUNT, _QUERY = "count?", "query?format=geojson&"
+_NOTHING = {_COUNT: "0", _QUERY: '{"features": []}'}
 
 
 class ServiceError(RuntimeError):
@@ -51,50 +56,61 @@ class WebService:
     connections: int = 4
     retries: int = 1
     get: Callable[[str], Answer] = http_get
+    row_limit: int = SERVICE_ROW_LIMIT
 
     def within(self, start: date, end: date) -> WebService:
         return self
 
     def count(self, windows: DataFrame) -> DataFrame:
         n_events = F.when(F.col("http_status") == 200, F.col("body").try_cast("long")).alias("n_events")
-        counted = materialize(self._ask(windows, "count?", nothing="0").select(*windows.columns, n_events))
+        counted = materialize(self._ask(windows, _COUNT).select(*windows.columns, n_events))
         if n_failed := counted.where("n_events is null").count():
             raise ServiceError(f"the service did not count {n_failed} of the windows")
         return counted
 
     def land(self, zone: LandingZone, windows: DataFrame) -> None:
-        """Land the windows that are answered; ServiceError if any is not.
+        """Land the windows that are answered in full; ServiceError if any is not.
+
+        A window above the row limit is halved until its pieces fit, and they all land in its one file.
 
         Stopping here keeps a load from moving past a missing window, which no catch-up would
         then go back to. The next run asks only for what is still missing.
         """
-        tried = land_usable(zone, self._ask(windows, "query?format=geojson&", nothing='{"features": []}'))
+        tried = land_usable(zone, self._ask(windows, _QUERY), all_needed=True)
         if n_failed := tried.where("n_lines is null").count():
             raise ServiceError(f"the service did not deliver {n_failed} of the windows; run the job again")
 
-    def _ask(self, windows: DataFrame, method: str, nothing: str) -> DataFrame:
-        """Add `http_status` and `body` to each window. A task holds one answer at a time.
-
-        Some services answer a window without events by 204, which stands for the body `nothing`.
-        """
-        get, retries = self.get, self.retries
+    def _ask(self, windows: DataFrame, method: str) -> DataFrame:
+        """Each window with the `http_status` and `body` of each of its answers. A task holds one answer at a time."""
+        get, retries, url, row_limit = self.get, self.retries, self.url.rstrip("/"), self.row_limit
 
-        def answer(url: str) -> Answer:
+        def answer(method: str, *bounds: datetime) -> Answer:
+            start, end = (bound.isoformat().removesuffix("T00:00:00") for bound in bounds)
             for _ in range(1 + retries):
-                status, body = get(url)
+                status, body = get(f"{url}/{method}starttime={start}&endtime={end}")
                 if status in (200, 204):
                     break
-            return (200, nothing) if status == 204 else (status, body)
+            return (200, _NOTHING[method]) if status == 204 else (status, body)
+
+        def answers(start: datetime, end: datetime, n_events: int) -> Iterator[Answer]:
+            if n_events <= row_limit or end - start <= _MILLISECOND:
+                yield answer(method, start, end)
+                return
+            # No event lies between two milliseconds, so none is lost or repeated however the service treats an end.
+            middle = start + (end - start) / 2
+            middle = middle.replace(microsecond=middle.microsecond // 1000 * 1000 + 500)
+            for half in ((start, middle), (middle, end)):
+                status, count = answer(_COUNT, *half)
+                yield from answers(*half, int(count)) if status == 200 and count.strip().isdecimal() else [(None, None)]
 
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for index, url in enumerate(batch["url"].to_pylist()):
-                    status, body = answer(url)
-                    row = batch.take([index]).append_column("http_status", pa.array([status], pa.int32()))
-                    yield row.append_column("body", pa.array([body], pa.string()))
-
-        start, end = (F.col(name).cast("string") for name in ("window_start", "window_end"))
-        url = F.concat(F.lit(f"{self.url.rstrip('/')}/{method}starttime="), start, F.lit("&endtime="), end)
-        requests = windows.withColumns({"start_date": start, "end_date": end, "url": url})
+                for index, window in enumerate(batch.to_pylist()):
+                    start, end = (datetime.fromisoformat(window[name]) for name in ("start_date", "end_date"))
+                    for status, body in answers(start, end, window["n_events"] if method == _QUERY else 0):
+                        row = batch.take([index]).append_column("http_status", pa.array([status], pa.int32()))
+                        yield row.append_column("body", pa.array([body], pa.string()))
+
+        requests = windows.withColumns({f"{end}_date": F.col(f"window_{end}").cast("string") for end in ("start", "end")})
         schema = StructType(list(requests.schema)).add("http_status", "integer").add("body", "string")
         return requests.repartition(self.connections).mapInArrow(download, schema)

@@ -48,6 +48,7 @@ class Files:
         """Rename `source`, never over or into something that exists."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
         if not self.hadoop.rename(self.path(source), self.path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -59,7 +59,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self._folder = f"{parent}/_scratch-{unique_name()}" if parent else new_folder(spark, "scratch")
+        self._folder = f"{parent}/scratch-{unique_name()}" if parent else new_folder(spark, "scratch")
 
     def new_path(self) -> str:
         return f"{self._folder}/{unique_name()}"
@@ -68,12 +68,15 @@ class Scratch:
         """Write `rows` and read them back."""
         return _written(self.spark, rows, self.new_path())
 
+    def discard(self) -> None:
+        files = Files(self.spark, self._folder)
+        files.hadoop.delete(files.path(self._folder), True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        files = Files(self.spark, self._folder)
-        files.hadoop.delete(files.path(self._folder), True)
+        self.discard()
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

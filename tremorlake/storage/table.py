@@ -29,8 +29,6 @@ from tremorlake.storage.folders import read_folders, write_partitioned
 
 Notes = Mapping[str, Any]
 
-MAX_FOLDERS_PER_PARTITION = 64
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,7 +37,7 @@ class MissingTable(LookupError):
 
 
 class Partitioning(NamedTuple):
-    """A derived column with a calendar-bounded set of values, such as the month of the event."""
+    """A derived column with a bounded set of values, such as the month of the event or a hash bucket."""
 
     name: str
     value: Column
@@ -127,6 +125,9 @@ class Table:
         value = F.coalesce((F.col(name) if name in rows.columns else derived).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(value).distinct().collect()}
 
+    def partitions(self, snapshot: Snapshot) -> set[str]:
+        return set(map(_partition, snapshot.folders))
+
     def partitions_changed(self, earlier: Snapshot, later: Snapshot) -> set[str]:
         return {_partition(folder) for folder in set(earlier.folders) ^ set(later.folders)}
 
@@ -153,11 +154,28 @@ class Table:
         Only partitions that lose a row are rewritten. A caller that knows `within` which partitions
         those rows lie spares the search through the others.
         """
-        head, key, touched = self.head(), replacing.columns, set()
+        head, touched = self.head(), set()
         if head.number:
-            touched = self.partitions_of(join_on(self.scan(head, within), replacing, key, "left_semi"))
-            rows = join_on(self.rows(head, touched), replacing, key, "left_anti").unionByName(rows)
-        self.swap(head, touched, rows, notes)
+            touched = self.partitions_of(join_on(self.scan(head, within), replacing, replacing.columns, "left_semi"))
+        self.merge_into(head, touched, rows, replacing, notes)
+
+    def merge_into(
+        self, base: Snapshot, touched: Collection[str], rows: DataFrame, replacing: DataFrame, notes: Notes | None = None
+    ) -> None:
+        """As `merge`, for a caller that has found the `touched` partitions of `base` already."""
+        if touched:
+            rows = join_on(self.rows(base, touched), replacing, replacing.columns, "left_anti").unionByName(rows)
+        self.swap(base, touched, rows, notes)
+
+    def gather(self, min_folders: int = 16) -> set[str]:
+        """Upkeep: rewrite as one folder each partition that small writes have scattered, and return those."""
+        head = self.head()
+        scattered = {name for name, count in Counter(map(_partition, head.folders)).items() if count >= min_folders}
+        if scattered:
+            self.swap(head, scattered, self.rows(head, scattered))
+            if head.last_published == head.number:
+                self.publish()
+        return scattered
 
     def swap(
         self,
@@ -167,16 +185,10 @@ class Table:
         notes: Notes | None = None,
         clustered: bool = False,
     ) -> None:
-        """Follow `base` by a snapshot without its `partitions` and with `rows` added.
-
-        A partition that many small writes have scattered is gathered into one folder on the way.
-        """
+        """Follow `base` by a snapshot without its `partitions` and with `rows` added."""
         schema = base.schema or rows.schema.toNullable().jsonValue()
         if _types(rows.schema) != _types(StructType.fromJson(schema)):
             raise ValueError(f"the rows do not have the columns of the table at {self.path}")
-        n_folders = Counter(name for name in map(_partition, base.folders) if name not in partitions)
-        if scattered := {name for name, count in n_folders.items() if count >= MAX_FOLDERS_PER_PARTITION}:
-            rows, partitions = rows.unionByName(self.rows(base, scattered)), {*partitions, *scattered}
         kept = [folder for folder in base.folders if _partition(folder) not in partitions]
         folders = kept + self._write(rows, clustered)
         self._commit(replace(base, schema=schema, folders=folders, notes={**base.notes, **(notes or {})}))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.shaping import no_rows
 from tremorlake.session import defaults
-from tremorlake.storage.scratch import Scratch
+from tremorlake.storage.scratch import materialize, owning_results
 from tremorlake.storage.table import Table
 
 # No revision is ever too late to matter, so state is never dropped and has to live on disk.
@@ -46,6 +46,9 @@ class TableStream(ABC):
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
         """Work one micro-batch of prepared rows into the table, with `progress` as the change's notes."""
 
+    def has_absorbed(self, progress: Progress) -> bool:
+        return not lacks(self.table, progress)
+
     def read(self) -> DataFrame:
         """The result so far."""
         return self.table.read()
@@ -68,9 +71,9 @@ class TableStream(ABC):
         # Writing the batch runs the streaming query's state update exactly once. What follows is
         # ordinary batch work, with adaptive execution and known sizes.
         progress = {"micro_batch": number}
-        with Scratch(self.spark) as scratch:
-            batch = scratch.keep(batch)
-            if lacks(self.table, progress):
+        with owning_results(self.spark):
+            batch = materialize(batch)
+            if not self.has_absorbed(progress):
                 self.absorb(batch, progress)
 
 

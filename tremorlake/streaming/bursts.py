@@ -9,7 +9,7 @@ from tremorlake.functions.epoch import MS_PER_HOUR, date_of, floor_div, period_o
 from tremorlake.functions.places import place_name, place_origin
 from tremorlake.layers.models import placed
 from tremorlake.operators.skew import join_on
-from tremorlake.storage.scratch import Scratch
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Partitioning, Table
 from tremorlake.streaming.base import Progress, TableStream
 
@@ -20,11 +20,14 @@ class ActivityBursts(TableStream):
     Session windows would need a watermark, and so would drop late events. Here every run, however
     short, is stored as a time span, and new events are merged into the spans of their place. Events
     in one slot as long as the pause always belong together. They are added up first, which leaves
-    even the busiest place with a few rows per day. Only periods with spans near new events are rewritten.
+    even the busiest place with a few rows per day.
+
+    Spans are stored by the period in which they end. So a micro-batch opens no period before its own
+    earliest event, and rewrites only those with spans near its events.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 6 * MS_PER_HOUR, min_events: int = 5):
-        by_period = Partitioning("period", period_of(date_of(F.col("first"))))
+        by_period = Partitioning("period", period_of(date_of(F.col("last"))))
         super().__init__(spark, folder, Table(spark, f"{folder}/runs", by_period))
         self.max_pause_ms = max_pause_ms
         self.min_events = min_events
@@ -49,10 +52,13 @@ class ActivityBursts(TableStream):
         reach = batch.groupBy("place").agg(
             (F.min("first") - self.max_pause_ms).alias("earliest"), (F.max("last") + self.max_pause_ms).alias("latest")
         )
-        near = join_on(self.table.read(), reach, ["place"]).where("last >= earliest and first <= latest")
-        with Scratch(self.spark) as scratch:
-            near = scratch.keep(near.select(spans.columns))
-            self.table.merge(self._runs(spans.union(near)), near.select("place", "first"), progress)
+        head, earliest = self.table.head(), F.min("earliest")
+        first_period, start, end = reach.agg(period_of(date_of(earliest)), earliest, F.max("latest")).first()
+        periods = {period for period in self.table.partitions(head) if first_period and period >= first_period}
+        in_range = self.table.scan(head, periods).where((F.col("last") >= F.lit(start)) & (F.col("first") <= F.lit(end)))
+        near = materialize(join_on(in_range, reach, ["place"]).where("last >= earliest and first <= latest"))
+        runs = self._runs(spans.union(near.select(spans.columns)))
+        self.table.merge_into(head, self.table.partitions_of(near), runs, near.select("place", "first"), progress)
 
     def read(self) -> DataFrame:
         times = (timestamp_of(F.col(end)).alias(f"{end}_time") for end in ("first", "last"))

@@ -78,12 +78,18 @@ class StrongEventAlerts(TableStream):
 
     Rows have to arrive in the order of (loaded_at, row_id). One that is older than an earlier row
     of its id says nothing new and is skipped.
+
+    The stream remembers one reading per id, in `n_buckets` by hash, and a micro-batch opens only the
+    buckets of its own ids. Choose more buckets than a usual micro-batch has ids; the number that
+    the stream started with stays in force.
     """
 
     _ARRIVAL = ["loaded_at", "row_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, min_mag: float = 5.0):
-        super().__init__(spark, folder, Table(spark, f"{folder}/readings"))
+    def __init__(self, spark: SparkSession, folder: str, min_mag: float = 5.0, n_buckets: int = 128):
+        self.n_buckets = Table(spark, f"{folder}/readings").head().notes.get("n_buckets", n_buckets)
+        by_id = Partitioning("bucket", F.pmod(F.xxhash64("id"), F.lit(self.n_buckets)))
+        super().__init__(spark, folder, Table(spark, f"{folder}/readings", by_id))
         self.alerts = Table(spark, f"{folder}/alerts")
         self.min_mag = min_mag
 
@@ -92,19 +98,20 @@ class StrongEventAlerts(TableStream):
         return readings.where("updated is not null and mag is not null")
 
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
+        head, buckets = self.table.head(), self.table.partitions_of(batch)
+        remembered = self.table.rows(head, buckets) if head.number else batch.limit(0)
         # The readings are stored last: until then, the alerts can be worked out again from the old ones.
         if lacks(self.alerts, progress):
-            self.alerts.append(self._actions(batch), progress)
-        self.table.append(greatest_per_key(batch, ["id"], ["updated", *self._ARRIVAL]), progress)
+            self.alerts.append(self._actions(batch, remembered), progress)
+        newest = greatest_per_key(batch.unionByName(remembered), ["id"], ["updated", *self._ARRIVAL])
+        self.table.swap(head, buckets, newest, {**progress, "n_buckets": self.n_buckets})
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _actions(self, batch: DataFrame) -> DataFrame:
-        readings = batch.withColumn("is_new", F.lit(True))
-        if self.table.exists():
-            remembered = join_on(self.table.read(), batch.select("id").distinct(), ["id"], "left_semi")
-            readings = readings.unionByName(remembered, allowMissingColumns=True)
+    def _actions(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
+        remembered = join_on(remembered, batch.select("id").distinct(), ["id"], "left_semi")
+        readings = batch.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
 
         # Update times never fall among the rows that count, so the last of them is the greatest earlier row.
         last = {"last": F.struct("updated", *self._ARRIVAL, "mag")}

@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.epoch import EPOCH, moment
 from tremorlake.history.loads import as_batches
 from tremorlake.history.store import History
+from tremorlake.operators.skew import join_on
 from tremorlake.sources import feed
+from tremorlake.sources.folder import Deliveries
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Table
-from tremorlake.streaming.base import Progress, TableStream
+from tremorlake.streaming.base import Progress, TableStream, lacks
 
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The lines of the newline-delimited JSON in `<inbox>/landed_us=<epoch microseconds>/file_id=<id>/`.
+class FeedLoader(TableStream):
+    """Applies each file of `source` to `history` as one batch. Bad lines go to `table`, the quarantine.
 
-    Such a folder is one feed file. As Spark's file source requires, it has to be moved into the
-    inbox whole, and files have to arrive in landing order. Limit the files per trigger only if each
-    folder holds a single part, since a feed file must not be spread over two micro-batches.
+    The stream, `source.arrivals()`, carries no lines. Each micro-batch reads the files that it
+    announces whole, together with any that landed before them and are still waiting. So neither the
+    size of a trigger nor the order in which Spark notices parts has any bearing on the result.
     """
-    reader = spark.readStream.schema("line string, landed_us bigint, file_id bigint")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    landed_at = F.timestamp_add("MICROSECOND", "landed_us", moment(EPOCH))
-    return reader.text(inbox).select("file_id", landed_at.alias("landed_at"), "line")
-
-
-class FeedLoader(TableStream):
-    """Applies each arriving file to `history` as one batch. Bad lines go to `table`, the quarantine."""
 
-    def __init__(self, history: History, folder: str):
+    def __init__(self, history: History, source: Deliveries, folder: str):
         super().__init__(history.spark, folder, Table(history.spark, f"{folder}/quarantine"))
         self.history = history
+        self.source = source
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed.parse_lines(stream)
+    def has_absorbed(self, progress: Progress) -> bool:
+        """The history is written last, and its own ledger tells which files are done."""
+        return False
 
     def absorb(self, batch: DataFrame, progress: Progress) -> None:
-        # After a stop between these two steps, the history's own ledger keeps the files from counting twice.
-        self.history.apply_batches(as_batches(feed.good_rows(batch)))
-        self.table.append(feed.bad_lines(batch), progress)
+        in_order = F.struct("landed_at", "file_id")
+        announced = self.source.files().where(in_order <= batch.agg(F.max(in_order)).scalar())
+        waiting = materialize(self.history.not_yet_applied(as_batches(announced)))
+        if self.table.exists() and waiting.isEmpty():
+            return
+        lines = join_on(self.source.lines(waiting), waiting.select("file_id", "landed_at"), ["file_id"])
+        with self.history.new_stage() as scratch:
+            parsed = scratch.keep(feed.parse_lines(lines))
+            if lacks(self.table, progress):
+                self.table.append(feed.bad_lines(parsed), progress)
+            self.history.apply_batches(as_batches(feed.good_rows(parsed)), batches=waiting)
 
     def read(self) -> DataFrame:
         return self.history.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 from statistics import fmean
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    DataSet,
     assert_same_rows,
     at,
     each_query,
@@ -18,10 +20,16 @@ from tests.support import (
     frame,
     grouped,
     haversine_km,
+    ms,
     nested,
     rows_of,
     tuples_of,
+    version,
+    write_tables,
 )
+from tremorlake.functions.sql import LOOK_BACK
+from tremorlake.history.sql import CURRENT_AT_LOOK_BACK
+from tremorlake.layers import sql as layers_sql
 from tremorlake.learning import blasts, magnitudes, place_variants, queries, regions, sql
 from tremorlake.learning.forecast import RateModel
 from tremorlake.schema import RECORD_SCHEMA
@@ -124,22 +132,52 @@ def test_the_forecast_follows_a_sequence_and_is_not_misled_by_an_old_one(spark):
         "place string, time timestamp_ntz, mag double, type string",
     )
 
-    weeks = rows_of(RateModel().backtest(mart, ORIGIN))
+    weeks = rows_of(RateModel().backtest(mart, mart, ORIGIN))
     assert len(weeks) == 12
     for week in weeks:
         assert abs(week["observed_events"] - week["expected_events"]) <= 4 * math.sqrt(week["expected_events"])
         assert (week["aftershock_events"] > week["background_events"]) == (week["place"] == "shaken")
 
 
-def test_the_forecast_beats_repeating_the_week_before(larger_data):
-    weeks = grouped(rows_of(larger_data.run(queries.backtest_event_rates).orderBy("week")), "place").values()
-    model = [week["observed_events"] - week["expected_events"] for place in weeks for week in place[1:]]
-    naive = [week["observed_events"] - place[0]["observed_events"] for place in weeks for week in place[1:]]
-    assert root_mean_square(model) < root_mean_square(naive)
+def test_the_backtest_shows_every_event_and_beats_last_week_and_the_yearly_mean(larger_data):
+    def earthquakes(mart, first_day, last_day):
+        period = f"time > {LOOK_BACK} + to_days({first_day}) and time <= {LOOK_BACK} + to_days({last_day})"
+        return Counter(row["place"] for row in larger_data.sql(f"from ({mart}) where type = 'earthquake' and {period}"))
+
+    weeks = rows_of(larger_data.run(queries.backtest_event_rates))
+    happened = earthquakes(f"{sql.WITH_MART} from mart where place != ''", 0, 28)
+    assert sum(week["observed_events"] for week in weeks) == happened.total() > 0
+
+    known_then = layers_sql.mart(layers_sql.staging(CURRENT_AT_LOOK_BACK))
+    error = root_mean_square([week["observed_events"] - week["expected_events"] for week in weeks])
+    for n_weeks in (1, 52):
+        past = earthquakes(known_then, -7 * n_weeks, 0)
+        assert error < root_mean_square([week["observed_events"] - past[week["place"]] / n_weeks for week in weeks])
+
+
+def test_late_loads_and_stray_times_do_not_move_a_forecast(spark, tmp_path_factory):
+    def quake(place, time, loaded):
+        return version(event(place + time, place=place, type="earthquake", time=ms(time)), loaded)
+
+    def forecast(query, history):
+        data = DataSet(spark, write_tables(tmp_path_factory.mktemp("data"), {"quake_history": history}))
+        return tuples_of(data.run(query), "place", "week_start", "expected_events")
+
+    known = [quake("Fiji", "2024-02-01", "2024-02-02"), quake("Long Quiet", "1990-01-01", "2024-02-02")]
+    expected = forecast(queries.forecast_event_rates, known)
+    assert len(expected) == 8 and expected[0][1] == at("2024-02-02") and 0 < expected[-1][2] < expected[0][2]
+    assert forecast(queries.forecast_event_rates, [*known, quake("Tonga", "2099-01-01", "2024-02-02")]) == expected
+
+    late = quake("Fiji", "2024-02-20", "2024-03-02")
+    assert forecast(queries.backtest_event_rates, [*known, late]) == forecast(queries.backtest_event_rates, known)
 
 
 def test_forecasts_are_finite_and_do_not_grow(data):
-    for weeks in grouped(rows_of(data.run(queries.forecast_event_rates).orderBy("week")), "place").values():
+    places = grouped(rows_of(data.run(queries.forecast_event_rates).orderBy("week")), "place")
+    past = "time <= (select max(greatest(valid_from, valid_to)) from quake_history)"
+    shaken = data.sql(f"{sql.WITH_MART} from mart where type = 'earthquake' and place != '' and {past}")
+    assert places and places.keys() == {row["place"] for row in shaken}
+    for weeks in places.values():
         expected = [week["expected_events"] for week in weeks]
         assert len(expected) == 4 and expected == sorted(expected, reverse=True) and 0 < expected[-1] < math.inf
 
@@ -168,6 +206,32 @@ def test_variants_are_united_and_namesakes_are_not(spark):
     assert dict(tuples_of(united, "place", "region")) == {name: region for name, (*_, region) in names.items()}
 
 
+def test_neighbours_with_similar_names_stay_apart_and_long_names_are_found(spark):
+    # Each name with its number of events, the box they are scattered over, and the region it belongs to.
+    names = {
+        "north carolina": (200, (-84.0, 35.0, -76.0, 36.5), "north carolina"),
+        "south carolina": (150, (-83.0, 32.3, -79.0, 35.0), "south carolina"),
+        "western north carolina": (20, (-84.0, 35.0, -81.5, 36.5), "north carolina"),
+        "south korea": (9, (126.5, 34.5, 129.5, 38.0), "south korea"),
+        "north korea": (5, (125.0, 38.0, 129.5, 41.5), "north korea"),
+        "virginia": (40, (-82.0, 36.6, -76.0, 39.0), "virginia"),
+        "west virginia": (10, (-82.5, 37.3, -79.0, 39.7), "west virginia"),
+        "california": (900, (-123.0, 32.6, -115.0, 38.0), "california"),
+        "southern california": (60, (-120.0, 32.6, -115.0, 35.0), "california"),
+        "baja california, mexico": (80, (-117.0, 30.5, -114.8, 32.6), "baja california, mexico"),
+        "saint vincent and grenadines": (30, (-61.5, 12.5, -61.0, 13.4), "saint vincent and grenadines"),
+        "kingstown, saint vincent and grenadines": (3, (-61.3, 13.1, -61.2, 13.2), "saint vincent and grenadines"),
+    }
+    draw = random.Random(3)
+    events = [
+        (name, draw.uniform(west, east), draw.uniform(south, north))
+        for name, (size, (west, south, east, north), _) in names.items()
+        for _ in range(size)
+    ]
+    united = place_variants.unite_variants(frame(spark, events, "place string, longitude double, latitude double"))
+    assert dict(tuples_of(united, "place", "region")) == {name: region for name, (*_, region) in names.items()}
+
+
 def test_every_place_belongs_to_one_region_named_after_its_most_frequent_place(data):
     rows = rows_of(data.run(queries.merge_place_variants))
     counts = data.sql(f"{sql.WITH_MART} select place, count(*) as n_events from mart where place != '' group by place")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.epoch import MS_PER_DAY, millis_of, moment, to_millis
-from tremorlake.layers.models import MART_START, placed
-from tremorlake.operators.skew import join_on
+from tremorlake.layers.models import placed
 from tremorlake.storage.scratch import materialize
 
 _WEEK = timedelta(days=7)
+# The mean of a Poisson count that was seen to be 0, under Jeffreys' prior.
+_UNSEEN_EVENTS = 0.5
 
 
 @dataclass(frozen=True)
@@ -24,13 +25,12 @@ class RateModel:
     omori_p: float = 1.1
     omori_c: float = 0.1
 
-    def forecast(self, mart: DataFrame, weeks: int = 4, origin: datetime | None = None) -> DataFrame:
-        """One row per recently active place and each of the `weeks` after `origin`, by default the last event.
+    def forecast(self, mart: DataFrame, origin: datetime, weeks: int = 4) -> DataFrame:
+        """One row for each place that has ever had an earthquake and each of the `weeks` after `origin`.
 
         A sequence's size is estimated from its own events so far, which says more than the
-        magnitude of its main shock. Events after `origin` are not looked at.
+        magnitude of its main shock. Events dated after `origin` are not looked at.
         """
-        origin = origin or mart.agg(F.max("time")).first()[0] or MART_START
         days = materialize(self._active_days(mart, origin))
         places = _latest_sequences(days.join(self._backgrounds(days), "place"))
 
@@ -41,37 +41,47 @@ class RateModel:
         rows = places.withColumn("week", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(weeks)))).select(
             "place",
             "week",
-            F.timestamp_add("WEEK", week - 1, moment(origin)).alias("week_start"),
+            _week_start(origin).alias("week_start"),
             (background * _WEEK.days).alias("background_events"),
             F.coalesce(surplus * to_come / so_far, F.lit(0.0)).alias("aftershock_events"),
         )
         return rows.withColumn("expected_events", F.col("background_events") + F.col("aftershock_events"))
 
-    def backtest(self, mart: DataFrame, origin: datetime, weeks: int = 4) -> DataFrame:
-        """The forecast from a past `origin`, each row with the `observed_events` of its week."""
+    def backtest(self, known_then: DataFrame, known_now: DataFrame, origin: datetime, weeks: int = 4) -> DataFrame:
+        """The forecast from the mart as it was `known_then`, each row with the `observed_events` of its week.
+
+        Events at places that were unknown then are shown too, against an expectation of 0.
+        """
         week = F.ceil((millis_of(F.col("time")) - to_millis(origin)) / (_WEEK.days * MS_PER_DAY)).alias("week")
-        observed = _earthquakes(mart, origin, origin + weeks * _WEEK).groupBy("place", week)
-        observed = observed.agg(F.count("*").alias("observed_events"))
-        compared = join_on(self.forecast(mart, weeks, origin), observed, ["place", "week"], "left")
-        return compared.fillna(0, "observed_events")
+        later = _earthquakes(known_now, origin + weeks * _WEEK).where(F.col("time") > moment(origin))
+        observed = later.groupBy("place", week).agg(F.count("*").alias("observed_events"))
+        compared = self.forecast(known_then, origin, weeks).join(observed, ["place", "week"], "full")
+        return compared.withColumn("week_start", _week_start(origin)).fillna(0)
 
     def _active_days(self, mart: DataFrame, origin: datetime) -> DataFrame:
-        """Per place and day, its `n` events and the age of the strongest: a few hundred rows per place at most."""
+        """Per place and recent day, its `n` events and the age of the strongest; all earlier days are one null day."""
         age = (to_millis(origin) - millis_of(F.col("time"))) / MS_PER_DAY
-        events = _earthquakes(mart, origin - self.past_weeks * _WEEK, origin).withColumn("age", age)
-        return events.groupBy("place", F.floor("age").alias("days_ago")).agg(
-            F.count("*").alias("n"), F.max_by("age", F.struct("mag", "age")).alias("main_shock_age")
-        )
+        days_ago = F.when(F.col("age") < self.past_weeks * _WEEK.days, F.floor("age")).alias("days_ago")
+        days = _earthquakes(mart, origin).withColumn("age", age).groupBy("place", days_ago)
+        strongest = F.max_by("age", F.struct("mag", "age")).alias("main_shock_age")
+        return days.agg(F.count("*").alias("n"), strongest, F.max("age").alias("oldest"))
 
     def _backgrounds(self, days: DataFrame) -> DataFrame:
-        """Each place's events per day, with a week counted only as far above the median as chance explains."""
-        weeks = days.groupBy("place", F.floor(F.col("days_ago") / _WEEK.days)).agg(F.sum("n").alias("n"))
-        places = weeks.groupBy("place").agg(F.sort_array(F.collect_list("n"), asc=False).alias("busiest_first"))
+        """Each place's events per day, with a week counted only as far above the median as chance explains.
+
+        A place that has been quiet keeps its long-run rate, or as much of it as the quiet allows.
+        """
+        week, past_days = F.floor(F.col("days_ago") / _WEEK.days).alias("week"), self.past_weeks * _WEEK.days
+        weeks = days.groupBy("place", week).agg(F.sum("n").alias("n"), F.max("oldest").alias("oldest"))
+        recent = F.collect_list(F.when(F.col("week").isNotNull(), F.col("n")))
+        long_run = (F.sum("n") / F.greatest(F.max("oldest"), F.lit(past_days))).alias("long_run")
+        places = weeks.groupBy("place").agg(F.sort_array(recent, asc=False).alias("busiest_first"), long_run)
 
         median = F.coalesce(F.get("busiest_first", self.past_weeks // 2), F.lit(0))
         ceiling = median + 3 * F.sqrt(median + 1)
         counted = F.aggregate("busiest_first", F.lit(0.0), lambda total, n: total + F.least(n, ceiling))
-        return places.select("place", (counted / (self.past_weeks * _WEEK.days)).alias("background"))
+        if_quiet = F.least("long_run", F.lit(_UNSEEN_EVENTS / past_days))
+        return places.select("place", F.greatest(counted / past_days, if_quiet).alias("background"))
 
     def _decay(self, from_day: Column, to_day: Column) -> Column:
         """The integral of Omori's law between two ages of a sequence."""
@@ -88,12 +98,15 @@ def _latest_sequences(days: DataFrame) -> DataFrame:
     busiest_before = F.coalesce(F.max(n).over(place.orderBy("days_ago").rangeBetween(1, _WEEK.days)), F.lit(0))
     begins = (n > background + 4 * F.sqrt(background) + 2) & (n > 2 * busiest_before)
 
-    days = days.withColumn("onset", F.when(begins, F.col("main_shock_age")))
+    days = days.withColumn("onset", F.when(begins & F.col("days_ago").isNotNull(), F.col("main_shock_age")))
     days = days.withColumn("age", F.min("onset").over(place))
     n_since = F.sum(F.when(F.col("days_ago") <= F.col("age"), n)).alias("n_since")
     return days.groupBy("place", "background", "age").agg(n_since)
 
 
-def _earthquakes(mart: DataFrame, after: datetime, up_to: datetime) -> DataFrame:
-    in_period = (F.col("time") > moment(after)) & (F.col("time") <= moment(up_to))
-    return placed(mart.where(in_period & (F.col("type") == "earthquake")))
+def _week_start(origin: datetime) -> Column:
+    return F.timestamp_add("WEEK", F.col("week") - 1, moment(origin))
+
+
+def _earthquakes(mart: DataFrame, up_to: datetime) -> DataFrame:
+    return placed(mart.where((F.col("time") <= moment(up_to)) & (F.col("type") == "earthquake")))

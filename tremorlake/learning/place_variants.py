@@ -2,7 +2,7 @@
 
 The rules leave 'fiji', 'fiji islands', 'southern fiji' and 'suva, fiji' apart, and cut accented
 names short. A name joins a more frequent one if it contains that name's distinctive words, or is
-a stump of them, and if their events lie close together. Namesakes far apart stay separate.
+a stump of them, and if its events lie among that name's. Namesakes and neighbours stay separate.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tremorlake.functions.places import ALIASES
 from tremorlake.layers.models import placed
 from tremorlake.operators.graphs import trace_roots
 from tremorlake.operators.proximity import Grid
-from tremorlake.operators.skew import greatest_per_key, join_on
+from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
 from tremorlake.storage.scratch import materialize
 
 # Words that say where in or near a region something is, not which region. 'ern' is what the
@@ -29,26 +29,36 @@ GENERIC_WORDS = """
 # Accented letters, and the plain letters that they are compared as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøšùúûüýÿž"
 _PLAIN = "aaaaaaceeeeiiiinoooooosuuuuyyz"
-_LONGEST_INNER_NAME = 3
 
+# A bare compass word before a name is part of it, as in 'west virginia'; 'western' or 'west of' is not.
+_COMPASS_NAME = rf"\b(north|south|east|west) +(?!(?:{'|'.join(GENERIC_WORDS)})\b)(?=\p{{L}})"
+# Events of one name in a cube of this size are treated as one spot.
+_SPOT_KM = 25.0
 
-def unite_variants(mart: DataFrame, max_km: float = 600.0) -> DataFrame:
+
+def unite_variants(mart: DataFrame, max_km: float = 600.0, min_overlap: float = 2 / 3) -> DataFrame:
     """Each place with the `region` it belongs to, the events of both, and the distance between their centres.
 
     Names are never compared in pairs. Each map cell puts forward its most frequent name per
-    spelling, and a name asks the cells around it for the spellings that it could be a variant of.
+    spelling, and a name asks the cells within `max_km` for the spellings that it contains. It joins
+    such a name only if `min_overlap` of its events lie among that name's events.
     """
-    places = materialize(_places(mart))
+    spots = materialize(_spots(mart))
+    places = materialize(_places(spots))
     grid = Grid(side_km=max_km, span_ms=1)
     located = places.where("x is not null").withColumns({"words": _distinctive_words(F.col("place")), "time": F.lit(0)})
 
-    offers = located.select("place", "n_events", *AXES, grid.cell().alias("cell"), _offered().alias("spelling"))
+    offers = located.select("place", "n_events", *AXES, "spread", grid.cell().alias("cell"), _offered().alias("spelling"))
     leaders = greatest_per_key(offers.where("spelling != ''"), ["cell", "spelling"], ["n_events", "place"])
-    asking = grid.cells_in_reach(located, max_km, F.lit(0), F.lit(0)).withColumn("spelling", _asked())
-    candidates = join_on(asking.drop("words"), _as_other(leaders), ["cell", "spelling"]).where(
+    asking = grid.cells_in_reach(_with_inner_spellings(located.drop("spread"), leaders), max_km, F.lit(0), F.lit(0))
+    spelled_alike = join_on(asking, _as_other(leaders), ["cell", "spelling"]).where(
         (F.struct("other_n_events", "other_place") > F.struct("n_events", "place"))
         & (squared_chord(vector(), vector("other_")) <= chord(max_km) ** 2)
     )
+    # The fewer and the more scattered a name's events, the wider the gaps between them that are still its own.
+    gap = (2 * F.col("spread") + chord(max_km)) / F.sqrt("other_n_events") + chord(_SPOT_KM)
+    pairs = materialize(spelled_alike.select("place", "other_place", "other_n_events", gap.alias("reach")).distinct())
+    candidates = _with_overlap(pairs, spots).where(F.col("overlap") >= min_overlap)
     parents = greatest_per_key(
         candidates.selectExpr("place as node", "other_place as parent", "other_n_events"),
         ["node"],
@@ -67,18 +77,44 @@ def unite_variants(mart: DataFrame, max_km: float = 600.0) -> DataFrame:
     )
 
 
-def _places(mart: DataFrame) -> DataFrame:
-    """Each name's events and their mean direction. (0, 0) is what the feed writes for 'not located'."""
+def _spots(mart: DataFrame) -> DataFrame:
+    """Each name's `n` events per small cube, at their mean position. (0, 0) is the feed's 'not located'."""
     longitude, latitude = F.col("longitude"), F.col("latitude")
     is_known = is_located(longitude, latitude) & ((longitude != 0) | (latitude != 0))
-    sums = (F.sum(F.when(is_known, value)).alias(axis) for axis, value in unit_vector(longitude, latitude).items())
-    places = placed(mart).groupBy("place").agg(F.count("*").alias("n_events"), *sums)
-    return places.withColumns({axis: F.try_divide(axis, F.sqrt(squared_length(vector()))) for axis in AXES})
+    position = {axis: F.when(is_known, value) for axis, value in unit_vector(longitude, latitude).items()}
+    cubes = placed(mart).withColumns(position).groupBy("place", *(F.floor(axis / chord(_SPOT_KM)) for axis in vector()))
+    return cubes.agg(F.count("*").alias("n"), *(F.avg(axis).alias(axis) for axis in AXES)).select("place", "n", *AXES)
+
+
+def _places(spots: DataFrame) -> DataFrame:
+    """Each name's events, their mean direction, and their `spread`: the root mean square distance from their mean."""
+    n_located = F.sum(F.when(F.col("x").isNotNull(), F.col("n")))
+    means = ((F.sum(F.col(axis) * F.col("n")) / n_located).alias(axis) for axis in AXES)
+    places = spots.groupBy("place").agg(F.sum("n").alias("n_events"), *means)
+    direction = {axis: F.try_divide(axis, F.sqrt(squared_length(vector()))) for axis in AXES}
+    return places.withColumns({"spread": F.sqrt(F.abs(1 - squared_length(vector()))), **direction})
+
+
+def _with_overlap(pairs: DataFrame, spots: DataFrame) -> DataFrame:
+    """Add the share of the events of `place` that lie within `reach` of some event of `other_place`."""
+    spots, reach, cube = spots.where("x is not null"), F.col("reach"), [f"cube_{axis}" for axis in AXES]
+    theirs = salted_join(_as_other(spots.drop("n")), pairs.select("other_place", "reach").distinct(), ["other_place"])
+    for name, axis in zip(cube, vector("other_"), strict=True):
+        lowest = F.floor((axis - reach) / (2 * reach))
+        theirs = theirs.withColumn(name, F.explode(F.array(lowest, lowest + 1)))
+    own_cube = {name: F.floor(axis / (2 * reach)) for name, axis in zip(cube, vector(), strict=True)}
+    own = salted_join(spots, pairs, ["place"]).withColumns(own_cube)
+
+    met = join_on(own, theirs.drop("reach"), ["other_place", *cube], "left")
+    is_near = F.bool_or(squared_chord(vector(), vector("other_")) <= reach * reach).alias("is_near")
+    judged = met.groupBy(*pairs.columns, "n", *AXES).agg(is_near)
+    return judged.groupBy(pairs.columns).agg(F.expr("sum(if(is_near, n, 0)) / sum(n)").alias("overlap"))
 
 
 def _distinctive_words(place: Column) -> Column:
     """The words that name a region; a remark in brackets names other places."""
-    words = F.regexp_extract_all(F.regexp_replace(place, r"\([^)]*\)?", " "), F.lit(r"\p{L}+"), 0)
+    name = F.regexp_replace(F.regexp_replace(place, r"\([^)]*\)?", " "), _COMPASS_NAME, "$1")
+    words = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
     aliases = F.create_map(*(F.lit(text) for pair in ALIASES.items() for text in pair))
     kept = F.filter(words, lambda word: ~word.isin(GENERIC_WORDS))
     return F.transform(kept, lambda word: F.coalesce(aliases[word], word))
@@ -91,14 +127,16 @@ def _offered() -> Column:
     return F.explode(F.array(F.translate(name, _ACCENTED, _PLAIN), *stumps))
 
 
-def _asked() -> Column:
-    """One row for the name's whole spelling, and one for each short run of words in it."""
+def _with_inner_spellings(names: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each name once per run of its `words` that could be an offered `spelling`, however long.
 
-    def runs(length: int) -> Column:
-        return F.transform("words", lambda _, index: F.array_join(F.slice("words", index + 1, length), " "))
-
-    parts = F.concat(F.array(F.array_join("words", " ")), *map(runs, range(1, _LONGEST_INNER_NAME + 1)))
-    return F.explode(F.array_distinct(F.transform(parts, lambda part: F.translate(part, _ACCENTED, _PLAIN))))
+    An index says, for each word, how long the offered spellings are that begin with it.
+    """
+    index = offers.selectExpr("substring_index(spelling, ' ', 1) as word", "size(split(spelling, ' ')) as n_words")
+    plain = names.withColumn("words", F.transform("words", lambda word: F.translate(word, _ACCENTED, _PLAIN)))
+    starts = salted_join(plain.select("*", F.posexplode("words").alias("start", "word")), index.distinct(), ["word"])
+    spelling = F.array_join(F.slice("words", F.col("start") + 1, F.col("n_words")), " ")
+    return starts.withColumn("spelling", spelling).drop("words", "start", "word", "n_words")
 
 
 def _as_other(places: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.dashboard.queries import current_mart
+from tremorlake.history.reports import current_at
+from tremorlake.history.store import last_load_time
+from tremorlake.layers.models import MART_START, mart_rows, staging_rows
 from tremorlake.learning import blasts, forecast, magnitudes, place_variants, regions
 from tremorlake.sources.dataset import LOOK_BACK_TIME, read_table
 
@@ -41,13 +44,15 @@ def cluster_epicentres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's expected earthquakes in the four weeks after the last stored event."""
-    return forecast.RateModel().forecast(current_mart(spark, data_dir))
+    """Each place's expected earthquakes in the four weeks after the last load."""
+    origin = last_load_time(read_table(spark, data_dir, "quake_history")) or MART_START
+    return forecast.RateModel().forecast(current_mart(spark, data_dir), origin)
 
 
 def backtest_event_rates(spark: SparkSession, data_dir: str, origin: datetime = LOOK_BACK_TIME) -> DataFrame:
-    """The forecast that would have been made at a past moment, next to what then happened."""
-    return forecast.RateModel().backtest(current_mart(spark, data_dir), origin)
+    """The forecast from what had been loaded by a past moment, next to what then happened."""
+    known_then = mart_rows(staging_rows(current_at(read_table(spark, data_dir, "quake_history"), origin)))
+    return forecast.RateModel().backtest(known_then, current_mart(spark, data_dir), origin)
 
 
 def merge_place_variants(spark: SparkSession, data_dir: str) -> DataFrame:

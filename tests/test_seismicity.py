@@ -23,3 +23,10 @@ def test_a_long_chain_of_triggered_shocks_leads_back_to_the_first(spark):
     shocks = [event(f"{n:03}", time=n, mag=9 - n / 100, longitude=180.0, latitude=0.0) for n in range(40)]
     families = aftershocks.trace_families(frame(spark, map(nested, shocks), RECORD_SCHEMA))
     assert tuples_of(families, "id", "root_id", "generation") == [(f"{n:03}", "000", n) for n in range(40)]
+
+
+def test_the_trend_and_the_aftershocks_make_up_all_events_since_1950(data):
+    charted = "from quake_catalog where year(epoch_ms(properties.time)) >= 1950"
+    triggered = data.sql(f"{charted} and id in (select id from ({sql.AFTERSHOCK_FAMILIES}) where generation > 0)")
+    in_trend = sum(n_events for (n_events,) in tuples_of(data.run(queries.main_shock_trend), "n_events"))
+    assert in_trend + len(triggered) == len(data.sql(charted))

@@ -89,6 +89,5 @@ def trace_families(catalog: DataFrame, **rule: float) -> DataFrame:
 
 
 def main_shocks(catalog: DataFrame, **rule: float) -> DataFrame:
-    """The records of the located, measured events that have no parent: the catalogue without aftershocks."""
-    events = epicentres(catalog, "mag", "time")
-    return catalog.join(events.join(find_parents(events, **rule), "id", "left_anti"), "id", "left_semi")
+    """The catalogue without aftershocks. An event that lacks a location or a magnitude has no parent, and stays."""
+    return catalog.join(find_parents(epicentres(catalog, "mag", "time"), **rule), "id", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import arc_km, chord, squared_chord, vector
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.proximity import Grid
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import join_on, salted_join
 from tremorlake.seismicity.epicentres import epicentres
 
 
@@ -17,7 +17,8 @@ def near_duplicates(catalog: DataFrame, max_gap_ms: int = 16_000, max_km: float
 
     An event first looks up which networks that sort after its own have events in the cells around
     it, and then meets only those. So each pair comes up once, and a swarm that one network alone
-    reports gives no candidates at all.
+    reports gives no candidates at all. The visitors of a cell that is crowded all the same are
+    shared among all tasks.
     """
     grid = Grid(side_km=3 * max_km, span_ms=4 * max_gap_ms)
     events = epicentres(catalog, "net", "time")
@@ -26,8 +27,8 @@ def near_duplicates(catalog: DataFrame, max_gap_ms: int = 16_000, max_km: float
     probes = grid.cells_in_reach(events, max_km, F.col("time") - max_gap_ms, F.col("time") + max_gap_ms)
     probes = join_on(probes, others.select("cell", "other_net").distinct(), ["cell"]).where("net < other_net")
     gap, apart = F.abs(F.col("time") - F.col("other_time")), squared_chord(vector(), vector("other_"))
-    pairs = join_on(probes, others, ["cell", "other_net"]).where((gap <= max_gap_ms) & (apart <= chord(max_km) ** 2))
-    return pairs.select(
+    pairs = salted_join(probes, others, ["cell", "other_net"])
+    return pairs.where((gap <= max_gap_ms) & (apart <= chord(max_km) ** 2)).select(
         F.least("id", "other_id").alias("id_a"),
         F.greatest("id", "other_id").alias("id_b"),
         gap.alias("gap_ms"),

@@ -50,7 +50,7 @@ select * from families
 
 _MAIN_SHOCKS = f"""
 select {STAGED_EVENT_LIST} from ({FLATTEN_CATALOG})
-where id in (select id from ({AFTERSHOCK_FAMILIES}) where generation = 0)
+where id not in (select id from ({AFTERSHOCK_FAMILIES}) where generation > 0)
 """
 
 MAIN_SHOCK_TREND = f"with mart as ({mart(_MAIN_SHOCKS)}), {MONTHS_OF_MART}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
@@ -98,5 +99,5 @@ def common_templates(spark: SparkSession) -> DataFrame:
         *((spdx_id, _GNU_NOTICE.format(*parts)) for spdx_id, parts in _GNU.items()),
         *_NOTICES.items(),
     ]
-    rows = ", ".join(["(?, ?)"] * len(templates))
-    return spark.sql(f"select * from values {rows} as t(license, text)", [value for row in templates for value in row])
+    licenses, texts = (F.lit(list(values)) for values in zip(*templates, strict=True))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Mapping
+from html import unescape
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,6 +39,12 @@ def prose(seed: int, n_words: int = 60) -> str:
     return "".join(word + draw.choices([" ", ", ", ".\n"], [12, 1, 1])[0] for word in words).strip()
 
 
+def article_element(html: str) -> str:
+    """The lines of a page's article element, for pages in which every tag ends a line."""
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
     return frame(spark, enumerate(texts), "doc_id bigint, text string")

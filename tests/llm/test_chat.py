@@ -32,7 +32,8 @@ def test_all_paths_are_found_and_ranked_as_by_walking_the_trees(spark):
         paths.sort(key=lambda path: (-sum(known[path[-1]]) / len(known[path[-1]]), -len(path), path[-1]))
         expected += [(conv_id, rank, at, str(n)) for rank, path in enumerate(paths, 1) for at, n in enumerate(path)]
 
-    turns = tuples_of(best_branches(frame(spark, messages, MESSAGES), None), "conv_id", "branch_rank", "position", "text")
+    branches = best_branches(frame(spark, messages, MESSAGES), per_tree=None)
+    turns = tuples_of(branches, "conv_id", "branch_rank", "position", "text")
     assert len(turns) == len(expected) and set(turns) == set(expected)
 
 
@@ -46,7 +47,7 @@ def test_the_best_branch_is_formatted_despite_cycles_orphans_repeats_and_clashin
         (1, None, 3, "user", "no id", 1.0),
         (2, 1, 99, None, None, None),
         (3, 1, 1, "user", "its own parent", None),
-        *((4, number, parent, "user", "in or below a cycle", 1.0) for number, parent in ((1, 2), (2, 3), (3, 1), (4, 3))),
+        *((4, n, parent, "user", "in or below a cycle", 1.0) for n, parent in ((1, 2), (2, 3), (3, 1), (4, 3))),
     ]
     formatted = format_reply_trees(with_clashes(frame(spark, messages, MESSAGES), "leaf_id", "ancestor", "position"))
     assert tuples_of(formatted, "conv_id", "formatted", "loss_spans") == [
@@ -67,7 +68,8 @@ def test_turns_and_loss_text_are_read_back_exactly(spark):
         (None, "assistant", "\\<\\\\|\n"),
     ]
     turns = frame(spark, [(5, *turn) for turn in reversed(in_order)], TURNS)
-    (row,) = rows_of(with_loss_text(format_reply_trees(chain_turns(turns))).withColumn("turns", parse_turns(F.col("formatted"))))
+    formatted = with_loss_text(format_reply_trees(chain_turns(turns)))
+    (row,) = rows_of(formatted.withColumn("turns", parse_turns(F.col("formatted"))))
     assert [(turn["role"], turn["text"]) for turn in row["turns"]] == [turn[1:] for turn in in_order]
     assert row["loss_text"] == "".join(text for _, role, text in in_order if role == "assistant")
     assert row["formatted"].count("<|") == 2 * len(in_order)

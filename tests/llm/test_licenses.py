@@ -52,7 +52,8 @@ def test_cosines_equal_those_of_dense_vectors(spark):
         for name, text in templates[:3]:
             expected |= {(number, name): sum(weight * unit(text).get(term, 0) for term, weight in unit(notice).items())}
     found = template_similarities(
-        frame(spark, enumerate(notices), "notice_id int, notice string"), frame(spark, templates, "license string, text string")
+        frame(spark, enumerate(notices), "notice_id int, notice string"),
+        frame(spark, templates, "license string, text string"),
     )
     assert {row[:2]: row[2] for row in tuples_of(found)} == pytest.approx(dict(expected), abs=1e-6)
 
@@ -87,7 +88,8 @@ def test_files_name_their_licence_or_inherit_the_nearest(spark):
         (repo, path, *outcome) for repo, path, _, *outcome in files * 2
     )
     origins = {row["path"]: row["license_origin"] for row in found}
-    assert [origins[path] for path in ("LICENSE", "src/b.c", None, "src/a.py")] == ["license_file", "notice", "inherited", None]
+    assert [origins[path] for path in ("LICENSE", "src/b.c", None)] == ["license_file", "notice", "inherited"]
+    assert origins["src/a.py"] is None
 
 
 def test_empty_tables(spark):

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import random
-import re
-from html import unescape
 from itertools import product
 
 import numpy as np
 import pytest
 
-from tests.llm.support import assert_bystanders_kept, prose, with_clashes
+from tests.llm.support import article_element, assert_bystanders_kept, prose, with_clashes
 from tests.support import frame, n_shuffles, rows_of, tuples_of
 from tremorlake.llm.corpus import read_table
 from tremorlake.llm.html_blocks import BlockTree
@@ -91,16 +89,14 @@ def test_labels_from_markup_teach_the_corpus_its_own_layout(spark, corpus):
     pages = read_table(spark, corpus.folder, "pages")
     own_model = fit_content_model(label_by_markup(pages.where("page_id < 100")))
     held_out = tuples_of(extract_main_text(pages.where("page_id >= 100"), own_model), "html", "text")
-    assert len(held_out) > 100
-    for html, text in held_out:
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        assert text == "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+    assert len(held_out) > 100 and all(text == article_element(html) for html, text in held_out)
 
 
 def test_nulls_repeats_long_pages_and_clashing_columns(spark, model):
     lines = [f"line {number} of a very long article" for number in range(30_000)]
     long_page = '<nav><a href="/">Home</a></nav><article><p>' + "<p>".join(lines)
-    pages = frame(spark, [(None, ""), ("", ""), ("<br>", ""), made_up_page(0), made_up_page(0), (long_page, "\n".join(lines))], LABELLED)
+    blank = [(None, ""), ("", ""), ("<br>", "")]
+    pages = frame(spark, [*blank, made_up_page(0), made_up_page(0), (long_page, "\n".join(lines))], LABELLED)
     extracted = extract_main_text(with_clashes(pages, "text", "Confidence"), model)
     rows = rows_of(extracted)
     assert [row["text"] for row in rows] == [row["main_text"] for row in rows] and n_shuffles(extracted) == 0

@@ -15,7 +15,8 @@ from tremorlake.llm.mixing import mix_sources, plan_mixture
 
 
 def numbered(spark, n_docs, source, n_partitions=4):
-    return spark.range(n_docs, numPartitions=n_partitions).selectExpr("id as doc_id", f"{source} as source", "'ab' as text")
+    numbers = spark.range(n_docs, numPartitions=n_partitions)
+    return numbers.selectExpr("id as doc_id", f"{source} as source", "'ab' as text")
 
 
 def rates(spark, **by_source):
@@ -27,7 +28,8 @@ def test_rates_lead_to_the_weights_or_to_tempered_sizes(spark):
     docs = frame(spark, rows, "source string, text string")
     named = plan_mixture(docs, {"a": 1, None: 1, "hollow": 5, "absent": 5}, epochs=1.8)
     assert tuples_of(named) == [(None, 1, 10, 0.5, 9.0), ("a", 2, 90, 0.5, 1.0), ("hollow", 2, 0, 0.0, 0.0)]
-    assert [share for _, share in tuples_of(plan_mixture(docs), "source", "target_share")] == pytest.approx([0.25, 0.75, 0])
+    tempered = dict(tuples_of(plan_mixture(docs), "source", "target_share"))
+    assert tempered == pytest.approx({None: 0.25, "a": 0.75, "hollow": 0})
     assert tuples_of(plan_mixture(docs, {}), "rate") == [(0.0,)] * 3
     with pytest.raises(ValueError, match="negative"):
         plan_mixture(docs, {"a": -1})
@@ -50,7 +52,8 @@ def test_counts_are_poisson_and_sources_are_shuffled_together(spark):
 
 def test_any_partitioning_gives_the_same_copies_and_a_higher_rate_only_adds_some(spark):
     def copies(rate, n_partitions):
-        return set(tuples_of(mix_sources(numbered(spark, 500, "'a'", n_partitions), rates(spark, a=rate)), "shuffle_key"))
+        mixed = mix_sources(numbered(spark, 500, "'a'", n_partitions), rates(spark, a=rate))
+        return set(tuples_of(mixed, "shuffle_key"))
 
     assert copies(1.0, 1) == copies(1.0, 5) < copies(1.5, 5)
 

@@ -75,8 +75,8 @@ def test_settings_that_would_miss_links_are_refused():
 
 def test_one_of_each_class_stays_among_nulls_repeats_long_texts_and_clashing_columns(spark):
     opening, ending = prose(1, 60_000), prose(2, 20_000)
-    staying = [(None, "copy"), (None, "copy"), (1, "copy"), (3, None), (4, None), (5, " "), (6, opening), (9, "a"), (9, "b")]
-    staying.append((7, f"{opening} {ending}"))
+    staying = [(None, "copy"), (None, "copy"), (1, "copy"), (3, None), (4, None), (5, " ")]
+    staying += [(6, opening), (7, f"{opening} {ending}"), (9, "a"), (9, "b")]
     going = [(1, "copy"), (2, "COPY"), (2, "COPY"), (3, None), (8, f"{opening} changed {ending}"), (10, "b")]
     docs = with_clashes(frame(spark, staying + going, "doc_id int, text string"), "kept", "signature", "component_id")
     kept = drop_near_duplicates(docs)

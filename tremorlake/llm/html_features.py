@@ -71,6 +71,9 @@ class Pages:
         named = ((kind == MAIN) | (self._mark == CONTENT_MARK)) & forest.gather(story | core, np.logical_or)
         by_name = self._places(self._heaviest(named, self._depth)), len(_PLACES)
         boxed = forest.inherit((kind == BOX) & ~forest.gather(core, np.logical_or), np.logical_or), 2
+        # On a page that names its furniture, the lack of such a name says something.
+        names_parts = _binned(forest.gather((self._furniture & (kind != FORM)).astype(int))[forest.root], (1, 2, 3))
+        is_sole_block = forest.gather((kind == TEXT).astype(int))[forest.parent] == 1, 2
 
         families = [
             (kinds, parent_kind),
@@ -85,6 +88,8 @@ class Pages:
             (is_text, in_furniture, by_story),
             (in_furniture, by_core, by_story),
             (kinds, boxed, links),
+            (in_furniture, by_story, names_parts),
+            (in_furniture, by_core, parent_kind, is_sole_block),
             (in_furniture, by_story, (forest.inherit(kind == HEADLINE, np.logical_or), 2)),
         ]
         rows, n_features = [], 0

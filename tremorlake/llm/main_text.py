@@ -48,7 +48,7 @@ def fit_content_model(
     labelled: DataFrame,
     max_pages: int = MAX_PAGES,
     max_page_bytes: int = MAX_PAGE_BYTES,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     n_steps: int = 80,
 ) -> TreeModel:
     """Train on pages (`html`, `main_text`), where the lines of `main_text` are the blocks that are content.
@@ -57,7 +57,8 @@ def fit_content_model(
     pages, and only the shapes of their trees are collected. Pages with a null `main_text` or
     without HTML are ignored. Trained on nothing, the model keeps all text.
     """
-    sample = sample_pages(labelled.select("html", "main_text").where("main_text is not null"), max_pages, max_page_bytes)
+    labelled = labelled.select("html", "main_text").where("main_text is not null")
+    sample = sample_pages(labelled, max_pages, max_page_bytes)
     inputs = [_whole(F.col("html")), _whole(F.col("main_text"))]
     fields = "nodes binary, is_content array<boolean>"
     shapes = with_computed(sample, inputs, fields, lambda: _labelled_trees).select("nodes", "is_content").toArrow()

@@ -99,7 +99,8 @@ def _poisson_steps(plan: DataFrame) -> DataFrame:
     rate = F.col("rate")
     reach = 9 * F.sqrt(rate) + 10
     rates = plan.groupBy("source").agg(F.max("rate").alias("rate")).where(rate > 0)
-    counts = rates.withColumn("k", F.explode(F.sequence(F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach))))
+    possible = F.sequence(F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach))
+    counts = rates.withColumn("k", F.explode(possible))
 
     of_source = Window.partitionBy("source")
     so_far = of_source.orderBy("k")

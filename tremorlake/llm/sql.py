@@ -13,6 +13,7 @@ def _lower(text: str) -> str:
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_SUSPECT_DOMAIN = f".*[.](([^.]*-)?({'|'.join(SUSPECT_WORDS)})(-[^.]*)?[.].*)"
 
 BASE_QUALITY_COUNTS = f"""
 with split as (
@@ -56,7 +57,9 @@ shingles as (
     from texts, unnest(range(1, greatest(len(words) - 1, 2))) t(s) where len(words) > 0
 ),
 sizes as (select doc_id, count(shingle) as n_shingles from texts left join shingles using (doc_id) group by doc_id),
-shared as (select a.doc_id as a, b.doc_id as b, count(*) as n from shingles a join shingles b using (shingle) group by all),
+shared as (
+    select a.doc_id as a, b.doc_id as b, count(*) as n from shingles a join shingles b using (shingle) group by all
+),
 links as (
     select a, b from shared join sizes x on x.doc_id = a join sizes y on y.doc_id = b
     where 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
@@ -70,7 +73,7 @@ URL_VERDICTS = f"""
 with urls as (
     select page_id, {_lower("regexp_extract(url, '://([^/?#]*)', 1)")} as host,
         coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') as path,
-        nullif(regexp_extract('.' || host, '.*[.](([^.]*-)?({"|".join(SUSPECT_WORDS)})(-[^.]*)?[.].*)', 1), '') as listed
+        nullif(regexp_extract('.' || host, '{_SUSPECT_DOMAIN}', 1), '') as listed
     from pages
 ),
 rules(verdict, domain, prefix) as (

@@ -305,7 +305,8 @@ def test_the_stage_of_a_killed_load_is_listed_as_unused(spark, history):
 
 def test_mending_leaves_each_id_its_newest_version(data):
     def rank(row):
-        return [(row[name] is not None, row[name]) for name in ("properties_updated", "is_valid", "valid_from", *EVENT_COLUMNS)]
+        order = ["properties_updated", "is_valid", "valid_from", *EVENT_COLUMNS]
+        return [(row[name] is not None, row[name]) for name in order]
 
     expected, now = load_one_by_one(data.sql("from quake_history"), staged_batches(data)), at("2024-07-01T05:00")
     for rows in grouped(expected, "id").values():

@@ -145,7 +145,8 @@ def test_a_file_in_parts_loads_whole_and_in_order_with_one_part_per_trigger(spar
     inbox = Inbox(spark, f"{tmp_path}/inbox")
     loader = FeedLoader(History(spark, f"{tmp_path}/history"), inbox, f"{tmp_path}/loader")
     history = loader.drain(inbox.arrivals(files_per_trigger=1))
-    assert tuples_of(history, "id", "properties_mag", "is_valid") == [("a", None, False), ("a", 2, True), ("b", None, True)]
+    versions = tuples_of(history, "id", "properties_mag", "is_valid")
+    assert versions == [("a", None, False), ("a", 2, True), ("b", None, True)]
     assert tuples_of(loader.quarantined(), "line") == [("<html>",)]
 
 
@@ -171,7 +172,8 @@ def test_alerts_keep_one_reading_per_id_and_open_only_the_buckets_of_a_batch(spa
         return {"row_id": row_id, "loaded_at": at("2024-01-01")} | event(event_id, updated=row_id, mag=mag)
 
     stream, first = StrongEventAlerts(spark, f"{tmp_path}/job"), [reading(n, f"id{n}", 1.0) for n in range(20)]
-    stored, opened = opened_by_second_batch(stream, "staged_rows", first, [reading(99, "id7", 6.0)], tmp_path, monkeypatch)
+    second = [reading(99, "id7", 6.0)]
+    stored, opened = opened_by_second_batch(stream, "staged_rows", first, second, tmp_path, monkeypatch)
     assert len(stored) > 10 and len(opened) == 1
     assert stream.table.read().count() == 20 and tuples_of(stream.read(), "id", "action") == [("id7", "raised")]
 

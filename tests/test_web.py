@@ -83,7 +83,8 @@ def test_a_week_above_the_row_limit_lands_completely_or_not_at_all(spark, tmp_pa
     records = [(at(time), nested(event(time, time=ms(time)))) for time in times]
 
     def get(url):
-        start, end = (datetime.fromisoformat(parse_qs(url.partition("?")[2])[f"{end}time"][0]) for end in ("start", "end"))
+        asked = parse_qs(url.partition("?")[2])
+        start, end = (datetime.fromisoformat(asked[name][0]) for name in ("starttime", "endtime"))
         found = [record for time, record in records if start <= time <= end]
         if "/count?" in url:
             return 200, str(len(found))
@@ -91,7 +92,8 @@ def test_a_week_above_the_row_limit_lands_completely_or_not_at_all(spark, tmp_pa
         return (400, None) if refused else (200, json.dumps({"features": found}))
 
     history, zone = History(spark, f"{tmp_path}/history"), LandingZone(spark, f"{tmp_path}/landing")
-    arguments = history, zone, WebService(spark, URL, get=get, row_limit=2), "2023-02-01", "2023-02-08", at("2023-03-01")
+    limited = WebService(spark, URL, get=get, row_limit=2)
+    arguments = history, zone, limited, "2023-02-01", "2023-02-08", at("2023-03-01")
     if failing:
         with pytest.raises(ServiceError, match="did not deliver 1 of"):
             loads.reload_range(*arguments)

@@ -162,7 +162,7 @@ class History:
         inserted: DataFrame,
         **notes: str,
     ) -> None:
-        """Pass the shelves of `valid` that hold the `ids` through `change`; the first write takes all inherited rows."""
+        """Pass the shelves of `valid` that hold the `ids` through `change`; a first write takes all inherited rows."""
         touched = self._shelves_with(head, valid, ids)
         if head.number:
             rewritten = change(self.table.rows(head, touched))

@@ -80,7 +80,7 @@ class Lake:
         return checks.watermarks(self.history.read(), self.layers)
 
     def gather(self, min_folders: int = 16) -> int:
-        """Upkeep, for a time when no other job runs: rewrite the partitions that lie in many folders, and count them."""
+        """Upkeep, while no other job runs: rewrite the partitions that lie in many folders, and count them."""
         tables = (self.zone.listing, self.history.table, self.quarantine, *self.layers.values())
         return sum(len(table.gather(min_folders)) for table in tables)
 

@@ -44,7 +44,7 @@ def layer_tables(spark: SparkSession, folder: str, layers: Sequence[Layer] = LAY
 
 
 def published_mart(spark: SparkSession, root: str, environment: str = "dev") -> Publication:
-    """`<root>/<environment>/published/mart`: plain Parquet by `event_month`, with the last mart that passed its tests."""
+    """`<root>/<environment>/published/mart`: the last mart that passed, as plain Parquet by `event_month`."""
     folder = f"{root}/{environment}"
     return Publication(layer_table(spark, f"{folder}/{MART.name}", MART), f"{folder}/published", MART.name)
 

@@ -48,7 +48,7 @@ def unite_variants(mart: DataFrame, max_km: float = 600.0, min_overlap: float =
     grid = Grid(side_km=max_km, span_ms=1)
     located = places.where("x is not null").withColumns({"words": _distinctive_words(F.col("place")), "time": F.lit(0)})
 
-    offers = located.select("place", "n_events", *AXES, "spread", grid.cell().alias("cell"), _offered().alias("spelling"))
+    offers = located.select(*places.columns, grid.cell().alias("cell"), _offered().alias("spelling"))
     leaders = greatest_per_key(offers.where("spelling != ''"), ["cell", "spelling"], ["n_events", "place"])
     asking = grid.cells_in_reach(_with_inner_spellings(located.drop("spread"), leaders), max_km, F.lit(0), F.lit(0))
     spelled_alike = join_on(asking, _as_other(leaders), ["cell", "spelling"]).where(

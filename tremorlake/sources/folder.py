@@ -41,7 +41,8 @@ class Deliveries(ABC):
 
     def _described(self, parts: DataFrame, *more: str) -> DataFrame:
         file_id, path, landed_us = self._identity()
-        landed_at, day = F.timestamp_add("MICROSECOND", landed_us, moment(EPOCH)), floor_div(landed_us, 1000 * MS_PER_DAY)
+        landed_at = F.timestamp_add("MICROSECOND", landed_us, moment(EPOCH))
+        day = floor_div(landed_us, 1000 * MS_PER_DAY)
         return parts.select(file_id, path, landed_at, day, *more).toDF("file_id", "path", "landed_at", "day", *more)
 
     @abstractmethod

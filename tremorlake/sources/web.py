@@ -111,6 +111,6 @@ class WebService:
                         row = batch.take([index]).append_column("http_status", pa.array([status], pa.int32()))
                         yield row.append_column("body", pa.array([body], pa.string()))
 
-        requests = windows.withColumns({f"{end}_date": F.col(f"window_{end}").cast("string") for end in ("start", "end")})
+        requests = windows.selectExpr("*", "string(window_start) as start_date", "string(window_end) as end_date")
         schema = StructType(list(requests.schema)).add("http_status", "integer").add("body", "string")
         return requests.repartition(self.connections).mapInArrow(download, schema)

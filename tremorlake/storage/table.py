@@ -160,7 +160,7 @@ class Table:
         self.merge_into(head, touched, rows, replacing, notes)
 
     def merge_into(
-        self, base: Snapshot, touched: Collection[str], rows: DataFrame, replacing: DataFrame, notes: Notes | None = None
+        self, base: Snapshot, touched: set[str], rows: DataFrame, replacing: DataFrame, notes: Notes | None = None
     ) -> None:
         """As `merge`, for a caller that has found the `touched` partitions of `base` already."""
         if touched:

@@ -55,7 +55,7 @@ class ActivityBursts(TableStream):
         head, earliest = self.table.head(), F.min("earliest")
         first_period, start, end = reach.agg(period_of(date_of(earliest)), earliest, F.max("latest")).first()
         periods = {period for period in self.table.partitions(head) if first_period and period >= first_period}
-        in_range = self.table.scan(head, periods).where((F.col("last") >= F.lit(start)) & (F.col("first") <= F.lit(end)))
+        in_range = self.table.scan(head, periods).where((F.col("last") >= start) & (F.col("first") <= end))
         near = materialize(join_on(in_range, reach, ["place"]).where("last >= earliest and first <= latest"))
         runs = self._runs(spans.union(near.select(spans.columns)))
         self.table.merge_into(head, self.table.partitions_of(near), runs, near.select("place", "first"), progress)

@@ -42,9 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(packed, plan_mixture(docs)).select("row.*")
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Place every row in a shard by its id, keeping the shuffled order within each file. Adds or replaces `shard`."""
-    return write_shards(assign_shards(docs, N_SHARDS), new_folder(spark, "shards"))
+    return write_shards(assign_shards(docs, N_SHARDS), output or new_folder(spark, "shards"))
 
 
 STAGES = [
@@ -56,11 +56,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the corpus's documents, and return the shards as read from the new folder `output`.
 
     Each result is written as Parquet in the shared checkpoint folder and read again, so a lost
-    executor repeats work of one stage only. All but the shards are removed at the end.
+    executor repeats work of one stage only. These tables are removed at the end. Without `output`,
+    the shards stay in that folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
@@ -68,4 +69,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             with owning_results(spark):
                 docs = scratch.keep(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+        return last(spark, docs, sf_dir, output)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorlake.llm.columns import let
+from tremorlake.functions.binding import let
 
 REPEAT_WINDOW = 5
-_WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = r"[#*$%&|<>]+"
+_WHITE_SPACE = " \t\n\v\f\r"
+# Patterns over a text in which each word has one space before and after it. Whole-text patterns run
+# in compiled loops, several times faster than a lambda that Spark interprets for each word.
+_WINDOW = f" (?=({' '.join(['[^ ]+'] * REPEAT_WINDOW)}) )[^ ]+"
+_ECHO = r" ([^ ]+)(?= \1 )"
 
 # What a rule may test, as (numerator, denominator) among the counts.
 _RATIOS = {
@@ -37,28 +40,32 @@ def text_counts(text: Column) -> Column:
     - `n_echo_words`: words equal to the word before.
     """
     text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
 
-    def counts(words: Column, joined: Column, lines: Column) -> Column:
+    def views(spaced: Column) -> Column:
+        return F.struct(
+            spaced.alias("spaced"),
+            (F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))).alias("n_spaces"),
+            F.regexp_replace(spaced, "[ a-z]+", "").alias("unusual"),
+            lines.alias("lines"),
+        )
+
+    def counts(of: Column) -> Column:
         values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(joined),
-            "n_symbols": _matched_chars(joined, _SYMBOLS),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
-            "n_lines": F.size(lines),
-            "n_capitals": _matched_chars(joined, r"\p{Lu}+"),
-            "n_non_letters": _matched_chars(joined, r"[^\p{L}\p{M}]+"),
-            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+            "n_words": of.n_spaces - 1,
+            "word_chars": F.length(of.spaced) - of.n_spaces,
+            "n_symbols": _n_chars_among(of.unusual, "#*$%&|<>"),
+            "n_dup_lines": F.size(of.lines) - F.size(F.array_distinct(of.lines)),
+            "n_repeat_words": let(F.regexp_extract_all(of.spaced, F.lit(_WINDOW)), _words_in_repeats),
+            "n_lines": F.size(of.lines),
+            "n_capitals": _n_chars_among(of.unusual, r"\p{Lu}"),
+            "n_non_letters": F.length(of.unusual) - _n_chars_among(of.unusual, r"\p{L}\p{M}"),
+            "n_echo_words": F.regexp_count(of.spaced, F.lit(_ECHO)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(
-        F.regexp_extract_all(text, F.lit(_WORD), 0),
-        lambda words: let(
-            F.array_join(words, ""), lambda joined: let(all_lines, lambda lines: counts(words, joined, lines))
-        ),
-    )
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return let(let(F.regexp_replace(padded, r"\s(?:\s+|(?<! ))", " "), views), counts)
 
 
 def features() -> dict[str, Column]:
@@ -67,15 +74,8 @@ def features() -> dict[str, Column]:
     return shares | {"n_words": F.col("n_words").cast("double")}
 
 
-def _matched_chars(text: Column, pattern: str) -> Column:
-    return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
-
-
-def _windows(words: Column) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        first_words, lambda word, at: F.concat_ws(" ", word, *(words[at + step] for step in range(1, REPEAT_WINDOW)))
-    )
+def _n_chars_among(text: Column, wanted: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{wanted}]+", ""))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -18,11 +18,6 @@ _PIECE_BYTES = 4 * 2**20
 BatchFunction = Callable[..., Sequence]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even if `body` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly `struct` as columns.
 
@@ -43,7 +38,7 @@ def with_computed(
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
-    def computed(batches):
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
         for batch in batches:
             for piece in _pieces(batch):
@@ -52,7 +47,7 @@ def with_computed(
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     # Declared nondeterministic only so that a later filter does not run it a second time.
-    function = F.arrow_udf(computed, schema, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(computed, schema).asNondeterministic()
     (packed,) = spare_names(rows.columns, "packed")
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     return _unpacked(rows.withColumn(packed, function(arguments)), packed)

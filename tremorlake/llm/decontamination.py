@@ -15,8 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import let
 from tremorlake.functions.names import column
-from tremorlake.llm.columns import BatchFunction, let, with_computed
+from tremorlake.llm.columns import BatchFunction, with_computed
 from tremorlake.storage.scratch import materialize
 
 WINDOW_WORDS = 10

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import let
 from tremorlake.functions.names import column, spare_names
-from tremorlake.llm.columns import let
 from tremorlake.llm.license_templates import PROPRIETARY
 from tremorlake.operators.skew import greatest_per_key, salted_join
 from tremorlake.storage.scratch import Scratch, materialize
@@ -18,7 +18,9 @@ UNRECOGNISED = "NOASSERTION"
 _BROADCAST_WEIGHTS = 1_000_000
 
 # LICENSE, COPYING.LESSER, LICENSE-MIT, MIT-LICENSE.txt and the like, but not license.py.
-_LICENSE_FILE = r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?\z"
+_LICENSE_FILE = (
+    r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?\z"
+)
 # Words without which a line is not part of a notice, in lower case.
 _CUES = (
     "licens", "licenc", "copyright", "rights reserved", "permission", "permit", "redistribut", "software",
@@ -58,7 +60,8 @@ def scan_licenses(
     own_repo, folder, is_license, notices, evidence = own
     location = F.coalesce(column(path), F.lit(""))
     read = (
-        files.withColumns({own_repo: column(repo), folder: _folder(location), is_license: location.rlike(_LICENSE_FILE)})
+        files.withColumns({own_repo: column(repo), folder: _folder(location)})
+        .withColumn(is_license, location.rlike(_LICENSE_FILE))
         .withColumn(notices, F.explode(F.array(_notices(column(text), F.col(is_license)))))
         .withColumn(evidence, F.when(F.size(notices) > 0, F.unhex(F.sha2(F.to_json(notices), 256))))
     )
@@ -143,10 +146,11 @@ def _term_counts(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
 def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The `license` and its `similarity` for each `evidence`: a distinct set of notices."""
     with Scratch(files.sparkSession) as scratch:
-        distinct = files.where("evidence is not null").select("evidence", F.explode("notices").alias("notice")).distinct()
+        distinct = files.select("evidence", F.explode("notices").alias("notice")).distinct()
         notices = scratch.keep(distinct.withColumn("notice_id", F.unhex(F.md5("notice"))))
         scores = template_similarities(notices.select("notice_id", "notice").distinct(), templates)
-        scores = scores.where(F.col("similarity") >= min_similarity).withColumn("grants", F.col("license") != PROPRIETARY)
+        scores = scores.where(F.col("similarity") >= min_similarity)
+        scores = scores.withColumn("grants", F.col("license") != PROPRIETARY)
         order = ["grants", "similarity", "license"]
         scored = salted_join(notices.drop("notice"), greatest_per_key(scores, ["notice_id"], order), ["notice_id"])
         return materialize(greatest_per_key(scored, ["evidence"], order).select("evidence", "grants", *_FOUND))

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import article_element, assert_bystanders_kept, prose, with_clashes
 from tests.support import frame, n_shuffles, rows_of, tuples_of
 from tremorlake.llm.corpus import read_table
-from tremorlake.llm.html_blocks import BlockTree
+from tremorlake.llm.html_blocks import FURNITURE_MARK, BlockTree
 from tremorlake.llm.main_text import extract_main_text, fit_content_model, label_by_markup
 from tremorlake.llm.tree_model import Forest, TreeModel
 
@@ -64,6 +64,21 @@ def test_text_blocks(html, blocks):
     assert BlockTree(html).texts == blocks
 
 
+@pytest.mark.parametrize(
+    ("start_tag", "is_furniture"),
+    [
+        ("<DIV CLASS=cookieNotice>", True),
+        ("<div id='ad300x250'>", True),
+        ('<p style="display: none">', True),
+        ("<section hidden>", True),
+        ('<div class="post tag-social has-sidebar download css-1ad3f" title="comments">', False),
+        ('<h2 id="social-effects">', False),
+    ],
+)
+def test_names_mark_furniture(start_tag, is_furniture):
+    assert (BlockTree(start_tag).nodes[1][3] == FURNITURE_MARK) == is_furniture
+
+
 def test_message_passing_gives_the_marginals_of_summing_over_all_states():
     draw = np.random.default_rng(1)
     parent, depth = np.array([0, 0, 1, 1, 0, 4, 6, 7, 7]), np.array([0, 1, 2, 2, 1, 2, 0, 0, 1])

@@ -40,7 +40,8 @@ _UNSEEN_TAGS = (*_RAW_TAGS, "noscript", "template", "svg", "iframe", "object", "
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that name menus, footers, sidebars, notices, adverts, forms or comments.
+_NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop"])
+# Words in those attributes that name menus, footers, sidebars, notices, adverts, forms or comments.
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
     footer foot contentinfo copyright legal
@@ -62,7 +63,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# Names such as 'has-sidebar' or 'tag-social' do not say what an element is, nor do letters within a generated code.
+_NAME_WORD = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*|\d[^\W_]*|([A-Z]?[a-z]+|[A-Z]+)")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNSEEN_TAGS}
 
@@ -118,7 +120,7 @@ class BlockTree:
         while (innermost := self._open[-1][0]) == "p" or innermost in _ENDED_BY.get(tag, ()):
             self._close(innermost)
         if len(self._open) < _MAX_DEPTH:
-            mark = max(_MARK_OF.get(tag, UNMARKED), _mark(attributes) if attributes else UNMARKED)
+            mark = max(_MARK_OF.get(tag, UNMARKED), _mark(tag, attributes) if attributes else UNMARKED)
             self.nodes.append((self._open[-1][1], len(self._open), _KIND_OF[tag], mark, 0, 0))
             self._open.append((tag, len(self.nodes) - 1))
             self._n_open[tag] += 1
@@ -140,13 +142,14 @@ def _decoded(written: str) -> str:
         return unescape(re.sub(r"&#\d{99,};?", "\ufffd", written))
 
 
-def _mark(attributes: str) -> int:
-    words = set()
+def _mark(tag: str, attributes: str) -> int:
+    # The id of a heading is usually made from its text.
+    words, naming = set(), _NAMING_ATTRIBUTES - {"id"} if _KIND_OF[tag] in (HEADLINE, HEADING) else _NAMING_ATTRIBUTES
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and _NOT_SHOWN.search(value):
             return FURNITURE_MARK
-        if name in ("class", "id", "role", "itemprop"):
+        if name in naming:
             words.update(map(str.lower, _NAME_WORD.findall(value)))
     if words & _FURNITURE_WORDS:
         return FURNITURE_MARK

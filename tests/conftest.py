@@ -17,11 +17,7 @@ DEFAULT_DATA_SETS = ["awkward", "sf0.001"]
 # Thousands of tiny jobs: quick compilation and cheap process starts pay off, peak speed does not.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 LINUX_JVM_OPTIONS = f"{JVM_OPTIONS} -Djdk.lang.Process.launchMechanism=VFORK"
-QUICK_START = {
-    "spark.driver.extraJavaOptions": LINUX_JVM_OPTIONS if sys.platform == "linux" else JVM_OPTIONS,
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-}
+QUICK_START = {"spark.driver.extraJavaOptions": LINUX_JVM_OPTIONS if sys.platform == "linux" else JVM_OPTIONS}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -7,13 +7,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs the same wide projections several times, and the default of 100 evicts them in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs; under spark-submit, leave `master` to the cluster."""
-    builder = SparkSession.builder.appName("tremorlake").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tremorlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.names import column
@@ -27,7 +27,7 @@ from tremorlake.llm.collisions import Tile
 from tremorlake.llm.columns import with_computed
 from tremorlake.llm.minhash import SKETCH_FIELDS, Similarity, sketches
 from tremorlake.operators.graphs import connected_components
-from tremorlake.operators.skew import filter_by_ids, hot_keys, join_on, salted_join
+from tremorlake.operators.skew import filter_by_ids, full_width, hot_keys, join_on, salted_join
 from tremorlake.storage.scratch import Scratch, materialize
 
 # A block holds about this many nodes, or fewer if they have more than a thousand shingles.
@@ -176,16 +176,21 @@ class _InvertedJoin:
         def links(rows: pa.Table) -> pa.Table:
             return Tile(rows, similarity, least_matches).links()
 
-        matched = self._keep(tiles.groupBy(_TILE).applyInArrow(rows_with_a_match, tiles.schema))
+        matched = self._keep(_by_tile(tiles).applyInArrow(rows_with_a_match, tiles.schema))
         texts = filter_by_ids(self._docs, F.col("doc_id"), matched.select("doc_id")).distinct()
         with_texts = matched.join(texts.hint("merge"), ["doc_id", "text_hash"])
-        return self._keep(with_texts.groupBy(_TILE).applyInArrow(links, "a bigint, b bigint"))
+        return self._keep(_by_tile(with_texts).applyInArrow(links, "a bigint, b bigint"))
 
     def _n_blocks(self, counted: Column) -> Column:
         shingles = F.sum(F.when(counted, F.greatest("n_shingles", F.lit(_NODE_SHINGLES))).otherwise(0))
         return F.ceil(shingles / (_NODE_SHINGLES * self._block_nodes))
 
 
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """A tile is far more work than its bytes suggest, so the number of tasks is not left to adaptive execution."""
+    return rows.repartition(full_width(rows.sparkSession), *_TILE).groupBy(_TILE)
+
+
 def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 

@@ -276,9 +276,9 @@ def test_a_small_batch_reads_whole_rows_only_from_its_own_shelves(spark, history
     read_whole = set()
 
     def watch(name, step):
-        def watched(stored, other):
+        def watched(stored, *others):
             read_whole.update(file.split("/")[-2] for file in stored.inputFiles())
-            return step(stored, other)
+            return step(stored, *others)
 
         monkeypatch.setattr(versions, name, watched)
 

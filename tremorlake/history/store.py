@@ -102,10 +102,11 @@ class History:
             names = [name for name in BATCH if name in delivered.columns]
             delivered = versions.in_batches(join_on(delivered, new, names, "left_semi"))
 
-            current = self._valid_near(head, delivered)
+            ids = versions.stored_ids(delivered)
+            current = self._valid_near(head, ids)
             if guarded:
                 delivered = materialize(versions.drop_stale_rows(current, delivered))
-            changes = materialize(versions.plan_changes(current, delivered))
+            changes = materialize(versions.plan_changes(current, delivered, ids))
             new_ledger = f"ledgers/{unique_name()}"
             ledger.unionByName(new).hint("rebalance").write.parquet(f"{self.table.path}/{new_ledger}")
             inserted = versions.new_versions(delivered, changes)
@@ -117,9 +118,10 @@ class History:
         This is for changes worked out from the history as it is, which need no entry in the ledger.
         """
         head, delivered = self.table.head(), versions.in_batches(rows.withColumn("loaded_at", moment(now)))
-        current = self._valid_near(head, rows.select("id").union(withdrawn.select("id")))
         with owning_results(self.spark):
-            changes = materialize(versions.plan_changes(current, delivered))
+            ids = versions.stored_ids(rows)
+            current = self._valid_near(head, ids.union(withdrawn.select("id")))
+            changes = materialize(versions.plan_changes(current, delivered, ids))
             closings = versions.closings(changes).unionByName(versions.withdrawals(withdrawn, now))
             self._close_and_insert(head, current, closings, versions.new_versions(delivered, changes))
 
@@ -143,10 +145,10 @@ class History:
 
     def _valid_near(self, head: Snapshot, ids: DataFrame) -> DataFrame:
         """The valid versions on the shelves that hold any of the `ids`. The search reads no other column."""
-        return self._valid(head, self._shelves_with(head, self._valid(head), ids.select("id").distinct()))
+        return self._valid(head, self._shelves_with(head, self._valid(head), ids))
 
     def _shelves_with(self, head: Snapshot, valid: DataFrame, ids: DataFrame) -> set[str]:
-        return self.table.partitions_of(join_on(valid, ids, ["id"], "left_semi")) if head.folders else set()
+        return self.table.partitions_of(salted_join(valid, ids, ["id"], "left_semi")) if head.folders else set()
 
     def _close_and_insert(
         self, head: Snapshot, valid: DataFrame, closings: DataFrame, inserted: DataFrame, **notes: str

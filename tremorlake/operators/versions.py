@@ -21,20 +21,28 @@ from tremorlake.functions.content import fingerprint, only_value
 from tremorlake.functions.epoch import moment
 from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
 from tremorlake.schema import EVENT_COLUMNS, MOMENT
+from tremorlake.storage.scratch import materialize
 
 BATCH = ["loaded_at", "batch_id"]
 
 
-def plan_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
+def stored_ids(rows: DataFrame) -> DataFrame:
+    """The distinct ids, written down. With their size known, Spark broadcasts a small batch's ids in time."""
+    return materialize(rows.select("id").distinct())
+
+
+def plan_changes(current: DataFrame, delivered: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The exceptions to 'stored versions stay, and delivered rows become valid versions', per id and batch.
 
     Stored versions count as a first batch with a null `loaded_at`. Delivered rows that are
     `already_valid` are not inserted. Versions close at `next_load`, except those with the content
     `spared`, which the next batch repeats; they last until `load_after_next`. A load of new events
-    has no exceptions, so its wide rows are not shuffled for the join with them.
+    has no exceptions, so its wide rows are not shuffled for the join with them. `ids` are the
+    `stored_ids` of the delivered rows, if the caller has them.
     """
     # A stored hash_value may come from an earlier loader, so it is never compared with a new one.
-    stored = join_on(current.select("id", fingerprint().alias("content")), delivered.select("id").distinct(), ["id"])
+    contents = current.select("id", fingerprint().alias("content"))
+    stored = salted_join(contents, stored_ids(delivered) if ids is None else ids, ["id"], "left_semi")
     sightings = delivered.select("id", fingerprint().alias("content"), *BATCH).unionByName(_as_first_batch(stored))
 
     in_order, only_content = Window.partitionBy("id").orderBy(*BATCH), F.col("only_content")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.operators.shaping import conform, no_rows, require_filled
-from tremorlake.operators.skew import join_on
+from tremorlake.operators.skew import salted_join
 from tremorlake.storage.files import Files, unique_name
 from tremorlake.storage.folders import read_folders, write_partitioned
 
@@ -156,7 +156,8 @@ class Table:
         """
         head, touched = self.head(), set()
         if head.number:
-            touched = self.partitions_of(join_on(self.scan(head, within), replacing, replacing.columns, "left_semi"))
+            replaced = salted_join(self.scan(head, within), replacing, replacing.columns, "left_semi")
+            touched = self.partitions_of(replaced)
         self.merge_into(head, touched, rows, replacing, notes)
 
     def merge_into(
@@ -164,7 +165,7 @@ class Table:
     ) -> None:
         """As `merge`, for a caller that has found the `touched` partitions of `base` already."""
         if touched:
-            rows = join_on(self.rows(base, touched), replacing, replacing.columns, "left_anti").unionByName(rows)
+            rows = salted_join(self.rows(base, touched), replacing, replacing.columns, "left_anti").unionByName(rows)
         self.swap(base, touched, rows, notes)
 
     def gather(self, min_folders: int = 16) -> set[str]:

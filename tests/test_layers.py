@@ -208,14 +208,21 @@ def test_a_stopped_publication_is_made_good_by_the_next_run(run, tmp_path, monke
         run(SECOND_STATE)
     assert plainly_read(tmp_path) == [("moving", 2.0, 1), ("still", 1.0, 3)]
 
-    def move_all_but_the_last(files, source, target, move=Files.move):
-        if target.endswith("published/mart"):
-            raise Stop
-        move(files, source, target)
+    def run_without_moving_into_place(origins, move=Files.move):
+        def failing(files, source, target):
+            if target.endswith("published/mart") and any(origin in source for origin in origins):
+                raise Stop
+            move(files, source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Files, "move", move_all_but_the_last)
-        run(SECOND_STATE)
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Files, "move", failing)
+            run(SECOND_STATE)
+
+    run_without_moving_into_place(["/incoming/"])
+    assert plainly_read(tmp_path) == [("moving", 2.0, 1), ("still", 1.0, 3)]
+
+    # A job that is killed cannot move the old edition back either.
+    run_without_moving_into_place(["/incoming/", "/replaced/"])
     run(SECOND_STATE)
     assert plainly_read(tmp_path) == [("moving", 3.0, 2), ("still", 1.0, 3)]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 from typing import Any
 
 from tremorlake.storage.files import Files, unique_name
@@ -19,7 +20,7 @@ class Publication:
     A new edition is prepared beside it and then renamed into place, so readers find the old rows or
     the new ones and never a mix. Only changed partitions are written; the others move over from the
     old edition, which is kept below `<parent>/replaced`. During those renames the folder is
-    missing, and if the job stops just then, the next `update` writes it anew.
+    missing. If one fails, they are undone; if the job is killed, the next `update` writes the folder anew.
     """
 
     def __init__(self, table: Table, parent: str, name: str):
@@ -48,11 +49,14 @@ class Publication:
                 self.table.scan(wanted).write.parquet(new)
             self._files.create_text(f"{new}/{_MARKER}", json.dumps({"snapshot": wanted.number, "run": run}))
 
-            if shown.number:
-                self._files.move(self.folder, old)
-            for unchanged in self.table.partitions(wanted) - changed:
-                self._files.move(f"{old}/{column}={unchanged}", f"{new}/{column}={unchanged}")
-            self._files.move(new, self.folder)
+            unchanged = [f"{column}={value}" for value in self.table.partitions(wanted) - changed]
+            moves = [(self.folder, old)] if shown.number else []
+            moves += [(f"{old}/{name}", f"{new}/{name}") for name in unchanged]
+            with ExitStack() as undo:
+                for source, target in (*moves, (new, self.folder)):
+                    self._files.move(source, target)
+                    undo.callback(self._files.move, target, source)
+                undo.pop_all()
 
     def unused_folders(self) -> list[str]:
         """Replaced editions, and what killed runs have left, for a retention job to expire."""

@@ -131,8 +131,9 @@ class _Counter:
         self._known: dict[bytes, int] = {}
 
     def count_texts(self, texts: pa.BinaryArray) -> Sequence:
+        texts = texts.cast(pa.large_binary())
         _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
         word_ends = self._word_ends(content[bounds[0] : bounds[-1]])
         cuts = np.sort(np.concatenate([bounds, bounds[0] + word_ends]), kind="stable")
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])

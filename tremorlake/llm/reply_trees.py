@@ -13,7 +13,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Read linear conversations (`conv_id`, `turn`, `role`, `text`) as trees with one branch.
 
     Every row, repeated ones too, replies to the row before it. Rows go by turn, a null turn last,
-    and ties by role and text. The messages have no scores.
+    and ties by role and text. The messages have no scores. A conversation is numbered by one task,
+    as it will be one row once it is formatted.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")

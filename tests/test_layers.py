@@ -122,8 +122,9 @@ def test_a_failed_test_keeps_the_last_good_tables_published(run, caplog, stop_on
     assert [check.status for check in bad.checks[-2:]] == (["skipped"] * 2 if stop_on_failure else ["pass", "fail"])
 
 
-def test_a_null_in_staging_publishes_nothing(run):
-    bad = run([STILL | {"hash_value": None}])
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_a_null_in_staging_publishes_nothing(run, full_refresh):
+    bad = run([STILL | {"hash_value": None}], full_refresh=full_refresh)
     assert [check.status for check in bad.checks] == ["pass", "pass", "fail"] + ["pass"] * 4
     with pytest.raises(MissingTable):
         published(bad)

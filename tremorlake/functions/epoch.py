@@ -11,8 +11,8 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 24 * MS_PER_HOUR
 EPOCH = datetime(1970, 1, 1)
 
-# Before there were seismographs, a century holds fewer events than a year does since.
-_YEARLY_PERIODS_FROM = 1900
+# Before this, the records are so sparse that the service returns them all in one answer.
+_YEARLY_PERIODS_FROM = 1950
 _MONTHLY_PERIODS_FROM = 2020
 
 

@@ -21,6 +21,7 @@ from tremorlake.functions.names import column
 from tremorlake.llm.columns import with_computed
 from tremorlake.llm.html_blocks import TEXT, BlockTree
 from tremorlake.llm.html_features import Pages
+from tremorlake.llm.sampling import lowest_draws
 from tremorlake.llm.tree_model import TreeModel, fit_tree_model
 
 MAX_PAGES, MAX_PAGE_BYTES = 2000, 200_000
@@ -32,9 +33,9 @@ _FURNITURE, _CONTENT, _MIXED = _STATES
 def sample_pages(
     pages: DataFrame, max_pages: int, max_page_bytes: int = MAX_PAGE_BYTES, html: str = "html"
 ) -> DataFrame:
-    """At most `max_pages` pages of at most `max_page_bytes`, chosen by the hash of their HTML."""
-    fitting = pages.where(F.octet_length(column(html)).between(1, max_page_bytes))
-    return fitting.orderBy(F.xxhash64(column(html))).limit(max_pages)
+    """At most `max_pages` different pages of at most `max_page_bytes`, chosen by the hash of their HTML."""
+    fits = F.octet_length(column(html)).between(1, max_page_bytes)
+    return lowest_draws(pages, F.when(fits, F.xxhash64(column(html))), max_pages)
 
 
 def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tremorlake.functions.names import column
 from tremorlake.llm.columns import with_fields
 from tremorlake.llm.decision_list import DecisionList, learn_decision_list
+from tremorlake.llm.sampling import lowest_draws
 from tremorlake.llm.text_statistics import features, text_counts
+from tremorlake.storage.scratch import Scratch
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -32,10 +34,12 @@ def fit_quality_rules(
         .where("lowest = highest")
         .select("doc_id", (F.col("lowest").cast("int") == 0).alias("poor"), F.xxhash64("doc_id").alias("draw"))
     )
-    chosen = agreed.join(docs, "doc_id", "left_semi").orderBy("draw", "doc_id").limit(max_examples)
-    measured = with_fields(docs.join(F.broadcast(chosen), "doc_id"), text_counts(F.col("text")))
     named = features()
-    examples = sorted(measured.groupBy("draw", "poor").agg(F.max(F.array(*named.values())).alias("values")).collect())
+    with Scratch(docs.sparkSession) as scratch:
+        chosen = lowest_draws(scratch.keep(agreed.join(docs, "doc_id", "left_semi")), F.col("draw"), max_examples)
+        measured = with_fields(docs.join(F.broadcast(chosen), "doc_id"), text_counts(F.col("text")))
+        once_per_id = measured.groupBy("draw", "poor").agg(F.max(F.array(*named.values())).alias("values"))
+        examples = sorted(once_per_id.collect())
     values = np.array([example["values"] for example in examples]).reshape(-1, len(named))
     poor = np.array([example["poor"] for example in examples], bool)
     return learn_decision_list(dict(zip(named, values.T, strict=True)), poor)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.support import at, each_query, frame, rows_of, stopping_at, tuples_of
 from tremorlake.schema import EVENT_SCHEMA
 from tremorlake.sources import feed, queries, sql
@@ -166,3 +168,13 @@ def test_a_stopped_replacement_leaves_the_old_lines_or_is_finished_later(spark,
         land_responses(zone, january_answer(spark, "new"), NOW, replace=True)
     for _ in range(2):
         assert landed_ids(LandingZone(spark, str(tmp_path))) == ["new"]
+
+
+def test_only_plain_paths_below_the_feed_folder_are_landed(spark, tmp_path):
+    zone = LandingZone(spark, f"{tmp_path}/feed/feed")
+    for path in ("listing", "feed/../listing", "feed/a b.ndjson"):
+        files = frame(spark, [(path, NOW, "{}")], "path string, landed_at timestamp_ntz, line string")
+        with pytest.raises(ValueError, match="not a plain path"):
+            zone.land(files, files)
+    land_responses(zone, january_answer(spark, "a"), NOW)
+    assert landed_ids(zone) == ["a"]

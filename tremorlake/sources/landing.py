@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import md5
@@ -22,6 +23,8 @@ from tremorlake.storage.table import Snapshot, Table
 LISTING_SCHEMA = struct_of({"file_id": BIGINT, "path": TEXT, "landed_at": MOMENT, "has_lines": BOOLEAN})
 LINE_SCHEMA = struct_of({"file_id": BIGINT, "line": TEXT})
 _PARALLEL_MOVES = 16
+# Such a path reads the same in a URL, so a part's address tells which file it belongs to.
+_PATH = r"feed(?:/(?!feed\b)[A-Za-z0-9][A-Za-z0-9_.-]*)+"
 
 
 class FeedFiles(Protocol):
@@ -71,7 +74,7 @@ class LandingZone:
         if not files.num_rows:
             return no_rows(self.spark, LINE_SCHEMA).withColumn("path", F.lit(""))
         parts = read_folders(self.spark, [f"{self.root}/{path}" for path in files["path"]], "line string", "text")
-        path = F.regexp_extract("_metadata.file_path", r".*/(feed/.*)/", 1)
+        path = F.regexp_extract("_metadata.file_path", f"/({_PATH})/[^/]*$", 1)
         return join_on(parts.withColumn("path", path), self.spark.createDataFrame(files), ["path"])
 
     def pending(self, rows: DataFrame, replace: bool = False) -> DataFrame:
@@ -85,13 +88,15 @@ class LandingZone:
     def land(self, files: DataFrame, lines: DataFrame) -> None:
         """Land `files` (path, landed_at), one per date window, with their `lines` (path, line)."""
         planned = files.select("path", "landed_at").toArrow()
-        if not planned.num_rows:
+        if not (paths := planned["path"].to_pylist()):
             return
+        if strays := [path for path in paths if not re.fullmatch(_PATH, path)]:
+            raise ValueError(f"{strays[0]!r} is not a plain path below feed/")
         listed, scratch = self._settled_listing(), Scratch(self.spark, parent=f"{self.root}/incoming")
         stage = scratch.new_path()
         write_partitioned(lines.select(F.md5("path").alias("slot"), "line"), "slot", stage, "text")
 
-        staged, paths = set(self._files.names_in(stage)), planned["path"].to_pylist()
+        staged = set(self._files.names_in(stage))
         has_lines = [_slot(path) in staged for path in paths]
         self._list(listed, planned.append_column("has_lines", [has_lines]), stage.removeprefix(f"{self.root}/"))
         self._put_in_place(stage, zip(paths, has_lines, strict=True))

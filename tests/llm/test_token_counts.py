@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
+from pathlib import Path
 
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, assert_bystanders_kept, documents, prose, values_of, with_clashes
 from tests.support import frame, n_shuffles, rows_of, tuples_of
 from tremorlake.llm import queries
 from tremorlake.llm.token_counts import count_tokens, counts_word_by_word, whole_tokens
+from tremorlake.llm.vocabularies import BYTE_LEVEL_PATTERN, READERS
 
 PIECES = [
     *"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b.,.,!?';:-_019aeSTJÉéßΣİǅ中🌋\u0301\u030c\u1100\u1161\x00",
@@ -37,6 +42,36 @@ def test_counts_equal_the_library_on_hostile_and_long_texts(spark, tokenizer_dir
     assert values_of(count_tokens(documents(spark, texts), path), "n_tokens") == library_counts(path, texts)
 
 
+def library_encoder(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    lines = map(str.split, Path(path).read_text().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_models_and_rank_files_count_as_their_own_libraries_do(spark, tokenizer_dir, name):
+    draw, path, pieces = random.Random(2), f"{tokenizer_dir}/{name}", [*PIECES, *"     \u2581\ufffdя", "<s>", "<0x41>"]
+    texts = [*ODD_TEXTS, prose(1, 50_000), *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000))]
+    encode = library_encoder(path)
+    expected = [len(encode(text or "")) for text in texts]
+    assert values_of(count_tokens(documents(spark, texts), path), "n_tokens") == expected
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+def test_only_the_rare_word_of_a_sentence_is_left_to_the_merges(tokenizer_dir, name):
+    path = Path(tokenizer_dir, name)
+    vocabulary = READERS[path.suffix](path.read_bytes())
+    rest = set(vocabulary.split("the ground shook in Qzxvarn last night")) - vocabulary.whole_tokens()
+    assert [part.strip() for part in rest] == ["Qzxvarn"]
+
+
+def test_an_unknown_kind_of_file_is_refused(spark):
+    with pytest.raises(ValueError, match="vocab.txt"):
+        count_tokens(documents(spark, ["a"]), "vocab.txt")
+
+
 def test_the_query_reports_bytes_tokens_and_the_limit(corpus, tokenizer_dir):
     docs = corpus.sql("select doc_id, coalesce(text, '') as text from documents order by doc_id")
     counts = library_counts(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}", [row["text"] for row in docs])

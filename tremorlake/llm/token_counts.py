@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tremorlake.functions.names import column
-from tremorlake.llm.columns import with_computed
+from tremorlake.llm.columns import BatchFunction, with_computed
+from tremorlake.llm.vocabularies import READERS, Vocabulary
 
 # A task remembers the counts of this many words, each of at most this many bytes.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 64
@@ -42,22 +46,21 @@ _CUTTING_STEPS = [
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """Add `n_tokens`, as the `tokenizers` library would count them with the JSON file at `tokenizer_path`.
+    """Add `n_tokens`, as the library of the file at `tokenizer_path` would count them.
 
-    No special tokens are added, special strings inside a text are one token each, and nothing is
-    truncated or padded, however long the text. A null or empty text has 0 tokens. Each row is
-    counted alone and none is shuffled. The file is read here and broadcast with its whole tokens,
-    so executors do not need it.
+    That is `tokenizers` for .json, `sentencepiece` for .model and `tiktoken` for .tiktoken. Special
+    strings inside a text are one token each for the first, and ordinary text for the others.
+
+    No special tokens are added, and nothing is truncated or padded, however long the text. A null
+    or empty text has 0 tokens. Each row is counted alone and none is shuffled. The file is read
+    here and broadcast with its whole tokens, so executors do not need it.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if getattr(tokenizer.model, "dropout", None):
-        raise ValueError("a tokenizer with dropout has no fixed token counts")
-    shortcuts = (_white_space(), _letter_spellings(tokenizer)) if counts_word_by_word(tokenizer) else (None, {})
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), *shortcuts))
+    path = Path(tokenizer_path)
+    if path.suffix not in (".json", *READERS):
+        raise ValueError(f"{path.name} is no kind of tokenizer file that can be read")
+    share = _share_vocabulary if path.suffix in READERS else _share_tokenizer
     utf8 = F.make_valid_utf8(F.coalesce(column(text), F.lit(""))).cast("binary")
-    return with_computed(docs, [utf8], "n_tokens bigint", lambda: _Counter(*shared.value).count_texts)
+    return with_computed(docs, [utf8], "n_tokens bigint", share(docs.sparkSession.sparkContext, path))
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -89,6 +92,38 @@ def counts_word_by_word(tokenizer: Tokenizer) -> bool:
     return wordwise and any(among(step, _CUTTING_STEPS) for step in steps) and not reaches_out
 
 
+def _share_tokenizer(context: SparkContext, path: Path) -> Callable[[], BatchFunction]:
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if getattr(tokenizer.model, "dropout", None):
+        raise ValueError("a tokenizer with dropout has no fixed token counts")
+    shortcuts = (_white_space(), _letter_spellings(tokenizer)) if counts_word_by_word(tokenizer) else (None, {})
+    shared = context.broadcast((tokenizer, whole_tokens(tokenizer), *shortcuts))
+    return lambda: _Counter(*shared.value).count_texts
+
+
+def _share_vocabulary(context: SparkContext, path: Path) -> Callable[[], BatchFunction]:
+    read, content = READERS[path.suffix], path.read_bytes()
+    shared, whole = context.broadcast(content), context.broadcast(read(content).whole_tokens())
+    return lambda: _part_counter(read(shared.value), whole.value)
+
+
+def _part_counter(vocabulary: Vocabulary, whole: frozenset[str]) -> BatchFunction:
+    def merged(part: str) -> int:
+        return len(vocabulary.encode(part))
+
+    remembered = lru_cache(_REMEMBERED_WORDS)(merged)
+
+    def count(text: bytes) -> int:
+        parts = vocabulary.split(text.decode())
+        rest = [part for part in parts if part not in whole]
+        in_rest = sum(remembered(part) if len(part.encode()) <= _REMEMBERED_BYTES else merged(part) for part in rest)
+        return len(parts) - len(rest) + in_rest
+
+    return lambda texts: [list(map(count, texts.to_pylist()))]
+
+
 def _white_space() -> list[bytes]:
     return [character.encode() for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
 
@@ -118,7 +153,7 @@ def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
 
 
 class _Counter:
-    """One task's counter. It looks at each distinct word of a batch once."""
+    """One task's counter for a JSON tokenizer. It looks at each distinct word of a batch once."""
 
     def __init__(
         self, tokenizer: Tokenizer, whole: frozenset[str], white_space: list[bytes] | None, spellings: dict[int, str]

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from tests.support import each_query, event, frame, nested, tuples_of
+import random
+from itertools import combinations
+
+from tests.support import each_query, event, frame, haversine_km, nested, tuples_of
 from tremorlake.schema import RECORD_SCHEMA
-from tremorlake.seismicity import aftershocks, queries, sql
+from tremorlake.seismicity import aftershocks, duplicates, queries, sql
+from tremorlake.seismicity.epicentres import epicentres
+from tremorlake.session import defaults
 
 
 @each_query(
@@ -19,6 +24,34 @@ def test_query_matches_its_sql(data, query, statement):
     data.check(query, statement)
 
 
+def catalog_of(spark, reports):
+    """Events from (network, time, longitude, latitude), with ids in that order."""
+    names = ("net", "time", "longitude", "latitude")
+    events = (event(f"{n:04}", **dict(zip(names, report, strict=True))) for n, report in enumerate(reports))
+    return frame(spark, map(nested, events), RECORD_SCHEMA)
+
+
+def test_a_crowded_cell_on_the_date_line_gives_every_close_pair_once(spark):
+    draw = random.Random(1)
+    reports = [
+        (draw.choice("abc"), draw.randrange(70) * 1000, draw.uniform(359, 361) % 360 - 180, draw.uniform(9, 11))
+        for _ in range(400)
+    ]
+    expected = [
+        (f"{a:04}", f"{b:04}")
+        for (a, one), (b, other) in combinations(enumerate(reports), 2)
+        if one[0] != other[0] and abs(one[1] - other[1]) <= 16_000 and haversine_km(one[2:], other[2:]) <= 100
+    ]
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert tuples_of(duplicates.near_duplicates(catalog_of(spark, reports)), "id_a", "id_b") == expected
+
+
+def test_swarms_that_only_share_a_cell_are_never_compared(spark):
+    swarms = [("a", 0, 0.5), ("b", 0, 1.5), ("c", 17_000, 0.5)]
+    reports = [(net, start + n, longitude + n / 10_000, 0.5) for net, start, longitude in swarms for n in range(100)]
+    assert duplicates.candidate_pairs(epicentres(catalog_of(spark, reports), "net", "time"), 16_000, 100.0).isEmpty()
+
+
 def test_a_long_chain_of_triggered_shocks_leads_back_to_the_first(spark):
     shocks = [event(f"{n:03}", time=n, mag=9 - n / 100, longitude=180.0, latitude=0.0) for n in range(40)]
     families = aftershocks.trace_families(frame(spark, map(nested, shocks), RECORD_SCHEMA))

@@ -8,7 +8,7 @@ an aftershock swarm costs about as much as its outline, and the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,6 +117,21 @@ def totals_in_reach(
     return reduce(DataFrame.unionByName, (rows.select(*carried, *totals) for rows in found))
 
 
+def bounding_box(dimensions: Sequence[str]) -> list[Column]:
+    """The aggregates `low_<name>` and `high_<name>` of each dimension."""
+    corners = {"low": F.min, "high": F.max}
+    return [extreme(name).alias(f"{corner}_{name}") for corner, extreme in corners.items() for name in dimensions]
+
+
+def near_box(point: Sequence[Column], radius_km: float) -> Column:
+    """Whether any place in the `bounding_box` of x, y and z is within the radius of the point."""
+    nearest = [
+        F.greatest(lower - centre, centre - upper, F.lit(0.0))
+        for centre, lower, upper in zip(point, vector("low_"), vector("high_"), strict=True)
+    ]
+    return squared_length(nearest) <= chord(radius_km) ** 2
+
+
 def _meet_parts(
     probes: DataFrame,
     events: DataFrame,
@@ -125,16 +140,13 @@ def _meet_parts(
     latest_per: str | None,
 ) -> DataFrame:
     """Pair probes with the parts of their cell that they touch, and say which are wholly `covered`."""
-    corners = {"low": F.min, "high": F.max}
-    bounds = {f"{corner}_{name}": extreme(name) for corner, extreme in corners.items() for name in _DIMENSIONS}
-    box = (bound.alias(name) for name, bound in bounds.items())
-    parts = events.groupBy("cell", "part").agg(*box, *_aggregates(totals))
+    parts = events.groupBy("cell", "part").agg(*bounding_box(_DIMENSIONS), *_aggregates(totals))
     met = join_on(probes, parts, ["cell"]).where(_touches(radius_km))
     met = met.withColumn("covered", _covers(radius_km, "low_", "high_"))
     if latest_per:
         latest_found = F.max(F.when(F.col("covered"), F.col("high_time"))).over(Window.partitionBy(latest_per))
         met = met.withColumn("outdone", F.col("high_time") < latest_found).where("outdone is not true").drop("outdone")
-    return met.drop(*bounds)
+    return met.drop(*(name for name in parts.columns if name not in ("cell", "part", *totals)))
 
 
 def _aggregates(totals: Totals) -> list[Column]:
@@ -154,10 +166,6 @@ def _covers(radius_km: float, low: str, high: str) -> Column:
 
 def _touches(radius_km: float) -> Column:
     """Whether the probe may reach anything in a part's box."""
-    nearest = [
-        F.greatest(lower - centre, centre - upper, F.lit(0.0))
-        for centre, lower, upper in zip(vector("probe_"), vector("low_"), vector("high_"), strict=True)
-    ]
     return F.expr(
         "high_time >= time_from and low_time <= time_to and high_mag > mag_above and low_mag < mag_below"
-    ) & (squared_length(nearest) <= chord(radius_km) ** 2)
+    ) & near_box(vector("probe_"), radius_km)

@@ -5,29 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import arc_km, chord, squared_chord, vector
+from tremorlake.functions.geo import AXES, arc_km, chord, squared_chord, vector
 from tremorlake.operators.graphs import connected_components
-from tremorlake.operators.proximity import Grid
+from tremorlake.operators.proximity import Grid, bounding_box, near_box
 from tremorlake.operators.skew import join_on, salted_join
 from tremorlake.seismicity.epicentres import epicentres
 
 
 def near_duplicates(catalog: DataFrame, max_gap_ms: int = 16_000, max_km: float = 100.0) -> DataFrame:
-    """The pairs of events from different networks that are close in both time and place.
-
-    An event first looks up which networks that sort after its own have events in the cells around
-    it, and then meets only those. So each pair comes up once, and a swarm that one network alone
-    reports gives no candidates at all. The visitors of a cell that is crowded all the same are
-    shared among all tasks.
-    """
-    grid = Grid(side_km=3 * max_km, span_ms=4 * max_gap_ms)
-    events = epicentres(catalog, "net", "time")
-    others = events.select(grid.cell().alias("cell"), *(F.col(name).alias(f"other_{name}") for name in events.columns))
-
-    probes = grid.cells_in_reach(events, max_km, F.col("time") - max_gap_ms, F.col("time") + max_gap_ms)
-    probes = join_on(probes, others.select("cell", "other_net").distinct(), ["cell"]).where("net < other_net")
+    """The pairs of events from different networks that are close in both time and place."""
+    pairs = candidate_pairs(epicentres(catalog, "net", "time"), max_gap_ms, max_km)
     gap, apart = F.abs(F.col("time") - F.col("other_time")), squared_chord(vector(), vector("other_"))
-    pairs = salted_join(probes, others, ["cell", "other_net"])
     return pairs.where((gap <= max_gap_ms) & (apart <= chord(max_km) ** 2)).select(
         F.least("id", "other_id").alias("id_a"),
         F.greatest("id", "other_id").alias("id_b"),
@@ -36,6 +24,27 @@ def near_duplicates(catalog: DataFrame, max_gap_ms: int = 16_000, max_km: float
     )
 
 
+def candidate_pairs(events: DataFrame, max_gap_ms: int, max_km: float) -> DataFrame:
+    """Each event beside the `other_` events that may be close to it, of the networks that sort after its own.
+
+    Cells are cut into a fixed number of parts, each smaller than an event's reach. An event first
+    meets the boxes around each network's events in those parts, and then only the events whose box
+    it reaches. So each pair comes up once, and neither a swarm that one network alone reports nor
+    two that merely share a cell give any candidates. Visitors of crowded cells are shared among all tasks.
+    """
+    cells, parts = Grid(3 * max_km, 4 * max_gap_ms), Grid(0.75 * max_km, max_gap_ms)
+    place = ["cell", "part", "other_net"]
+    placed = events.withColumns({"cell": cells.cell(), "part": parts.cell()}).withColumnRenamed("net", "other_net")
+    boxes = placed.groupBy(place).agg(*bounding_box([*AXES, "time"]))
+    others = placed.withColumnsRenamed({name: f"other_{name}" for name in events.columns})
+
+    earliest, latest = F.col("time") - max_gap_ms, F.col("time") + max_gap_ms
+    in_reach = (F.col("high_time") >= earliest) & (F.col("low_time") <= latest) & near_box(vector(), max_km)
+    visits = salted_join(cells.cells_in_reach(events, max_km, earliest, latest), boxes, ["cell"])
+    visits = visits.where((F.col("net") < F.col("other_net")) & in_reach).select(*events.columns, *place)
+    return salted_join(visits, others, place)
+
+
 def alias_groups(catalog: DataFrame) -> DataFrame:
     """Group the events that are chained by the names in their id lists, and prefer one of each group.
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
-from tests.support import frame, rows_of, tuples_of
+from tests.support import frame, n_shuffles, rows_of, tuples_of
+from tremorlake.llm import reply_trees
 from tremorlake.llm.chat_template import escape, format_reply_trees, parse_turns, unescape, with_loss_text
 from tremorlake.llm.reply_trees import best_branches, chain_turns
+from tremorlake.session import defaults
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -75,6 +78,34 @@ def test_turns_and_loss_text_are_read_back_exactly(spark):
     assert row["formatted"].count("<|") == 2 * len(in_order)
 
 
+@pytest.mark.parametrize("broadcast_ids", [1, 100])
+def test_gaps_ties_and_null_turns_are_chained_beside_consecutive_ones(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(reply_trees, "BROADCAST_IDS", broadcast_ids)
+    numbers = {1: [4, 5, 6], 2: [0, 2, 9], 3: [0, 0, 2], 4: [0, 1, None], 5: [-(2**63), 0, 2**63 - 1], None: [1, 1, 1]}
+    turns = [(conv_id, turn, "user", "abc"[at]) for conv_id in numbers for at, turn in enumerate(numbers[conv_id])]
+    messages = rows_of(chain_turns(frame(spark, turns[::-1], TURNS)))
+    text_of = {(row["conv_id"], row["message_id"]): row["text"] for row in messages}
+    replies = [(row["text"], text_of.get((row["conv_id"], row["parent_id"]), "")) for row in messages]
+    assert sorted(replies) == sorted([("a", ""), ("b", "a"), ("c", "b")] * len(numbers))
+
+
+def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark):
+    turns = spark.range(40).selectExpr("id div 2 as conv_id", "id % 2 as turn", "'user' as role", "hex(id) as text")
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        formatted = format_reply_trees(chain_turns(turns))
+        assert n_shuffles(formatted) == 1 and len(rows_of(formatted)) == 20
+    assert "text" not in spark.read.parquet(*formatted.inputFiles(), mergeSchema=True).columns
+
+
+def test_the_branches_of_a_large_tree_are_shared_out_and_a_small_tree_stays_together(spark):
+    sizes = {1: 200, 2: 4}
+    messages = [(conv_id, n, 0, "user", f"{conv_id}.{n}", None) for conv_id in sizes for n in range(sizes[conv_id])]
+    turns = rows_of(best_branches(frame(spark, messages, MESSAGES), per_tree=None))
+    assert [len({turn["parcel"] for turn in turns if turn["conv_id"] == conv_id}) for conv_id in sizes] == [199, 1]
+    assert len(turns) == 2 * (199 + 3)
+    assert all(turn["text"] == f"{turn['conv_id']}.{turn['position'] and turn['leaf_id']}" for turn in turns)
+
+
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     draw = random.Random(2)
     texts = frame(spark, [("".join(draw.choices("<|\\>a$", k=draw.randrange(9))),) for _ in range(3000)], "text string")

@@ -35,13 +35,15 @@ def format_reply_trees(
     turns = best_branches(messages, per_tree).withColumn("text", escape(F.coalesce("text", F.lit(""))))
     turns = turns.withColumn("written", F.concat(head, "text", F.lit(TURN_END)))
 
-    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("parcel", "conv_id", "leaf_id").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("end", F.sum(F.length("written")).over(so_far) - len(TURN_END))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    return turns.groupBy(_BRANCH).agg(
+    branches = turns.groupBy("parcel", *_BRANCH).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written"))).written, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
     )
+    return branches.drop("parcel")
 
 
 def escape(text: Column) -> Column:

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
+from tremorlake.operators.shaping import stacked
+from tremorlake.operators.skew import BROADCAST_IDS, filter_by_ids, greatest_per_key, hot_keys, join_on, salted_join
 from tremorlake.storage.scratch import Scratch, materialize
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Read linear conversations (`conv_id`, `turn`, `role`, `text`) as trees with one branch.
+    """Read linear conversations (`conv_id`, integer `turn`, `role`, `text`) as trees with one branch.
 
     Every row, repeated ones too, replies to the row before it. Rows go by turn, a null turn last,
-    and ties by role and text. The messages have no scores. A conversation is numbered by one task,
-    as it will be one row once it is formatted.
+    and ties by role and text. The messages have no scores.
+
+    Consecutive turns serve as message ids, so their texts stay where they are. A conversation with
+    gaps, ties or nulls is numbered anew by one task, as it will be one row once it is formatted.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")})
+    n_rows, spread = F.count("*"), F.try_subtract(F.max("turn"), F.min("turn"))
+    consecutive = (F.count_distinct("turn") == n_rows) & spread.eqNullSafe(n_rows - 1)
+    irregular = turns.groupBy("conv_id").agg(consecutive.alias("consecutive")).where("not consecutive")
+
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id"), "role", "text"))
+    rows = turns.select("conv_id", F.col("turn").alias("message_id"), "role", "text")
+    rows = _mended(rows, irregular.select("conv_id"), lambda some: some.withColumn("message_id", number))
+    return rows.withColumns({"parent_id": F.try_subtract("message_id", F.lit(1)), "score": F.lit(None).cast("double")})
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -26,13 +36,14 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
     `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns
     are ignored. The result has one row per turn: `conv_id`, `leaf_id`, `branch_rank` from 1,
-    `branch_score`, `position` from 0, `role` and `text`.
+    `branch_score`, `position` from 0, `role` and `text`. It is partitioned by a further column,
+    `parcel`, which the turns of a branch share; grouping by that as well needs no new shuffle.
 
     A branch's score is the mean of its messages' scores. Null and non-finite scores are left out,
     and a branch without any comes last. Ties go to the longer branch, then to the lower leaf id.
 
     Paths are enumerated on ids alone, by self-joins that double their reach, so a depth of d takes
-    log d joins. No step gathers a whole tree, and texts join in only for the chosen branches.
+    log d joins. Texts join in last, and no task gathers a large tree.
 
     A message whose parent is null, missing or itself is a root. Messages that no root leads to,
     because their parents form a cycle, are left out, as are messages without an id. Of rows that
@@ -43,11 +54,14 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     node = F.col("message_id").alias("node")
     rows = messages.select("conv_id", node, F.col("parent_id").alias("ancestor"), "role", "text", score)
     order = ["score", "text", "role", "ancestor"]
-    nodes = materialize(greatest_per_key(rows.where("node is not null"), ["conv_id", "node"], order))
+    rows, keys = rows.where("node is not null"), ["conv_id", "node"]
+    repeated = rows.groupBy(keys).count().where("count > 1").select(keys)
+    nodes = _mended(rows, repeated, lambda some: greatest_per_key(some, keys, order))
 
     with Scratch(messages.sparkSession) as scratch:
-        steps = scratch.keep(_paths(nodes.select("conv_id", "node", "ancestor"), scratch))
-        scored = salted_join(steps, nodes.select("conv_id", "node", "score"), ["conv_id", "node"])
+        links = scratch.keep(nodes.drop("role", "text"))
+        steps = scratch.keep(_paths(links.drop("score"), scratch))
+        scored = salted_join(steps, links.drop("ancestor"), keys)
         # Decimals add up alike in any order, so that tied branches stay tied.
         branches = scored.groupBy("conv_id", "leaf_id").agg(
             F.avg("score").cast("double").alias("branch_score"), F.count("*").alias("n_turns")
@@ -57,9 +71,42 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         chosen = ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree)
         turns = materialize(join_on(steps, chosen, ["conv_id", "leaf_id"]))
 
-    position = (F.col("n_turns") - 1 - F.col("distance")).alias("position")
-    with_texts = salted_join(turns, nodes.select("conv_id", "node", "role", "text"), ["conv_id", "node"])
-    return with_texts.select("conv_id", "leaf_id", "branch_rank", "branch_score", position, "role", "text")
+    turns = _with_texts(turns.withColumn("position", F.col("n_turns") - 1 - F.col("distance")), nodes)
+    return turns.select("conv_id", "leaf_id", "branch_rank", "branch_score", "position", "message.*", "parcel")
+
+
+def _mended(rows: DataFrame, faulty: DataFrame, mend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the groups with the keys in `faulty` through `mend`, which shuffles them and does no harm to sound ones.
+
+    The others are spared that shuffle, unless the keys are too many to broadcast.
+    """
+    key = F.xxhash64(*faulty.columns)
+    ids = materialize(faulty.select(key.alias("id")))
+    n_faulty = ids.count()
+    if not n_faulty:
+        return rows
+    if n_faulty > BROADCAST_IDS:
+        return materialize(mend(rows))
+    return filter_by_ids(rows, key, ids, keep=False).unionByName(materialize(mend(filter_by_ids(rows, key, ids))))
+
+
+def _with_texts(turns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each turn the role and text of its node as `message`, and bring each `parcel` together.
+
+    An ordinary tree is one parcel, in which its texts meet its turns, so they are shuffled once.
+    A large tree is joined by message first, and each of its chosen branches is a parcel.
+    """
+    texts = nodes.select("conv_id", "node", F.struct("role", "text").alias("message"))
+    large = hot_keys(texts.select("conv_id").union(turns.select("conv_id")), ["conv_id"])
+    if large is None:
+        rows, parcel = stacked(texts, turns), F.xxhash64("conv_id")
+    else:
+        joined = salted_join(turns.where(large), texts.where(large), ["conv_id", "node"])
+        rows = stacked(texts.where(~large), turns.where(~large), joined)
+        parcel = F.xxhash64("conv_id", F.when(large, F.col("leaf_id")))
+    message = F.first("message", ignorenulls=True).over(Window.partitionBy("parcel", "conv_id", "node"))
+    met = rows.withColumn("parcel", parcel).repartition("parcel").withColumn("message", message)
+    return met.where("position is not null")
 
 
 def _paths(nodes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -122,3 +122,22 @@ def test_empty_tables(spark, model):
     pages = frame(spark, [("<nav>a</nav><p>b", "")], LABELLED)
     assert not rows_of(extract_main_text(pages.limit(0), model))
     assert tuples_of(extract_main_text(pages, fit_content_model(pages.limit(0))), "text") == [("a\nb",)]
+
+
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        "<svg><svg><text>inner</text></svg><svg/><text>outer</text></svg>",
+        "<template><template>inner</template>outer</template>",
+        "<svg><svg>closed only once</svg>",
+        "<span HIDDEN>one <span>inner</span> two</span>",
+        "<sup style='color: red; DISPLAY: none'>note</sup>",
+    ],
+)
+def test_nested_and_hidden_inline_elements_leave_no_text_in_a_block(unseen):
+    html = f"<p>Before {unseen} and <span class='hidden-gem' aria-hidden=false>after</span></p>"
+    assert BlockTree(html).texts == ["Before and after"]
+
+
+def test_hidden_elements_that_are_never_closed_hide_nothing():
+    assert BlockTree("<span hidden><svg>" * 50_000 + "Still here").texts == ["Still here"]

@@ -36,6 +36,10 @@ _MARK_OF = {"header": HEADER_MARK} | dict.fromkeys(["nav", "aside", "footer", "m
 # Elements whose content is not page text. The first four run to the end of the page if they are not closed.
 _RAW_TAGS = ("script", "style", "title", "textarea")
 _UNSEEN_TAGS = (*_RAW_TAGS, "noscript", "template", "svg", "iframe", "object", "video", "audio", "select", "button")
+# Inline elements that are left out where their attributes hide them.
+_HIDEABLE_TAGS = ("span", "font", "ins", "small", "sup", "label")
+# Those of both sorts that may hold another of their own name.
+_NESTING_TAGS = ("template", "svg", "object", *_HIDEABLE_TAGS)
 # The open elements that a start tag ends, in place of their optional end tags.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -66,7 +70,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Names such as 'has-sidebar' or 'tag-social' do not say what an element is, nor do letters within a generated code.
 _NAME_WORD = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*|\d[^\W_]*|([A-Z]?[a-z]+|[A-Z]+)")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNSEEN_TAGS}
+_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNSEEN_TAGS + _HIDEABLE_TAGS}
+_START_OR_END_OF = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _NESTING_TAGS}
 
 
 class BlockTree:
@@ -80,7 +85,7 @@ class BlockTree:
         self.nodes, self.texts = [(0, 0, PAGE, UNMARKED, 0, 0)], []
         self._open, self._n_open = [("", 0)], Counter()
         self._pieces, self._link_chars, self._link_depth = [], 0, 0
-        never_closed, position = set(), 0
+        self._unbalanced, self._never_closed, position = set(), set(), 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
                 self._add_text(html[position : markup.start()])
@@ -94,15 +99,26 @@ class BlockTree:
                 self._link_depth = len(self._open) if not closing and "href" in attributes.lower() else 0
             elif tag in ("br", "hr"):
                 self._end_block()
-            elif tag in _END_OF and not closing and not attributes.endswith("/") and tag not in never_closed:
-                end = _END_OF[tag].search(html, position)
-                if end or tag in _RAW_TAGS:
-                    position = end.end() if end else len(html)
-                else:
-                    never_closed.add(tag)
+            elif tag in _END_OF and not closing and not attributes.endswith("/"):
+                if tag in _UNSEEN_TAGS or any(_hides(*attribute) for attribute in _ATTRIBUTE.findall(attributes)):
+                    position = self._skip(html, tag, position)
         self._add_text(html[position:])
         self._end_block()
 
+    def _skip(self, html: str, tag: str, position: int) -> int:
+        """Where the page goes on after the element that is open at `position`. No failed search is repeated."""
+        if tag in _NESTING_TAGS and tag not in self._unbalanced:
+            depth = 1
+            for edge in _START_OR_END_OF[tag].finditer(html, position):
+                depth += -1 if edge[1] else not edge[0].endswith("/>")
+                if not depth:
+                    return edge.end()
+            self._unbalanced.add(tag)
+        if tag not in self._never_closed and (end := _END_OF[tag].search(html, position)):
+            return end.end()
+        self._never_closed.add(tag)
+        return len(html) if tag in _RAW_TAGS else position
+
     def _add_text(self, written: str) -> None:
         self._pieces.append(text := _decoded(written))
         if self._link_depth:
@@ -142,14 +158,17 @@ def _decoded(written: str) -> str:
         return unescape(re.sub(r"&#\d{99,};?", "\ufffd", written))
 
 
+def _hides(name: str, value: str) -> bool:
+    return name.lower() == "hidden" or name.lower() == "style" and bool(_NOT_SHOWN.search(value))
+
+
 def _mark(tag: str, attributes: str) -> int:
     # The id of a heading is usually made from its text.
     words, naming = set(), _NAMING_ATTRIBUTES - {"id"} if _KIND_OF[tag] in (HEADLINE, HEADING) else _NAMING_ATTRIBUTES
     for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and _NOT_SHOWN.search(value):
+        if _hides(name, value):
             return FURNITURE_MARK
-        if name in naming:
+        if name.lower() in naming:
             words.update(map(str.lower, _NAME_WORD.findall(value)))
     if words & _FURNITURE_WORDS:
         return FURNITURE_MARK

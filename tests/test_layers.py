@@ -228,6 +228,14 @@ def test_a_stopped_publication_is_made_good_by_the_next_run(run, tmp_path, monke
     assert plainly_read(tmp_path) == [("moving", 3.0, 2), ("still", 1.0, 3)]
 
 
+def test_a_failing_run_finishes_the_publication_of_the_last_that_passed(spark, run, tmp_path):
+    with stopping_at(publication, "write_partitioned"):
+        run(FIRST_STATE, run=1)
+    assert run([*SECOND_STATE, STILL], full_refresh=True, run=2).failed
+    assert plainly_read(tmp_path) == [("moving", 2.0, 1), ("still", 1.0, 3)]
+    assert published_mart(spark, str(tmp_path)).edition()["run"] == 1
+
+
 def test_a_layer_that_lags_reports_its_own_watermark(spark, run, tmp_path):
     run(FIRST_STATE, layers=[STAGING, WAREHOUSE])
     run(SECOND_STATE, layers=[STAGING])

@@ -13,7 +13,7 @@ from tremorlake.history.reports import VERSION_ORDER
 from tremorlake.layers.checks import CheckResult, declared_checks, run_checks
 from tremorlake.layers.models import LAYERS, MART, Layer
 from tremorlake.layers.refresh import Increment, SchemaPolicy, layer_table, refresh_by_load_time, refresh_by_update_time
-from tremorlake.storage.publication import Publication
+from tremorlake.storage.publication import PUBLISHING_RUN, Publication
 from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import Table
 
@@ -66,6 +66,7 @@ def build_models(
     A layer that fails a test is logged and stays a draft, so its readers keep the last good table.
     Later layers are still built and tested, as drafts in which the damage can be inspected, unless
     `stop_on_failure` is set. If all tests pass, the mart goes to `published_mart`, labelled with `run`.
+    A run that fails still finishes an earlier publication that was stopped halfway.
 
     A `test_run` takes only the first hundred rows through the layers, in tables of its own, so that
     it cannot move the watermarks of the real ones.
@@ -87,13 +88,13 @@ def build_models(
             upstream = table.read_head()
             build.checks += run_checks(layer, upstream)
         if not build.failed:
-            table.publish()
+            table.publish({PUBLISHING_RUN: run})
 
     for check in build.checks:
         level = logging.INFO if check.status == "pass" else logging.WARNING
         log.log(level, "%s, %s test of %s: %s (failures: %s)", *check)
-    if MART.name in build.tables and not (build.failed or test_run):
-        published_mart(source.sparkSession, root, environment).update(run)
+    if MART.name in build.tables and not test_run:
+        published_mart(source.sparkSession, root, environment).update()
     return build
 
 

@@ -11,6 +11,8 @@ from tremorlake.storage.folders import write_partitioned
 from tremorlake.storage.scratch import Scratch
 from tremorlake.storage.table import Table
 
+# The note of a table that names the run which published it.
+PUBLISHING_RUN = "publishing_run"
 _MARKER = "_published.json"
 
 
@@ -34,7 +36,7 @@ class Publication:
         marker = f"{self.folder}/{_MARKER}"
         return json.loads(self._files.read_text(marker)) if self._files.exists(marker) else {}
 
-    def update(self, run: int | str | None = None) -> None:
+    def update(self) -> None:
         """Show the table's published snapshot, unless the folder does so already."""
         shown, wanted = self.table.snapshot(self.edition().get("snapshot", 0)), self.table.published()
         if shown.number == wanted.number:
@@ -47,7 +49,8 @@ class Publication:
             else:
                 # Without any partition, only a file without rows can tell readers the columns.
                 self.table.scan(wanted).write.parquet(new)
-            self._files.create_text(f"{new}/{_MARKER}", json.dumps({"snapshot": wanted.number, "run": run}))
+            edition = {"snapshot": wanted.number, "run": wanted.notes.get(PUBLISHING_RUN)}
+            self._files.create_text(f"{new}/{_MARKER}", json.dumps(edition))
 
             unchanged = [f"{column}={value}" for value in self.table.partitions(wanted) - changed]
             moves = [(self.folder, old)] if shown.number else []

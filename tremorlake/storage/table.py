@@ -208,10 +208,10 @@ class Table:
             dropped = head.dropped_columns + [name for name in old if name not in new]
             self._commit(replace(head, schema=schema.toNullable().jsonValue(), dropped_columns=dropped))
 
-    def publish(self) -> None:
+    def publish(self, notes: Notes | None = None) -> None:
         head = self.head()
         if head.last_published != head.number:
-            self._commit(head, publish=True)
+            self._commit(replace(head, notes={**head.notes, **(notes or {})}), publish=True)
 
     def _open(self, snapshot: Snapshot) -> DataFrame:
         empty = self._with_partition(no_rows(self.spark, StructType.fromJson(snapshot.schema)))

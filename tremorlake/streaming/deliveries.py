@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.content import revision_key
 from tremorlake.functions.epoch import date_of, period_of
 from tremorlake.operators.ordered import with_greatest_before
-from tremorlake.operators.skew import greatest_per_key, hot_keys, join_on
+from tremorlake.operators.skew import greatest_per_key, hot_keys, join_on, salted_join
 from tremorlake.schema import EVENT_COLUMNS
 from tremorlake.storage.table import Partitioning, Table
 from tremorlake.streaming.base import Progress, TableStream, lacks
@@ -33,7 +33,7 @@ class DistinctRevisions(TableStream):
         if self.table.exists():
             # A repeat has the update time of its original, so other periods need not be searched.
             passed = self.table.rows(self.table.head(), self.table.partitions_of(batch))
-            new = join_on(batch, passed.select("revision"), ["revision"], "left_anti")
+            new = salted_join(batch, passed.select("revision"), ["revision"], "left_anti")
         self.table.append(new.distinct(), progress)
 
     def read(self) -> DataFrame:

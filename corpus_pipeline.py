@@ -3,10 +3,16 @@
 A stage takes (spark, docs, sf_dir), where `docs` is all that the stage before has kept and `sf_dir`
 is the corpus folder with the labels and the benchmark. All but the last return the columns of
 `docs`. The operators that they call define what happens to nulls, repeats and empty tables.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER SHARDS_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +24,12 @@ from tremorlake.llm.near_duplicates import drop_near_duplicates
 from tremorlake.llm.quality import drop_poor_documents, fit_quality_rules
 from tremorlake.llm.queries import N_SHARDS
 from tremorlake.llm.sharding import assign_shards, write_shards
+from tremorlake.session import open_session
+from tremorlake.storage.files import Files
 from tremorlake.storage.scratch import Scratch, new_folder, owning_results
 
+log = logging.getLogger("corpus_pipeline")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or those learnt from the labels reject, null and empty texts included."""
@@ -61,12 +71,31 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet in the shared checkpoint folder and read again, so a lost
     executor repeats work of one stage only. These tables are removed at the end. Without `output`,
-    the shards stay in that folder.
+    the shards stay in that folder. An `output` that exists is refused before any work is done, and
+    the rows that each stage leaves are logged.
     """
+    if output and Files(spark, output).exists(output):
+        raise FileExistsError(output)
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in earlier:
+        for name, stage in earlier:
             with owning_results(spark):
                 docs = scratch.keep(stage(spark, docs, sf_dir))
+            if log.isEnabledFor(logging.INFO):
+                log.info("%s leaves %d rows", name, docs.count())
         return last(spark, docs, sf_dir, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a corpus into training shards.")
+    parser.add_argument("corpus", help="the folder with the documents, the labels and the benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    folders = parser.parse_args(arguments)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    run(open_session(), folders.corpus, folders.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import prose, with_clashes, write_corpus
 from tests.support import rows_of
@@ -40,6 +42,11 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert kept["sharding"] == kept["mixing"]
 
 
+def test_an_output_that_exists_is_refused_before_the_corpus_is_opened(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{tmp_path}/no-corpus", output=str(tmp_path))
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     shards = write_corpus(spark, tmp_path, {}).run(corpus_pipeline.run)
     assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"] and not rows_of(shards)

@@ -1,28 +1,36 @@
-"""Finding passages of benchmark questions and answers in documents, with one Aho-Corasick automaton."""
+"""Finding passages of benchmark questions and answers in documents, with one Aho-Corasick automaton.
+
+Windows overlap, so an automaton of whole ten-word windows would spell out each item ten times. It
+holds anchors instead: pieces of half a window, spaced so that every window contains one. Where an
+anchor matches, the few windows around it are looked up exactly.
+"""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.binding import let
-from tremorlake.functions.names import column
+from tremorlake.functions.names import column, spare_names
 from tremorlake.llm.columns import BatchFunction, with_computed
-from tremorlake.storage.scratch import materialize
+from tremorlake.operators.skew import salted_join
+from tremorlake.storage.scratch import Scratch, materialize
 
 WINDOW_WORDS = 10
-# An automaton takes some 60 bytes of memory in each task for every byte of its windows.
+# An automaton takes some 60 bytes of memory in each task for every byte of its anchors.
 AUTOMATON_BYTES = 5_000_000
+# So many bytes of windows take as much memory in their table as one byte of anchors does.
+_WINDOW_BYTES_PER_BYTE = 12
 
 # Words are made of ASCII letters, digits and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,6 +38,9 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NORMAL_BYTES = bytes(byte if re.match(_WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
 _SPAN = "struct<first_word bigint, n_words bigint, start bigint, end bigint>"
 
+# Each window's item ids, and each anchor's windows by their shape: (words after the anchor, words in all).
+_Patterns = tuple[dict[bytes, list], dict[bytes, frozenset[tuple[int, int]]]]
+
 
 def find_benchmark_passages(
     docs: DataFrame,
@@ -50,30 +61,36 @@ def find_benchmark_passages(
     - `spans`: each run of hit words as `first_word` and `n_words`, and as `start` and `end` in the
       original text, counted in code points from 0 with the end excluded.
 
-    Each text is scanned once, whole, and documents are not shuffled. The windows are measured
-    before they are broadcast: above `automaton_bytes`, they are taken in as many passes as needed.
+    Each text is scanned once, whole, and documents are not shuffled. The benchmark is measured
+    before it is broadcast: above `automaton_bytes`, by default some 500,000 words, it is taken in
+    as many passes as needed. Earlier passes store only their hits, which the last one joins in.
 
     Null and empty texts have no words, on either side. Repeated items count once, and an item
     without an id hits words but is not listed. Each document row is judged alone. An empty
-    benchmark hits nothing.
+    benchmark hits nothing. Columns with the names of the added ones are replaced.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    spark = docs.sparkSession
     windows = _windows(benchmark, item_texts, window_words)
-    n_passes = max(1, math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 0) / automaton_bytes))
-
-    ids_type = f"array<{windows.schema['item_id'].dataType.simpleString()}>"
-    fields = f"n_words bigint, spans array<{_SPAN}>, item_ids {ids_type}"
-    found = [F.lit(None).cast(f"array<{_SPAN}>"), F.lit(None).cast(ids_type)]
-    for number in range(n_passes):
-        items_of = defaultdict(list)
-        for window, item_id in windows.where(F.pmod(F.xxhash64("window", "item_id"), n_passes) == number).collect():
-            items_of[bytes(window)].append(item_id)
-        start_task = partial(_scanner, spark.sparkContext.broadcast(dict(items_of)))
-        docs = materialize(docs) if number else docs
-        docs = with_computed(docs, [F.make_valid_utf8(column(text)).cast("binary"), *found], fields, start_task)
-        found = [F.col("spans"), F.col("item_ids")]
+    n_passes = max(1, math.ceil(_pattern_bytes(windows) / automaton_bytes))
+    ids_type = windows.schema["item_id"].dataType.simpleString()
+    hit_fields = f"spans array<{_SPAN}>, item_ids array<{ids_type}>"
+    utf8, no_hits = F.make_valid_utf8(column(text)).cast("binary"), F.lit(None).cast(f"struct<{hit_fields}>")
+
+    def scanned(rows: DataFrame, number: int, earlier: Column) -> DataFrame:
+        patterns = _patterns(windows.where(F.pmod(F.xxhash64("anchor", "item_id"), n_passes) == number))
+        start_task = partial(_scanner, rows.sparkSession.sparkContext.broadcast(patterns))
+        return with_computed(rows, [utf8, earlier.spans, earlier.item_ids], f"n_words bigint, {hit_fields}", start_task)
+
+    if n_passes == 1:
+        docs = scanned(docs, 0, no_hits)
+    else:
+        digest, earlier = spare_names(docs.columns, "digest", "earlier")
+        docs = docs.withColumn(digest, F.unhex(F.sha2(utf8, 256)))
+        passes = (scanned(docs, number, no_hits) for number in range(1, n_passes))
+        hits = _hits_by_text(docs.sparkSession, passes, digest)
+        docs = salted_join(docs, hits.toDF(digest, earlier), [digest], "left")
+        docs = scanned(docs, 0, F.col(earlier)).drop(digest, earlier)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.n_words)
     return docs.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
@@ -86,44 +103,88 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
 
 def _windows(benchmark: DataFrame, item_texts: Sequence[str], width: int) -> DataFrame:
-    """The distinct (`window`, `item_id`); a window is its words in UTF-8, joined by spaces."""
+    """Each `window` with its `anchor`, the `n_after` words that follow that, and its `item_id`.
+
+    Windows and anchors are their words in UTF-8, joined by spaces.
+    """
+    anchor_words = (width + 1) // 2
+    slack = width - anchor_words
 
     def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+        def joined(start: Column, length: int) -> Column:
+            return F.array_join(F.slice(words, start + 1, length), " ").cast("binary")
+
+        def window_at(start: Column) -> Column:
+            n_after = start % (slack + 1)
+            anchor_start = F.greatest(F.least(start + width, F.size(words)) - n_after - anchor_words, F.lit(0))
+            return F.struct(joined(start, width), joined(anchor_start, anchor_words), n_after)
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0))), window_at)
 
     texts = benchmark.select("item_id", F.explode(F.array(*map(column, item_texts))).alias("text"))
     words = F.regexp_extract_all(F.translate("text", _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
-    windows = texts.select(F.explode(let(words, windows_of)).alias("window"), "item_id").where("window != ''")
-    return windows.withColumn("window", F.col("window").cast("binary")).distinct()
+    windows = texts.select(F.inline(let(words, windows_of)), "item_id").toDF("window", "anchor", "n_after", "item_id")
+    return windows.where(F.length("window") > 0).distinct()
+
+
+def _pattern_bytes(windows: DataFrame) -> float:
+    anchors = windows.groupBy("anchor", "item_id").agg(F.sum(F.length("window")).alias("window_bytes"))
+    return anchors.agg(F.sum(F.length("anchor") + F.col("window_bytes") / _WINDOW_BYTES_PER_BYTE)).first()[0] or 0
+
+
+def _patterns(windows: DataFrame) -> _Patterns:
+    items_of, shapes_of, shared = defaultdict(list), defaultdict(frozenset), {}
+    for batch in windows.toArrow().to_batches():
+        for window, anchor, n_after, item_id in zip(*batch.to_pydict().values(), strict=True):
+            items_of[window].append(item_id)
+            shapes = shapes_of[anchor] | {(n_after, window.count(b" ") + 1)}
+            # Nearly all anchors have one of a few sets of shapes, which they share to save memory.
+            shapes_of[anchor] = shared.setdefault(shapes, shapes)
+    return dict(items_of), dict(shapes_of)
+
+
+def _hits_by_text(spark: SparkSession, passes: Iterable[DataFrame], digest: str) -> DataFrame:
+    """The `digest` of each text that any of the `passes` hit, and a struct of all its `spans` and `item_ids`."""
+    found = ["spans", "item_ids"]
+    with Scratch(spark) as scratch:
+        hits = [scratch.keep(rows.where("size(spans) > 0").select(digest, *found).distinct()) for rows in passes]
+        gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in found))
+        return materialize(reduce(DataFrame.union, hits).groupBy(digest).agg(gathered.alias("hits")))
 
 
-def _scanner(shared_windows: Broadcast[Mapping[bytes, list]]) -> BatchFunction:
+def _scanner(shared: Broadcast[_Patterns]) -> BatchFunction:
+    items_of, shapes_of = shared.value
     automaton = ahocorasick.Automaton()
-    for window, item_ids in shared_windows.value.items():
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, set(item_ids) - {None}))
+    for anchor, shapes in shapes_of.items():
+        automaton.add_word(f" {anchor.decode('latin-1')} ", shapes)
     automaton.make_automaton()
+    scan_text = partial(_scan, automaton, items_of)
 
     def scan(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> Sequence:
         rows = zip(texts.to_pylist(), spans.to_pylist(), item_ids.to_pylist(), strict=True)
-        found = (_scan(automaton, text or b"", earlier or [], set(ids or ())) for text, earlier, ids in rows)
+        found = (scan_text(text or b"", earlier or [], set(ids or ())) for text, earlier, ids in rows)
         return list(zip(*found, strict=True))
 
     return scan
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, spans: list[dict], item_ids: set) -> tuple[int, list, list]:
+def _scan(
+    automaton: ahocorasick.Automaton, items_of: dict[bytes, list], text: bytes, spans: list[dict], item_ids: set
+) -> tuple[int, list, list]:
     """Add one text's matches to the `spans` and `item_ids` of earlier passes."""
     blanked = text.translate(_NORMAL_BYTES)
     words = blanked.split()
     normal = b" %s " % b" ".join(words)
     runs = [(span["first_word"], span["first_word"] + span["n_words"]) for span in spans]
     passed = position = 0
-    for end, (length, items) in automaton.iter(normal.decode("latin-1")) if len(automaton) else ():
+    for end, shapes in automaton.iter(normal.decode("latin-1")) if len(automaton) else ():
         passed, position = passed + normal.count(b" ", position, end), end
-        runs.append((passed - length, passed))
-        item_ids |= items
-    return len(words), _spans(text, blanked, len(words), np.array(runs)) if runs else [], sorted(item_ids)
+        for n_after, length in shapes:
+            first, beyond = passed + n_after - length, passed + n_after
+            if first >= 0 and beyond <= len(words) and (items := items_of.get(b" ".join(words[first:beyond]))):
+                runs.append((first, beyond))
+                item_ids.update(items)
+    return len(words), _spans(text, blanked, len(words), np.array(runs)) if runs else [], sorted(item_ids - {None})
 
 
 def _spans(text: bytes, blanked: bytes, n_words: int, runs: np.ndarray) -> list[tuple]:

@@ -29,7 +29,8 @@ def format_reply_trees(
     that no message can forge a turn. `loss_spans` has the (`start`, `end`) of each escaped text of
     the `trained_roles`, in order, in code points from 0 with the end excluded.
 
-    Null roles and texts are written as empty ones, and no text is shortened.
+    Null roles and texts are written as empty ones, and no text is shortened. Ties, repeated rows,
+    other columns and empty tables fare as in `best_branches`.
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turns = best_branches(messages, per_tree).withColumn("text", escape(F.coalesce("text", F.lit(""))))

@@ -54,7 +54,8 @@ def scan_licenses(
     equal ones are scored once, and ancestors are looked up once per directory.
 
     A null text has no notices, a null path lies in the top directory, and a null repo is one more
-    repo. Repeated rows each get their result. Without templates nothing is recognised.
+    repo. Repeated rows each get their result. Without templates nothing is recognised. Columns
+    with the names of the added ones are replaced, and an empty table stays empty.
     """
     own = spare_names(files.columns, "repo", "folder", "is_license", "notices", "evidence")
     own_repo, folder, is_license, notices, evidence = own

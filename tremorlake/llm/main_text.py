@@ -83,7 +83,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     certain decision on the page, which tells what to label next.
 
     The whole HTML is read, however long, deep or broken. Null or empty HTML gives an empty text
-    and a confidence of 1. Each page is handled alone, and none is shuffled.
+    and a confidence of 1. Each page, repeated or not, is handled alone, and none is shuffled.
+    Columns with the names of the added ones are replaced. An empty table stays empty.
     """
     fields = "text string, n_blocks int, n_kept_blocks int, confidence double"
     return with_computed(pages, [_whole(column(html))], fields, lambda: partial(_extract, model, threshold))

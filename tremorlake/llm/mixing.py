@@ -61,7 +61,8 @@ def mix_sources(
 
     Rows that share an id share a draw, and each gets its copies. A row without an id draws by its
     text. Texts are otherwise not looked at, be they null, empty or long. A source that the plan
-    lacks yields no rows, and neither does an empty table.
+    lacks yields no rows, and neither does an empty table. Columns with the names of the three
+    added ones are replaced.
     """
     key, fewest, steps, first = spare_names(docs.columns, "key", "fewest", "steps", "first")
     quantiles = materialize(_poisson_steps(plan))

@@ -54,6 +54,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList, text: str = "text") -> D
 
     Texts of any length are measured whole. A null or blank text has no words and so fails. Each
     row is judged alone, so repeated rows get the same verdict and other columns may hold anything.
+    Those with the names of the added ones are replaced. An empty table stays empty.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

@@ -59,8 +59,8 @@ def assign_shards(
     """Add each row's `shard`: one hash of its `key` and one lookup in the broadcast table, without a shuffle.
 
     A row's shard depends on nothing but its key, so rows with equal keys, repeated rows among them,
-    share a shard, and so do all rows with a null key. Other columns are not looked at. An empty
-    table stays empty.
+    share a shard, and so do all rows with a null key. Other columns are not looked at, and one
+    named `shard` is replaced. An empty table stays empty.
     """
     slot, owner = spare_names(rows.columns, "slot", "owner")
     owners = pa.array(lookup_table(shards, table_size), pa.int32())

@@ -53,7 +53,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 
     No special tokens are added, and nothing is truncated or padded, however long the text. A null
     or empty text has 0 tokens. Each row is counted alone and none is shuffled. The file is read
-    here and broadcast with its whole tokens, so executors do not need it.
+    here and broadcast with its whole tokens, so executors do not need it. A column named
+    `n_tokens` is replaced, and an empty table stays empty.
     """
     path = Path(tokenizer_path)
     if path.suffix not in (".json", *READERS):

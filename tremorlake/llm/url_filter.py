@@ -49,6 +49,7 @@ def judge_urls(
     A null URL, or one without `://`, fits nothing and is allowed. A rule's null path is empty.
     Rules without a host or a verdict, and empty domains, are ignored; repeats count once. Any
     other verdict, or an entry too long to be real, is a ValueError. Each page is judged alone.
+    Columns with the names of the added ones are replaced. An empty table stays empty.
     """
     entries = _entries(rules, blocklist)
     shapes = entries.select("kind", F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()

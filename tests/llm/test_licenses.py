@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -32,6 +33,30 @@ in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 copies of the Software.
 """
+BSD_PARAGRAPHS = [
+    "Copyright (c) 1993 Example Widgets. All rights reserved.",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of Widgets Inc. nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+    "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+]
+BSD = {"BSD-3-Clause": BSD_PARAGRAPHS, "BSD-2-Clause": [text for text in BSD_PARAGRAPHS if not text.startswith("3.")]}
+
+
+def licenses_of(spark, texts):
+    files = frame(spark, [("r", path, text) for path, text in texts.items()], FILES)
+    return dict(tuples_of(scan_licenses(files, common_templates(spark)), "path", "license"))
 
 
 def test_cosines_equal_those_of_dense_vectors(spark):
@@ -92,6 +117,23 @@ def test_files_name_their_licence_or_inherit_the_nearest(spark):
     assert origins["src/a.py"] is None
 
 
+def test_wrapped_headers_are_scored_with_all_their_clauses(spark):
+    code = "\n".join(f"value{number} = step{number}()" for number in range(2000))
+    # What stands before a header, before each of its lines, between its paragraphs, and after it.
+    styles = {
+        "dense.c": ("/*\n", " * ", "\n", "\n */\n"),
+        "spaced.c": ("/*\n", " * ", "\n *\n", "\n */\n"),
+        "bare.c": ("/* ", "   ", "\n\n", " */\n"),
+        "hashes.py": ("", "# ", "\n#\n", "\n"),
+        "docstring.py": ('"""\r\n', "", "\r\n\r\n", '\r\n"""\r\n'),
+    }
+    texts = {}
+    for (name, paragraphs), (file, (before, sign, gap, after)), width in product(BSD.items(), styles.items(), (60, 76)):
+        header = gap.join(textwrap.indent(textwrap.fill(paragraph, width), sign) for paragraph in paragraphs)
+        texts[f"{name}/{width}/{file}"] = before + header + after + code
+    assert licenses_of(spark, texts) == {path: path.split("/")[0] for path in texts}
+
+
 def test_empty_tables(spark):
     files, templates = frame(spark, [("r", "LICENSE", MIT_FILE)], FILES), common_templates(spark)
     assert tuples_of(scan_licenses(files, templates.limit(0)), "license") == [(UNRECOGNISED,)]

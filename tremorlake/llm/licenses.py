@@ -21,12 +21,16 @@ _BROADCAST_WEIGHTS = 1_000_000
 _LICENSE_FILE = (
     r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?\z"
 )
-# Words without which a line is not part of a notice, in lower case.
+# Words that show where a notice is, in lower case.
 _CUES = (
     "licens", "licenc", "copyright", "rights reserved", "permission", "permit", "redistribut", "software",
     "warrant", "disclaimer", "public domain", "creative commons", "cc by", "cc-by", "gpl",
 )
 _WORD = r"\d+(?:\.\d+)?|\p{L}[\p{L}\d]*"
+# Lines that are empty or hold only signs.
+_PARAGRAPH_END = r"\n(?:[^\p{L}\d\n]*+\n)++"
+# A comment between delimiters, or consecutive lines that begin with a comment sign.
+_COMMENT = r"(?m)^\h*+(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))|(?:^\h*+(?:[#*;%!]|//|--).*+\R?)++"
 _FOUND = ["license", "similarity"]
 
 
@@ -40,10 +44,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row without its `text`, with `license`, `similarity`, `license_origin` and `license_path` added.
 
-    A file's notices are its runs of legal-sounding lines, wherever they stand, and each such line.
+    A file's notices are its comments, paragraphs and lines with a legal-sounding word, each taken
+    whole wherever it stands, and the runs of such paragraphs or lines.
     A licence file is also taken as a whole. The notice with the greatest TF-IDF cosine to any of
     the `templates` (`license`, `text`) names the licence, if it reaches `min_similarity`. Ties go
-    to the last name, and "all rights reserved" counts only where nothing else does.
+    to the last name, and "all rights reserved" counts only where nothing else does. Where a file
+    matches templates of two licences and one contains the other, as with three and two BSD clauses,
+    only the longer one counts: a piece of its text always resembles the shorter one more.
 
     `license_origin` is `notice` or `license_file` if the file names its licence itself. Otherwise
     it is `inherited`, from the best licence file, at `license_path`, of the nearest directory above
@@ -93,9 +100,9 @@ def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame
     Terms are words and pairs of words. A term weighs (1 + ln count) * (1 + ln(licences / licences
     that use it)), so that what tells licences apart counts most. A term of no template, such as a
     holder's name, weighs as the commonest do. The dot products are a join on the terms in common.
+    `template` is the hash of the template that gave the similarity.
     """
-    templates = templates.where("license is not null").select("license", "text").distinct()
-    templates = templates.withColumn("template", F.xxhash64("license", "text"))
+    templates = _hashed(templates)
     n_licenses = templates.select("license").distinct().count()
     idf = 1 + F.log(n_licenses / F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weights = _term_counts(templates, ["template", "license"], "text").withColumn("idf", idf)
@@ -115,20 +122,29 @@ def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame
         .groupBy("notice_id", "license", "template")
         .agg(F.round(F.sum(F.col("own_unit") * F.col("unit")), 6).alias("similarity"))
     )
-    return cosines.groupBy("notice_id", "license").agg(F.max("similarity").alias("similarity"))
+    best = greatest_per_key(cosines, ["notice_id", "license"], ["similarity", "template"])
+    return best.select("notice_id", *_FOUND, "template")
+
+
+def _hashed(templates: DataFrame) -> DataFrame:
+    named = templates.where("license is not null").select("license", "text").distinct()
+    return named.withColumn("template", F.xxhash64("license", "text"))
 
 
 def _notices(text: Column, is_license: Column) -> Column:
     def has_cue(passage: Column) -> Column:
         return let(F.lower(passage), lambda lower: F.exists(F.lit(list(_CUES)), lambda cue: F.contains(lower, cue)))
 
-    def passages(lines: Column) -> Column:
-        # Lines without a word, such as a bare comment sign, do not end a run.
-        marked = F.transform(lines, lambda line: F.when(has_cue(line), line).when(line.rlike(r"\p{L}"), F.lit("")))
+    def passages(end: str) -> Column:
+        """The pieces of the text that have a cue, alone and in runs."""
+        pieces = F.transform(F.split(text, end), lambda piece: F.replace(piece, F.lit("\n"), F.lit(" ")))
+        # Pieces without a word, such as a bare comment sign, do not end a run.
+        marked = F.transform(pieces, lambda one: F.when(has_cue(one), one).when(one.rlike(r"\p{L}"), F.lit("")))
         runs = F.transform(F.split(F.array_join(marked, "\n"), "\n\n+"), lambda run: F.btrim(run, F.lit("\n")))
         return let(runs, lambda found: F.concat(found, F.flatten(F.transform(found, lambda run: F.split(run, "\n")))))
 
-    cued = F.when(has_cue(text), passages(F.split(text, "\n"))).otherwise(F.array())
+    comments = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT), 0), has_cue)
+    cued = F.when(has_cue(text), F.concat(comments, passages(_PARAGRAPH_END), passages("\n"))).otherwise(F.array())
     return F.array_remove(F.array_compact(F.array_union(cued, F.array(F.when(is_license, text)))), "")
 
 
@@ -154,7 +170,25 @@ def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: flo
         scores = scores.withColumn("grants", F.col("license") != PROPRIETARY)
         order = ["grants", "similarity", "license"]
         scored = salted_join(notices.drop("notice"), greatest_per_key(scores, ["notice_id"], order), ["notice_id"])
-        return materialize(greatest_per_key(scored, ["evidence"], order).select("evidence", "grants", *_FOUND))
+        matches = _without_contained(greatest_per_key(scored, ["evidence", "template"], order), templates)
+        return materialize(greatest_per_key(matches, ["evidence"], order).select("evidence", "grants", *_FOUND))
+
+
+def _without_contained(matches: DataFrame, templates: DataFrame) -> DataFrame:
+    """The `matches` whose `template` is not part of another licence's template that the same `evidence` matches."""
+    words = F.array_join(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), " ")
+    wordings = _hashed(templates).select("template", F.concat(F.lit(" "), words, F.lit(" ")).alias("wording"))
+    worded = salted_join(matches, wordings, ["template"])
+    together = worded.groupBy("evidence").agg(F.collect_list(F.struct("grants", *_FOUND, "wording")).alias("matches"))
+
+    def stands(own: Column) -> Column:
+        def extends(other: Column) -> Column:
+            differs = (other.license != own.license) & (other.wording != own.wording)
+            return differs & other.grants & F.contains(other.wording, own.wording)
+
+        return ~F.exists("matches", extends)
+
+    return together.select("evidence", F.inline(F.filter("matches", stands))).drop("wording")
 
 
 def _nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:

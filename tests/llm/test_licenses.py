@@ -134,6 +134,20 @@ def test_wrapped_headers_are_scored_with_all_their_clauses(spark):
     assert licenses_of(spark, texts) == {path: path.split("/")[0] for path in texts}
 
 
+def test_statements_are_found_inside_long_paragraphs(spark):
+    before, after = (" ".join(prose(seed, 2000).split()).rstrip(".,") for seed in (2, 3))
+    texts = {
+        "MIT/last": f"{before}. Released under the MIT License.",
+        "MIT/quoted": f'{before}! "Released under the MIT License." {after}',
+        "MIT/no full stop": f"{before}. Released under the MIT License\n{after}",
+        "GPL-2.0/wrapped": f"{before}. Licensed under the GNU General Public\nLicense, version 2. {after}",
+        "LGPL-2.1/abbreviated": f"{before}. Licensed under the GNU Lesser General Public License v. 2.1. {after}",
+        **{f"{name}/whole": f"{before}. {' '.join(paragraphs)} {after}" for name, paragraphs in BSD.items()},
+    }
+    found = licenses_of(spark, texts | {"none": f"{before}. The shop lost its license. {after}"})
+    assert found == {path: path.split("/")[0] for path in texts} | {"none": None}
+
+
 def test_empty_tables(spark):
     files, templates = frame(spark, [("r", "LICENSE", MIT_FILE)], FILES), common_templates(spark)
     assert tuples_of(scan_licenses(files, templates.limit(0)), "license") == [(UNRECOGNISED,)]

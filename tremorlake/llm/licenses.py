@@ -29,6 +29,8 @@ _CUES = (
 _WORD = r"\d+(?:\.\d+)?|\p{L}[\p{L}\d]*"
 # Lines that are empty or hold only signs.
 _PARAGRAPH_END = r"\n(?:[^\p{L}\d\n]*+\n)++"
+# A full stop or the like, except that of an abbreviation in mid-sentence, as in "v. 2.0" or "Inc. nor".
+_SENTENCE_END = r"""(?<=[.!?])(?!(?<=\b(?i:\p{L}|inc|ltd|co|corp)\.)\W++[a-z\d])["'”’)\]]*+[\s\h]++|[。！？]"""
 # A comment between delimiters, or consecutive lines that begin with a comment sign.
 _COMMENT = r"(?m)^\h*+(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))|(?:^\h*+(?:[#*;%!]|//|--).*+\R?)++"
 _FOUND = ["license", "similarity"]
@@ -44,8 +46,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row without its `text`, with `license`, `similarity`, `license_origin` and `license_path` added.
 
-    A file's notices are its comments, paragraphs and lines with a legal-sounding word, each taken
-    whole wherever it stands, and the runs of such paragraphs or lines.
+    A file's notices are its comments, paragraphs, lines and sentences with a legal-sounding word,
+    each taken whole wherever it stands, and the runs of such paragraphs, lines or sentences.
     A licence file is also taken as a whole. The notice with the greatest TF-IDF cosine to any of
     the `templates` (`license`, `text`) names the licence, if it reaches `min_similarity`. Ties go
     to the last name, and "all rights reserved" counts only where nothing else does. Where a file
@@ -144,7 +146,9 @@ def _notices(text: Column, is_license: Column) -> Column:
         return let(runs, lambda found: F.concat(found, F.flatten(F.transform(found, lambda run: F.split(run, "\n")))))
 
     comments = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT), 0), has_cue)
-    cued = F.when(has_cue(text), F.concat(comments, passages(_PARAGRAPH_END), passages("\n"))).otherwise(F.array())
+    # A line break may wrap a sentence or end it, so both readings are scored.
+    ends = _PARAGRAPH_END, "\n", f"{_SENTENCE_END}|{_PARAGRAPH_END}", f"{_SENTENCE_END}|\n"
+    cued = F.when(has_cue(text), F.concat(comments, *map(passages, ends))).otherwise(F.array())
     return F.array_remove(F.array_compact(F.array_union(cued, F.array(F.when(is_license, text)))), "")
 
 

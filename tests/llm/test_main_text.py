@@ -100,6 +100,17 @@ def test_held_out_pages_are_extracted_with_or_without_telling_names(spark, model
     assert model.transitions[1, 1] > model.transitions[1, 0] and model.transitions[0, 0] > model.transitions[0, 1]
 
 
+def test_articles_are_told_from_furniture_at_any_depth(spark, model):
+    pages = [("<div>" * 2000 + html, article) for html, article in map(made_up_page, range(0, 20, 2))]
+    extracted = tuples_of(extract_main_text(frame(spark, pages, LABELLED), model), "text", "main_text")
+    assert len(extracted) == len(pages) and all(text == article for text, article in extracted)
+
+
+def test_end_tags_of_deep_elements_do_not_end_the_article(spark):
+    html = "<div><article><p>first</p>" + "<div>" * 2000 + "deep" + "</div>" * 2000 + "<p>last</article></div>outside"
+    assert tuples_of(label_by_markup(frame(spark, [(html,)], "html string")), "main_text") == [("first\ndeep\nlast",)]
+
+
 def test_labels_from_markup_teach_the_corpus_its_own_layout(spark, corpus):
     pages = read_table(spark, corpus.folder, "pages")
     own_model = fit_content_model(label_by_markup(pages.where("page_id < 100")))

@@ -232,6 +232,21 @@ def test_neighbours_with_similar_names_stay_apart_and_long_names_are_found(spark
     assert dict(tuples_of(united, "place", "region")) == {name: region for name, (*_, region) in names.items()}
 
 
+def test_a_name_joins_a_runner_up_when_more_frequent_namesakes_lie_elsewhere(spark):
+    # Names made up for the test, each with its number of events, their latitude, and the region it belongs to.
+    names = {
+        "northern velmar": (300, 12.0, "northern velmar"),
+        **{f"{km} km n of velmar": (200 + km, 12.0, "northern velmar") for km in range(20)},
+        "southern velmar": (100, 14.0, "southern velmar"),
+        "southern velmar coast": (50, 14.0, "southern velmar"),
+        "ostby": (20, 14.0, "ostby"),
+        "ostby, velmar": (5, 14.0, "southern velmar"),
+    }
+    events = [(name, 8.0, latitude) for name, (size, latitude, _) in names.items() for _ in range(size)]
+    united = place_variants.unite_variants(frame(spark, events, "place string, longitude double, latitude double"))
+    assert dict(tuples_of(united, "place", "region")) == {name: region for name, (*_, region) in names.items()}
+
+
 def test_every_place_belongs_to_one_region_named_after_its_most_frequent_place(data):
     rows = rows_of(data.run(queries.merge_place_variants))
     counts = data.sql(f"{sql.WITH_MART} select place, count(*) as n_events from mart where place != '' group by place")

@@ -7,7 +7,7 @@ a stump of them, and if its events lie among that name's. Namesakes and neighbou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, arc_km, chord, is_located, squared_chord, squared_length, unit_vector, vector
@@ -16,7 +16,7 @@ from tremorlake.layers.models import placed
 from tremorlake.operators.graphs import trace_roots
 from tremorlake.operators.proximity import Grid
 from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
-from tremorlake.storage.scratch import materialize
+from tremorlake.storage.scratch import Scratch, materialize
 
 # Words that say where in or near a region something is, not which region. 'ern' is what the
 # direction rule leaves of 'southern'.
@@ -34,14 +34,16 @@ _PLAIN = "aaaaaaceeeeiiiinoooooosuuuuyyz"
 _COMPASS_NAME = rf"\b(north|south|east|west) +(?!(?:{'|'.join(GENERIC_WORDS)})\b)(?=\p{{L}})"
 # Events of one name in a cube of this size are treated as one spot.
 _SPOT_KM = 25.0
+# Each pass goes this many times as far down the ranks as the one before, so that long lists take few passes.
+_RANK_GROWTH = 16
 
 
 def unite_variants(mart: DataFrame, max_km: float = 600.0, min_overlap: float = 2 / 3) -> DataFrame:
     """Each place with the `region` it belongs to, the events of both, and the distance between their centres.
 
-    Names are never compared in pairs. Each map cell puts forward its most frequent name per
-    spelling, and a name asks the cells within `max_km` for the spellings that it contains. It joins
-    such a name only if `min_overlap` of its events lie among that name's events.
+    Each map cell ranks its names per spelling by frequency, and a name asks the cells within `max_km`
+    for the spellings that it contains. It joins the most frequent such name among whose events
+    `min_overlap` of its own lie. Lower ranks are tried only while they could still be that name.
     """
     spots = materialize(_spots(mart))
     places = materialize(_places(spots))
@@ -49,21 +51,10 @@ def unite_variants(mart: DataFrame, max_km: float = 600.0, min_overlap: float =
     located = places.where("x is not null").withColumns({"words": _distinctive_words(F.col("place")), "time": F.lit(0)})
 
     offers = located.select(*places.columns, grid.cell().alias("cell"), _offered().alias("spelling"))
-    leaders = greatest_per_key(offers.where("spelling != ''"), ["cell", "spelling"], ["n_events", "place"])
-    asking = grid.cells_in_reach(_with_inner_spellings(located.drop("spread"), leaders), max_km, F.lit(0), F.lit(0))
-    spelled_alike = join_on(asking, _as_other(leaders), ["cell", "spelling"]).where(
-        (F.struct("other_n_events", "other_place") > F.struct("n_events", "place"))
-        & (squared_chord(vector(), vector("other_")) <= chord(max_km) ** 2)
-    )
-    # The fewer and the more scattered a name's events, the wider the gaps between them that are still its own.
-    gap = (2 * F.col("spread") + chord(max_km)) / F.sqrt("other_n_events") + chord(_SPOT_KM)
-    pairs = materialize(spelled_alike.select("place", "other_place", "other_n_events", gap.alias("reach")).distinct())
-    candidates = _with_overlap(pairs, spots).where(F.col("overlap") >= min_overlap)
-    parents = greatest_per_key(
-        candidates.selectExpr("place as node", "other_place as parent", "other_n_events"),
-        ["node"],
-        ["other_n_events", "parent"],
-    )
+    by_frequency = Window.partitionBy("cell", "spelling").orderBy(F.desc("n_events"), F.desc("place"))
+    offers = materialize(offers.where("spelling != ''").withColumn("rank", F.row_number().over(by_frequency)))
+    asking = grid.cells_in_reach(_with_inner_spellings(located.drop("spread"), offers), max_km, F.lit(0), F.lit(0))
+    parents = _parents(asking, offers, spots, max_km, min_overlap)
 
     regions = trace_roots(parents).selectExpr("node as place", "root")
     members = places.join(regions, "place", "left").withColumn("other_place", F.coalesce("root", "place"))
@@ -95,6 +86,31 @@ def _places(spots: DataFrame) -> DataFrame:
     return places.withColumns({"spread": F.sqrt(F.abs(1 - squared_length(vector()))), **direction})
 
 
+def _parents(asking: DataFrame, offers: DataFrame, spots: DataFrame, max_km: float, min_overlap: float) -> DataFrame:
+    """Each name (`node`) that joins another, with that `parent`: the most frequent offer that is near and overlaps."""
+    keys, order = ["cell", "spelling"], ["other_n_events", "other_place"]
+    offers, own, offered = _as_other(offers), F.struct("n_events", "place"), F.struct(*order)
+    is_near = squared_chord(vector(), vector("other_")) <= chord(max_km) ** 2
+    # The fewer and the more scattered a name's events, the wider the gaps between them that are still its own.
+    gap = (2 * F.col("spread") + chord(max_km)) / F.sqrt("other_n_events") + chord(_SPOT_KM)
+
+    with Scratch(spots.sparkSession) as scratch:
+        best, first, last = None, 1, 1
+        while best is None or not asking.isEmpty():
+            tried = join_on(asking, offers.where(F.col("rank").between(first, last)), keys)
+            pairs = tried.where((offered > own) & is_near).select("place", *order, gap.alias("reach")).distinct()
+            fitting = _with_overlap(scratch.keep(pairs), spots).where(F.col("overlap") >= min_overlap)
+            fitting = fitting.select("place", *order)
+            best = scratch.keep(greatest_per_key(fitting if best is None else best.union(fitting), ["place"], order))
+
+            waiting = join_on(asking, offers.where(F.col("rank") == last + 1).select(*keys, *order), keys)
+            waiting = join_on(waiting, best.select("place", offered.alias("found")), ["place"], "left")
+            could_win = (offered > own) & (F.col("found").isNull() | (offered > F.col("found")))
+            asking = scratch.keep(waiting.where(could_win).select(asking.columns))
+            first, last = last + 1, last * _RANK_GROWTH
+        return materialize(best.selectExpr("place as node", "other_place as parent"))
+
+
 def _with_overlap(pairs: DataFrame, spots: DataFrame) -> DataFrame:
     """Add the share of the events of `place` that lie within `reach` of some event of `other_place`."""
     spots, reach, cube = spots.where("x is not null"), F.col("reach"), [f"cube_{axis}" for axis in AXES]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections import Counter
 from datetime import date
@@ -270,6 +271,14 @@ def test_a_reload_applies_a_landed_file_again_without_fetching_it(spark, history
     assert list(tmp_path.glob("landing/feed/**/part-*")) == parts
 
 
+def test_windows_of_a_stored_catalogue_land_as_gzipped_json_lines(spark, history, zone, tmp_path):
+    loads.reload_range(history, zone, service(spark, 3.0), "2023-06-01", "2023-06-02", NOW)
+    (part,) = tmp_path.glob("landing/feed/**/part-*.gz")
+    records = map(json.loads, gzip.decompress(part.read_bytes()).splitlines())
+    assert [(record["id"], record["properties"]["mag"]) for record in records] == [("last", 3.0)]
+    assert tuples_of(spark.read.json(str(part.parent)), "id") == [("last",)]
+
+
 def test_a_small_batch_reads_whole_rows_only_from_its_own_shelves(spark, history, monkeypatch):
     years = [event(str(year), time=ms(f"{year}-01-01")) for year in (1994, 1995)]
     history.apply_batch(frame(spark, years, EVENT_SCHEMA), at("2023-06-03"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import frame, stopping_at, tuples_of
+from tremorlake.session import defaults
 from tremorlake.storage.files import Files
 from tremorlake.storage.scratch import Scratch, materialize, owning_results
 from tremorlake.storage.table import MissingTable, Partitioning, Table
@@ -47,6 +48,16 @@ def test_small_appends_rewrite_nothing_until_they_are_gathered(table, rows):
     assert len(table.head().folders) == 2 and table.head().folders[0] == table.snapshot(1).folders[0]
 
 
+def test_partitions_are_packed_with_zstd_unless_the_session_names_a_codec(spark, table, rows):
+    def codecs():
+        table.overwrite(rows(("a", 1)))
+        return [file.split(".")[-2] for file in table.read().inputFiles()]
+
+    assert codecs() == ["zstd"]
+    with defaults(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs() == ["snappy"]
+
+
 def test_a_write_that_fails_or_stops_changes_nothing(table, rows):
     table.overwrite(rows(("a", 1)))
     with pytest.raises(SparkRuntimeException, match="required column id"):

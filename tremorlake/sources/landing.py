@@ -23,6 +23,8 @@ from tremorlake.storage.table import Snapshot, Table
 LISTING_SCHEMA = struct_of({"file_id": BIGINT, "path": TEXT, "landed_at": MOMENT, "has_lines": BOOLEAN})
 LINE_SCHEMA = struct_of({"file_id": BIGINT, "line": TEXT})
 _PARALLEL_MOVES = 16
+# A gzip file cannot be split among readers, so a large window gets many short parts.
+_GZIP_PARTS = {"compression": "gzip", "maxRecordsPerFile": "20000"}
 # Such a path reads the same in a URL, so a part's address tells which file it belongs to.
 _PATH = r"feed(?:/(?!feed\b)[A-Za-z0-9][A-Za-z0-9_.-]*)+"
 
@@ -85,16 +87,19 @@ class LandingZone:
             rows = not_listed(rows, self._inherited)
         return not_listed(rows, self._deliveries())
 
-    def land(self, files: DataFrame, lines: DataFrame) -> None:
-        """Land `files` (path, landed_at), one per date window, with their `lines` (path, line)."""
+    def land(self, files: DataFrame, lines: DataFrame, compress: bool = False) -> None:
+        """Land `files` (path, landed_at), one per date window, with their `lines` (path, line).
+
+        With `compress`, the parts are gzip files, which readers recognise by their ending.
+        """
         planned = files.select("path", "landed_at").toArrow()
         if not (paths := planned["path"].to_pylist()):
             return
         if strays := [path for path in paths if not re.fullmatch(_PATH, path)]:
             raise ValueError(f"{strays[0]!r} is not a plain path below feed/")
         listed, scratch = self._settled_listing(), Scratch(self.spark, parent=f"{self.root}/incoming")
-        stage = scratch.new_path()
-        write_partitioned(lines.select(F.md5("path").alias("slot"), "line"), "slot", stage, "text")
+        stage, options = scratch.new_path(), _GZIP_PARTS if compress else {}
+        write_partitioned(lines.select(F.md5("path").alias("slot"), "line"), "slot", stage, "text", **options)
 
         staged = set(self._files.names_in(stage))
         has_lines = [_slot(path) in staged for path in paths]

@@ -62,4 +62,5 @@ class StoredCatalog:
         windows = self.spark.createDataFrame(plan, windows.schema)
         spanned = self.within(min(plan["window_start"].to_pylist()), max(plan["window_end"].to_pylist()))
         answers = join_windows(spanned.records, date_of(F.col("properties.time")), windows)
-        zone.land(windows, answers.select("path", record_line().alias("line")))
+        # As plain JSON, the records would take many times the room of their table.
+        zone.land(windows, answers.select("path", record_line().alias("line")), compress=True)

@@ -14,8 +14,13 @@ from tremorlake.storage.files import hadoop_settings
 # the cost of writing many small ones. Other file systems are not affected.
 _NO_COMPANION_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Event rows are mostly links and other text, which zstd packs far tighter than Spark's default codec.
+_COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
 
-def write_partitioned(rows: DataFrame, column: str, path: str, file_format: str, clustered: bool = False) -> None:
+
+def write_partitioned(
+    rows: DataFrame, column: str, path: str, file_format: str, clustered: bool = False, **options: str
+) -> None:
     """Write one folder per value of `column` below the new folder `path`.
 
     Rebalancing gives a small value one file and splits a hot one over many tasks. Rows that were
@@ -24,9 +29,10 @@ def write_partitioned(rows: DataFrame, column: str, path: str, file_format: str,
     if not clustered:
         rows = rows.hint("rebalance", column)
     spark = rows.sparkSession
-    options = {} if hadoop_settings(spark).get("fs.file.impl") else _NO_COMPANION_FILES
+    if not hadoop_settings(spark).get("fs.file.impl"):
+        options |= _NO_COMPANION_FILES
     # Opening a file costs more than its bytes suggest, so few bytes must not mean few tasks.
-    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **_COMPACT_PARQUET}):
         rows.write.partitionBy(column).save(path, file_format, **options)
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,9 @@ from tremorlake.sources.dataset import SCHEMAS, read_table
 
 Row = dict[str, object]
 
+BULK = 1000
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def data_folder(name: str) -> str:
     """One of the data sets in TEST_DATA_DIR; the test is skipped if that is not set."""
@@ -100,6 +104,25 @@ def n_shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"\bExchange\b", plan_of(rows, "simple")))
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """What all actions of a job write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
+def bulky_events(count: int, **values: object) -> list[Row]:
+    """Events whose titles are made-up noise, which no codec packs into fewer than `BULK` bytes each."""
+    noise = Random(count)
+    return [event(f"id{number}", title=noise.randbytes(BULK).hex(), **values) for number in range(count)]
+
+
 def assert_same_rows(actual: DataFrame | list[Row], expected: DataFrame | list[Row]) -> None:
     """Equal in any order, copies counted, and doubles equal but for the last few digits."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

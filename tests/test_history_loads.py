@@ -11,10 +11,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import (
+    BULK,
+    NO_BROADCASTS,
     DataSet,
     assert_same_rows,
     assert_same_versions,
     at,
+    bulky_events,
     each_query,
     event,
     frame,
@@ -23,21 +26,25 @@ from tests.support import (
     ms,
     nested,
     rows_of,
+    shuffled_bytes,
     stopping_at,
     tuples_of,
     version,
     without,
     write_tables,
 )
+from tremorlake.functions.epoch import moment
 from tremorlake.history import loads, queries, sql
 from tremorlake.history.store import BatchClash, EmptyHistory, History
 from tremorlake.operators import versions
 from tremorlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_SCHEMA, RECORD_SCHEMA
+from tremorlake.session import defaults
 from tremorlake.sources import sql as sources_sql
 from tremorlake.sources.dataset import SCHEMAS
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.service import StoredCatalog
 from tremorlake.storage.files import Files
+from tremorlake.storage.scratch import materialize
 
 TODAY, NOW = date(2023, 6, 3), at("2023-06-03T05:00")
 
@@ -297,6 +304,18 @@ def test_a_small_batch_reads_whole_rows_only_from_its_own_shelves(spark, history
     assert read_whole == {"shelf=1995"} and ("1995", 1.0) in valid_magnitudes(history)
 
 
+def test_rows_that_a_reload_only_repeats_are_not_shuffled(spark):
+    events = bulky_events(500)
+    current = frame(spark, [version(row, "2023-01-01") for row in events], HISTORY_SCHEMA)
+    rows = frame(spark, [event("new"), event("id0", mag=1.0), *events[1:]], EVENT_SCHEMA)
+    delivered, inserted = versions.in_batches(rows.withColumn("loaded_at", moment(NOW))), []
+    changes = materialize(versions.plan_changes(current, delivered))
+    with defaults(spark, NO_BROADCASTS):
+        shuffled = shuffled_bytes(spark, lambda: inserted.extend(rows_of(versions.new_versions(delivered, changes))))
+    assert sorted(row["id"] for row in inserted) == ["id0", "new"]
+    assert 0 < shuffled < len(events) * BULK / 2
+
+
 def test_loads_never_rewrite_closed_versions(spark, history):
     closed = set()
     for number, day in enumerate(("2023-06-03", "2023-06-04", "2023-07-01")):

@@ -7,11 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import n_shuffles, plan_of
+from tests.support import assert_same_rows, n_shuffles, plan_of
 from tremorlake.dashboard import queries as dashboard
 from tremorlake.history import queries as history
 from tremorlake.layers import queries as layers
-from tremorlake.operators import versions
+from tremorlake.operators import skew, versions
 from tremorlake.operators.shaping import no_rows
 from tremorlake.operators.skew import filter_by_ids, join_on, salted_join
 from tremorlake.plans import queries as plans
@@ -67,6 +67,16 @@ def test_ids_are_broadcast_only_up_to_their_limit(spark, broadcast_ids, join):
         assert join in plan_of(others) and sorted(row.id for row in others.collect()) == [3, 4]
 
 
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_split_by_keys_loses_no_row_and_no_match_however_full_its_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) as key", "id as word")
+    lookup = spark.range(40).selectExpr("int(nullif(id % 20, 0)) as key")
+    possible, others = skew.split_by_keys(rows, lookup, ["key"])
+    assert_same_rows(possible.union(others), rows)
+    assert others.where("key is null or key < 20").isEmpty() and others.count() > 1000
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, skewed, tmp_path):
     with defaults(spark, AS_IF_LARGE):
         write_partitioned(skewed.where("key < 3"), "key", f"{tmp_path}/table", "parquet")

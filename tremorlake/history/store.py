@@ -15,7 +15,7 @@ from tremorlake.functions.epoch import EPOCH, date_of, moment, period_of
 from tremorlake.history import upkeep
 from tremorlake.operators import versions
 from tremorlake.operators.shaping import no_rows
-from tremorlake.operators.skew import join_on, salted_join
+from tremorlake.operators.skew import join_on, salted_join, split_by_keys
 from tremorlake.operators.versions import BATCH
 from tremorlake.schema import BIGINT, HISTORY_COLUMNS, HISTORY_SCHEMA, MOMENT, struct_of
 from tremorlake.storage.files import Files, unique_name
@@ -164,13 +164,16 @@ class History:
         inserted: DataFrame,
         **notes: str,
     ) -> None:
-        """Pass the shelves of `valid` that hold the `ids` through `change`; a first write takes all inherited rows."""
+        """Rewrite the shelves of `valid` that hold the `ids`; a first write takes all inherited rows.
+
+        The valid versions of the `ids` pass through `change`, which must leave those of other ids alone.
+        """
         touched = self._shelves_with(head, valid, ids)
-        if head.number:
-            rewritten = change(self.table.rows(head, touched))
-        else:
-            rewritten = change(valid).unionByName(self._first_rows().where("is_valid is not true"))
-        self.table.swap(head, touched, rewritten.unionByName(inserted).to(HISTORY_SCHEMA), notes)
+        affected, kept = split_by_keys(self.table.rows(head, touched) if head.number else valid, ids, ["id"])
+        if not head.number:
+            kept = kept.unionByName(self._first_rows().where("is_valid is not true"))
+        rows = kept.unionByName(change(affected)).unionByName(inserted)
+        self.table.swap(head, touched, rows.to(HISTORY_SCHEMA), notes)
 
     def _first_rows(self) -> DataFrame:
         if self._inherited is None:

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.names import spare_names
+from tremorlake.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tremorlake.hotKeyRows"
 _HOT_KEY_ROWS = 20_000
 _KEY_SLOTS = 2**16
 _COPIES_PER_CHUNK = 10_000
+# A bitmap of key hashes has at most this many 64-bit words, 4 MB of values.
+_BITMAP_WORDS = 2**19
 # Up to this many 64-bit ids, 16 MB of values, are broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -52,6 +55,36 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_on(rows, lookup, [*keys, salt], how).drop(salt)
 
 
+def split_by_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key surely is not. Null matches null.
+
+    The rows are not shuffled, so only the first part has to be for an exact join. They are tested
+    against a broadcast bitmap of key hashes. Its size is bounded: more keys only put more rows
+    without a partner into the first part.
+    """
+    types = dict(rows.dtypes)
+    word, bits = spare_names(rows.columns, "word", "bits")
+    hashed = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    own_word = F.shiftrightunsigned(hashed, 6) % _BITMAP_WORDS
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = lookup.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+
+    marked = rows.join(F.broadcast(bitmap), own_word == F.col(word), "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bit) != 0
+    return marked.where(is_set).drop(word, bits), marked.where(~is_set).drop(word, bits)
+
+
+def thinned(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join that drops the `unwanted` keys, leave out most of their rows by shuffling keys alone.
+
+    All other rows stay. If that join will be a broadcast, there is nothing to gain and every row stays.
+    """
+    if _will_be_broadcast(unwanted):
+        return rows
+    wanted = materialize(salted_join(rows.select(*keys), unwanted.select(*keys), keys, "left_anti"))
+    return split_by_keys(rows, wanted, keys)[0]
+
+
 def filter_by_ids(
     rows: DataFrame, row_id: Column, ids: DataFrame, keep: bool = True, broadcast_ids: int = BROADCAST_IDS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.content import fingerprint, only_value
 from tremorlake.functions.epoch import moment
-from tremorlake.operators.skew import greatest_per_key, join_on, salted_join
+from tremorlake.operators.skew import greatest_per_key, join_on, salted_join, thinned
 from tremorlake.schema import EVENT_COLUMNS, MOMENT
 from tremorlake.storage.scratch import materialize
 
@@ -97,8 +97,9 @@ def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame
 
 def new_versions(delivered: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions that the batches insert, closed already where a later batch replaces them."""
-    hashed = delivered.withColumn("hash_value", fingerprint())
-    planned = salted_join(hashed, changes.where("loaded_at is not null"), ["id", *BATCH], "left")
+    keys, exceptions = ["id", *BATCH], changes.where("loaded_at is not null")
+    hashed = thinned(delivered, exceptions.where("already_valid"), keys).withColumn("hash_value", fingerprint())
+    planned = salted_join(hashed, exceptions, keys, "left")
     inserted = planned.where("already_valid is not true")
     return inserted.withColumn("valid_to", _closing_time(F.col("hash_value"))).selectExpr(
         *EVENT_COLUMNS, "valid_to is null as is_valid", "loaded_at as valid_from", "valid_to", "hash_value"

@@ -15,7 +15,7 @@ from tremorlake.storage.files import hadoop_settings
 _NO_COMPANION_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # Event rows are mostly links and other text, which zstd packs far tighter than Spark's default codec.
-_COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
+COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def write_partitioned(
@@ -32,7 +32,7 @@ def write_partitioned(
     if not hadoop_settings(spark).get("fs.file.impl"):
         options |= _NO_COMPANION_FILES
     # Opening a file costs more than its bytes suggest, so few bytes must not mean few tasks.
-    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **_COMPACT_PARQUET}):
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **COMPACT_PARQUET}):
         rows.write.partitionBy(column).save(path, file_format, **options)
 
 

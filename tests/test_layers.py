@@ -9,15 +9,18 @@ import duckdb
 import pytest
 
 from tests.support import (
+    BULK,
     Stop,
     assert_same_rows,
     at,
+    bulky_events,
     each_query,
     event,
     frame,
     grouped,
     load_one_by_one,
     ms,
+    shuffled_bytes,
     stopping_at,
     tuples_of,
     version,
@@ -29,6 +32,7 @@ from tremorlake.layers.refresh import Increment, SchemaChanged, SchemaPolicy
 from tremorlake.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, HISTORY_SCHEMA
 from tremorlake.storage import publication
 from tremorlake.storage.files import Files
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.table import MissingTable
 
 JANUARY, FEBRUARY, MARCH = ms("2023-01-10"), ms("2023-02-10"), ms("2023-03-10")
@@ -203,6 +207,15 @@ def test_other_tools_see_exactly_the_last_mart_that_passed(spark, run, tmp_path)
     assert plainly_read(tmp_path) == [] and len(mart.unused_folders()) == 2
 
 
+def test_a_full_build_writes_a_busy_month_without_shuffling_it(spark, tmp_path):
+    events = bulky_events(2500, time=JANUARY)
+    stored = [STILL, *(version(row, "2023-04-01") for row in events)]
+    history = materialize(frame(spark, stored, HISTORY_SCHEMA).coalesce(1))
+    shuffled = shuffled_bytes(spark, lambda: build_models(history, str(tmp_path), full_refresh=True))
+    assert plainly_read(tmp_path) == sorted([("still", 1.0, 3), *((row["id"], None, 1) for row in events)])
+    assert 0 < shuffled < len(events) * BULK / 2
+
+
 def test_a_stopped_publication_is_made_good_by_the_next_run(run, tmp_path, monkeypatch):
     run(FIRST_STATE)
     with stopping_at(publication, "write_partitioned"):

@@ -19,7 +19,7 @@ from tremorlake.schema import HISTORY_SCHEMA
 from tremorlake.seismicity import queries as seismicity
 from tremorlake.session import defaults
 from tremorlake.sources import queries as sources
-from tremorlake.storage.folders import write_partitioned
+from tremorlake.storage.folders import cluster_by, write_partitioned
 
 # The JVM interprets, and never compiles, a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -84,6 +84,13 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     assert hot > 4 and small == 1
 
 
+def test_dense_values_are_written_where_they_are_read_and_scattered_ones_are_gathered(spark, skewed, tmp_path):
+    rows = skewed.where("key < 3").withColumn("key", F.expr("nullif(key, 2)"))
+    write_partitioned(cluster_by("key", rows), "key", f"{tmp_path}/table", "parquet", clustered=True)
+    assert [len(list(tmp_path.glob(f"table/key={key}/part-*"))) for key in (-1, 1)] == [8, 1]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select(rows.columns), rows)
+
+
 def test_the_mart_is_one_narrow_scan_with_its_filters_pushed_down(larger_data):
     mart = larger_data.run(dashboard.dash_filter)
     pushed, read = (re.search(f"{part}: (.*)", plan_of(mart))[1] for part in ("PushedFilters", "ReadSchema"))

@@ -16,7 +16,7 @@ from tremorlake.operators.shaping import stacked
 from tremorlake.operators.skew import greatest_per_key, join_on
 from tremorlake.schema import EVENT_COLUMNS
 from tremorlake.storage.scratch import Scratch, materialize
-from tremorlake.storage.table import Partitioning, Table
+from tremorlake.storage.table import Notes, Partitioning, Table
 
 MONTH_COLUMN = "event_month"
 NEWEST_DELIVERY = ["properties_updated", "row_id"]
@@ -74,7 +74,7 @@ def refresh_by_update_time(
         _meet_schema(table, rows, policy)
         watermark = table.read_head().agg(F.max(layer.updated_column)).first()[0]
     if watermark is None:
-        table.overwrite(rows, clustered=clustered)
+        _rebuild(table, rows, clustered)
         return
 
     with Scratch(table.spark) as scratch:
@@ -101,7 +101,7 @@ def refresh_by_load_time(
     run = notes.get("run", 0) + 1
     if full or "reached" not in notes:
         reached = up_to or last_load_time(history) or datetime.min
-        table.overwrite(rows, {"run": run, "reached": reached.isoformat()}, clustered)
+        _rebuild(table, rows, clustered, {"run": run, "reached": reached.isoformat()})
         return
 
     _meet_schema(table, rows, policy)
@@ -148,6 +148,10 @@ def upsert_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     return stacked(*tallies).groupBy(MONTH_COLUMN).agg(*counts)
 
 
+def _rebuild(table: Table, rows: DataFrame, clustered: bool, notes: Notes | None = None) -> None:
+    table.overwrite(rows if clustered else table.cluster(rows), notes, clustered=True)
+
+
 def _touched_ids(history: DataFrame, after: datetime, up_to: datetime) -> DataFrame:
     """The ids with a version opened or closed in the period, and when each was last `touched_at`."""
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.session import defaults
@@ -16,6 +18,28 @@ _NO_COMPANION_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"
 
 # Event rows are mostly links and other text, which zstd packs far tighter than Spark's default codec.
 COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
+# A task sorts what it writes by folder. Rows are some eight times larger in memory than in Parquet,
+# so those of a default split would spill.
+_WRITING_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
+# With fewer rows, a file is mostly the cost of opening it.
+_MIN_FILE_ROWS = 2000
+
+
+def cluster_by(column: str, scanned: DataFrame, *others: DataFrame) -> DataFrame:
+    """All the rows, arranged for a `clustered` write by `column` with as little shuffling as will do.
+
+    `scanned` rows stay in the task that reads them if the tasks that hold their value have, on
+    average, enough of it to fill a file. The scattered rest is rebalanced, together with the
+    `others`. `scanned` is read more than once, so it should come from files without a shuffle.
+    """
+    value = F.xxhash64(column)
+    per_task = scanned.select(value.alias("value"), F.spark_partition_id().alias("task")).groupBy("value", "task")
+    dense = per_task.count().groupBy("value").agg(F.avg("count").alias("n_rows"))
+    with defaults(scanned.sparkSession, _WRITING_TASKS):
+        values = [row.value for row in dense.where(F.col("n_rows") >= _MIN_FILE_ROWS).collect()]
+    stays = value.isin(values)
+    moving = reduce(DataFrame.unionByName, others, scanned.where(~stays))
+    return moving.hint("rebalance", column).unionByName(scanned.where(stays))
 
 
 def write_partitioned(
@@ -24,7 +48,7 @@ def write_partitioned(
     """Write one folder per value of `column` below the new folder `path`.
 
     Rebalancing gives a small value one file and splits a hot one over many tasks. Rows that were
-    read from folders of the same values are `clustered` already and need no shuffle.
+    read from folders of the same values, or come from `cluster_by`, are `clustered` already.
     """
     if not clustered:
         rows = rows.hint("rebalance", column)
@@ -32,7 +56,8 @@ def write_partitioned(
     if not hadoop_settings(spark).get("fs.file.impl"):
         options |= _NO_COMPANION_FILES
     # Opening a file costs more than its bytes suggest, so few bytes must not mean few tasks.
-    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **COMPACT_PARQUET}):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with defaults(spark, many_tasks | _WRITING_TASKS | COMPACT_PARQUET):
         rows.write.partitionBy(column).save(path, file_format, **options)
 
 

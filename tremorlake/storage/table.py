@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from tremorlake.operators.shaping import conform, no_rows, require_filled
 from tremorlake.operators.skew import salted_join
 from tremorlake.storage.files import Files, unique_name
-from tremorlake.storage.folders import read_folders, write_partitioned
+from tremorlake.storage.folders import cluster_by, read_folders, write_partitioned
 
 Notes = Mapping[str, Any]
 
@@ -138,6 +139,13 @@ class Table:
         unused = stored - set(self.head().folders) - set(self.published().folders)
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
+    def cluster(self, scanned: DataFrame, *others: DataFrame) -> DataFrame:
+        """All the rows, `clustered` for a write. Of those `scanned` from files, only scattered ones are shuffled."""
+        if not self.partitioning:
+            return reduce(DataFrame.unionByName, others, scanned)
+        name = self.partitioning.name
+        return cluster_by(name, *map(self._with_partition, (scanned, *others))).drop(name)
+
     def overwrite(self, rows: DataFrame, notes: Notes | None = None, clustered: bool = False) -> None:
         """Make `rows` the whole content. They are `clustered` if read from a table partitioned alike."""
         head = self.head()

@@ -316,6 +316,17 @@ def test_rows_that_a_reload_only_repeats_are_not_shuffled(spark):
     assert 0 < shuffled < len(events) * BULK / 2
 
 
+def test_a_first_load_carries_inherited_versions_over_without_shuffling_them(spark, tmp_path):
+    events = bulky_events(5000, time=ms("2023-01-10"))
+    stored = [version(row, "2023-02-01", "2023-03-01" if number % 2 else None) for number, row in enumerate(events)]
+    history = History(spark, str(tmp_path), materialize(frame(spark, stored, HISTORY_SCHEMA).coalesce(1)))
+    batch = [event("new"), event("id0", mag=1.0), *events[1:3]]
+    with defaults(spark, NO_BROADCASTS):
+        shuffled = shuffled_bytes(spark, lambda: history.apply_batch(frame(spark, batch, EVENT_SCHEMA), NOW))
+    assert_same_versions(history.read(), load_one_by_one(stored, [(NOW, batch)]))
+    assert 0 < shuffled < len(events) * BULK / 4
+
+
 def test_loads_never_rewrite_closed_versions(spark, history):
     closed = set()
     for number, day in enumerate(("2023-06-03", "2023-06-04", "2023-07-01")):

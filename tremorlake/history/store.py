@@ -172,8 +172,8 @@ class History:
         affected, kept = split_by_keys(self.table.rows(head, touched) if head.number else valid, ids, ["id"])
         if not head.number:
             kept = kept.unionByName(self._first_rows().where("is_valid is not true"))
-        rows = kept.unionByName(change(affected)).unionByName(inserted)
-        self.table.swap(head, touched, rows.to(HISTORY_SCHEMA), notes)
+        rows = self.table.cluster(*(part.to(HISTORY_SCHEMA) for part in (kept, change(affected), inserted)))
+        self.table.swap(head, touched, rows.to(HISTORY_SCHEMA), notes, clustered=True)
 
     def _first_rows(self) -> DataFrame:
         if self._inherited is None:

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame, stopping_at, tuples_of
+from tests.support import BULK, NO_BROADCASTS, bulky_events, frame, shuffled_bytes, stopping_at, tuples_of
 from tremorlake.session import defaults
 from tremorlake.storage.files import Files
 from tremorlake.storage.scratch import Scratch, materialize, owning_results
@@ -38,6 +38,18 @@ def test_a_merge_rewrites_only_partitions_that_lose_rows(table, rows):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_stay_in_a_large_partition(spark, table):
+    schema = "id string, n int, title string"
+    stored = [(row["id"], 1, row["properties_title"]) for row in bulky_events(2500)]
+    table.overwrite(frame(spark, stored, schema))
+    changed = [("id0", 1, "revised"), ("id1", 11, "moved"), ("new", 1, "added")]
+    delta = frame(spark, changed, schema)
+    with defaults(spark, NO_BROADCASTS):
+        shuffled = shuffled_bytes(spark, lambda: table.merge(delta, replacing=delta.select("id")))
+    assert sorted(tuples_of(table.read())) == sorted(changed + stored[2:])
+    assert 0 < shuffled < len(stored) * BULK / 2
+
+
 def test_small_appends_rewrite_nothing_until_they_are_gathered(table, rows):
     table.append(rows(("other", 10)))
     for n in range(3):

@@ -17,7 +17,8 @@ from tremorlake.storage.files import hadoop_settings
 _NO_COMPANION_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # Event rows are mostly links and other text, which zstd packs far tighter than Spark's default codec.
-COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
+# It finds repeated values too, so dictionaries, which most of these columns outgrow, are not worth their time.
+COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd", "parquet.enable.dictionary": "false"}
 # A task sorts what it writes by folder. Rows are some eight times larger in memory than in Parquet,
 # so those of a default split would spill.
 _WRITING_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.operators.shaping import conform, no_rows, require_filled
-from tremorlake.operators.skew import salted_join
+from tremorlake.operators.skew import salted_join, split_by_keys
 from tremorlake.storage.files import Files, unique_name
 from tremorlake.storage.folders import cluster_by, read_folders, write_partitioned
 
@@ -173,8 +173,9 @@ class Table:
     ) -> None:
         """As `merge`, for a caller that has found the `touched` partitions of `base` already."""
         if touched:
-            rows = salted_join(self.rows(base, touched), replacing, replacing.columns, "left_anti").unionByName(rows)
-        self.swap(base, touched, rows, notes)
+            affected, kept = split_by_keys(self.rows(base, touched), replacing, replacing.columns)
+            rows = self.cluster(kept, salted_join(affected, replacing, replacing.columns, "left_anti"), rows)
+        self.swap(base, touched, rows, notes, clustered=bool(touched))
 
     def gather(self, min_folders: int = 16) -> set[str]:
         """Upkeep: rewrite as one folder each partition that small writes have scattered, and return those."""

@@ -48,7 +48,8 @@ def preview_changes(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """The stored versions that the delivered batches would leave 'closed', and the versions 'inserted' by them."""
     current, delivered = history.where("is_valid"), versions.in_batches(deliveries)
     changes = materialize(versions.plan_changes(current, delivered))
-    closed = versions.close_versions(current, versions.closings(changes)).where("not is_valid")
+    affected, _ = versions.close_versions(current, versions.closings(changes))
+    closed = affected.where("not is_valid")
     inserted = versions.new_versions(delivered, changes)
     return closed.selectExpr("'closed' as change", "*").union(inserted.selectExpr("'inserted' as change", "*"))
 

@@ -132,8 +132,7 @@ class History:
         if not damaged.isEmpty():
             with owning_results(self.spark):
                 mended = upkeep.mended(salted_join(stored, damaged, ["id"], "left_semi"), now)
-                others = partial(salted_join, lookup=damaged, keys=["id"], how="left_anti")
-                self._write(head, self._valid(head), damaged, others, mended)
+                self._write(head, self._valid(head), damaged, partial(_without_ids, ids=damaged), mended)
         return damaged
 
     def _valid(self, head: Snapshot, shelves: set[str] | None = None) -> DataFrame:
@@ -160,19 +159,19 @@ class History:
         head: Snapshot,
         valid: DataFrame,
         ids: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
         inserted: DataFrame,
         **notes: str,
     ) -> None:
         """Rewrite the shelves of `valid` that hold the `ids`; a first write takes all inherited rows.
 
-        The valid versions of the `ids` pass through `change`, which must leave those of other ids alone.
+        `change` returns their valid versions in two parts: those it has worked on, and those it has only read.
         """
         touched = self._shelves_with(head, valid, ids)
-        affected, kept = split_by_keys(self.table.rows(head, touched) if head.number else valid, ids, ["id"])
+        changed, kept = change(self.table.rows(head, touched) if head.number else valid)
         if not head.number:
             kept = kept.unionByName(self._first_rows().where("is_valid is not true"))
-        rows = self.table.cluster(*(part.to(HISTORY_SCHEMA) for part in (kept, change(affected), inserted)))
+        rows = self.table.cluster(*(part.to(HISTORY_SCHEMA) for part in (kept, changed, inserted)))
         self.table.swap(head, touched, rows.to(HISTORY_SCHEMA), notes, clustered=True)
 
     def _first_rows(self) -> DataFrame:
@@ -219,6 +218,12 @@ def _new_batches(delivered: DataFrame, batches: DataFrame | None, ledger: DataFr
     return judged.where(is_new).select(_LEDGER_SCHEMA.names) if n_new else None
 
 
+def _without_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of other ids: those that it took a join to tell, and the unshuffled rest."""
+    affected, kept = split_by_keys(rows, ids, ["id"])
+    return salted_join(affected, ids, ["id"], "left_anti"), kept
+
+
 def _shelf() -> Column:
     """The partition of a version: 'closed-YYYY-MM', 'undated', or the period in which the event happened."""
     period = F.coalesce(period_of(date_of(F.col("properties_time"))), F.lit("undated"))

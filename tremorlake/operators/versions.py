@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.content import fingerprint, only_value
 from tremorlake.functions.epoch import moment
-from tremorlake.operators.skew import greatest_per_key, join_on, salted_join, thinned
+from tremorlake.operators.skew import greatest_per_key, join_on, salted_join, split_by_keys, thinned
 from tremorlake.schema import EVENT_COLUMNS, MOMENT
 from tremorlake.storage.scratch import materialize
 
@@ -83,16 +83,18 @@ def withdrawals(ids: DataFrame, closed_at: datetime) -> DataFrame:
     return ids.select("id").distinct().withColumns({"next_load": moment(closed_at), **never})
 
 
-def close_versions(current: DataFrame, planned_closings: DataFrame) -> DataFrame:
-    """All `current` versions, closed where that is planned."""
-    planned = salted_join(current, planned_closings, ["id"], "left")
-    return planned.withColumn("closed_at", _closing_time(fingerprint())).selectExpr(
+def close_versions(current: DataFrame, planned_closings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All `current` versions: those the plan may affect, closed where it says so, and the unshuffled rest."""
+    affected, kept = split_by_keys(current, planned_closings, ["id"])
+    planned = salted_join(affected, planned_closings, ["id"], "left")
+    changed = planned.withColumn("closed_at", _closing_time(fingerprint())).selectExpr(
         *EVENT_COLUMNS,
         "closed_at is null as is_valid",
         "valid_from",
         "coalesce(closed_at, valid_to) as valid_to",
         "hash_value",
     )
+    return changed, kept
 
 
 def new_versions(delivered: DataFrame, changes: DataFrame) -> DataFrame:
